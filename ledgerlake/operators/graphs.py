@@ -1,0 +1,86 @@
+"""Iterative graph algorithms on edge tables. Every iteration continues from a reliable checkpoint."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from ledgerlake.functions.money import or_zero
+from ledgerlake.sources.scratch import cut_lineage
+
+
+def both_directions(edges: DataFrame) -> DataFrame:
+    """Each (src, dst) edge and its reverse."""
+    reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node on an undirected (src, dst) edge; a component is named by one of its nodes.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour, or
+    itself, that comes first in a freshly hashed order. The graph shrinks by a constant factor each
+    time, so even a long chain takes a logarithmic number of iterations.
+    """
+    edges = cut_lineage(edges.select("src", "dst"))
+    merges = []
+    while not merges or not edges.isEmpty():
+        merge = cut_lineage(_first_neighbours(edges, seed=len(merges)))
+        merges.append(merge)
+        edges = cut_lineage(_contract(edges, merge))
+
+    components = merges.pop()
+    for merge in reversed(merges):
+        final = components.toDF("component", "final")
+        resolved = merge.join(final, "component", "left")
+        components = resolved.select("node", F.coalesce("final", "component").alias("component"))
+    return components
+
+
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+
+    first = F.min(F.least(ranked("src"), ranked("dst")))["node"]
+    return both_directions(edges).groupBy(F.col("src").alias("node")).agg(first.alias("component"))
+
+
+def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    return (
+        edges.join(merge.toDF("src", "one"), "src")
+        .join(merge.toDF("dst", "other"), "dst")
+        .where(F.col("one") != F.col("other"))
+        .select(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
+        .distinct()
+    )
+
+
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """(node, in_weight, out_weight, score) for directed (src, dst, weight) edges.
+
+    A node without outgoing edges spreads its score over all nodes, so the scores sum to 1.
+    """
+    edges = cut_lineage(edges)
+    none = F.lit(0).cast("long")
+    ends = edges.select("src", none, "weight").union(edges.select("dst", "weight", none)).toDF("node", "into", "out")
+    nodes = cut_lineage(ends.groupBy("node").agg(F.sum("into").alias("in_weight"), F.sum("out").alias("out_weight")))
+    is_dead_end = F.col("out_weight") == 0
+    size, dead_ends = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
+    if size == 0:
+        return nodes.withColumn("score", F.lit(0.0))
+
+    scores, stranded = nodes.withColumn("score", F.lit(1 / size)), dead_ends / size
+    for _ in range(iterations):
+        passed = edges.join(scores, F.col("src") == F.col("node")).select(
+            F.col("dst").alias("node"), (F.col("score") * F.col("weight") / F.col("out_weight")).alias("received")
+        )
+        score = (1 - damping + damping * stranded) / size + damping * or_zero(F.sum("received"))
+        observed = Observation()
+        scores = cut_lineage(
+            nodes.unionByName(passed, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.max("in_weight").alias("in_weight"), F.max("out_weight").alias("out_weight"), score.alias("score"))
+            .observe(observed, or_zero(F.sum(F.when(is_dead_end, F.col("score")))).alias("stranded"))
+        )
+        stranded = observed.get["stranded"]
+    return scores

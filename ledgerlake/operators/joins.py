@@ -1,0 +1,29 @@
+"""Joins and unions that several operators share."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a name and a few numbers: some tens of megabytes at this count.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name, keeping repeats."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which null matches null. The key columns are taken from `left`."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark narrow rows for broadcast after counting them; beyond the limit the join shuffles as usual."""
+    return F.broadcast(rows) if rows.count() <= row_limit else rows

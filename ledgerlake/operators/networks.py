@@ -1,0 +1,152 @@
+"""Networks hidden in the trade ledger: accounts that copy each other, and where money rotates to."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlake.functions.sides import has_side, is_buy
+from ledgerlake.functions.times import midnight
+from ledgerlake.operators.graphs import both_directions, connected_components, page_rank
+from ledgerlake.operators.ordered import OrderedGroups
+from ledgerlake.sources.scratch import cut_lineage
+
+
+def ticker_rotations(trades: DataFrame) -> DataFrame:
+    """(src, dst, weight): how often a user's sale of one ticker was directly followed by a purchase of another."""
+    moves = trades.where(has_side()).select("user_id", "traded_at", is_buy().alias("buys"), "ticker")
+    return (
+        OrderedGroups.of(moves, ["user_id"], ["traded_at", "buys", "ticker"])
+        .lag("src", F.when(~F.col("buys"), F.col("ticker")))
+        .to_frame()
+        .where(F.col("buys") & (F.col("src") != F.col("ticker")))
+        .groupBy("src", F.col("ticker").alias("dst"))
+        .agg(F.count("*").alias("weight"))
+    )
+
+
+def ticker_rotation_rank(trades: DataFrame, iterations: int = 20) -> DataFrame:
+    """Rank tickers by PageRank over `ticker_rotations`."""
+    return page_rank(ticker_rotations(trades), iterations).withColumnRenamed("node", "ticker")
+
+
+def copy_trading_groups(trades: DataFrame, min_days: int = 3, crowd_size: int = 32) -> DataFrame:
+    """Groups of accounts joined by chains of links, with each account's number of direct links.
+
+    Two accounts are linked if they placed an identical order (ticker, time and price of a purchase) on
+    at least `min_days` days. Accounts are only paired up within orders of fewer than `crowd_size` buyers.
+    For larger orders, accounts that share all such orders form a cohort, which is linked as one and
+    counted by its size. `crowd_size` therefore changes the cost but never the result.
+    """
+    orders = cut_lineage(_shared_orders(trades))
+    small, crowded = orders.where(F.col("buyers") < crowd_size), orders.where(F.col("buyers") >= crowd_size)
+    pair_days = _partners(small).select("src", "dst", "day")
+    if crowded.isEmpty():
+        links = cut_lineage(_on_enough_days(pair_days, min_days))
+        return _groups(links, _one_link_each(links))
+
+    cohorts = cut_lineage(_cohorts(crowded, min_days))
+    leaders = cohorts.where(F.col("user_id") == F.col("leader")).select("user_id")
+    leader_pairs = cut_lineage(_candidate_pairs(crowded.join(leaders, "user_id"), min_days))
+    candidates = pair_days.select("src", "dst").union(leader_pairs).distinct()
+    crowd_days = cut_lineage(_days_in_common(candidates, crowded))
+
+    # Links that crowded orders alone explain are counted between cohorts, the others one by one.
+    crowd_links = _on_enough_days(crowd_days, min_days)
+    own_links = cut_lineage(_on_enough_days(pair_days.union(crowd_days), min_days).subtract(crowd_links))
+    cohort_links = cut_lineage(crowd_links.intersect(leader_pairs))
+    within_cohorts = cohorts.where(F.col("user_id") != F.col("leader")).select("user_id", "leader")
+    edges = own_links.union(cohort_links).union(within_cohorts)
+    return _groups(edges, _one_link_each(own_links).union(_links_through_cohorts(cohorts, cohort_links)))
+
+
+def _shared_orders(trades: DataFrame) -> DataFrame:
+    """One row per account and timed order that another account placed too. Midnight means no known time."""
+    orders = (
+        trades.where(is_buy() & (F.col("traded_at") != midnight(F.col("traded_at"))))
+        .select("user_id", "ticker", "traded_at", "price_per_share")
+        .distinct()
+    )
+    order = ["ticker", "traded_at", "price_per_share"]
+    shared = orders.groupBy(*order).agg(F.count("*").alias("buyers")).where(F.col("buyers") > 1)
+    day = F.col("traded_at").cast("date")
+    return orders.join(shared, order).select("user_id", F.struct(*order).alias("order"), day.alias("day"), "buyers")
+
+
+def _partners(orders: DataFrame) -> DataFrame:
+    left = orders.select(F.col("user_id").alias("src"), "order", "day")
+    right = orders.select(F.col("user_id").alias("dst"), "order")
+    return left.join(right, "order").where(F.col("src") < F.col("dst"))
+
+
+def _on_enough_days(pair_days: DataFrame, min_days: int) -> DataFrame:
+    days = pair_days.groupBy("src", "dst").agg(F.count_distinct("day").alias("days"))
+    return days.where(F.col("days") >= min_days).select("src", "dst")
+
+
+def _cohorts(crowded: DataFrame, min_days: int) -> DataFrame:
+    """(user_id, leader, members) for the accounts with crowded orders on enough days to link by those alone."""
+    # A 128-bit fingerprint of the account's set of orders, which is never gathered in one place.
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "order")) for seed in (1, 2)))
+    accounts = (
+        crowded.groupBy("user_id")
+        .agg(fingerprint.alias("fingerprint"), F.count_distinct("day").alias("days"))
+        .where(F.col("days") >= min_days)
+    )
+    cohorts = accounts.groupBy("fingerprint").agg(F.min("user_id").alias("leader"), F.count("*").alias("members"))
+    return accounts.join(cohorts, "fingerprint").select("user_id", "leader", "members")
+
+
+def _candidate_pairs(orders: DataFrame, min_days: int) -> DataFrame:
+    """A superset of the pairs that these orders link, by prefix filtering.
+
+    With orders sorted by popularity, the least popular order that a linked pair shares is followed, in
+    both accounts, by orders on enough other days. The most popular orders need not be paired up.
+    """
+    popularity = F.struct("buyers", "order")
+    busiest_per_day = orders.groupBy("user_id", "day").agg(F.max(popularity).alias("cutoff"))
+    cutoffs = (
+        OrderedGroups.of(busiest_per_day, ["user_id"], ["cutoff"])
+        .reversed()
+        .running_sum(days=F.lit(1))
+        .to_frame()
+        .where(F.col("days") == min_days)
+        .select("user_id", "cutoff")
+    )
+    prefixes = orders.join(cutoffs, "user_id").where(popularity <= F.col("cutoff"))
+    return _partners(prefixes).select("src", "dst").distinct()
+
+
+def _days_in_common(pairs: DataFrame, orders: DataFrame) -> DataFrame:
+    """(src, dst, day) for every order both accounts placed, walking the account with fewer orders."""
+    sizes = orders.groupBy("user_id").count()
+    src_has_fewer = F.col("src_orders") <= F.col("dst_orders")
+    return (
+        pairs.join(sizes.toDF("src", "src_orders"), "src")
+        .join(sizes.toDF("dst", "dst_orders"), "dst")
+        .withColumn("user_id", F.when(src_has_fewer, F.col("src")).otherwise(F.col("dst")))
+        .join(orders, "user_id")
+        .withColumn("user_id", F.when(src_has_fewer, F.col("dst")).otherwise(F.col("src")))
+        .join(orders, ["user_id", "order"], "left_semi")
+        .select("src", "dst", "day")
+    )
+
+
+def _one_link_each(links: DataFrame) -> DataFrame:
+    return both_directions(links).select(F.col("src").alias("user_id"), F.lit(1).alias("links"))
+
+
+def _links_through_cohorts(cohorts: DataFrame, cohort_links: DataFrame) -> DataFrame:
+    """Per account, the other members of its cohort plus all members of the cohorts linked to it."""
+    sizes = cohorts.where(F.col("user_id") == F.col("leader")).select("leader", "members")
+    neighbours = both_directions(cohort_links).join(sizes.toDF("dst", "members"), "dst").select("src", "members")
+    reach = sizes.union(neighbours).groupBy("leader").agg((F.sum("members") - 1).alias("links"))
+    return cohorts.join(reach, "leader").select("user_id", "links")
+
+
+def _groups(edges: DataFrame, link_counts: DataFrame) -> DataFrame:
+    members = cut_lineage(connected_components(edges).withColumnRenamed("node", "user_id"))
+    groups = members.groupBy("component").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
+    degrees = link_counts.groupBy("user_id").agg(F.sum("links").alias("direct_links"))
+    described = members.join(groups, "component").join(degrees, "user_id")
+    return described.select("user_id", "group_id", "group_size", "direct_links")

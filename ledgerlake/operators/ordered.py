@@ -1,0 +1,150 @@
+"""Running totals and lags over groups of any size.
+
+A window function sends all rows of a key to one task, which stalls when one account or ticker holds
+a large share of a table. `OrderedGroups` cuts such keys into consecutive slices by range
+partitioning, runs the window inside each slice, and carries a summary of the earlier slices in.
+Ordinary keys stay whole, and a table without hot keys gets a plain window.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from ledgerlake.operators.joins import null_safe_join
+from ledgerlake.operators.skew import hot_key_hashes, is_hot
+from ledgerlake.session import shuffle_partitions
+from ledgerlake.sources.scratch import cut_lineage
+
+_SLICE = "_slice"
+_CARRIED = "_carried"
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by `keys` and sorted by `order`, nulls first. Each method adds columns.
+
+    Tied rows take successive places, in no particular order. When a later step must see them in the
+    same order as an earlier one, number the rows with `running_sum` and continue `ordered_by` that.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    sliced: bool
+    descending: bool = False
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Look for hot keys and slice them. Without keys, the whole table is one hot group."""
+        if not keys:
+            return cls(_slice(rows, order), keys, order, sliced=True)
+        hashes = hot_key_hashes(rows, keys)
+        if not hashes:
+            return cls(rows, keys, order, sliced=False)
+        hot = is_hot(keys, hashes)
+        slices = _slice(rows.where(hot), [*keys, *order])
+        return cls(slices.unionByName(rows.where(~hot), allowMissingColumns=True), keys, order, sliced=True)
+
+    def to_frame(self) -> DataFrame:
+        return self.rows.drop(_SLICE)
+
+    def where(self, condition: Column) -> OrderedGroups:
+        return replace(self, rows=self.rows.where(condition))
+
+    def with_columns(self, **columns: Column) -> OrderedGroups:
+        return replace(self, rows=self.rows.withColumns(columns))
+
+    def regrouped(self, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Continue in any order under the same or finer keys, which cannot be hot unless these were."""
+        return self.of(self.to_frame(), keys, order) if self.sliced else type(self)(self.rows, keys, order, False)
+
+    def ordered_by(self, *order: str) -> OrderedGroups:
+        """Continue in an order that agrees with the present one and settles its ties."""
+        return replace(self, order=order)
+
+    def reversed(self) -> OrderedGroups:
+        return replace(self, descending=not self.descending)
+
+    def running_sum(self, **terms: Column) -> OrderedGroups:
+        """Sums through the current row. Each skips nulls and is null while all its terms are."""
+        return self._running(terms, F.sum, lambda before, here: F.coalesce(before + here, before, here))
+
+    def running_max(self, **terms: Column) -> OrderedGroups:
+        """The greatest non-null values through the current row."""
+        return self._running(terms, F.max, F.greatest)
+
+    def lag(self, name: str, value: Column, offset: int = 1) -> OrderedGroups:
+        """The value `offset` rows earlier, or null where the group has no such row."""
+        lagged = F.lag(value, offset).over(self._within_slice())
+        if not self.sliced:
+            return self.with_columns(**{name: lagged})
+
+        from_end = F.row_number().over(self.reversed()._within_slice())
+        tails = (
+            self._hot_rows()
+            .select(*self.keys, _SLICE, from_end.alias("from_end"), value.alias("value"))
+            .where(F.col("from_end") <= offset)
+            .groupBy(*self.keys, _SLICE)
+            .agg(F.sort_array(F.collect_list(F.struct("from_end", "value"))).alias("tail"))
+        )
+        earlier_tails = F.collect_list("tail").over(self._across_slices().rowsBetween(-offset, -1))
+        nearest_first = F.slice(F.flatten(F.reverse(earlier_tails)), 1, offset)
+        place = F.row_number().over(self._within_slice())
+        reached = F.when(place > offset, lagged).otherwise(F.get(_CARRIED, offset - place)["value"])
+        return self._carry(tails, nearest_first, {name: reached})
+
+    def _running(
+        self,
+        terms: Mapping[str, Column],
+        aggregate: Callable[[Column | str], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> OrderedGroups:
+        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        within = {name: aggregate(term).over(so_far) for name, term in terms.items()}
+        if not self.sliced:
+            return self.with_columns(**within)
+
+        per_slice = (aggregate(term).alias(name) for name, term in terms.items())
+        totals = self._hot_rows().groupBy(*self.keys, _SLICE).agg(*per_slice)
+        earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
+        opening = F.struct(*(aggregate(name).over(earlier).alias(name) for name in terms))
+        return self._carry(totals, opening, {name: combine(F.col(_CARRIED)[name], within[name]) for name in terms})
+
+    def _carry(self, per_slice: DataFrame, carried: Column, columns: dict[str, Column]) -> OrderedGroups:
+        # Hot keys lie end to end over the slices, so there are fewer summaries than hot keys plus
+        # slices: at most twice the number of shuffle partitions, whatever the size of the table.
+        summaries = F.broadcast(per_slice.select(*self.keys, _SLICE, carried.alias(_CARRIED)))
+        joined = null_safe_join(self.rows, summaries, [*self.keys, _SLICE], "left")
+        return replace(self, rows=joined.withColumns(columns).drop(_CARRIED))
+
+    def _hot_rows(self) -> DataFrame:
+        return self.rows.where(F.col(_SLICE).isNotNull())
+
+    def _within_slice(self) -> WindowSpec:
+        partition = [*self.keys, _SLICE] if self.sliced else self.keys
+        return Window.partitionBy(*partition).orderBy(*map(self._directed, self.order))
+
+    def _across_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(self._directed(_SLICE))
+
+    def _directed(self, column: str) -> Column:
+        return F.desc(column) if self.descending else F.asc(column)
+
+
+def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number evenly sized, consecutive ranges of the rows.
+
+    A row id lets a range end among identical rows; sorting first gives a retried task the same ids.
+    Range bounds are drawn anew on every evaluation, so the checkpoint pins them down.
+    """
+    return cut_lineage(
+        rows.sortWithinPartitions(*rows.columns)
+        .withColumn("_row_id", F.monotonically_increasing_id())
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_row_id")
+        .withColumn(_SLICE, F.spark_partition_id())
+        .drop("_row_id")
+    )

@@ -1,0 +1,36 @@
+"""Finding the keys that are too frequent for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlake.session import shuffle_partitions
+
+HOT_KEY_SETTING = "spark.ledgerlake.hotKeyMinRows"
+_DEFAULT_MIN_ROWS = 50_000
+_SAMPLES_PER_HOT_KEY = 500
+
+
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the keys that would each fill more than an average shuffle partition.
+
+    There cannot be more such keys than partitions, which bounds the list. Keys with fewer rows than
+    `spark.ledgerlake.hotKeyMinRows` are not worth splitting. Sizes are estimated from a sample:
+    the answer only decides how work is spread, never which rows are processed.
+    """
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    min_rows = int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_MIN_ROWS)))
+    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
+    sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    sizes = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
+    threshold = max(sizes.pop(None, 0) / partitions, min_rows * fraction)
+    return sorted(key for key, size in sizes.items() if size > threshold)
+
+
+def is_hot(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    """Whether a row's key is among those that `hot_key_hashes` found."""
+    return F.xxhash64(*keys).isin(*hashes)

@@ -1,0 +1,68 @@
+"""Small control files on whichever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names directly inside a folder."""
+    file_system, location = _locate(spark, path)
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+@contextmanager
+def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder for intermediate files. It is removed on success and kept for recovery on failure."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    yield path
+    file_system.delete(location, True)

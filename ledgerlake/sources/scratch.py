@@ -1,0 +1,54 @@
+"""Intermediate storage that outlives any executor: the shared folder in `spark.checkpoint.dir`."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_setup_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder.
+
+    Only a local session, whose executors all see one disk, may leave the setting out.
+    """
+    context = spark.sparkContext
+    with _setup_lock:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _local_folder(context.master))
+        return context.getCheckpointDir()
+
+
+def _local_folder(master: str) -> str:
+    if not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return tempfile.mkdtemp(prefix="ledgerlake-")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and continue from a reliable checkpoint of them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that several writes need. The lineage stays, so a lost executor only costs recomputation."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
