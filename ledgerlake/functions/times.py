@@ -12,7 +12,7 @@ def _epoch() -> Column:
 
 def as_instant(wall_clock: Column) -> Column:
     """A zoneless timestamp read as UTC, the type that watermarks need."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall_clock))
+    return F.timestamp_seconds((wall_clock - _epoch()).cast("decimal(18,6)"))
 
 
 def as_utc_wall_clock(instant: Column) -> Column:

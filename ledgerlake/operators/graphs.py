@@ -1,4 +1,4 @@
-"""Iterative graph algorithms on edge tables. Every iteration continues from a reliable checkpoint."""
+"""Iterative graph algorithms on edge tables. Every iteration continues from the shared folder."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import or_zero
-from ledgerlake.sources.scratch import cut_lineage
+from ledgerlake.operators.joins import lookup
+from ledgerlake.sources.files import work_folder
+from ledgerlake.sources.scratch import cut_lineage, shared_folder, stored_at
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -22,24 +24,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     itself, that comes first in a freshly hashed order. The graph shrinks by a constant factor each
     time, so even a long chain takes a logarithmic number of iterations.
     """
-    edges = cut_lineage(edges.select("src", "dst"))
-    merges = []
-    while not merges or not edges.isEmpty():
-        merge = cut_lineage(_first_neighbours(edges, seed=len(merges)))
-        merges.append(merge)
-        edges = cut_lineage(_contract(edges, merge))
+    spark = edges.sparkSession
+    with work_folder(spark, shared_folder(spark)) as folder:
+        edges = stored_at(edges.select("src", "dst"), f"{folder}/edges-0")
+        merges = []
+        while not merges or not edges.isEmpty():
+            merges.append(stored_at(_first_neighbours(edges, seed=len(merges)), f"{folder}/merges-{len(merges)}"))
+            edges = stored_at(_contract(edges, merges[-1]), f"{folder}/edges-{len(merges)}")
 
-    components = merges.pop()
-    for merge in reversed(merges):
-        final = components.toDF("component", "final")
-        resolved = merge.join(final, "component", "left")
-        components = resolved.select("node", F.coalesce("final", "component").alias("component"))
-    return components
+        components = merges.pop()
+        for merge in reversed(merges):
+            resolved = lookup(merge, components.toDF("component", "final"), ["component"], "left")
+            components = resolved.select("node", F.coalesce("final", "component").alias("component"))
+        return cut_lineage(components)
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        # The first order is that of the ids, which at once collapses a star around its smallest node.
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     first = F.min(F.least(ranked("src"), ranked("dst")))["node"]
     return both_directions(edges).groupBy(F.col("src").alias("node")).agg(first.alias("component"))

@@ -12,6 +12,7 @@ from ledgerlake.functions.money import cents, or_zero
 from ledgerlake.functions.sides import bought, has_side, signed_shares, sold
 from ledgerlake.functions.times import month_number, month_start
 from ledgerlake.operators.bars import daily_closes, latest_closes, trading_calendar
+from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.positions import POSITION, STARTING_CASH, position_totals
 from ledgerlake.session import shuffle_partitions
 from ledgerlake.sources.scratch import cut_lineage
@@ -43,10 +44,9 @@ def pnl_leaderboard(trades: DataFrame, bars: DataFrame, count: int = 5) -> DataF
     """
     total_pnl = F.col("shares_held") * F.col("close_price") - F.col("total_bought") + F.col("total_sold")
     place = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("total_pnl"), "user_id"))
+    competing = position_totals(trades.where(has_side())).where(F.col("shares_held") >= 0)
     return (
-        position_totals(trades.where(has_side()))
-        .where(F.col("shares_held") >= 0)
-        .join(latest_closes(bars), "ticker")
+        lookup(competing, latest_closes(bars), ["ticker"])
         .withColumn("total_pnl", total_pnl)
         .select("ticker", place.alias("place"), "user_id", "shares_held", "total_pnl")
         .where(F.col("place") <= count)

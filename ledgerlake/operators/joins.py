@@ -24,6 +24,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join for when one key may account for a large share of `rows`.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and
+    nothing after the join relies on its partitioning. That fails next to an aggregate or window on the
+    same keys. Joining on the keys' hash as well gives the join shuffles of its own, and a cheap sort.
+    """
+    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, table))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
 def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark narrow rows for broadcast after counting them; beyond the limit the join shuffles as usual."""
     return F.broadcast(rows) if rows.count() <= row_limit else rows

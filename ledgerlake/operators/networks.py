@@ -145,7 +145,7 @@ def _links_through_cohorts(cohorts: DataFrame, cohort_links: DataFrame) -> DataF
 
 
 def _groups(edges: DataFrame, link_counts: DataFrame) -> DataFrame:
-    members = cut_lineage(connected_components(edges).withColumnRenamed("node", "user_id"))
+    members = connected_components(edges).withColumnRenamed("node", "user_id")
     groups = members.groupBy("component").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
     degrees = link_counts.groupBy("user_id").agg(F.sum("links").alias("direct_links"))
     described = members.join(groups, "component").join(degrees, "user_id")

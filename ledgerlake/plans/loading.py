@@ -29,6 +29,11 @@ def raw_table(layout: Layout) -> Table:
     return Table("raw", layout.name)
 
 
+def loaded_rows(warehouse: Warehouse, layout: Layout) -> DataFrame:
+    """The rows of the latest batch load, each stamped `_loaded_at`."""
+    return warehouse.read(raw_table(layout))
+
+
 def rejected_lines_table(layout: Layout) -> Table:
     """The lines that the latest load or publication set aside, each with its file, number and reason."""
     return Table("rejects", f"{layout.name}_lines")
@@ -53,7 +58,7 @@ def reload_raw(warehouse: Warehouse, layout: Layout, lines: DataFrame) -> int:
     with _loadable_records(warehouse, layout, lines) as records:
         _replace_raw(warehouse, layout, records)
         expected = records.count()
-    stored = warehouse.read(raw_table(layout)).count()
+    stored = loaded_rows(warehouse, layout).count()
     if stored != expected:
         raise RuntimeError(f"raw.{layout.name} holds {stored} rows after a load of {expected}")
     log.info("Loaded %d rows into raw.%s", stored, layout.name)

@@ -100,6 +100,16 @@ def rebuild_mart(warehouse: Warehouse, mart: Mart, *staged: DataFrame) -> DataFr
     return warehouse.read(mart.table)
 
 
+def rebuild_marts(warehouse: Warehouse) -> None:
+    """Replace all four marts from the stored staging tables."""
+
+    def rebuild(mart: Mart) -> None:
+        rebuild_mart(warehouse, mart, *(warehouse.read(model.table) for model in mart.inputs))
+        warehouse.register(mart.table)
+
+    run_concurrently(warehouse.spark, rebuild, MARTS)
+
+
 def refresh_models(
     warehouse: Warehouse,
     raw: Mapping[Layout, DataFrame],
@@ -120,12 +130,8 @@ def refresh_models(
         refresh_staging(warehouse, STAGING[layout], raw[layout], full_refresh=full_refresh, lookback_days=lookback_days)
         warehouse.register(STAGING[layout].table)
 
-    def rebuild(mart: Mart) -> None:
-        rebuild_mart(warehouse, mart, *(warehouse.read(model.table) for model in mart.inputs))
-        warehouse.register(mart.table)
-
     run_concurrently(warehouse.spark, stage, STAGING)
-    run_concurrently(warehouse.spark, rebuild, MARTS)
+    rebuild_marts(warehouse)
     return stored_models(warehouse)
 
 

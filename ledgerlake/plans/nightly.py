@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.plans.exports import export_feeds, export_path
-from ledgerlake.plans.loading import raw_table, reload_raw
+from ledgerlake.plans.loading import loaded_rows, reload_raw
 from ledgerlake.plans.models import control_totals, refresh_models, stored_models
 from ledgerlake.plans.validation import ValidationReport, validate_models
 from ledgerlake.schemas import BARS, LAYOUTS, TRADES, Layout
@@ -64,7 +64,7 @@ def run_nightly(
 
 
 def _raw_tables(warehouse: Warehouse) -> dict[Layout, DataFrame]:
-    return {layout: warehouse.read(raw_table(layout)) for layout in LAYOUTS}
+    return {layout: loaded_rows(warehouse, layout) for layout in LAYOUTS}
 
 
 @contextmanager

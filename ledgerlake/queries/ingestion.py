@@ -22,7 +22,7 @@ from ledgerlake.sources.warehouse import Warehouse
 def _reloaded(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     loading.reload_raw(warehouse, layout, Inputs(spark, data_dir).csv_lines(layout))
-    return warehouse.read(loading.raw_table(layout)).select(*layout.columns)
+    return loading.loaded_rows(warehouse, layout).select(*layout.columns)
 
 
 def _published(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:

@@ -31,7 +31,8 @@ def encode_messages(records: DataFrame, layout: Layout) -> DataFrame:
     """
     values = {name: F.col(name) for name in layout.columns}
     values["date"] = F.col("date").cast("string")
-    values.update({name: to_json_number(F.col("texts")[name]) for name in layout.money_columns})
+    for name in layout.money_columns:
+        values[name] = F.when(F.col(name).isNotNull(), to_json_number(F.col("texts")[name]))
     message = F.to_json(F.struct(*(value.alias(name) for name, value in values.items())), {"ignoreNullFields": "false"})
     quoted_amount = rf'(,"(?:{"|".join(layout.money_columns)})":)"([^"]*)"'
     return records.select(F.regexp_replace(message, quoted_amount, "$1$2").alias("payload"))

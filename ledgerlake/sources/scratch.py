@@ -45,6 +45,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new path and continue from there.
+
+    A checkpoint inherits the size estimate of the plan before it, and in a loop of joins those estimates
+    multiply until planning itself stalls. A written table starts again from its true size.
+    """
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several writes need. The lineage stays, so a lost executor only costs recomputation."""

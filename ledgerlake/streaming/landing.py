@@ -7,6 +7,7 @@ fails in between. There is no shuffle and no state.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from ledgerlake.schemas import Layout
 from ledgerlake.sources.messages import decode_messages
 from ledgerlake.sources.topics import Topic
 from ledgerlake.sources.warehouse import Partitioning, Table, Warehouse
-from ledgerlake.streaming.control import start
+from ledgerlake.streaming.control import drain, start
 
 MAX_BATCH_MESSAGES = 10_000_000
 
@@ -53,6 +54,30 @@ def start_consumers(
     ]
 
 
+def consume_until(
+    stop_requested: threading.Event,
+    warehouse: Warehouse,
+    topics: Mapping[Layout, Topic],
+    max_messages: int = MAX_BATCH_MESSAGES,
+    interval_seconds: float = 5,
+) -> None:
+    """Run the consumers until a stop is requested, land what is pending at that moment, and return.
+
+    The last pass is a catch-up run of its own, because a busy topic never runs dry for a live query.
+    A consumer's failure stops the others and is raised.
+    """
+    consumers = start_consumers(warehouse, topics, max_messages, interval_seconds)
+    try:
+        while not stop_requested.wait(timeout=0.2):
+            for consumer in consumers:
+                if failure := consumer.exception():
+                    raise failure
+    finally:
+        for consumer in consumers:
+            consumer.stop()
+    drain(start_consumers(warehouse, topics, max_messages))
+
+
 def landed_rows(warehouse: Warehouse, layout: Layout) -> DataFrame:
     """The raw table of a topic: its accepted messages, each with its place in the topic."""
     return warehouse.read(landing_table(layout), [_ACCEPTED]).drop("payload", "reason", "field_name")
