@@ -1,6 +1,6 @@
 """Exact money arithmetic.
 
-Sums and products stay decimal, so that no result depends on how rows were partitioned.
+Sums and products are taken on decimals or whole cents, so that no result depends on how rows were partitioned.
 """
 
 from __future__ import annotations
@@ -11,11 +11,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _div(dividend: Column, divisor: Column) -> Column:
+    """Exact division, cut toward zero."""
+    return F.call_function("div", dividend, divisor)
+
+
 def cents(amount: Column) -> Column:
     """An amount with two decimal places as a whole number of cents."""
     return (amount * 100).cast("long")
 
 
+def from_cents(whole_cents: Column) -> Column:
+    """A number of cents as an amount, in the widest decimal that Spark still keeps in a machine word."""
+    return (whole_cents * Decimal("0.01")).cast("decimal(18,2)")
+
+
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The exact quotient of two integers or decimals, rounded with halves away from zero.
 
@@ -23,10 +33,22 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     Cutting the quotient one digit further right cannot. A zero denominator gives null.
     """
     digits = places + 1
-    cut = F.call_function("div", numerator * 10**digits, F.nullif(denominator, F.lit(0)))
+    cut = _div(numerator * 10**digits, F.nullif(denominator, F.lit(0)))
     return F.round(cut * F.lit(Decimal(1).scaleb(-digits)), places)
 
 
+def prorate(amount: Column, part: Column, whole: Column) -> Column:
+    """`amount` times `part` over `whole`, all in cents, exactly and with halves away from zero.
+
+    The slow decimal division is only needed where the product does not fit a bigint.
+    """
+    divisor = F.nullif(whole, F.lit(0))
+    half_cents = F.coalesce(
+        _div(F.try_multiply(amount * 2, part), divisor), _div(amount.cast("decimal(19,0)") * 2 * part, divisor)
+    )
+    return half_cents - _div(half_cents, F.lit(2))
+
+
 def rounded_mean(value: Column, places: int) -> Column:
     """Aggregate: the exact mean of the non-null values, rounded with halves away from zero."""
     return rounded_ratio(F.sum(value), F.count(value), places)

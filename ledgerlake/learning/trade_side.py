@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import or_zero
 from ledgerlake.functions.sides import BUY, has_side, signed_shares
 from ledgerlake.learning.training import Holdout, report_holdout, training_set, with_features
+from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.positions import POSITION
 from ledgerlake.operators.signals import daily_signals
 from ledgerlake.sources.scratch import cut_lineage
@@ -30,12 +31,12 @@ def side_examples(trades: DataFrame, bars: DataFrame) -> DataFrame:
     signals = daily_signals(bars).select(
         "ticker", F.col("price_date").alias("trade_day"), (F.col("signal") == BUY).alias("below")
     )
-    days = (
+    netted = (
         trades.where(has_side())
         .groupBy(*POSITION, F.col("transaction_date").alias("trade_day"))
         .agg(F.sum(signed_shares()).alias("net_shares"))
-        .join(signals, ["ticker", "trade_day"], "left")
     )
+    days = lookup(netted, signals, ["ticker", "trade_day"], "left")
     earlier = Window.partitionBy(*POSITION).orderBy("trade_day").rowsBetween(Window.unboundedPreceding, -1)
     below, net_buyer = F.col("below"), F.col("net_shares") > 0
     holds = or_zero(F.sum("net_shares").over(earlier)) > 0

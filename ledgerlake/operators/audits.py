@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import or_zero
 from ledgerlake.functions.sides import notional
 from ledgerlake.operators.bars import TICKER_DAY, daily_closes
+from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.staging import BAR_KEY, PRICE_COLUMNS, TRADE_KEY
 from ledgerlake.schemas import BARS, TRADES
 
@@ -80,7 +81,7 @@ def trade_price_audit(trades: DataFrame, bars: DataFrame) -> DataFrame:
         F.when(value.isNull() | (F.abs(value - notional()) > explained), "value_mismatch"),
     )
     return (
-        trades.join(ranges, ["ticker", "transaction_date"], "left")
+        lookup(trades, ranges, ["ticker", "transaction_date"], "left")
         .select(
             F.explode(issues).alias("issue"),
             F.col("traded_at").alias("date"),

@@ -62,11 +62,11 @@ def trading_days(bars: DataFrame) -> DataFrame:
 
 
 def trading_calendar(bars: DataFrame) -> DataFrame:
-    """`trading_days` numbered from 0, each with the trading days before and after it."""
+    """`trading_days` numbered from 0 in `period`, each with the trading days before and after it."""
     in_order = Window.orderBy("price_date")
     return trading_days(bars).withColumns(
         {
-            "day_no": F.row_number().over(in_order) - 1,
+            "period": F.row_number().over(in_order) - 1,
             "previous_day": F.lag("price_date").over(in_order),
             "next_day": F.lead("price_date").over(in_order),
         }
@@ -89,7 +89,7 @@ def price_gaps(bars: DataFrame) -> DataFrame:
             "ticker",
             F.lag("next_day").over(along_series()).alias("gap_start"),
             F.col("previous_day").alias("gap_end"),
-            (F.col("day_no") - F.lag("day_no").over(along_series()) - 1).alias("missing_days"),
+            (F.col("period") - F.lag("period").over(along_series()) - 1).alias("missing_days"),
         )
         .where(F.col("missing_days") > 0)
     )

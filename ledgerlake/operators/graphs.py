@@ -50,9 +50,9 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    from_merged = lookup(edges, merge.toDF("src", "one"), ["src"])
     return (
-        edges.join(merge.toDF("src", "one"), "src")
-        .join(merge.toDF("dst", "other"), "dst")
+        lookup(from_merged, merge.toDF("dst", "other"), ["dst"])
         .where(F.col("one") != F.col("other"))
         .select(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
         .distinct()
@@ -75,7 +75,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     scores, stranded = nodes.withColumn("score", F.lit(1 / size)), dead_ends / size
     for _ in range(iterations):
-        passed = edges.join(scores, F.col("src") == F.col("node")).select(
+        passed = lookup(edges, scores.withColumnRenamed("node", "src"), ["src"]).select(
             F.col("dst").alias("node"), (F.col("score") * F.col("weight") / F.col("out_weight")).alias("received")
         )
         score = (1 - damping + damping * stranded) / size + damping * or_zero(F.sum("received"))

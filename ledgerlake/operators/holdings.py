@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import cents, or_zero
+from ledgerlake.functions.money import from_cents, or_zero
 from ledgerlake.functions.sides import bought, has_side, signed_shares, sold
 from ledgerlake.functions.times import month_number, month_start
 from ledgerlake.operators.bars import daily_closes, latest_closes, trading_calendar
 from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.periods import close_histories, sum_by_period, with_until
 from ledgerlake.operators.positions import POSITION, STARTING_CASH, position_totals
 from ledgerlake.session import shuffle_partitions
 from ledgerlake.sources.scratch import cut_lineage
@@ -21,9 +19,7 @@ from ledgerlake.sources.scratch import cut_lineage
 def valued_holdings(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """Every open position at its ticker's latest close; the value is null if the ticker has no bar."""
     return (
-        position_totals(trades)
-        .where(F.col("shares_held") > 0)
-        .join(latest_closes(bars), "ticker", "left")
+        lookup(position_totals(trades).where(F.col("shares_held") > 0), latest_closes(bars), ["ticker"], "left")
         .select(*POSITION, "shares_held", "price_date", "close_price")
         .withColumn("market_value", F.col("shares_held") * F.col("close_price"))
     )
@@ -34,7 +30,7 @@ def current_holdings(trades: DataFrame, bars: DataFrame) -> DataFrame:
     holdings = cut_lineage(valued_holdings(trades, bars))
     totals = holdings.groupBy("user_id").agg(F.sum("market_value").alias("portfolio_value"))
     weight = F.col("market_value").cast("double") / F.col("portfolio_value").cast("double")
-    return holdings.join(totals, "user_id").select(*holdings.columns, weight.alias("weight"))
+    return lookup(holdings, totals, ["user_id"]).select(*holdings.columns, weight.alias("weight"))
 
 
 def pnl_leaderboard(trades: DataFrame, bars: DataFrame, count: int = 5) -> DataFrame:
@@ -53,112 +49,85 @@ def pnl_leaderboard(trades: DataFrame, bars: DataFrame, count: int = 5) -> DataF
     )
 
 
-def cluster_by_user(positions: DataFrame) -> DataFrame:
-    """Bring each user's positions together before they are expanded and summed per user.
+def _value_by_period(trades: DataFrame, closes: DataFrame, final_period: int) -> DataFrame:
+    """(user_id, period, value, stocks) wherever a user holds anything with a price.
 
-    The sums then collapse inside the task instead of in a shuffle. Ranges, unlike hashes, still
-    split a user who holds a large share of all positions.
+    Positions meet prices as one row per position and one array of closes per ticker, and are only
+    expanded into periods afterwards, so a row per position and period is never shuffled.
     """
-    return positions.repartitionByRange(shuffle_partitions(positions.sparkSession), *POSITION)
-
-
-def _last_period(keys: Sequence[str], period: str, final_period: Column) -> Column:
-    """The last period in which a row applies: the one before its key's next row, or the final one."""
-    return F.coalesce(F.lead(period).over(Window.partitionBy(*keys).orderBy(period)) - 1, final_period)
-
-
-def _carry_forward(rows: DataFrame, keys: Sequence[str], period: str, final_period: Column) -> DataFrame:
-    """Repeat each row, of which a key has at most one per period, for every period in which it applies."""
+    so_far = Window.partitionBy(*POSITION).orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    changes = trades.groupBy(*POSITION, "period").agg(F.sum(signed_shares()).alias("change"))
+    positions = (
+        with_until(changes.withColumn("shares", F.sum("change").over(so_far)), POSITION, final_period)
+        .where(F.col("shares") > 0)
+        .groupBy(*POSITION)
+        .agg(F.collect_list(F.struct("period", "until", "shares")).alias("spans"))
+    )
+    # Ranges bring a user's positions together, so that their sums collapse inside the task, and
+    # unlike hashes they still split a user who holds a large share of all positions.
+    spans = (
+        lookup(positions, close_histories(closes, final_period), ["ticker"])
+        .repartitionByRange(shuffle_partitions(trades.sparkSession), *POSITION)
+        .select("user_id", "priced_since", "closes", F.inline("spans"))
+    )
     return (
-        rows.withColumn("until", _last_period(keys, period, final_period))
-        .withColumn(period, F.explode(F.sequence(period, "until")))
-        .drop("until")
+        sum_by_period(spans, "user_id", "shares * get(closes, {period} - priced_since)")
+        .select("user_id", F.inline("periods"))
+        .where(F.col("terms") > 0)
+        .select("user_id", "period", from_cents(F.col("total")).alias("value"), F.col("terms").alias("stocks"))
     )
 
 
-def _shares_by_period(trades: DataFrame, period: str) -> DataFrame:
-    """Shares held at the end of each period in which a position changed."""
-    so_far = Window.partitionBy(*POSITION).orderBy(period).rowsBetween(Window.unboundedPreceding, 0)
-    changes = trades.groupBy(*POSITION, period).agg(F.sum(signed_shares()).alias("change"))
-    return changes.select(*POSITION, period, F.sum("change").over(so_far).alias("shares"))
-
-
 def carried_portfolio_value(trades: DataFrame, bars: DataFrame) -> DataFrame:
-    """The value of everything each user holds, on every trading day.
-
-    Positions meet prices as one row per position and one array of closes per ticker. They are only
-    expanded into days after the last join, so the position-days are never shuffled.
-    """
+    """The value of everything each user holds, on every trading day."""
     calendar = cut_lineage(trading_calendar(bars))
-    first_day, final_day_no = calendar.agg(F.min("price_date"), F.max("day_no")).first()
-    final_day_no = F.lit(final_day_no).cast("int")
+    first_day, trading_days = calendar.agg(F.min("price_date"), F.count("*")).first()
 
     # A trade takes effect on the first trading day that is not before it.
     covered_dates = F.sequence(F.coalesce(F.date_add("previous_day", 1), "price_date"), "price_date")
-    takes_effect = calendar.select(F.explode(covered_dates).alias("transaction_date"), "day_no")
+    takes_effect = calendar.select(F.explode(covered_dates).alias("transaction_date"), "period")
     dated_trades = (
         trades.where(has_side())
         .withColumn("transaction_date", F.greatest("transaction_date", F.lit(first_day)))
         .join(F.broadcast(takes_effect), "transaction_date")
     )
-    spans = (
-        _shares_by_period(dated_trades, "day_no")
-        .withColumn("until", _last_period(POSITION, "day_no", final_day_no))
-        .where(F.col("shares") > 0)
-        .groupBy(*POSITION)
-        .agg(F.collect_list(F.struct(F.col("day_no").alias("since"), "until", "shares")).alias("spans"))
-    )
-
     closes = daily_closes(bars).join(F.broadcast(calendar), "price_date")
-    closes_in_order = F.sort_array(F.collect_list(F.struct("day_no", cents(F.col("close_price")).alias("cents"))))
-    histories = (
-        _carry_forward(closes, ["ticker"], "day_no", final_day_no)
-        .groupBy("ticker")
-        .agg(F.min("day_no").alias("priced_since"), closes_in_order["cents"].alias("closes"))
-    )
-
-    value_in_cents = F.sum(F.col("shares") * F.get("closes", F.col("day_no") - F.col("priced_since")))
-    return (
-        cluster_by_user(spans.join(histories, "ticker"))
-        .select("user_id", "priced_since", "closes", F.inline("spans"))
-        .where(F.col("until") >= F.col("priced_since"))
-        .withColumn("day_no", F.explode(F.sequence(F.greatest("since", "priced_since"), "until")))
-        .groupBy("user_id", "day_no")
-        .agg((value_in_cents * Decimal("0.01")).alias("total_portfolio_value"), F.count("*").alias("stocks_held"))
-        .join(F.broadcast(calendar), "day_no")
-        .select("user_id", F.col("price_date").alias("value_date"), "total_portfolio_value", "stocks_held")
+    values = _value_by_period(dated_trades, closes, trading_days - 1).join(F.broadcast(calendar), "period")
+    return values.select(
+        "user_id",
+        F.col("price_date").alias("value_date"),
+        F.col("value").alias("total_portfolio_value"),
+        F.col("stocks").alias("stocks_held"),
     )
 
 
 def monthly_statements(trades: DataFrame, bars: DataFrame, starting_cash: int = STARTING_CASH) -> DataFrame:
     """Purchases, sales, cash, holdings and equity per user and month, quiet months included."""
-    monthly_trades = trades.where(has_side()).withColumn("month", month_number(F.col("transaction_date")))
-    final_month = F.lit(monthly_trades.agg(F.max("month")).first()[0]).cast("int")
-
-    monthly_bars = bars.withColumn("month", month_number(F.col("price_date"))).where(F.col("month") <= final_month)
-    closes = _carry_forward(latest_closes(monthly_bars, ["ticker", "month"]), ["ticker"], "month", final_month)
-    # Every position runs to the final month, whatever it holds, so quiet months get their row from here.
-    holdings = (
-        _carry_forward(_shares_by_period(monthly_trades, "month"), POSITION, "month", final_month)
-        .join(closes, ["ticker", "month"], "left")
-        .select("user_id", "month", (F.greatest("shares", F.lit(0)) * F.col("close_price")).alias("holdings_value"))
+    monthly_trades = trades.where(has_side()).withColumn("period", month_number(F.col("transaction_date")))
+    turnover = cut_lineage(
+        monthly_trades.groupBy("user_id", "period").agg(
+            or_zero(F.sum(bought("trade_value"))).alias("bought"), or_zero(F.sum(sold("trade_value"))).alias("sold")
+        )
     )
-    turnover = monthly_trades.select(
-        "user_id", "month", bought("trade_value").alias("bought"), sold("trade_value").alias("sold")
+    final_month = turnover.agg(or_zero(F.max("period"))).first()[0]
+
+    so_far = Window.partitionBy("user_id").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    was_active = F.col("month") == F.col("period")
+    accounts = (
+        with_until(turnover, ["user_id"], final_month)
+        .withColumn("closing_cash", F.sum(F.col("sold") - F.col("bought")).over(so_far) + starting_cash)
+        .withColumn("month", F.explode(F.sequence("period", "until")))
+        .withColumns({name: F.when(was_active, F.col(name)).otherwise(0) for name in ("bought", "sold")})
     )
 
-    so_far = Window.partitionBy("user_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        holdings.unionByName(turnover, allowMissingColumns=True)
-        .groupBy("user_id", "month")
-        .agg(*(or_zero(F.sum(amount)).alias(amount) for amount in ("bought", "sold", "holdings_value")))
-        .select(
-            "user_id",
-            month_start(F.col("month")).alias("month_start"),
-            "bought",
-            "sold",
-            (F.sum(F.col("sold") - F.col("bought")).over(so_far) + starting_cash).alias("closing_cash"),
-            "holdings_value",
-        )
-        .withColumn("equity", F.col("closing_cash") + F.col("holdings_value"))
+    monthly_bars = bars.withColumn("period", month_number(F.col("price_date"))).where(F.col("period") <= final_month)
+    holdings = _value_by_period(monthly_trades, latest_closes(monthly_bars, ["ticker", "period"]), final_month)
+    return accounts.join(holdings.withColumnRenamed("period", "month"), ["user_id", "month"], "left").select(
+        "user_id",
+        month_start(F.col("month")).alias("month_start"),
+        "bought",
+        "sold",
+        "closing_cash",
+        or_zero("value").alias("holdings_value"),
+        (F.col("closing_cash") + or_zero("value")).alias("equity"),
     )

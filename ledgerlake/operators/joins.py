@@ -17,22 +17,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null matches null. The key columns are taken from `left`."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join for when one key may account for a large share of `rows`.
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, null_safe: bool = False
+) -> DataFrame:
+    """An equi-join for when one key may account for a large share of `rows`, whose columns come first.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and
     nothing after the join relies on its partitioning. That fails next to an aggregate or window on the
-    same keys. Joining on the keys' hash as well gives the join shuffles of its own, and a cheap sort.
+    same keys. Comparing the keys' hash as well gives the join shuffles of its own.
     """
-    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, table))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if mismatched := [key for key in keys if row_types[key] != table_types[key]]:
+        raise TypeError(f"Keys of different types do not hash alike: {', '.join(mismatched)}")
+    aliases = {key: f"_table_{key}" for key in keys}
+    equals = "<=>" if null_safe else "="
+    same_key = [F.expr(f"`{key}` {equals} `{alias}`") for key, alias in aliases.items()]
+    same_hash = F.hash(*aliases) == F.hash(*aliases.values())
+    return rows.join(table.withColumnsRenamed(aliases), [same_hash, *same_key], how).drop(*aliases.values())
 
 
 def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

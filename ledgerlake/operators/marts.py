@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import rounded_mean, rounded_ratio
+from ledgerlake.functions.money import cents, from_cents, prorate, rounded_mean
 from ledgerlake.functions.sides import is_buy, is_sell
+from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.positions import POSITION, end_of_day_positions, running_shares
 
+_TICKER_DAY = ("ticker", "value_date")
+
 
 def dim_stocks(prices: DataFrame) -> DataFrame:
     """Date span, price extremes and averages per ticker. `trading_days` counts bars, repeats included."""
@@ -51,7 +54,7 @@ def position_values(trades: DataFrame, prices: DataFrame) -> DataFrame:
 
     These are the terms that `daily_portfolio_value` adds up.
     """
-    valued = _long_positions(trades).join(_closes(prices), ["ticker", "value_date"])
+    valued = lookup(_long_positions(trades), _closes(prices), _TICKER_DAY)
     value = F.col("cumulative_shares") * F.col("close_price")
     return valued.select(*POSITION, "value_date", "cumulative_shares", "close_price", value.alias("position_value"))
 
@@ -66,7 +69,7 @@ def daily_portfolio_value(trades: DataFrame, prices: DataFrame) -> DataFrame:
     shares = _long_positions(trades).groupBy(*POSITION, "value_date").agg(F.sum("cumulative_shares").alias("shares"))
     closes = _closes(prices).groupBy("ticker", "value_date").agg(F.sum("close_price").alias("closes"))
     return (
-        shares.join(closes, ["ticker", "value_date"])
+        lookup(shares, closes, _TICKER_DAY)
         .groupBy("user_id", "value_date")
         .agg(F.sum(F.col("shares") * F.col("closes")).alias("total_portfolio_value"), F.count("*").alias("stocks_held"))
     )
@@ -86,17 +89,18 @@ def user_pnl(trades: DataFrame, prices: DataFrame) -> DataFrame:
         F.col("cumulative_cost_basis").alias("total_cost_basis"),
         F.col("cumulative_sell_proceeds").alias("total_sell_proceeds"),
     )
-    market, proceeds, total = F.col("current_market_value"), F.col("total_sell_proceeds"), F.col("total_pnl")
+    market, proceeds, total = F.col("market_cents"), F.col("proceeds_cents"), F.col("total_cents")
     return (
-        positions.where(F.col("shares_held") >= 0)
-        .join(_closes(prices), ["ticker", "value_date"])
-        .select(*positions.columns, "close_price")
-        .withColumn("current_market_value", F.col("shares_held") * F.col("close_price"))
-        .withColumn("total_pnl", market - F.col("total_cost_basis") + proceeds)
-        .withColumns(
-            {
-                "realized_pnl": rounded_ratio(total * proceeds, market + proceeds, 2),
-                "unrealized_pnl": rounded_ratio(total * market, market + proceeds, 2),
-            }
+        lookup(positions.where(F.col("shares_held") >= 0), _closes(prices), _TICKER_DAY)
+        .withColumn("market_cents", F.col("shares_held") * cents(F.col("close_price")))
+        .withColumn("proceeds_cents", cents(F.col("total_sell_proceeds")))
+        .withColumn("total_cents", market + proceeds - cents(F.col("total_cost_basis")))
+        .select(
+            *positions.columns,
+            "close_price",
+            from_cents(market).alias("current_market_value"),
+            from_cents(total).alias("total_pnl"),
+            from_cents(prorate(total, proceeds, market + proceeds)).alias("realized_pnl"),
+            from_cents(prorate(total, market, market + proceeds)).alias("unrealized_pnl"),
         )
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.times import midnight
-from ledgerlake.operators.joins import null_safe_join
+from ledgerlake.operators.joins import lookup
 
 
 def high_water_filter(raw: DataFrame, high_water_day: dt.date | None, lookback_days: int = 0) -> DataFrame:
@@ -26,7 +26,7 @@ def high_water_filter(raw: DataFrame, high_water_day: dt.date | None, lookback_d
 
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`, null matching null."""
-    return null_safe_join(rows, others.select(*key).distinct(), key, "left_anti")
+    return lookup(rows, others.select(*key).distinct(), key, "left_anti", null_safe=True)
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import percent_change, rounded_mean, rounded_ratio
-from ledgerlake.operators.joins import union_all
+from ledgerlake.operators.joins import lookup, union_all
 from ledgerlake.operators.ordered import OrderedGroups
 
 # The status labels shown on the monitoring dashboard.
@@ -59,7 +59,9 @@ def daily_price_change(prices: DataFrame) -> DataFrame:
 def price_anomalies(prices: DataFrame, threshold_pct: float = ANOMALY_THRESHOLD_PCT) -> DataFrame:
     """Bars whose rounded move is strictly beyond the threshold either way, largest first."""
     size = F.abs("pct_change")
-    return daily_price_change(prices).where(size > threshold_pct).orderBy(size.desc(), "ticker", "price_date")
+    # A global sort reads its input twice; a small shuffle before it keeps the window from running twice.
+    anomalies = daily_price_change(prices).where(size > threshold_pct).hint("rebalance")
+    return anomalies.orderBy(size.desc(), "ticker", "price_date")
 
 
 def latest_snapshot(rows: DataFrame, date_column: str) -> DataFrame:
@@ -78,7 +80,7 @@ def portfolio_rank(values: DataFrame) -> DataFrame:
         .to_frame()
         .select("total_portfolio_value", (F.col("users_at_or_above") - F.col("users") + 1).alias("rank"))
     )
-    return snapshot.join(ranks, "total_portfolio_value").select(*values.columns, "rank")
+    return lookup(snapshot, ranks, ["total_portfolio_value"])
 
 
 def top_users(values: DataFrame, count: int = 5) -> DataFrame:

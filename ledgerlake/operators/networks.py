@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.sides import has_side, is_buy
 from ledgerlake.functions.times import midnight
 from ledgerlake.operators.graphs import both_directions, connected_components, page_rank
+from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import OrderedGroups
 from ledgerlake.sources.scratch import cut_lineage
 
@@ -47,7 +48,7 @@ def copy_trading_groups(trades: DataFrame, min_days: int = 3, crowd_size: int =
 
     cohorts = cut_lineage(_cohorts(crowded, min_days))
     leaders = cohorts.where(F.col("user_id") == F.col("leader")).select("user_id")
-    leader_pairs = cut_lineage(_candidate_pairs(crowded.join(leaders, "user_id"), min_days))
+    leader_pairs = cut_lineage(_candidate_pairs(lookup(crowded, leaders, ["user_id"]), min_days))
     candidates = pair_days.select("src", "dst").union(leader_pairs).distinct()
     crowd_days = cut_lineage(_days_in_common(candidates, crowded))
 
@@ -70,7 +71,7 @@ def _shared_orders(trades: DataFrame) -> DataFrame:
     order = ["ticker", "traded_at", "price_per_share"]
     shared = orders.groupBy(*order).agg(F.count("*").alias("buyers")).where(F.col("buyers") > 1)
     day = F.col("traded_at").cast("date")
-    return orders.join(shared, order).select("user_id", F.struct(*order).alias("order"), day.alias("day"), "buyers")
+    return lookup(orders, shared, order).select("user_id", F.struct(*order).alias("order"), day.alias("day"), "buyers")
 
 
 def _partners(orders: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def _cohorts(crowded: DataFrame, min_days: int) -> DataFrame:
         .where(F.col("days") >= min_days)
     )
     cohorts = accounts.groupBy("fingerprint").agg(F.min("user_id").alias("leader"), F.count("*").alias("members"))
-    return accounts.join(cohorts, "fingerprint").select("user_id", "leader", "members")
+    return lookup(accounts, cohorts, ["fingerprint"]).select("user_id", "leader", "members")
 
 
 def _candidate_pairs(orders: DataFrame, min_days: int) -> DataFrame:
@@ -113,7 +114,7 @@ def _candidate_pairs(orders: DataFrame, min_days: int) -> DataFrame:
         .where(F.col("days") == min_days)
         .select("user_id", "cutoff")
     )
-    prefixes = orders.join(cutoffs, "user_id").where(popularity <= F.col("cutoff"))
+    prefixes = lookup(orders, cutoffs, ["user_id"]).where(popularity <= F.col("cutoff"))
     return _partners(prefixes).select("src", "dst").distinct()
 
 
@@ -121,10 +122,10 @@ def _days_in_common(pairs: DataFrame, orders: DataFrame) -> DataFrame:
     """(src, dst, day) for every order both accounts placed, walking the account with fewer orders."""
     sizes = orders.groupBy("user_id").count()
     src_has_fewer = F.col("src_orders") <= F.col("dst_orders")
+    for end in ("src", "dst"):
+        pairs = lookup(pairs, sizes.toDF(end, f"{end}_orders"), [end])
     return (
-        pairs.join(sizes.toDF("src", "src_orders"), "src")
-        .join(sizes.toDF("dst", "dst_orders"), "dst")
-        .withColumn("user_id", F.when(src_has_fewer, F.col("src")).otherwise(F.col("dst")))
+        pairs.withColumn("user_id", F.when(src_has_fewer, F.col("src")).otherwise(F.col("dst")))
         .join(orders, "user_id")
         .withColumn("user_id", F.when(src_has_fewer, F.col("dst")).otherwise(F.col("src")))
         .join(orders, ["user_id", "order"], "left_semi")
@@ -141,12 +142,12 @@ def _links_through_cohorts(cohorts: DataFrame, cohort_links: DataFrame) -> DataF
     sizes = cohorts.where(F.col("user_id") == F.col("leader")).select("leader", "members")
     neighbours = both_directions(cohort_links).join(sizes.toDF("dst", "members"), "dst").select("src", "members")
     reach = sizes.union(neighbours).groupBy("leader").agg((F.sum("members") - 1).alias("links"))
-    return cohorts.join(reach, "leader").select("user_id", "links")
+    return lookup(cohorts, reach, ["leader"]).select("user_id", "links")
 
 
 def _groups(edges: DataFrame, link_counts: DataFrame) -> DataFrame:
     members = connected_components(edges).withColumnRenamed("node", "user_id")
     groups = members.groupBy("component").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
     degrees = link_counts.groupBy("user_id").agg(F.sum("links").alias("direct_links"))
-    described = members.join(groups, "component").join(degrees, "user_id")
+    described = lookup(members, groups, ["component"]).join(degrees, "user_id")
     return described.select("user_id", "group_id", "group_size", "direct_links")

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import null_safe_join
+from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.skew import hot_key_hashes, is_hot
 from ledgerlake.session import shuffle_partitions
 from ledgerlake.sources.scratch import cut_lineage
@@ -118,7 +118,7 @@ class OrderedGroups:
         # Hot keys lie end to end over the slices, so there are fewer summaries than hot keys plus
         # slices: at most twice the number of shuffle partitions, whatever the size of the table.
         summaries = F.broadcast(per_slice.select(*self.keys, _SLICE, carried.alias(_CARRIED)))
-        joined = null_safe_join(self.rows, summaries, [*self.keys, _SLICE], "left")
+        joined = lookup(self.rows, summaries, [*self.keys, _SLICE], "left", null_safe=True)
         return replace(self, rows=joined.withColumns(columns).drop(_CARRIED))
 
     def _hot_rows(self) -> DataFrame:

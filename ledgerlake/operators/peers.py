@@ -21,7 +21,7 @@ from ledgerlake.sources.scratch import cut_lineage
 
 # Peers are ranked on a rounded correlation, so that floating-point noise cannot break a real tie.
 _RANKING_PLACES = 9
-_CANDIDATE_SCHEMA = "ticker string, peer string, common_days long, correlation double, score double"
+_CANDIDATE_COLUMNS = {"ticker": "string", "peer": "string", "common_days": "long", "correlation": "double", "score": "double"}
 
 
 def correlated_peers(
@@ -36,7 +36,7 @@ def correlated_peers(
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .repartition(shuffle_partitions(bars.sparkSession), "low", "high")
         .groupBy("low", "high")
-        .applyInPandas(_tile_ranker(count, min_common_days), _CANDIDATE_SCHEMA)
+        .applyInPandas(_tile_ranker(count, min_common_days), ", ".join(map(" ".join, _CANDIDATE_COLUMNS.items())))
     )
     place = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("score"), "peer"))
     ranked = candidates.select("ticker", place.alias("place"), "peer", "common_days", "correlation")
@@ -58,12 +58,15 @@ def _return_series(bars: DataFrame, min_days: int) -> DataFrame:
 
 def _tile_ranker(count: int, min_common_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def best(tickers: np.ndarray, peers: np.ndarray, overlap: np.ndarray, correlation: np.ndarray) -> pd.DataFrame:
-        score = np.round(correlation, _RANKING_PLACES)
-        # Peers are in name order and NaN sorts last, so a stable sort gives ties to the smaller peer.
-        columns = np.argsort(-score, axis=1, kind="stable")[:, :count]
-        at = np.repeat(np.arange(len(tickers)), columns.shape[1]), columns.ravel()
-        chosen = {"common_days": overlap[at], "correlation": correlation[at], "score": score[at]}
-        return pd.DataFrame({"ticker": tickers[at[0]], "peer": peers[at[1]], **chosen}).dropna(subset="score")
+        score = np.nan_to_num(np.round(correlation, _RANKING_PLACES), nan=-np.inf).copy(order="C")
+        picks = []
+        for _ in range(count):
+            # Peers are in name order and argmax takes the first, so ties go to the smaller peer.
+            at = np.arange(len(tickers)), score.argmax(axis=1)
+            picks.append((tickers, peers[at[1]], overlap[at], correlation[at], score[at]))
+            score[at] = -np.inf
+        chosen = pd.DataFrame(dict(zip(_CANDIDATE_COLUMNS, map(np.concatenate, zip(*picks)))))
+        return chosen[np.isfinite(chosen["score"])]
 
     def rank_tile(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("ticker")
@@ -74,6 +77,8 @@ def _tile_ranker(count: int, min_common_days: int) -> Callable[[pd.DataFrame], p
 
         names = tile["ticker"].to_numpy()
         low, high = ((tile["block"] == tile[side]).to_numpy() for side in ("low", "high"))
+        if not (low.any() and high.any()):
+            return pd.DataFrame()
         overlap, correlation = overlap_correlation(returns[low], returns[high], min_common_days)
         if tile["low"].iat[0] == tile["high"].iat[0]:
             np.fill_diagonal(correlation, np.nan)

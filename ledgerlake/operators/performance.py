@@ -8,11 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import or_zero
+from ledgerlake.functions.money import from_cents, or_zero
 from ledgerlake.functions.numerics import break_even_growth
 from ledgerlake.functions.sides import has_side, notional, signed
-from ledgerlake.operators.bars import daily_returns, trading_days
-from ledgerlake.operators.holdings import cluster_by_user, valued_holdings
+from ledgerlake.operators.bars import daily_closes, trading_calendar
+from ledgerlake.operators.holdings import valued_holdings
+from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.periods import close_histories, sum_by_period
+from ledgerlake.operators.positions import position_totals
 from ledgerlake.sources.scratch import cut_lineage
 
 DAYS_PER_YEAR = 365
@@ -61,38 +64,32 @@ def money_weighted_return(trades: DataFrame, bars: DataFrame) -> DataFrame:
 def portfolio_value_at_risk(trades: DataFrame, bars: DataFrame, scenario_days: int = 250) -> DataFrame:
     """One-day 95% value at risk and expected shortfall, replaying recent returns on today's holdings.
 
-    A ticker without a return on a scenario day does not move in that scenario.
+    A ticker's close is carried over the days on which it has no bar, so it does not move on those.
     """
-    recent = trading_days(bars).orderBy(F.desc("price_date")).limit(scenario_days)
-    first_day, scenarios = recent.agg(F.min("price_date"), F.count("*")).first()
-    tail = max(1, math.ceil(scenarios / _SCENARIOS_PER_TAIL_LOSS))
-
-    moves = (
-        daily_returns(bars)
-        .where((F.col("price_date") >= F.lit(first_day)) & (F.col("daily_return") != 0))
-        .groupBy("ticker")
-        .agg(F.collect_list(F.struct("price_date", "daily_return")).alias("moves"))
-        .select("ticker", F.col("moves.price_date").alias("days"), F.col("moves.daily_return").alias("returns"))
+    calendar = cut_lineage(trading_calendar(bars))
+    trading_days = calendar.count()
+    scenarios = max(1, min(scenario_days, trading_days))
+    tail = math.ceil(scenarios / _SCENARIOS_PER_TAIL_LOSS)
+
+    def return_on(day: Column) -> Column:
+        at = day - F.col("priced_since")
+        return or_zero(F.get("closes", at) / F.get("closes", at - 1) - 1)
+
+    histories = close_histories(daily_closes(bars).join(F.broadcast(calendar), "price_date"), trading_days - 1)
+    moves = histories.select(
+        "ticker",
+        from_cents(F.element_at("closes", -1)).alias("close_price"),
+        F.transform(F.sequence(F.lit(trading_days - scenarios), F.lit(trading_days - 1)), return_on).alias("returns"),
     )
-    holdings = cut_lineage(valued_holdings(trades, bars).select("user_id", "ticker", "market_value").dropna())
-    exposures = holdings.withColumn("market_value", F.col("market_value").cast("double")).join(moves, "ticker")
-    losses = (
-        cluster_by_user(exposures)
-        .select("user_id", "market_value", "days", F.posexplode("returns").alias("at", "daily_return"))
-        .groupBy("user_id", F.get("days", "at"))
-        .agg(F.sum(-F.col("market_value") * F.col("daily_return")).alias("loss"))
-        .groupBy("user_id")
-        .agg(F.collect_list("loss").alias("losses"))
+    value = F.col("shares_held") * F.col("close_price")
+    exposures = lookup(position_totals(trades).where(F.col("shares_held") > 0), moves, ["ticker"]).withColumns(
+        {"value": value, "exposure": value.cast("double"), "period": F.lit(0), "until": F.lit(scenarios - 1)}
     )
-
-    # Scenarios in which nothing the user holds moved have no row above; they lose exactly 0.
-    moved = F.coalesce("losses", F.array())
-    every_loss = F.concat(moved, F.array_repeat(F.lit(0.0), scenarios - F.size(moved)))
+    losses = F.array_compact(F.flatten(F.collect_list("periods.total")))
     return (
-        holdings.groupBy("user_id")
-        .agg(F.sum("market_value").alias("portfolio_value"))
-        .join(losses, "user_id", "left")
-        .withColumn("worst", F.slice(F.sort_array(every_loss, asc=False), 1, tail))
+        sum_by_period(exposures, "user_id", "-exposure * returns[{period}]", F.sum("value").alias("value"))
+        .groupBy("user_id")
+        .agg(F.max("value").alias("portfolio_value"), F.slice(F.sort_array(losses, asc=False), 1, tail).alias("worst"))
         .select(
             "user_id",
             "portfolio_value",

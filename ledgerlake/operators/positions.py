@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import or_zero
+from ledgerlake.functions.money import cents, from_cents, or_zero
 from ledgerlake.functions.sides import bought, cash_impact, has_side, signed_shares, sold
 from ledgerlake.operators.ordered import OrderedGroups
 from ledgerlake.operators.staging import TRADE_COLUMNS
@@ -19,18 +19,23 @@ LEDGER_ORDER = ("transaction_date", "ticker", "transaction_type", "shares_traded
 
 
 def _position_terms() -> dict[str, Column]:
-    return {
-        "cumulative_shares": signed_shares(),
-        "cumulative_cost_basis": bought("trade_value"),
-        "cumulative_sell_proceeds": sold("trade_value"),
-    }
+    """What a trade adds to its position. Money is in cents, which sum and shuffle faster than wide decimals."""
+    return {"shares": signed_shares(), "cost": cents(bought("trade_value")), "proceeds": cents(sold("trade_value"))}
+
+
+def _cumulative_columns() -> list[Column]:
+    return [
+        F.col("shares").alias("cumulative_shares"),
+        from_cents(F.col("cost")).alias("cumulative_cost_basis"),
+        from_cents(F.col("proceeds")).alias("cumulative_sell_proceeds"),
+    ]
 
 
 def running_positions(trades: DataFrame) -> DataFrame:
     """Shares held, total bought and total sold after every trade. A sale never lowers the cost basis."""
-    terms = _position_terms()
-    ledger = OrderedGroups.of(trades.select(*TRADE_COLUMNS), POSITION, LEDGER_ORDER).running_sum(**terms).to_frame()
-    return ledger.select(*POSITION, "transaction_date", "transaction_type", "shares_traded", "trade_value", *terms)
+    ledger = OrderedGroups.of(trades.select(*TRADE_COLUMNS), POSITION, LEDGER_ORDER).running_sum(**_position_terms())
+    described = ("transaction_date", "transaction_type", "shares_traded", "trade_value")
+    return ledger.to_frame().select(*POSITION, *described, *_cumulative_columns())
 
 
 def running_shares(trades: DataFrame) -> DataFrame:
@@ -49,7 +54,8 @@ def end_of_day_positions(trades: DataFrame) -> DataFrame:
     terms = _position_terms()
     days = trades.groupBy(*POSITION, "transaction_date").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     so_far = Window.partitionBy(*POSITION).orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, 0)
-    return days.withColumns({name: F.sum(name).over(so_far) for name in terms})
+    totals = days.withColumns({name: F.sum(name).over(so_far) for name in terms})
+    return totals.select(*POSITION, "transaction_date", *_cumulative_columns())
 
 
 def position_totals(trades: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import cents, growth, or_zero, rounded_ratio
 from ledgerlake.functions.sides import BUY, SELL, cash_impact, has_side, is_buy, is_sell, notional, signed_shares
 from ledgerlake.operators.bars import TICKER_DAY, along_series, daily_closes
+from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import OrderedGroups
 from ledgerlake.operators.positions import LEDGER_ORDER, POSITION, STARTING_CASH
 from ledgerlake.operators.staging import TRADE_COLUMNS
@@ -120,20 +121,16 @@ def trade_rule_audit(
     can_buy = cash >= MIN_AFFORDABLE_SHARES * F.col("price_per_share")
     purchase_fits = notional() * CASH_PER_PURCHASE_DIVISOR <= cash
     sale_fits = F.col("shares_traded") <= F.least(held, F.lit(MAX_SALE_SHARES))
-    return (
-        _balances_before(trades, starting_cash)
-        .join(signals, ["ticker", "transaction_date"], "left")
-        .select(
-            "user_id",
-            "transaction_date",
-            "ticker",
-            F.col("transaction_type").alias("action"),
-            F.col("shares_traded").alias("shares"),
-            F.col("price_per_share").alias("price"),
-            cash,
-            held,
-            F.when(has_side(), F.col("signal") == F.col("transaction_type")).alias("signal_ok"),
-            F.when(is_buy(), can_buy).when(is_sell(), held > 0).alias("funded"),
-            F.when(is_buy(), purchase_fits).when(is_sell(), sale_fits).alias("size_ok"),
-        )
+    return lookup(_balances_before(trades, starting_cash), signals, ["ticker", "transaction_date"], "left").select(
+        "user_id",
+        "transaction_date",
+        "ticker",
+        F.col("transaction_type").alias("action"),
+        F.col("shares_traded").alias("shares"),
+        F.col("price_per_share").alias("price"),
+        cash,
+        held,
+        F.when(has_side(), F.col("signal") == F.col("transaction_type")).alias("signal_ok"),
+        F.when(is_buy(), can_buy).when(is_sell(), held > 0).alias("funded"),
+        F.when(is_buy(), purchase_fits).when(is_sell(), sale_fits).alias("size_ok"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.profiles import combine_ticker_profiles, ticker_profiles
 from ledgerlake.operators.suites import broken_rules, gate_rules
 from ledgerlake.schemas import BARS, TRADES, Layout
@@ -49,7 +50,7 @@ def export_feeds(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         verdicts = bars.groupBy("download_id").agg(broken_rules(violations).alias("refused_for"))
         per_ticker = ticker_profiles(bars, per=["download_id"])
         per_download = combine_ticker_profiles(per_ticker, per=["download_id"]).join(verdicts, "download_id")
-        admitted = bars.join(verdicts.where(F.col("refused_for") != ""), "download_id", "left_anti")
+        admitted = lookup(bars, verdicts.where(F.col("refused_for") != ""), ["download_id"], "left_anti")
         # A global sort lets a large download span several files that continue each other.
         in_order = admitted.orderBy("download_id", "date", "ticker")
         writes = [

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.conversion import to_feed_timestamp
+from ledgerlake.operators.joins import lookup
 from ledgerlake.schemas import BARS
 
 FEED = ("download_id", "symbol")
@@ -33,4 +34,4 @@ def unreadable_feeds(feed: DataFrame) -> DataFrame:
 
 def union_feeds(feed: DataFrame) -> DataFrame:
     """The bars of all readable feeds, repeats kept."""
-    return normalize_bars(feed.join(unreadable_feeds(feed), list(FEED), "left_anti"))
+    return normalize_bars(lookup(feed, unreadable_feeds(feed), FEED, "left_anti"))

@@ -95,7 +95,7 @@ def _bars(rng: random.Random) -> list[list]:
     rows = []
     for ticker in TICKERS:
         for day in range(rng.choice([3, 10]), DAYS - rng.choice([2, 15])):
-            for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 1, 1, 2, 3]) if day % 17 else 0):
+            for _ in range(rng.choice([0, *[1] * 16, 2, 2, 3]) if day % 37 else 0):
                 moment = FIRST_DAY + dt.timedelta(day, hours=rng.choice([0, 0, 0, 16]))
                 close = Decimal("10" if ticker == "FLAT" else rng.choice(["8", "10", "12", "12.01", "9.6", "0.16"]))
                 others = (Decimal(rng.choice(["0", "-3.2", "6.4", "10", "12", "12", "99999999.99"])) for _ in range(3))
