@@ -131,7 +131,8 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
 def _files_to_marts(spark: SparkSession, args: Namespace) -> None:
     """Validate, publish and land hand-off files, then build and test the models."""
     warehouse, watchlist = Warehouse(spark, args.warehouse), spark.read.parquet(args.watchlist)
-    result = routes.files_to_marts(warehouse, _lines(spark, args), _topics(warehouse, args), watchlist, _row_bounds(args))
+    lines, topics = _lines(spark, args), _topics(warehouse, args)
+    result = routes.files_to_marts(warehouse, lines, topics, watchlist, _row_bounds(args))
     models.control_totals(result.models).show(truncate=False)
     result.source_checks.raise_on_failure()
     result.model_tests.raise_on_failure()

@@ -11,12 +11,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.sides import is_buy
 from ledgerlake.learning.training import Holdout, report_holdout
 from ledgerlake.operators.graphs import both_directions
+from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ordered import OrderedGroups
 from ledgerlake.operators.positions import POSITION
 from ledgerlake.sources.scratch import cut_lineage
@@ -47,12 +48,9 @@ def fit_recommender(owned: DataFrame, model_path: str) -> None:
     together = cut_lineage(both_directions(neighbours.dropna()).groupBy("src", F.col("dst").alias("ticker")).count())
 
     buyers = owned.groupBy("ticker").agg(F.count("*").alias("buyers"))
-    suggestions = (
-        _ranked(together, ["src"], "count")
-        .join(buyers.withColumnRenamed("ticker", "src"), "src")
-        .select("src", "position", "ticker", (F.col("count") / (F.col("buyers") + _SHRINKAGE)).alias("strength"))
-    )
-    suggestions.write.parquet(f"{model_path}/suggestions")
+    suggestions = lookup(_ranked(together, ["src"], "count"), buyers.withColumnRenamed("ticker", "src"), ["src"])
+    strength = F.col("count") / (F.col("buyers") + _SHRINKAGE)
+    suggestions.select("src", "position", "ticker", strength.alias("strength")).write.parquet(f"{model_path}/suggestions")
     _ranked(buyers, [], "buyers").write.parquet(f"{model_path}/popularity")
 
 
@@ -61,26 +59,24 @@ def _depths(owned: DataFrame, count: int) -> DataFrame:
     return owned.groupBy("user_id").agg((F.count("*") + count).alias("depth"))
 
 
+def _positions_down_to(depth: Column) -> Column:
+    return F.explode(F.sequence(F.lit(1), depth)).alias("position")
+
+
 def _popular_candidates(owned: DataFrame, model_path: str, count: int) -> DataFrame:
-    return (
-        _depths(owned, count)
-        .select("user_id", F.explode(F.sequence(F.lit(1), "depth")).alias("position"))
-        .join(owned.sparkSession.read.parquet(f"{model_path}/popularity"), "position")
-        .select(*POSITION, (-F.col("position")).cast("double").alias("strength"))
-    )
+    """Strengths are negative here, which puts these candidates behind every suggested one."""
+    popularity = owned.sparkSession.read.parquet(f"{model_path}/popularity")
+    wanted = _depths(owned, count).select("user_id", _positions_down_to(F.col("depth")))
+    strength = -F.col("position").cast("double")
+    return lookup(wanted, popularity, ["position"]).select(*POSITION, strength.alias("strength"))
 
 
 def _suggested_candidates(owned: DataFrame, model_path: str, count: int) -> DataFrame:
     suggestions = owned.sparkSession.read.parquet(f"{model_path}/suggestions")
+    sources = lookup(owned.select("user_id", F.col("ticker").alias("src")), _depths(owned, count), ["user_id"])
     lengths = suggestions.groupBy("src").agg(F.count("*").alias("length"))
-    return (
-        owned.select("user_id", F.col("ticker").alias("src"))
-        .join(_depths(owned, count), "user_id")
-        .join(lengths, "src")
-        .select("user_id", "src", F.explode(F.sequence(F.lit(1), F.least("depth", "length"))).alias("position"))
-        .join(suggestions, ["src", "position"])
-        .select(*POSITION, "strength")
-    )
+    wanted = lookup(sources, lengths, ["src"]).select("user_id", "src", _positions_down_to(F.least("depth", "length")))
+    return lookup(wanted, suggestions, ["src", "position"]).select(*POSITION, "strength")
 
 
 def _best_unowned(candidates: DataFrame, owned: DataFrame, count: int) -> DataFrame:
@@ -112,16 +108,15 @@ def evaluate_recommender(trades: DataFrame, test_from: dt.date, model_path: str,
     recommended = cut_lineage(recommend(owned, model_path, count))
     baseline = _best_unowned(_popular_candidates(owned, model_path, count), owned, count)
 
-    later = (
-        firsts.where(~in_training)
-        .join(owned.select("user_id").distinct(), "user_id")
-        .join(owned.select("ticker").distinct(), "ticker")
-    )
+    later = firsts.where(~in_training)
+    for known in POSITION:
+        later = lookup(later, owned.select(known).distinct(), [known], "left_semi")
     scores = (
         later.join(recommended, list(POSITION), "left")
         .join(baseline.withColumnRenamed("place", "baseline_place"), list(POSITION), "left")
         .groupBy("user_id")
         .agg(F.min("place").alias("hit"), F.min("baseline_place").alias("baseline_hit"))
-        .agg(F.count("*").alias("test_users"), F.count("hit").alias("hits"), F.count("baseline_hit").alias("baseline_hits"))
+        .agg(F.count("*"), F.count("hit"), F.count("baseline_hit"))
+        .toDF("test_users", "hits", "baseline_hits")
     )
     return report_holdout(recommended, scores, model_path)

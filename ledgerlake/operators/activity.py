@@ -67,7 +67,8 @@ def approx_active_traders(sketches: DataFrame) -> DataFrame:
 
 def approx_trade_value_quantiles(trades: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated quantiles of trade value per ticker and side, for setting size limits."""
-    quantiles = F.percentile_approx(F.col("trade_value").cast("double"), [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    shares = [percent / 100 for percent in percents]
+    quantiles = F.percentile_approx(F.col("trade_value").cast("double"), shares, _QUANTILE_ACCURACY)
     return (
         trades.where(has_side() & F.col("trade_value").isNotNull())
         .groupBy("ticker", F.col("transaction_type").alias("action"))

@@ -66,8 +66,9 @@ def daily_portfolio_value(trades: DataFrame, prices: DataFrame) -> DataFrame:
     `holdings.carried_portfolio_value` for the value of everything held. The sum over all pairs of a
     trade and a bar equals summed shares times summed closes, so the pairs are never formed.
     """
-    shares = _long_positions(trades).groupBy(*POSITION, "value_date").agg(F.sum("cumulative_shares").alias("shares"))
-    closes = _closes(prices).groupBy("ticker", "value_date").agg(F.sum("close_price").alias("closes"))
+    summed_shares = F.sum(F.col("cumulative_shares").cast("decimal(19,0)"))
+    shares = _long_positions(trades).groupBy(*POSITION, "value_date").agg(summed_shares.alias("shares"))
+    closes = _closes(prices).groupBy(*_TICKER_DAY).agg(F.sum("close_price").alias("closes"))
     return (
         lookup(shares, closes, _TICKER_DAY)
         .groupBy("user_id", "value_date")

@@ -60,7 +60,9 @@ class OrderedGroups:
 
     def regrouped(self, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Continue in any order under the same or finer keys, which cannot be hot unless these were."""
-        return self.of(self.to_frame(), keys, order) if self.sliced else type(self)(self.rows, keys, order, False)
+        if self.sliced:
+            return OrderedGroups.of(cut_lineage(self.to_frame()), keys, order)
+        return OrderedGroups(self.rows, keys, order, sliced=False)
 
     def ordered_by(self, *order: str) -> OrderedGroups:
         """Continue in an order that agrees with the present one and settles its ties."""
@@ -118,7 +120,9 @@ class OrderedGroups:
         # Hot keys lie end to end over the slices, so there are fewer summaries than hot keys plus
         # slices: at most twice the number of shuffle partitions, whatever the size of the table.
         summaries = F.broadcast(per_slice.select(*self.keys, _SLICE, carried.alias(_CARRIED)))
-        joined = lookup(self.rows, summaries, [*self.keys, _SLICE], "left", null_safe=True)
+        # Copies of a row compress so well that an adaptive shuffle would merge their slices again.
+        spread = self.rows.repartition(shuffle_partitions(self.rows.sparkSession), *self.keys, _SLICE)
+        joined = lookup(spread, summaries, [*self.keys, _SLICE], "left", null_safe=True)
         return replace(self, rows=joined.withColumns(columns).drop(_CARRIED))
 
     def _hot_rows(self) -> DataFrame:
@@ -142,7 +146,7 @@ def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Range bounds are drawn anew on every evaluation, so the checkpoint pins them down.
     """
     return cut_lineage(
-        rows.sortWithinPartitions(*rows.columns)
+        rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
         .withColumn("_row_id", F.monotonically_increasing_id())
         .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, "_row_id")
         .withColumn(_SLICE, F.spark_partition_id())

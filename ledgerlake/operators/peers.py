@@ -21,7 +21,7 @@ from ledgerlake.sources.scratch import cut_lineage
 
 # Peers are ranked on a rounded correlation, so that floating-point noise cannot break a real tie.
 _RANKING_PLACES = 9
-_CANDIDATE_COLUMNS = {"ticker": "string", "peer": "string", "common_days": "long", "correlation": "double", "score": "double"}
+_CANDIDATE_SCHEMA = "ticker string, peer string, common_days long, correlation double, score double"
 
 
 def correlated_peers(
@@ -36,7 +36,7 @@ def correlated_peers(
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .repartition(shuffle_partitions(bars.sparkSession), "low", "high")
         .groupBy("low", "high")
-        .applyInPandas(_tile_ranker(count, min_common_days), ", ".join(map(" ".join, _CANDIDATE_COLUMNS.items())))
+        .applyInPandas(_tile_ranker(count, min_common_days), _CANDIDATE_SCHEMA)
     )
     place = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("score"), "peer"))
     ranked = candidates.select("ticker", place.alias("place"), "peer", "common_days", "correlation")
@@ -63,9 +63,10 @@ def _tile_ranker(count: int, min_common_days: int) -> Callable[[pd.DataFrame], p
         for _ in range(count):
             # Peers are in name order and argmax takes the first, so ties go to the smaller peer.
             at = np.arange(len(tickers)), score.argmax(axis=1)
-            picks.append((tickers, peers[at[1]], overlap[at], correlation[at], score[at]))
+            measures = {"common_days": overlap[at], "correlation": correlation[at], "score": score[at]}
+            picks.append(pd.DataFrame({"ticker": tickers, "peer": peers[at[1]], **measures}))
             score[at] = -np.inf
-        chosen = pd.DataFrame(dict(zip(_CANDIDATE_COLUMNS, map(np.concatenate, zip(*picks)))))
+        chosen = pd.concat(picks)
         return chosen[np.isfinite(chosen["score"])]
 
     def rank_tile(tile: pd.DataFrame) -> pd.DataFrame:

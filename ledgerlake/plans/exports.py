@@ -56,7 +56,7 @@ def export_feeds(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         writes = [
             lambda: warehouse.overwrite(DOWNLOAD_TICKER_REPORT, per_ticker),
             lambda: warehouse.overwrite(DOWNLOAD_REPORT, per_download),
-            lambda: write_csv(in_order, export_path(warehouse, BARS), folder_per=["download_id"]),
+            lambda: write_csv(in_order, export_path(warehouse, BARS), folder_per=["download_id"], mode="overwrite"),
         ]
         run_concurrently(warehouse.spark, lambda write: write(), writes)
 
@@ -73,5 +73,5 @@ def export_trades(warehouse: Warehouse, raw_trades: DataFrame) -> DataFrame:
     gated = raw_trades.withColumn("refused_for", broken_rules(gate_rules(TRADES)))
     passes = F.col("refused_for") == ""
     warehouse.overwrite(GATED_TRADES, gated.where(~passes))
-    write_csv(gated.where(passes).select(*TRADES.columns), export_path(warehouse, TRADES))
+    write_csv(gated.where(passes).select(*TRADES.columns), export_path(warehouse, TRADES), mode="overwrite")
     return read_csv(warehouse.spark, export_path(warehouse, TRADES), TRADES.schema)

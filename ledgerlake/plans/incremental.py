@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.operators.joins import broadcast_if_small, lookup
 from ledgerlake.operators.merging import ColumnChanges, column_changes, follow_columns, upsert, without_keys_of
+from ledgerlake.sources.scratch import persisted
 from ledgerlake.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,8 +58,15 @@ def upsert_into(warehouse: Warehouse, table: Table, batch: DataFrame, key: Seque
 
 
 def insert_new_keys(warehouse: Warehouse, table: Table, batch: DataFrame, key: Sequence[str]) -> None:
-    """Append the batch rows whose key is not stored yet. The key must determine the partition."""
+    """Append the batch rows whose key is not stored yet. The key must determine the partition.
+
+    A small batch is broadcast to the stored rows, which are then only scanned, not shuffled.
+    """
     if not warehouse.exists(table):
         warehouse.overwrite(table, batch)
-    elif touched := _touched_partitions(table, batch):
-        warehouse.append(table, without_keys_of(batch, warehouse.read(table, touched), key))
+        return
+    with persisted(batch):
+        if touched := _touched_partitions(table, batch):
+            stored, keys = warehouse.read(table, touched), broadcast_if_small(batch.select(*key))
+            known = lookup(stored, keys, key, "left_semi", null_safe=True)
+            warehouse.append(table, without_keys_of(batch, known, key))

@@ -70,6 +70,12 @@ CONTROL_COLUMNS = {
 }
 
 
+def compute_models(raw: Mapping[Layout, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of all six models by name, straight from the raw rows and without storing anything."""
+    staged = {model.name: model.clean(raw[layout]) for layout, model in STAGING.items()}
+    return staged | {mart.name: mart.build(*(staged[model.name] for model in mart.inputs)) for mart in MARTS}
+
+
 def refresh_staging(
     warehouse: Warehouse, model: StagingModel, raw: DataFrame, *, full_refresh: bool = False, lookback_days: int = 0
 ) -> DataFrame:
@@ -124,7 +130,10 @@ def refresh_models(
     each model is a temporary view of its plain name that is computed on every read.
     """
     if as_views:
-        return _define_views(warehouse, raw)
+        views = compute_models(raw)
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(f"{warehouse.prefix}{name}")
+        return views
 
     def stage(layout: Layout) -> None:
         refresh_staging(warehouse, STAGING[layout], raw[layout], full_refresh=full_refresh, lookback_days=lookback_days)
@@ -135,14 +144,6 @@ def refresh_models(
     return stored_models(warehouse)
 
 
-def _define_views(warehouse: Warehouse, raw: Mapping[Layout, DataFrame]) -> dict[str, DataFrame]:
-    views = {model.name: model.clean(raw[layout]) for layout, model in STAGING.items()}
-    views |= {mart.name: mart.build(*(views[model.name] for model in mart.inputs)) for mart in MARTS}
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(f"{warehouse.prefix}{name}")
-    return views
-
-
 def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The staging tables and marts that the warehouse holds, by name."""
     return {model.name: warehouse.read(model.table) for model in MODELS if warehouse.exists(model.table)}

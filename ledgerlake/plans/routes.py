@@ -31,7 +31,9 @@ def folder_topics(warehouse: Warehouse) -> dict[Layout, FolderTopic]:
     return {layout: FolderTopic(f"{warehouse.root}/topics/{layout.name}") for layout in LAYOUTS}
 
 
-def stream_to_marts(warehouse: Warehouse, topics: Mapping[Layout, Topic], *, full_refresh: bool = True) -> dict[str, DataFrame]:
+def stream_to_marts(
+    warehouse: Warehouse, topics: Mapping[Layout, Topic], *, full_refresh: bool = True
+) -> dict[str, DataFrame]:
     """Land what both topics hold, then build the models on everything landed so far.
 
     Staging is rebuilt by default, because an incremental run would skip late messages.

@@ -75,6 +75,19 @@ def check_models(models: Mapping[str, DataFrame], watchlist: DataFrame) -> DataF
     )
 
 
+def check_one_kind(
+    check_name: str, raw: Mapping[Layout, DataFrame], models: Mapping[str, DataFrame], watchlist: DataFrame
+) -> DataFrame:
+    """Only the checks of one name, such as not_null, from all suites. Tables without one are not read."""
+    tables = {**{layout.dataset: rows for layout, rows in raw.items()}, **models}
+    suites = {layout.dataset: [*header_suite(layout), *content_suite(layout, watchlist)] for layout in LAYOUTS}
+    return union_all(
+        checks.run_checks(dataset, tables[dataset], chosen)
+        for dataset, suite in (suites | model_suites(watchlist)).items()
+        if (chosen := [check for check in suite if check.name == check_name])
+    )
+
+
 def save_report(warehouse: Warehouse, *results: DataFrame) -> ValidationReport:
     """Save check results as JSON, a folder per dataset, under a timestamped name, and log the tallies."""
     path = f"{warehouse.root}/reports/validation_{dt.datetime.now(dt.timezone.utc):%Y%m%d_%H%M%S_%f}"
@@ -97,7 +110,8 @@ def validate_sources(
     row_bounds: RowBounds = DEFAULT_ROW_BOUNDS,
 ) -> ValidationReport:
     """Check both sets of hand-off files before they are loaded. A set absent from `lines` fails."""
-    return save_report(warehouse, *(check_files(layout, lines.get(layout), watchlist, row_bounds) for layout in LAYOUTS))
+    results = (check_files(layout, lines.get(layout), watchlist, row_bounds) for layout in LAYOUTS)
+    return save_report(warehouse, *results)
 
 
 def validate_models(warehouse: Warehouse, watchlist: DataFrame) -> ValidationReport:

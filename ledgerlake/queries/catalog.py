@@ -4,19 +4,35 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.queries import activity, ingestion, market, models, monitoring, portfolios, predictions, quality, streams
+from ledgerlake.queries import (
+    activity,
+    ingestion,
+    market,
+    models,
+    monitoring,
+    portfolios,
+    predictions,
+    quality,
+    streams,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (ingestion, streams, models, quality, monitoring, portfolios, market, activity, predictions)
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the query modules."""
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines."""
     return {
         name: function
-        for module in _MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Query]:
+    return {name: query for module in _MODULES for name, query in queries_in(module).items()}

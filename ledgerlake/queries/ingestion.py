@@ -29,8 +29,8 @@ def _published(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     topic = routes.folder_topics(warehouse)[layout]
     loading.publish_files(warehouse, layout, Inputs(spark, data_dir).csv_lines(layout), topic)
-    fields = F.from_json("payload", payload_schema(layout))
-    return topic.read(spark).select(F.col("payload").alias("message"), fields.alias("fields")).select("message", "fields.*")
+    decoded = topic.read(spark).withColumn("fields", F.from_json("payload", payload_schema(layout)))
+    return decoded.select(F.col("payload").alias("message"), "fields.*")
 
 
 @plain_numbers

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.operators import staging
 from ledgerlake.plans import models
-from ledgerlake.queries.common import plain_numbers, read_raw
+from ledgerlake.plans.validation import validate_models
+from ledgerlake.queries.common import plain_numbers, read_bars, read_raw
 from ledgerlake.schemas import BARS, TRADES, Layout
 from ledgerlake.sources.inputs import Inputs
 from ledgerlake.sources.warehouse import Warehouse
@@ -22,6 +24,19 @@ def _rebuilt(spark: SparkSession, data_dir: str, mart: models.Mart) -> DataFrame
     return models.rebuild_mart(Warehouse.scratch(spark), mart, *staged)
 
 
+@plain_numbers
+def bar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid bar's range and open-to-close return."""
+    measured = staging.bar_metrics(read_bars(spark, data_dir))
+    return measured.select("price_date", "ticker", "daily_range", "daily_return_pct")
+
+
+@plain_numbers
+def cash_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each valid trade does to its user's cash."""
+    return staging.stage_trades(Inputs(spark, data_dir).raw(TRADES)).select(*staging.TRADE_KEY, "cash_impact")
+
+
 @plain_numbers
 def stage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the staging table of cleaned bars."""
@@ -65,6 +80,14 @@ def refresh_marts_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.control_totals(tables)
 
 
+@plain_numbers
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the six models, test them, and give a verdict per model and overall."""
+    warehouse = Warehouse.scratch(spark)
+    models.refresh_models(warehouse, read_raw(spark, data_dir))
+    return validate_models(warehouse, Inputs(spark, data_dir).watchlist()).summary
+
+
 @plain_numbers
 def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the six models as views instead of tables, and total them by their SQL names."""

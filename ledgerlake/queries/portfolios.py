@@ -14,6 +14,13 @@ def running_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.running_shares(read_trades(spark, data_dir))
 
 
+@plain_numbers
+def running_cost_and_proceeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total bought and total sold after every trade."""
+    ledger = positions.running_positions(read_trades(spark, data_dir))
+    return ledger.select(*positions.POSITION, "transaction_date", "cumulative_cost_basis", "cumulative_sell_proceeds")
+
+
 @plain_numbers
 def running_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares held, total bought and total sold after every trade."""

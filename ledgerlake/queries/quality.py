@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators import audits, bars, profiles, suites
 from ledgerlake.operators.joins import union_all
 from ledgerlake.plans import validation
-from ledgerlake.plans.models import refresh_models
+from ledgerlake.plans.models import compute_models, refresh_models
 from ledgerlake.queries.common import plain_numbers, read_bars, read_raw, read_trades
 from ledgerlake.schemas import BARS, LAYOUTS, TRADES, Layout
 from ledgerlake.sources.inputs import Inputs
@@ -19,6 +19,12 @@ def _checked_raw(spark: SparkSession, data_dir: str, layout: Layout) -> DataFram
     return validation.check_table(layout, inputs.raw(layout), inputs.watchlist()).drop("arguments")
 
 
+def _checks_named(spark: SparkSession, data_dir: str, check_name: str) -> DataFrame:
+    raw = read_raw(spark, data_dir)
+    results = validation.check_one_kind(check_name, raw, compute_models(raw), Inputs(spark, data_dir).watchlist())
+    return results.drop("arguments")
+
+
 @plain_numbers
 def price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row describing the raw bars."""
@@ -43,6 +49,60 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(profiles.duplicate_rows(raw, layout) for layout, raw in read_raw(spark, data_dir).items())
 
 
+@plain_numbers
+def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each raw table has a plausible number of rows."""
+    return _checks_named(spark, data_dir, "row_count")
+
+
+@plain_numbers
+def check_columns_exist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each raw table has all its data columns."""
+    return _checks_named(spark, data_dir, "column_exists")
+
+
+@plain_numbers
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls in every required column of the raw tables and models."""
+    return _checks_named(spark, data_dir, "not_null")
+
+
+@plain_numbers
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlisted tickers and unknown actions in the raw and staging tables."""
+    return _checks_named(spark, data_dir, "accepted_values")
+
+
+@plain_numbers
+def check_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw prices, volumes, shares and values outside their plausible range."""
+    return _checks_named(spark, data_dir, "between")
+
+
+@plain_numbers
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated keys of both dimensions."""
+    return _checks_named(spark, data_dir, "unique")
+
+
+@plain_numbers
+def check_high_gte_low(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many staged bars have a high below their low."""
+    return _checks_named(spark, data_dir, "high_gte_low")
+
+
+@plain_numbers
+def check_prices_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many staged bars have a price of zero or less."""
+    return _checks_named(spark, data_dir, "prices_positive")
+
+
+@plain_numbers
+def check_portfolio_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many portfolio values are below zero."""
+    return _checks_named(spark, data_dir, "non_negative")
+
+
 @plain_numbers
 def validate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 18 source checks on the landed bars."""
@@ -55,6 +115,14 @@ def validate_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return _checked_raw(spark, data_dir, TRADES)
 
 
+@plain_numbers
+def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the source checks of the landed tables as a JSON report, and read it back."""
+    raw, watchlist = read_raw(spark, data_dir), Inputs(spark, data_dir).watchlist()
+    results = (validation.check_table(layout, rows, watchlist) for layout, rows in raw.items())
+    return validation.save_report(Warehouse.scratch(spark), *results).results.drop("arguments")
+
+
 @plain_numbers
 def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 35 source checks on the hand-off files, from their saved report."""

@@ -115,19 +115,20 @@ def csv_file_audit(lines: DataFrame, layout: Layout) -> DataFrame:
     missing = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in layout.columns))
     return (
         column_positions(lines, layout)
+        .select(F.lit(layout.dataset).alias("dataset"), "file_name", missing.alias("missing_columns"))
         .join(counts, "file_name", "left")
-        .select(F.lit(layout.dataset).alias("dataset"), "file_name", missing.alias("missing_columns"), *counts.columns[1:])
+        .select("dataset", "file_name", "missing_columns", "records", "rejected", "first_rejected_line")
         .fillna(0, ["records", "rejected"])
     )
 
 
-def write_csv(rows: DataFrame, path: str, folder_per: Sequence[str] = ()) -> None:
-    """Export rows as headed CSV, replacing an earlier export. Blanks around text are kept."""
+def write_csv(rows: DataFrame, path: str, folder_per: Sequence[str] = (), mode: str = "error") -> None:
+    """Export rows as headed CSV, by default only to a path that is still free. Blanks around text are kept."""
     # The plain text of a timestamp has a fraction only where there is one.
     writer = rows.withColumn("date", F.col("date").cast("string")).write.partitionBy(*folder_per)
     writer.option("partitionOverwriteMode", "static").csv(
         path,
-        mode="overwrite",
+        mode=mode,
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,

@@ -138,9 +138,9 @@ class Warehouse:
     def register(self, table: Table) -> str:
         """Make the stored table readable from SQL and return its name there, such as marts.dim_users."""
         catalog = self.spark.catalog
-        namespace = f"{self.prefix}{table.layer}"
+        namespace, layer_path = f"{self.prefix}{table.layer}", f"{self.root}/{table.layer}"
         name = f"{namespace}.{table.name}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :path", {"path": f"{self.root}/{table.layer}"})
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :path", {"path": layer_path})
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is taken by a table that the catalog owns; use another prefix")

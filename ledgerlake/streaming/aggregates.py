@@ -18,7 +18,8 @@ from ledgerlake.functions.times import as_instant, hour_start
 from ledgerlake.operators.positions import POSITION, position_totals
 from ledgerlake.operators.staging import valid_trades
 from ledgerlake.plans.incremental import upsert_into
-from ledgerlake.sources.scratch import persisted
+from ledgerlake.sources.files import work_folder
+from ledgerlake.sources.scratch import shared_folder
 from ledgerlake.sources.warehouse import Table, Warehouse, by_hash, by_month
 from ledgerlake.streaming.control import start, start_updating
 
@@ -30,14 +31,21 @@ TOO_LATE_TRADES = Table("rejects", "too_late_trades")
 def _start_upserting(
     warehouse: Warehouse, table: Table, totals: DataFrame, key: Sequence[str], interval_seconds: float | None
 ) -> StreamingQuery:
+    spark = warehouse.spark
+
     def store(batch: DataFrame) -> None:
-        with persisted(batch) as changed:
-            upsert_into(warehouse, table, changed, key)
+        # Writing the changes aside updates the state only once, and lets the merge run in the warehouse's
+        # session: the stream's own has adaptive execution turned off.
+        with work_folder(spark, shared_folder(spark)) as folder:
+            batch.write.mode("append").parquet(folder)
+            upsert_into(warehouse, table, spark.read.schema(batch.schema).parquet(folder), key)
 
     return start_updating(warehouse, table, totals, store, interval_seconds)
 
 
-def start_positions(warehouse: Warehouse, raw_trades: DataFrame, interval_seconds: float | None = None) -> StreamingQuery:
+def start_positions(
+    warehouse: Warehouse, raw_trades: DataFrame, interval_seconds: float | None = None
+) -> StreamingQuery:
     """Keep every position's totals in `LIVE_POSITIONS`. There is no watermark: a late trade always counts."""
     totals = position_totals(valid_trades(raw_trades))
     return _start_upserting(warehouse, LIVE_POSITIONS, totals, POSITION, interval_seconds)

@@ -39,11 +39,13 @@ def start_deduplicating_trades(
     return start_updating(warehouse, DISTINCT_TRADES, raw_trades, store, interval_seconds)
 
 
-def start_upserting_bars(warehouse: Warehouse, raw_bars: DataFrame, interval_seconds: float | None = None) -> StreamingQuery:
+def start_upserting_bars(
+    warehouse: Warehouse, raw_bars: DataFrame, interval_seconds: float | None = None
+) -> StreamingQuery:
     """Keep in `CURRENT_BARS` the valid bar of each ticker and day that landed last, in any arrival order."""
 
     def store(batch: DataFrame) -> None:
-        merge_into(warehouse, CURRENT_BARS, current_bars(batch), lambda stored, new: current_bars(stored.unionByName(new)))
+        merge_into(warehouse, CURRENT_BARS, current_bars(batch), lambda old, new: current_bars(old.unionByName(new)))
 
     return start_updating(warehouse, CURRENT_BARS, valid_bars(raw_bars), store, interval_seconds)
 

@@ -56,9 +56,9 @@ USERS = ["user_1", "user_2", "USER_2", " user_3", "", "user,4", "usér_5", "user
 FIRST_DAY = dt.datetime(2024, 10, 20)
 DAYS = 150
 
-DAMAGED_NUMBERS = ["1.005", "-0.005", "2.675e1", "12.7", "-12.7", ".5", "5.", "+7", "007", "NaN", "1e8", "1e19", " 5", "x"]
-DAMAGED_DATES = ["2025-02-30", "2025-03", "2025-03-09 02:30:00.75", "2025-03-09T10:00:00", "2025-03-09 24:00:00", "soon"]
-DAMAGED_PAYLOADS = [None, "", " ", "null", "7", "[{}]", "{}", '{"ticker": "A"', '{"ticker": "A"} x', "{}{}", "{'a': 1}"]
+ODD_NUMBERS = ["1.005", "-0.005", "2.675e1", "12.7", "-12.7", ".5", "5.", "+7", "007", "NaN", "1e8", "1e19", " 5", "x"]
+ODD_DATES = ["2025-02-30", "2025-03", "2025-03-09 02:30:00.75", "2025-03-09T10:00:00", "2025-03-09 24:00:00", "soon"]
+ODD_PAYLOADS = [None, "", " ", "null", "7", "[{}]", "{}", '{"ticker": "A"', '{"ticker": "A"} x', "{}{}", "{'a': 1}"]
 
 
 def write_table(folder: Path, name: str, rows: list) -> None:
@@ -143,7 +143,7 @@ def _as_damaged_text(rng: random.Random, record: dict) -> dict:
         name = rng.choice(list(texts))
         damaged_text = ["NaN", "😀" * 10, "W" * 11, "W" * 21, "back\\slash"]
         is_text = name in ("ticker", "user_id", "action")
-        texts[name] = rng.choice(DAMAGED_DATES if name == "date" else damaged_text if is_text else DAMAGED_NUMBERS)
+        texts[name] = rng.choice(ODD_DATES if name == "date" else damaged_text if is_text else ODD_NUMBERS)
     return texts
 
 
@@ -177,7 +177,7 @@ def _messages(rng: random.Random, records: list[dict]) -> list[list]:
             is_bare_json = False
         return text if is_bare_json and rng.random() < 0.7 else json.dumps(text, ensure_ascii=rng.random() < 0.5)
 
-    payloads = list(DAMAGED_PAYLOADS)
+    payloads = list(ODD_PAYLOADS)
     for record in records:
         fields = [f'"{name}": {value(text)}' for name, text in record.items() if rng.random() < 0.98]
         extra = rng.choice([[], [], ['"ticker": "OVERRIDDEN"'], ['"note": {"close": [1, "}"], "x": "\\": 5,"}']])

@@ -39,9 +39,9 @@ def test_a_reload_replaces_the_table_and_sets_bad_lines_aside(spark, warehouse):
 
 
 def test_a_refused_dataset_leaves_the_earlier_one_in_place(spark, warehouse):
-    sound = [bar("2024-01-02", "AAA", 10)]
+    sound, worthless = [bar("2024-01-02", "AAA", 10)], [bar("2024-01-03", "AAA", 0)]
     admitted = loading.load_through_gate(warehouse, BARS, table(spark, "raw_prices", sound))
-    refused = loading.load_through_gate(warehouse, BARS, table(spark, "raw_prices", [*sound, bar("2024-01-03", "AAA", 0)]))
+    refused = loading.load_through_gate(warehouse, BARS, table(spark, "raw_prices", sound + worthless))
     assert (admitted.failed_checks, refused.failed_checks) == ([], ["close_positive"])
     assert rows_of(admitted.results, "admitted") == [(True,)] * 2
     assert rows_of(loading.loaded_rows(warehouse, BARS), "close") == [(10,)]
@@ -75,7 +75,8 @@ def test_feeds_are_skipped_and_downloads_refused_one_by_one(spark, warehouse):
 
 
 def test_refusing_every_download_exports_nothing_but_reading_no_feed_is_an_error(spark, warehouse):
-    assert exports.export_feeds(warehouse, table(spark, "price_feed", [feed_row(1, "AAA", "2024-01-02", 0.0)])).isEmpty()
+    zero_close = table(spark, "price_feed", [feed_row(1, "AAA", "2024-01-02", close=0.0)])
+    assert exports.export_feeds(warehouse, zero_close).isEmpty()
     with pytest.raises(exports.NoReadableFeed):
         exports.export_feeds(warehouse, table(spark, "price_feed", [feed_row(1, "AAA", "soon")]))
 

@@ -59,7 +59,9 @@ def test_every_kind_of_check_in_one_suite(spark):
 def test_faults_that_the_models_cannot_produce_are_still_caught(spark, watchlist):
     models = {
         "dim_stocks": frame(spark, ticker=["AAA", "AAA"], avg_close_price=[1, 1], trading_days=[1, 1]),
-        "fct_daily_portfolio_value": frame(spark, user_id=["u1"], value_date=["x"], total_portfolio_value=[-1], stocks_held=[1]),
+        "fct_daily_portfolio_value": frame(
+            spark, user_id=["u1"], value_date=["2024-01-02"], total_portfolio_value=[-1], stocks_held=[1]
+        ),
     }
     results = check_models(models, watchlist)
     assert results.count() == 39
@@ -76,7 +78,8 @@ def test_sound_files_pass_and_the_report_keeps_every_argument(warehouse, sound_f
         ("transactions", 17, 17, "PASSED"),
     ]
     (saved,) = local(report.path).glob("dataset=stock_prices/*.json")
-    outcomes = {(line["check_name"], line["column_name"]): line for line in map(json.loads, saved.read_text().splitlines())}
+    records = map(json.loads, saved.read_text().splitlines())
+    outcomes = {(record["check_name"], record["column_name"]): record for record in records}
     assert json.loads(outcomes["between", "close"]["arguments"]) == {"min": 0.01, "max": 100000}
 
 

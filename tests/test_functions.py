@@ -12,12 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import conversion, times
-from ledgerlake.functions.money import growth, rounded_ratio
+from ledgerlake.functions.money import growth, prorate, rounded_ratio
 from ledgerlake.schemas import PRICE
 from tests.builders import frame
 
 batches = settings(max_examples=15, deadline=None, derandomize=True, database=None)
 
+fractions = st.tuples(st.integers(-(10**12), 10**12), st.integers(-(10**9), 10**9))
 literals = st.from_regex(r"[+-]?([0-9]{1,21}\.?[0-9]{0,25}|\.[0-9]{1,25})([eE][+-]?[0-2]?[0-9])?", fullmatch=True)
 HARD_LITERALS = [
     "1.005",
@@ -45,7 +46,7 @@ def half_away_from_zero(value: Fraction, places: int) -> Fraction:
 
 
 @batches
-@given(st.lists(st.tuples(st.integers(-(10**12), 10**12), st.integers(-(10**9), 10**9)), min_size=20), st.integers(0, 4))
+@given(st.lists(fractions, min_size=20), st.integers(0, 4))
 @example([(1, 8), (-1, 8), (1, -8), (5, 0), (124_999_999_999, 10**12)], 2)
 def test_rounded_ratio_is_exact(spark, pairs, places):
     top, bottom = map(list, zip(*pairs))
@@ -57,6 +58,14 @@ def test_rounded_ratio_is_exact(spark, pairs, places):
     assert [tuple(row) for row in ratios.collect()] == list(zip(expected, expected))
 
 
+def test_prorating_is_exact_at_ties_and_beyond_the_range_of_a_bigint(spark):
+    cases = [(1, 1, 2), (-1, 1, 2), (3, 1, -2), (7, 1, 3), (-8, 1, 3), (10**15 + 1, 10**15, 2 * 10**15), (5, 5, 0)]
+    amounts, parts, wholes = map(list, zip(*cases))
+    shares = frame(spark, a=amounts, p=parts, w=wholes).select(prorate(F.col("a"), F.col("p"), F.col("w")))
+    expected = [half_away_from_zero(Fraction(a * p, w), 0) if w else None for a, p, w in cases]
+    assert [row[0] for row in shares.collect()] == expected
+
+
 @batches
 @given(st.lists(literals, min_size=10, max_size=30))
 @example(HARD_LITERALS)
@@ -75,7 +84,8 @@ def test_literals_convert_without_any_loss_on_the_way(spark, texts):
 
 @pytest.mark.parametrize("convert", [conversion.to_whole_number, lambda text: conversion.to_money(text, PRICE)])
 def test_absurd_exponents_and_non_numbers(spark, convert):
-    assert evaluate(spark, ["1e-999999999", "0e999999999", "1e999999999", "1e99999999999"], convert) == [0, 0, None, None]
+    absurd = ["1e-999999999", "0e999999999", "1e999999999", "1e99999999999"]
+    assert evaluate(spark, absurd, convert) == [0, 0, None, None]
     assert evaluate(spark, NOT_NUMBERS, convert) == [None] * len(NOT_NUMBERS)
 
 
@@ -98,11 +108,12 @@ def test_a_feed_offset_is_dropped_not_applied(spark):
 def test_time_arithmetic_ignores_the_hour_that_the_session_zone_skips(spark):
     skipped = F.lit("2024-03-10 02:30:00").cast("timestamp_ntz")
     instant = times.as_instant(skipped)
-    row = spark.range(1).select(times.hour_start(skipped), F.unix_seconds(instant), times.as_utc_wall_clock(instant)).first()
+    derived = times.hour_start(skipped), F.unix_seconds(instant), times.as_utc_wall_clock(instant)
+    row = spark.range(1).select(*derived).first()
     moment = dt.datetime(2024, 3, 10, 2, 30)
     assert tuple(row) == (moment.replace(minute=0), moment.replace(tzinfo=dt.timezone.utc).timestamp(), moment)
 
 
 def test_equal_price_ratios_give_equal_doubles(spark):
-    prices = spark.range(1, 500).select((F.col("id") * Decimal("0.11")).alias("new"), (F.col("id") * Decimal("0.10")).alias("old"))
+    prices = spark.range(1, 500).selectExpr("id * 0.11 AS new", "id * 0.10 AS old")
     assert prices.select(growth(F.col("new"), F.col("old"))).distinct().count() == 1

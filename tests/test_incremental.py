@@ -79,7 +79,7 @@ def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(spark, wareho
 
 def test_a_half_written_table_counts_as_absent(spark, warehouse):
     stage(warehouse, STORED)
-    doomed = spark.range(1).select(F.current_date().alias("price_date"), F.assert_true(F.col("id") > 0).cast("int").alias("x"))
+    doomed = spark.range(1).selectExpr("int(assert_true(id > 0)) AS volume")
     with pytest.raises(Exception, match="is not true"):
         warehouse.overwrite(replace(TABLE, partitioning=None), doomed)
     assert not warehouse.exists(TABLE)

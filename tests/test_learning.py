@@ -71,7 +71,8 @@ def test_no_trades_give_no_rows(spark, empty_dir, query):
 def purchases_by_period(trades):
     owned, later = defaultdict(set), defaultdict(set)
     in_training = F.col("transaction_date") < HOLDOUT_START
-    for user, ticker, early in trades.where("transaction_type = 'BUY'").select("user_id", "ticker", in_training).distinct().collect():
+    purchases = trades.where("transaction_type = 'BUY'").select("user_id", "ticker", in_training)
+    for user, ticker, early in purchases.distinct().collect():
         (owned if early else later)[user].add(ticker)
     return owned, later
 

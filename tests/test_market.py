@@ -1,7 +1,5 @@
 """Corner cases of the market statistics."""
 
-import datetime as dt
-
 import numpy as np
 import pytest
 
@@ -16,8 +14,7 @@ from tests.comparison import assert_matches_sql
 
 
 def series(spark, **closes):
-    first = dt.date(2024, 1, 1)
-    rows = [bar(str(first + dt.timedelta(at)), name, close) for name, own in closes.items() for at, close in enumerate(own)]
+    rows = [bar(f"2024-01-{day:02}", name, close) for name in closes for day, close in enumerate(closes[name], 1)]
     return valid_bars(table(spark, "raw_prices", rows))
 
 
@@ -28,8 +25,8 @@ def test_peers_are_the_same_however_tickers_are_blocked(spark, larger_dir):
 
 @pytest.mark.parametrize("block_size", [2, 1000])
 def test_equally_correlated_peers_go_by_name(spark, block_size):
-    bars = series(spark, **{name: [scale * close for close in (10, 12, 11, 15)] for scale, name in enumerate("EDCBA", 1)})
-    peers = correlated_peers(bars, count=2, min_common_days=3, block_size=block_size)
+    in_step = {name: [scale * close for close in (10, 12, 11, 15)] for scale, name in enumerate("EDCBA", 1)}
+    peers = correlated_peers(series(spark, **in_step), count=2, min_common_days=3, block_size=block_size)
     assert "".join(peer for _, _, peer in rows_of(peers, "ticker", "place", "peer")) == "BC" + "AC" + "AB" * 3
 
 

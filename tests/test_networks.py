@@ -85,7 +85,7 @@ def test_rotation_rank_equals_a_plain_power_iteration(spark, awkward_dir):
             received[dst] += scores[src] * weight / outgoing[src]
         scores = {node: 0.15 / len(scores) + 0.85 * received[node] for node in scores}
 
-    expected = [(node, incoming[node], outgoing[node], pytest.approx(scores[node], rel=1e-12)) for node in sorted(scores)]
+    expected = [(n, incoming[n], outgoing[n], pytest.approx(scores[n], rel=1e-12)) for n in sorted(scores)]
     assert rows_of(activity.ticker_rotation_rank(spark, awkward_dir)) == expected
 
 

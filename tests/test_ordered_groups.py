@@ -52,13 +52,13 @@ def test_running_totals_equal_a_plain_window(skewed, hot_keys, keys, backwards):
     groups = OrderedGroups.of(skewed, keys, order)
     assert groups.sliced
     totals = (groups.reversed() if backwards else groups).running_sum(place=F.lit(1), total=F.col("amount"))
-    actual = totals.ordered_by("place") if not backwards else totals.with_columns(back=-F.col("place")).ordered_by("back")
+    actual = totals.regrouped(keys, ["place"]).running_max(peak=F.col("total")).to_frame()
 
-    direction = F.desc if backwards else F.asc
-    so_far = Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(*keys).orderBy(*map(F.desc if backwards else F.asc, order))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     expected = skewed.withColumns({"place": F.count("*").over(so_far), "total": F.sum("amount").over(so_far)})
     expected = expected.withColumn("peak", F.max("total").over(Window.partitionBy(*keys).orderBy("place")))
-    assert_same_rows(expected, actual.running_max(peak=F.col("total")).to_frame())
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("offset", [1, 3, 90])
@@ -82,6 +82,6 @@ def test_revision_history_of_one_bar_resent_many_times(spark, configure):
 
 
 def test_the_median_of_a_sliced_day_is_exact(spark, hot_keys):
-    returns = spark.range(201).selectExpr("date_from_unix_date(int(id % 2)) AS price_date", "id * id / 8 AS daily_return")
+    returns = spark.range(201).selectExpr("current_date() - int(id % 2) AS price_date", "id * id / 8 AS daily_return")
     expected = returns.groupBy("price_date").agg(F.median("daily_return").alias("market_return"))
     assert_same_rows(market_returns(returns), expected)

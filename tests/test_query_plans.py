@@ -44,7 +44,8 @@ def test_the_facts_stay_in_the_jvm_and_broadcast_nothing_that_grows(spark, sampl
 
 
 @pytest.mark.parametrize(
-    "name", ["carried_portfolio_value", "portfolio_value_at_risk", "correlated_peers", "ticker_daily_flow", "price_gaps"]
+    "name",
+    ["carried_portfolio_value", "portfolio_value_at_risk", "correlated_peers", "ticker_daily_flow", "price_gaps"],
 )
 def test_no_nested_loops(query_plan, name):
     assert not re.search("Cartesian|NestedLoop", query_plan(name))
@@ -70,7 +71,8 @@ def test_a_message_is_parsed_once_although_its_rows_are_filtered(query_plan):
 
 def test_the_high_water_mark_and_partition_choice_reach_the_scan(spark, warehouse, sample_dir, plan_of):
     raw = Inputs(spark, sample_dir).raw(BARS)
-    assert "GreaterThanOrEqual(date,2024-01-04T00:00)" in plan_of(stage_prices(high_water_filter(raw, dt.date(2024, 1, 3))))
+    new_bars = stage_prices(high_water_filter(raw, dt.date(2024, 1, 3)))
+    assert "GreaterThanOrEqual(date,2024-01-04T00:00)" in plan_of(new_bars)
     refresh_staging(warehouse, STAGED_PRICES, raw)
     assert re.search(r"PartitionFilters: \[[^\]]*202401", plan_of(warehouse.read(STAGED_PRICES.table, [202401])))
 

@@ -22,7 +22,10 @@ HEADER = ",".join(BARS.columns)
 
 
 def test_lines_keep_their_numbers_when_files_are_read_in_many_blocks(spark, tmp_path, configure):
-    contents = {"a.csv": [f"line {n}" if n % 7 else "" for n in range(1, 300)], "sub/b.csv": ["é" * n for n in range(1, 60)]}
+    contents = {
+        "a.csv": [f"line {n}" if n % 7 else "" for n in range(1, 300)],
+        "sub/b.csv": ["é" * n for n in range(1, 60)],
+    }
     (tmp_path / "sub").mkdir()
     for name, texts in contents.items():
         (tmp_path / name).write_text("\r\n".join(texts), encoding="utf-8-sig")
@@ -69,7 +72,7 @@ def test_each_record_follows_its_own_header_and_rejects_say_why(spark):
 
 
 def test_any_text_and_time_survive_a_csv_round_trip(spark, tmp_path):
-    users = [" padded ", "a,b", 'q"q', '"', "NULL", "試験", "back\\", '\\"', "#hash", "two\nlines", "cr\r\nlf", " ", "\t"]
+    users = [" pad ", "a,b", 'q"q', '"', "NULL", "試験", "back\\", '\\"', "#hash", "two\nlines", "cr\r\nlf", " ", "\t"]
     rows = table(spark, "raw_trades", [trade("2024-03-10 02:30:00.000250", user, user, 3) for user in users])
     csv_files.write_csv(rows.select(*TRADES.columns), str(tmp_path / "out"))
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "out"), TRADES.schema), rows)
@@ -103,7 +106,7 @@ PAYLOADS = {
 
 def test_payloads_are_decoded_strictly(spark):
     decoded = decode_messages(frame(spark, payload=list(PAYLOADS)), BARS)
-    assert {payload: tuple(rest) for payload, *rest in rows_of(decoded, "payload", "reason", "ticker", "close")} == PAYLOADS
+    assert {row[0]: row[1:] for row in rows_of(decoded, "payload", "reason", "ticker", "close")} == PAYLOADS
 
 
 @pytest.mark.parametrize("layout", [BARS, TRADES], ids=lambda layout: layout.name)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import threading
+from functools import partial
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -130,7 +131,8 @@ def test_a_stop_request_drains_pending_messages_first(spark, warehouse):
     topic, stop_requested = FolderTopic(f"{warehouse.root}/topic"), threading.Event()
     topic.publish(numbered_messages(spark, 0, 20))
     # With an hour between batches, the later messages can only land by being drained.
-    consumer = threading.Thread(target=landing.consume_until, args=(stop_requested, warehouse, {BARS: topic}, 100, 3600))
+    hourly = partial(landing.consume_until, stop_requested, warehouse, {BARS: topic}, interval_seconds=3600)
+    consumer = threading.Thread(target=hourly)
     consumer.start()
     topic.publish(numbered_messages(spark, 20, 50))
     stop_requested.set()
@@ -141,5 +143,6 @@ def test_a_stop_request_drains_pending_messages_first(spark, warehouse):
 
 def test_building_again_without_new_messages_changes_nothing(spark, warehouse, sample_dir):
     topics = {layout: Inputs(spark, sample_dir).topic(layout) for layout in LAYOUTS}
-    routes.stream_to_marts(warehouse, topics)
-    assert_matches_sql(routes.stream_to_marts(warehouse, topics)["fct_user_pnl"], statement("stream_to_marts"), sample_dir)
+    for _ in range(2):
+        models = routes.stream_to_marts(warehouse, topics)
+    assert_matches_sql(models["fct_user_pnl"], statement("stream_to_marts"), sample_dir)
