@@ -8,17 +8,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import or_zero
+from ledgerlake.functions.money import cents, from_cents, or_zero
 from ledgerlake.functions.sides import bought, has_side, notional, signed_shares, sold
 from ledgerlake.functions.times import month_number, month_start
 from ledgerlake.operators.bars import daily_closes
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _HLL_PRECISION = 14
-# Quantiles are off by at most one place in this many.
-_QUANTILE_ACCURACY = 10_000
-# A frequent-items sketch that tracks n items is off by less than this many nths of all rows.
-_FREQUENT_ITEMS_ERROR = 4
+# A KLL sketch of this size is exact up to as many values, and then within 0.04% of the rank 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 8192
+# A frequent-items sketch that tracks n items miscounts or omits less than this many nths of its rows.
+_FREQUENT_ITEMS_ERROR = 6
+# Large sketches are merged in two steps, so that no task receives one from every task of the scan.
+_MERGE_LANES = 512
 
 
 def _by_month_and_ticker(trades: DataFrame) -> DataFrame:
@@ -65,35 +67,45 @@ def approx_active_traders(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+
+
 def approx_trade_value_quantiles(trades: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated quantiles of trade value per ticker and side, for setting size limits."""
-    shares = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx(F.col("trade_value").cast("double"), shares, _QUANTILE_ACCURACY)
+    valued = trades.where(has_side() & F.col("trade_value").isNotNull())
+    sketch = F.kll_sketch_agg_bigint(cents(F.col("trade_value")), _QUANTILE_SKETCH_SIZE)
+    quantiles = {f"p{p}": from_cents(F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100))) for p in percents}
     return (
-        trades.where(has_side() & F.col("trade_value").isNotNull())
-        .groupBy("ticker", F.col("transaction_type").alias("action"))
-        .agg(F.count("*").alias("trade_count"), *(quantiles[at].alias(f"p{p}") for at, p in enumerate(percents)))
+        _in_lanes(valued.select("ticker", F.col("transaction_type").alias("action"), "trade_value"))
+        .groupBy("ticker", "action", "lane")
+        .agg(F.count("*").alias("trade_count"), sketch.alias("sketch"))
+        .groupBy("ticker", "action")
+        .agg(F.sum("trade_count").alias("trade_count"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
+        .withColumns(quantiles)
+        .drop("sketch")
     )
 
 
 def approx_heavy_hitters(trades: DataFrame, share: float = 0.002) -> DataFrame:
-    """The users, tickers and positions with at least `share` of all trades, from one scan without a key shuffle.
+    """The users, tickers and positions with at least `share` of all trades, from sketches of one scan.
 
     Counts are off by less than a quarter of that share, so cutting at three quarters of it reports every
     such group and none with less than half of it.
     """
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / (share / 4))
-    reported = math.ceil(1 / (share / 2))
     items = trades.select(
         F.col("user_id").alias("user"), "ticker", F.to_json(F.array("user_id", "ticker")).alias("user_ticker")
     )
-    sketches = (F.call_function("approx_top_k", grain, F.lit(reported), F.lit(tracked)) for grain in items.columns)
+    frequent = (F.expr(f"approx_top_k(`{name}`, {tracked}, {tracked})").alias(name) for name in items.columns)
+    lanes = cut_lineage(_in_lanes(items).groupBy("lane").agg(F.count("*").alias("trades"), *frequent))
     grain, item, pair = F.col("grain"), F.col("item"), F.from_json("item", "array<string>")
     return (
-        items.agg(F.count("*"), *sketches)
-        .toDF("total_trades", *items.columns)
-        .unpivot("total_trades", items.columns, "grain", "frequent")
-        .select(grain, "total_trades", F.inline("frequent"))
+        lanes.unpivot("lane", items.columns, "grain", "frequent")
+        .select(grain, F.inline("frequent"))
+        .groupBy(grain, item)
+        .agg(F.sum("count").alias("count"))
+        .withColumn("total_trades", lanes.agg(F.sum("trades")).scalar())
         .where(F.col("count") >= 0.75 * share * F.col("total_trades"))
         .select(
             grain,

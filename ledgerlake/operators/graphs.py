@@ -10,6 +10,8 @@ from ledgerlake.operators.joins import lookup
 from ledgerlake.sources.files import work_folder
 from ledgerlake.sources.scratch import cut_lineage, shared_folder, stored_at
 
+_WEIGHTS = ("in_weight", "out_weight")
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each (src, dst) edge and its reverse."""
@@ -65,26 +67,34 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     A node without outgoing edges spreads its score over all nodes, so the scores sum to 1.
     """
     edges = cut_lineage(edges)
-    none = F.lit(0).cast("long")
-    ends = edges.select("src", none, "weight").union(edges.select("dst", "weight", none)).toDF("node", "into", "out")
-    nodes = cut_lineage(ends.groupBy("node").agg(F.sum("into").alias("in_weight"), F.sum("out").alias("out_weight")))
+    nodes = cut_lineage(_node_weights(edges))
     is_dead_end = F.col("out_weight") == 0
     size, dead_ends = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
     if size == 0:
         return nodes.withColumn("score", F.lit(0.0))
 
     scores, stranded = nodes.withColumn("score", F.lit(1 / size)), dead_ends / size
+    in_dead_ends = or_zero(F.sum(F.when(is_dead_end, F.col("score")))).alias("stranded")
     for _ in range(iterations):
-        passed = lookup(edges, scores.withColumnRenamed("node", "src"), ["src"]).select(
-            F.col("dst").alias("node"), (F.col("score") * F.col("weight") / F.col("out_weight")).alias("received")
-        )
-        score = (1 - damping + damping * stranded) / size + damping * or_zero(F.sum("received"))
-        observed = Observation()
-        scores = cut_lineage(
-            nodes.unionByName(passed, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("in_weight").alias("in_weight"), F.max("out_weight").alias("out_weight"), score.alias("score"))
-            .observe(observed, or_zero(F.sum(F.when(is_dead_end, F.col("score")))).alias("stranded"))
-        )
+        floor, observed = (1 - damping + damping * stranded) / size, Observation()
+        updated = _received(nodes, edges, scores).withColumn("score", floor + damping * F.col("score"))
+        scores = cut_lineage(updated.observe(observed, in_dead_ends))
         stranded = observed.get["stranded"]
     return scores
+
+
+def _node_weights(edges: DataFrame) -> DataFrame:
+    ends = edges.select("src", F.lit(0), "weight").union(edges.select("dst", "weight", F.lit(0)))
+    sums = (F.sum(name).alias(name) for name in _WEIGHTS)
+    return ends.toDF("node", *_WEIGHTS).groupBy("node").agg(*sums)
+
+
+def _received(nodes: DataFrame, edges: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every node with the score that reaches it when each node splits its own over its edges by weight."""
+    share = F.col("score") * F.col("weight") / F.col("out_weight")
+    passed = lookup(edges, scores.withColumnRenamed("node", "src"), ["src"])
+    return (
+        nodes.unionByName(passed.select(F.col("dst").alias("node"), share.alias("score")), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(*(F.max(name).alias(name) for name in _WEIGHTS), or_zero(F.sum("score")).alias("score"))
+    )

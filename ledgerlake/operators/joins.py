@@ -8,8 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a name and a few numbers: some tens of megabytes at this count.
-BROADCAST_ROW_LIMIT = 200_000
+from ledgerlake.functions.money import or_zero
+
+BROADCAST_BYTE_LIMIT = 64 * 2**20
+
+# A generous allowance for a number or a small struct, and for its share of the hash table.
+_BYTES_PER_COLUMN = 48
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -36,6 +40,11 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), [same_hash, *same_key], how).drop(*aliases.values())
 
 
-def broadcast_if_small(rows: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark narrow rows for broadcast after counting them; beyond the limit the join shuffles as usual."""
-    return F.broadcast(rows) if rows.count() <= row_limit else rows
+def broadcast_if_small(rows: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Measure rows of text and fixed-width values, and mark them for broadcast if they fit the limit.
+
+    Beyond it they are returned as they are, and the join shuffles as usual.
+    """
+    texts = (or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    size = rows.agg(or_zero(F.sum(sum(texts, F.lit(_BYTES_PER_COLUMN * len(rows.columns)))))).first()[0]
+    return F.broadcast(rows) if size <= byte_limit else rows

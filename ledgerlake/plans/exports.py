@@ -49,13 +49,13 @@ def export_feeds(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         violations = {name: F.sum(count) for name, count in gate_rules(BARS).items()}
         verdicts = bars.groupBy("download_id").agg(broken_rules(violations).alias("refused_for"))
         per_ticker = ticker_profiles(bars, per=["download_id"])
-        per_download = combine_ticker_profiles(per_ticker, per=["download_id"]).join(verdicts, "download_id")
+        per_download = combine_ticker_profiles(per_ticker, per=["download_id"]).drop("tickers")
         admitted = lookup(bars, verdicts.where(F.col("refused_for") != ""), ["download_id"], "left_anti")
         # A global sort lets a large download span several files that continue each other.
         in_order = admitted.orderBy("download_id", "date", "ticker")
         writes = [
             lambda: warehouse.overwrite(DOWNLOAD_TICKER_REPORT, per_ticker),
-            lambda: warehouse.overwrite(DOWNLOAD_REPORT, per_download),
+            lambda: warehouse.overwrite(DOWNLOAD_REPORT, per_download.join(verdicts, "download_id")),
             lambda: write_csv(in_order, export_path(warehouse, BARS), folder_per=["download_id"], mode="overwrite"),
         ]
         run_concurrently(warehouse.spark, lambda write: write(), writes)

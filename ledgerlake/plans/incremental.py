@@ -48,6 +48,8 @@ def merge_into(
     warehouse.recover(table)
     if not warehouse.exists(table):
         warehouse.overwrite(table, batch)
+    elif table.partitioning is None:
+        warehouse.rewrite(table, combine(warehouse.read(table), batch), whole_table=True)
     elif touched := _touched_partitions(table, batch):
         warehouse.rewrite(table, combine(warehouse.read(table, touched), batch))
 

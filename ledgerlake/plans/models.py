@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from ledgerlake.operators.merging import high_water_filter
 from ledgerlake.plans.incremental import high_water_day, sync_columns, upsert_into
 from ledgerlake.schemas import BARS, TRADES, Layout
 from ledgerlake.session import run_concurrently
+from ledgerlake.sources import files
 from ledgerlake.sources.warehouse import Table, Warehouse, by_month
 
 
@@ -85,18 +87,26 @@ def refresh_staging(
     columns and add the days after the greatest stored one, so they skip late rows. With
     `lookback_days`, that many stored days are staged again and merged on the key.
     """
-    table = model.table
+    spark, table = warehouse.spark, model.table
     warehouse.recover(table)
-    if full_refresh or not warehouse.exists(table):
+    mark = None if full_refresh or not warehouse.exists(table) else high_water_day(warehouse, table, model.date_column)
+    if mark is None:
         warehouse.overwrite(table, model.clean(raw))
         return warehouse.read(table)
 
-    batch = model.clean(high_water_filter(raw, high_water_day(warehouse, table, model.date_column), lookback_days))
+    # A run that dies while publishing its files raises the mark past rows it never stored. So the mark
+    # is noted until the run is through, and a run that finds such a note merges again from there.
+    note = f"{warehouse.path(table)}/_unfinished_since"
+    if unfinished := files.read_text(spark, note):
+        mark = dt.date.fromisoformat(unfinished)
+    batch = model.clean(high_water_filter(raw, mark, lookback_days))
     sync_columns(warehouse, table, batch.schema)
-    if lookback_days:
+    files.write_text(spark, note, mark.isoformat())
+    if lookback_days or unfinished:
         upsert_into(warehouse, table, batch, model.key)
     else:
         warehouse.append(table, batch)
+    files.write_text(spark, note, "")
     return warehouse.read(table)
 
 

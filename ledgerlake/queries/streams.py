@@ -88,7 +88,7 @@ def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's live position and cash totals per ticker."""
     warehouse = Warehouse.scratch(spark)
     drain([aggregates.start_positions(warehouse, Inputs(spark, data_dir).raw_stream(TRADES))])
-    return warehouse.read(aggregates.LIVE_POSITIONS)
+    return aggregates.LIVE_POSITIONS.read(warehouse)
 
 
 @plain_numbers

@@ -35,11 +35,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"There are no CSV files at {path}")
 
     block = ["file_name", "block_start"]
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line_text"),
+    # How files are cut into blocks depends on the executors alive at the time, so one cut is kept for good.
+    lines = cut_lineage(
+        text.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("value").alias("line_text"),
+        )
     )
     earlier_blocks = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = cut_lineage(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import uuid
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,11 +29,6 @@ def by_month(date_column: str) -> Partitioning:
     return Partitioning("month", f"coalesce(year({date_column}) * 100 + month({date_column}), 0)")
 
 
-def by_hash(keys: Sequence[str], buckets: int) -> Partitioning:
-    """A fixed number of folders, for tables without a date."""
-    return Partitioning("bucket", f"pmod(hash({', '.join(keys)}), {buckets})")
-
-
 @dataclass(frozen=True)
 class Table:
     layer: str
@@ -57,7 +52,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared folder."""
-        return cls(spark, scratch_path(spark, "warehouse"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
+        return cls(spark, scratch_path(spark, "warehouse"), prefix=f"scratch_{secrets.token_hex(6)}_")
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
@@ -97,8 +92,14 @@ class Warehouse:
         self._replace(table, rows, whole_table=True)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to an existing table without touching its files."""
-        self._writer(table, rows).mode("append").parquet(self.path(table))
+        """Add rows without touching the table's files, creating it if need be."""
+        if not self.exists(table):
+            self.overwrite(table, rows)
+            return
+        # The committer publishes every finished task under its attempt number, even those that a killed
+        # run left behind. A number of its own keeps this write from adding their rows too.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(table, rows).options(**attempt).mode("append").parquet(self.path(table))
 
     def append_stream(self, table: Table, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once, across restarts.

@@ -1,13 +1,8 @@
-"""Running aggregates of the trade stream.
-
-Spark's state store keeps the totals, pre-aggregated in each task, and each micro-batch writes the
-changed ones over their stored rows. They are absolute values, so a replayed batch changes nothing.
-"""
+"""Running aggregates of the trade stream. Each task pre-aggregates, and Spark's state store keeps the totals."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,38 +12,21 @@ from ledgerlake.functions.sides import bought, sold
 from ledgerlake.functions.times import as_instant, hour_start
 from ledgerlake.operators.positions import POSITION, position_totals
 from ledgerlake.operators.staging import valid_trades
-from ledgerlake.plans.incremental import upsert_into
-from ledgerlake.sources.files import work_folder
-from ledgerlake.sources.scratch import shared_folder
-from ledgerlake.sources.warehouse import Table, Warehouse, by_hash, by_month
-from ledgerlake.streaming.control import start, start_updating
+from ledgerlake.sources.warehouse import Table, Warehouse
+from ledgerlake.streaming.changelog import Changelog
+from ledgerlake.streaming.control import start
 
-LIVE_POSITIONS = Table("live", "positions", by_hash(POSITION, buckets=16))
-TRADE_WINDOWS = Table("live", "trade_windows", by_month("window_start"))
+LIVE_POSITIONS = Changelog(Table("live", "positions"), POSITION)
+TRADE_WINDOWS = Changelog(Table("live", "trade_windows"), ["ticker", "window_start", "window"])
 TOO_LATE_TRADES = Table("rejects", "too_late_trades")
 
 
-def _start_upserting(
-    warehouse: Warehouse, table: Table, totals: DataFrame, key: Sequence[str], interval_seconds: float | None
-) -> StreamingQuery:
-    spark = warehouse.spark
-
-    def store(batch: DataFrame) -> None:
-        # Writing the changes aside updates the state only once, and lets the merge run in the warehouse's
-        # session: the stream's own has adaptive execution turned off.
-        with work_folder(spark, shared_folder(spark)) as folder:
-            batch.write.mode("append").parquet(folder)
-            upsert_into(warehouse, table, spark.read.schema(batch.schema).parquet(folder), key)
-
-    return start_updating(warehouse, table, totals, store, interval_seconds)
-
-
 def start_positions(
     warehouse: Warehouse, raw_trades: DataFrame, interval_seconds: float | None = None
 ) -> StreamingQuery:
     """Keep every position's totals in `LIVE_POSITIONS`. There is no watermark: a late trade always counts."""
     totals = position_totals(valid_trades(raw_trades))
-    return _start_upserting(warehouse, LIVE_POSITIONS, totals, POSITION, interval_seconds)
+    return LIVE_POSITIONS.start(warehouse, totals, interval_seconds)
 
 
 def start_trade_windows(
@@ -78,7 +56,7 @@ def start_trade_windows(
         .withColumn("window", F.unix_seconds("window.start"))
     )
     return [
-        _start_upserting(warehouse, TRADE_WINDOWS, totals, ["ticker", "window_start", "window"], interval_seconds),
+        TRADE_WINDOWS.start(warehouse, totals, interval_seconds),
         start(warehouse.append_stream(TOO_LATE_TRADES, trades.where(too_late)), interval_seconds),
     ]
 
@@ -86,5 +64,5 @@ def start_trade_windows(
 def trade_windows(warehouse: Warehouse) -> DataFrame:
     """One row per ticker and clock hour with timely trades."""
     sums = (F.sum(name).alias(name) for name in ("trade_count", "bought_shares", "sold_shares"))
-    hours = warehouse.read(TRADE_WINDOWS).groupBy("ticker", "window_start")
+    hours = TRADE_WINDOWS.read(warehouse).groupBy("ticker", "window_start")
     return hours.agg(*sums, F.min("low_price").alias("low_price"), F.max("high_price").alias("high_price"))

@@ -21,12 +21,12 @@ def start_updating(
     warehouse: Warehouse,
     table: Table,
     rows: DataFrame,
-    update: Callable[[DataFrame], None],
+    update: Callable[[DataFrame, int], None],
     interval_seconds: float | None,
 ) -> StreamingQuery:
-    """Call `update` with each micro-batch. After a failure it gets the last one again, so it must be idempotent."""
+    """Call `update` with each micro-batch and its number. A failure repeats a batch, so it must be idempotent."""
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", warehouse.progress_path(table))
-    return start(writer.foreachBatch(lambda batch, _: update(batch)), interval_seconds)
+    return start(writer.foreachBatch(update), interval_seconds)
 
 
 def drain(queries: Sequence[StreamingQuery]) -> None:

@@ -18,13 +18,13 @@ from ledgerlake.operators.staging import valid_bars
 from ledgerlake.plans.incremental import insert_new_keys, merge_into, upsert_into
 from ledgerlake.schemas import TRADES
 from ledgerlake.sources.scratch import cut_lineage
-from ledgerlake.sources.warehouse import Table, Warehouse, by_hash, by_month
+from ledgerlake.sources.warehouse import Table, Warehouse, by_month
 from ledgerlake.streaming.control import start_updating
 
 DISTINCT_TRADES = Table("live", "distinct_trades", by_month("date"))
 CURRENT_BARS = Table("live", "current_bars", by_month("price_date"))
 PRICE_ALERTS = Table("live", "price_alerts", by_month("price_date"))
-NEWEST_CLOSES = Table("live", "newest_closes", by_hash(["ticker"], buckets=4))
+NEWEST_CLOSES = Table("live", "newest_closes")
 
 
 def start_deduplicating_trades(
@@ -32,7 +32,7 @@ def start_deduplicating_trades(
 ) -> StreamingQuery:
     """Store each trade of a stream in landing order once in `DISTINCT_TRADES`, with its first stamp."""
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         firsts = batch.groupBy(*TRADES.columns).agg(F.min("consumed_at").alias("first_consumed_at"))
         insert_new_keys(warehouse, DISTINCT_TRADES, firsts, TRADES.columns)
 
@@ -44,7 +44,7 @@ def start_upserting_bars(
 ) -> StreamingQuery:
     """Keep in `CURRENT_BARS` the valid bar of each ticker and day that landed last, in any arrival order."""
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         merge_into(warehouse, CURRENT_BARS, current_bars(batch), lambda old, new: current_bars(old.unionByName(new)))
 
     return start_updating(warehouse, CURRENT_BARS, valid_bars(raw_bars), store, interval_seconds)
@@ -83,7 +83,7 @@ def start_price_alerts(
 ) -> StreamingQuery:
     """Append to `PRICE_ALERTS` every advancing bar that moves beyond the threshold. Alerts are never withdrawn."""
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         warehouse.recover(NEWEST_CLOSES)
         newest = warehouse.read(NEWEST_CLOSES) if warehouse.exists(NEWEST_CLOSES) else None
         moves = cut_lineage(advancing_bars(batch, newest))

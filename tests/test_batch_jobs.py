@@ -67,8 +67,8 @@ def test_feeds_are_skipped_and_downloads_refused_one_by_one(spark, warehouse):
     ]
     assert rows_of(warehouse.read(exports.SKIPPED_FEEDS), "download_id", "symbol") == [(1, "BAD")]
     assert rows_of(warehouse.read(exports.DOWNLOAD_REPORT)) == [
-        (1, 3, 2, "AAA,BBB", "2024-01-02", "2024-01-03", 0, 1, ""),
-        (2, 1, 1, "AAA", "2024-01-02", "2024-01-02", 1, 0, "no_null_cells,close_positive"),
+        (1, 3, 2, "2024-01-02", "2024-01-03", 0, 1, ""),
+        (2, 1, 1, "2024-01-02", "2024-01-02", 1, 0, "no_null_cells,close_positive"),
     ]
     per_ticker = rows_of(warehouse.read(exports.DOWNLOAD_TICKER_REPORT), "download_id", "ticker", "row_count")
     assert per_ticker == [(1, "AAA", 1), (1, "BBB", 2), (2, "AAA", 1)]

@@ -77,6 +77,30 @@ def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(spark, wareho
     assert rows_of(restarted.read(TABLE), "close_price") == [(9,), (10,), (21,)]
 
 
+def test_an_extension_that_dies_half_published_is_completed_not_doubled(warehouse, monkeypatch):
+    stage(warehouse, STORED)
+    later = [*STORED, bar("2024-02-01", "AAA", 12), bar("2024-03-01", "AAA", 13)]
+
+    def publish_only_march(*args):
+        Warehouse.append(warehouse, *args)
+        for path in data_files(warehouse, "202402"):
+            path.unlink()
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse, "append", publish_only_march)
+        stage(warehouse, later)
+    assert stage(warehouse, later) == [9, 10, 11, 12, 13]
+
+
+def test_task_output_left_by_a_killed_run_is_not_published(warehouse):
+    stage(warehouse, STORED)
+    leftover = local(warehouse.path(TABLE)) / "_temporary/0/task_202401010000_0001_m_000000/month=202312"
+    leftover.mkdir(parents=True)
+    (leftover / "part-0.parquet").write_bytes(data_files(warehouse, "202312").pop().read_bytes())
+    assert stage(warehouse, [*STORED, bar("2024-01-04", "AAA", 12)]) == [9, 10, 11, 12]
+
+
 def test_a_half_written_table_counts_as_absent(spark, warehouse):
     stage(warehouse, STORED)
     doomed = spark.range(1).selectExpr("int(assert_true(id > 0)) AS volume")

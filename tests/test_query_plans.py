@@ -77,7 +77,8 @@ def test_the_high_water_mark_and_partition_choice_reach_the_scan(spark, warehous
     assert re.search(r"PartitionFilters: \[[^\]]*202401", plan_of(warehouse.read(STAGED_PRICES.table, [202401])))
 
 
-def test_a_side_is_broadcast_only_below_the_row_limit(spark, plan_of):
-    small, large = (plan_of(spark.range(9).join(broadcast_if_small(spark.range(5), limit), "id")) for limit in (5, 4))
+def test_a_side_is_broadcast_only_below_the_size_limit(spark, plan_of):
+    sides = (spark.range(5).selectExpr("id", f"repeat('x', {width}) AS text") for width in (1, 1000))
+    small, large = (plan_of(spark.range(9).join(broadcast_if_small(side, byte_limit=2000), "id")) for side in sides)
     assert "Broadcast" in small
     assert "Broadcast" not in large

@@ -15,6 +15,13 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.mark.parametrize(
+    "query", [activity.approx_active_traders, activity.approx_trade_value_quantiles, activity.approx_heavy_hitters]
+)
+def test_no_trades_give_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
+
+
 def test_distinct_traders_are_within_five_percent_at_every_grain(spark, data_dir):
     exact = rows_of(activity.trade_rollup(spark, data_dir).drop("bought", "sold"))
     expected = [(*cell, pytest.approx(users, rel=0.05, abs=2)) for *cell, users in exact]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import threading
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -58,7 +59,6 @@ LIVE_TABLES = {
     "stream_dedup_trades": (merges.start_deduplicating_trades, TRADES, merges.DISTINCT_TRADES),
     "stream_upsert_bars": (merges.start_upserting_bars, BARS, merges.CURRENT_BARS),
     "stream_price_alerts": (merges.start_price_alerts, BARS, merges.PRICE_ALERTS),
-    "stream_positions": (aggregates.start_positions, TRADES, aggregates.LIVE_POSITIONS),
 }
 
 
@@ -72,6 +72,18 @@ def test_a_live_table_is_right_although_every_batch_is_replayed(spark, warehouse
     assert_matches_sql(warehouse.read(table), statement(name), awkward_dir)
 
 
+def test_positions_survive_replays_and_compaction(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
+    positions = replace(aggregates.LIVE_POSITIONS, compact_every=2)
+    monkeypatch.setattr(aggregates, "LIVE_POSITIONS", positions)
+    for number, inputs in enumerate(instalments(spark, awkward_dir, tmp_path), start=1):
+        drain([aggregates.start_positions(warehouse, inputs.raw_stream(TRADES))])
+        forget_last_commit(warehouse, positions.table)
+        if number == positions.compact_every:
+            assert warehouse.read(positions.table).count() == positions.read(warehouse).count()
+    drain([aggregates.start_positions(warehouse, inputs.raw_stream(TRADES))])
+    assert_matches_sql(positions.read(warehouse), statement("stream_positions"), awkward_dir)
+
+
 def test_windows_free_their_state_and_lose_no_timely_trade(spark, warehouse, awkward_dir, tmp_path):
     for inputs in instalments(spark, awkward_dir, tmp_path):
         queries = aggregates.start_trade_windows(warehouse, inputs.raw_stream(TRADES))
