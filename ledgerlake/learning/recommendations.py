@@ -49,8 +49,8 @@ def fit_recommender(owned: DataFrame, model_path: str) -> None:
 
     buyers = owned.groupBy("ticker").agg(F.count("*").alias("buyers"))
     suggestions = lookup(_ranked(together, ["src"], "count"), buyers.withColumnRenamed("ticker", "src"), ["src"])
-    strength = F.col("count") / (F.col("buyers") + _SHRINKAGE)
-    suggestions.select("src", "position", "ticker", strength.alias("strength")).write.parquet(f"{model_path}/suggestions")
+    strength = (F.col("count") / (F.col("buyers") + _SHRINKAGE)).alias("strength")
+    suggestions.select("src", "position", "ticker", strength).write.parquet(f"{model_path}/suggestions")
     _ranked(buyers, [], "buyers").write.parquet(f"{model_path}/popularity")
 
 

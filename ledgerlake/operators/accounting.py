@@ -1,16 +1,17 @@
 """Realized gains under first-in-first-out and average-cost accounting.
 
-Both are usually written as a loop over a position's trades. Here they are running totals, so that a
-position of any size is spread over many tasks.
+Both are usually written as one loop over a position's trades. Here they rest on running totals, so that
+a position of any size is spread over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import or_zero
-from ledgerlake.functions.sides import bought, has_side, is_buy, is_sell, notional, signed_shares, sold
+from ledgerlake.functions.sides import bought, has_side, is_buy, is_sell, signed_shares, sold
 from ledgerlake.operators.ordered import OrderedGroups
 from ledgerlake.operators.positions import POSITION
 
@@ -62,37 +63,74 @@ def fifo_realized_gains(trades: DataFrame) -> DataFrame:
     )
 
 
-def average_cost_positions(trades: DataFrame) -> DataFrame:
+def _effect(average: Column, inherited: Column, realized: Column, exposure: Column) -> Column:
+    """What a run of trades does to a position that it finds at some average cost x.
+
+    The run leaves an average of `average + inherited * x` and realizes `realized - exposure * x`.
+    """
+    parts = {"average": average, "inherited": inherited, "realized": realized, "exposure": exposure}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+
+def _then_trade(run: Column, trade: Column) -> Column:
+    held, shares, price = trade.held_before, trade.shares, trade.price
+    average = (held * run.average + shares * price) / (held + shares)
+    purchase = _effect(average, run.inherited * held / (held + shares), run.realized, run.exposure)
+    realized = run.realized + shares * (price - run.average)
+    sale = _effect(run.average, run.inherited, realized, run.exposure + shares * run.inherited)
+    return F.when(trade.buys, purchase).otherwise(sale)
+
+
+def _then_run(run: Column, later: Column) -> Column:
+    return _effect(
+        later.average + later.inherited * run.average,
+        later.inherited * run.inherited,
+        run.realized + later.realized - later.exposure * run.average,
+        run.exposure + later.exposure * run.inherited,
+    )
+
+
+def _fold_runs(steps: DataFrame, run_no: Column, then: Callable[[Column, Column], Column]) -> DataFrame:
+    """Reduce each numbered run of a position's consecutive steps to a single step."""
+    no_effect = _effect(*map(F.lit, (0.0, 1.0, 0.0, 0.0)))
+    in_order = F.sort_array(F.collect_list(F.struct("step_no", "step")))["step"]
+    return steps.groupBy(*POSITION, run_no.alias("step_no")).agg(
+        F.aggregate(in_order, no_effect, then).alias("step"),
+        F.sum("change").alias("change"),
+        F.max("unmatched").alias("unmatched"),
+    )
+
+
+def average_cost_positions(trades: DataFrame, run_length: int = 10_000) -> DataFrame:
     """Each position under average-cost accounting. Shares sold beyond the holding are unmatched, not owed.
 
-    The shares unmatched so far are the deepest deficit the net share count has reached. A sale leaves
-    the same fraction of every earlier purchase in the position, so what remains of a purchase is the
-    product of those fractions over later sales: a running sum of logarithms, taken backwards.
+    The shares unmatched so far are the deepest deficit the net share count has reached, which gives
+    the holding before every trade. Runs of at most `run_length` trades can then be replayed apart from
+    each other, and their effects chained in two more steps.
     """
-    net, held, shares = F.col("net_shares"), F.col("held"), F.col("shares_traded")
-    ledger = (
+    net, deficit_before = F.col("net_shares"), F.col("unmatched_before")
+    step = F.struct(
+        is_buy().alias("buys"),
+        (net - signed_shares() + deficit_before).alias("held_before"),
+        F.abs("change").alias("shares"),
+        F.col("price_per_share").cast("double").alias("price"),
+    )
+    steps = (
         _in_time_order(trades)
-        .running_sum(trade_no=F.lit(1), net_shares=signed_shares())
-        .ordered_by("trade_no")
+        .running_sum(step_no=F.lit(1), net_shares=signed_shares())
+        .ordered_by("step_no")
         .running_max(unmatched_before=signed_shares() - net)
-        .with_columns(unmatched=F.greatest("unmatched_before", -net))
-        .with_columns(held=net + F.col("unmatched"))
-        .reversed()
-        .running_sum(
-            later_closings=(held == 0).cast("long"),
-            log_remaining=F.when(is_sell() & (held > 0), -F.log1p(shares / held)).otherwise(0.0),
-        )
         .to_frame()
+        .withColumn("unmatched", F.greatest(deficit_before, -net))
+        .withColumn("change", signed_shares() + F.col("unmatched") - deficit_before)
+        .withColumn("step", step)
     )
-    matched_shares = shares - (F.col("unmatched") - F.col("unmatched_before"))
-    still_open = is_buy() & (F.col("later_closings") == 0)
-    settled = F.when(is_sell(), matched_shares * F.col("price_per_share")).when(~still_open, -notional())
-    open_cost = F.when(still_open, notional().cast("double"))
-    realized = or_zero(F.sum(settled)).cast("double") + or_zero(F.sum(open_cost * F.expm1("log_remaining")))
-    shares_held = F.max_by(held, "trade_no")
-    return ledger.groupBy(*POSITION).agg(
-        shares_held.alias("shares_held"),
-        F.try_divide(F.sum(open_cost * F.exp("log_remaining")), shares_held).alias("average_cost"),
-        F.round(realized, 6).alias("realized_pnl"),
-        F.max("unmatched").alias("unmatched_shares"),
+    run_no = F.floor(F.col("step_no") / run_length)
+    runs = _fold_runs(_fold_runs(steps, run_no, _then_trade), run_no, _then_run)
+    return _fold_runs(runs, F.lit("all"), _then_run).select(
+        *POSITION,
+        F.col("change").alias("shares_held"),
+        F.when(F.col("change") > 0, F.col("step.average")).alias("average_cost"),
+        F.round("step.realized", 6).alias("realized_pnl"),
+        F.col("unmatched").alias("unmatched_shares"),
     )

@@ -96,7 +96,8 @@ def test_record_dates_must_be_real_and_complete(spark):
         "2024-03-10 02:30:00",
         "2024-03-10 02:30:00",
     ]
-    bad = ["2023-02-29", "2024-3-1", "2024-03", "0000-01-01", " 2024-03-01", "2024-03-01T10:00:00", "2024-03-01 23:59:60"]
+    bad = ["2023-02-29", "2024-3-1", "2024-03", "0000-01-01", " 2024-03-01"]
+    bad += ["2024-03-01T10:00:00", "2024-03-01 23:59:60", "2024-03-01 24:00:00", "2024-03-01 10:00"]
     assert evaluate(spark, bad, conversion.to_record_timestamp) == [None] * len(bad)
 
 

@@ -141,7 +141,8 @@ def test_signals_over_a_window_of_two(prices):
 
 
 def test_cash_runs_across_tickers(trades):
-    balances = rows_of(positions.cash_ledger(trades).where("user_id = 'u1'"), "transaction_date", "ticker", "cash_balance")
+    ledger = positions.cash_ledger(trades).where("user_id = 'u1'")
+    balances = rows_of(ledger, "transaction_date", "ticker", "cash_balance")
     assert [balance for *_, balance in balances] == [49000, 48000, 48480, 48300, 48050]
 
 
