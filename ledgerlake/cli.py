@@ -44,6 +44,11 @@ def _topics(warehouse: Warehouse, args: Namespace) -> dict[Layout, Topic]:
     return routes.folder_topics(warehouse)
 
 
+def _raw_tables(warehouse: Warehouse, args: Namespace) -> dict[Layout, DataFrame]:
+    read = landing.landed_rows if args.source == "landed" else loading.loaded_rows
+    return {layout: read(warehouse, layout) for layout in LAYOUTS}
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder."""
     result = all_queries()[args.name](spark, args.data)
@@ -103,12 +108,19 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Extend the staging tables and rebuild the marts."""
     warehouse = Warehouse(spark, args.warehouse)
-    read_raw = landing.landed_rows if args.source == "landed" else loading.loaded_rows
-    raw = {layout: read_raw(warehouse, layout) for layout in LAYOUTS}
+    raw = _raw_tables(warehouse, args)
     built = models.refresh_models(warehouse, raw, full_refresh=args.full_refresh, lookback_days=args.lookback_days)
     models.control_totals(built).show(truncate=False)
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Stage again the days on which staging has missed late or corrected rows."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for layout, raw in _raw_tables(warehouse, args).items():
+        model = models.STAGING[layout]
+        log.info("Repaired %d days of %s", models.repair_staging(warehouse, model, raw).count(), model.name)
+
+
 def _test_models(spark: SparkSession, args: Namespace) -> None:
     """Run the tests on the stored staging tables and marts."""
     validation.validate_models(Warehouse(spark, args.warehouse), spark.read.parquet(args.watchlist)).raise_on_failure()
@@ -180,6 +192,7 @@ _COMMANDS = {
     "publish": (_publish, ["--warehouse", *_FILES, "--kafka"]),
     "consume": (_consume, ["--warehouse", "--kafka", "--max-messages", "--interval"]),
     "build": (_build, ["--warehouse", "--source", "--full-refresh", "--lookback-days"]),
+    "repair": (_repair, ["--warehouse", "--source"]),
     "test-models": (_test_models, ["--warehouse", "--watchlist"]),
     "monitor": (_monitor, ["--warehouse", "--watchlist", "--as-of", "--expected-tickers"]),
     "nightly": (_nightly, ["--warehouse", "--feed", "--trade-files", "--watchlist", "--run-id"]),

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.money import cents, from_cents, or_zero, prorate
 from ledgerlake.functions.sides import bought, has_side, is_buy, is_sell, signed_shares, sold
 from ledgerlake.operators.ordered import OrderedGroups
 from ledgerlake.operators.positions import POSITION
@@ -63,6 +64,33 @@ def fifo_realized_gains(trades: DataFrame) -> DataFrame:
     )
 
 
+def wash_sales(trades: DataFrame, within_days: int = 30) -> DataFrame:
+    """The days on which a user sold at a loss and bought other shares of the ticker shortly before or after.
+
+    Losses are those of `fifo_realized_gains`. The share of the loss that the replacement shares cover
+    is `loss_at_risk`: an upper bound for review, since nearby sales may claim the same replacements.
+    """
+    matched, loss_shares = F.col("matched_shares"), F.col("loss_shares")
+    losses = fifo_realized_gains(trades).where((F.col("realized_gain") < 0) & (F.col("holding_days") >= 0))
+    purchases = trades.where(is_buy()).select(*POSITION, F.col("transaction_date").alias("sell_date"), "shares_traded")
+    nearby = Window.partitionBy(*POSITION).orderBy(F.unix_date("sell_date")).rangeBetween(-within_days, within_days)
+    at_risk = prorate(cents(F.col("loss")), F.least("replacement_shares", loss_shares), loss_shares)
+    return (
+        losses.unionByName(purchases, allowMissingColumns=True)
+        .groupBy(*POSITION, "sell_date")
+        .agg(
+            F.sum(matched).alias("loss_shares"),
+            (-F.sum("realized_gain")).alias("loss"),
+            or_zero(F.sum(F.when(F.col("holding_days") <= within_days, matched))).alias("sold_again"),
+            F.sum("shares_traded").alias("purchased"),
+        )
+        .withColumn("replacement_shares", F.sum("purchased").over(nearby) - F.col("sold_again"))
+        .where((loss_shares > 0) & (F.col("replacement_shares") > 0))
+        .select(*POSITION, "sell_date", loss_shares, "loss", "replacement_shares")
+        .withColumn("loss_at_risk", from_cents(at_risk))
+    )
+
+
 def _effect(average: Column, inherited: Column, realized: Column, exposure: Column) -> Column:
     """What a run of trades does to a position that it finds at some average cost x.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions.money import or_zero
 from ledgerlake.functions.times import midnight
 from ledgerlake.operators.joins import lookup
 
@@ -37,6 +38,25 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     return without_keys_of(target, batch, key).unionByName(batch)
 
 
+def drifted_days(stored: DataFrame, fresh: DataFrame, date_column: str) -> DataFrame:
+    """The days of `fresh` whose rows are not exactly those stored, with both row counts.
+
+    Days are compared by a sum of row hashes, so no row is shuffled.
+    """
+
+    def per_day(rows: DataFrame, side: str) -> DataFrame:
+        row_hash = F.xxhash64(*fresh.columns, *(F.col(name).isNull() for name in fresh.columns))
+        checksum = F.sum(row_hash.cast("decimal(19,0)")).alias(f"{side}_checksum")
+        return rows.groupBy(F.col(date_column).alias("day")).agg(F.count("*").alias(f"{side}_rows"), checksum)
+
+    return (
+        per_day(fresh, "fresh")
+        .join(per_day(stored, "stored"), "day", "left")
+        .where(~F.col("fresh_checksum").eqNullSafe(F.col("stored_checksum")))
+        .select("day", or_zero("stored_rows").alias("stored_rows"), "fresh_rows")
+    )
+
+
 @dataclass(frozen=True)
 class ColumnChanges:
     added: list[str]

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import or_zero
 from ledgerlake.operators import marts, staging
 from ledgerlake.operators.joins import union_all
-from ledgerlake.operators.merging import high_water_filter
+from ledgerlake.operators.merging import drifted_days, high_water_filter
 from ledgerlake.plans.incremental import high_water_day, sync_columns, upsert_into
 from ledgerlake.schemas import BARS, TRADES, Layout
 from ledgerlake.session import run_concurrently
 from ledgerlake.sources import files
+from ledgerlake.sources.scratch import cut_lineage
 from ledgerlake.sources.warehouse import Table, Warehouse, by_month
 
 
@@ -110,6 +111,21 @@ def refresh_staging(
     return warehouse.read(table)
 
 
+def repair_staging(warehouse: Warehouse, model: StagingModel, raw: DataFrame) -> DataFrame:
+    """Stage again exactly the days that differ from the raw rows, however old, and return those days.
+
+    This picks up what incremental runs skipped without rewriting the months that are right. Stored days
+    that the raw table no longer covers are kept.
+    """
+    fresh = model.clean(raw)
+    sync_columns(warehouse, model.table, fresh.schema)
+    drifted = cut_lineage(drifted_days(warehouse.read(model.table), fresh, model.date_column))
+    # At most one row per calendar day.
+    batch = fresh.join(F.broadcast(drifted), F.col(model.date_column) == F.col("day"), "left_semi")
+    upsert_into(warehouse, model.table, batch, [model.date_column])
+    return drifted
+
+
 def rebuild_mart(warehouse: Warehouse, mart: Mart, *staged: DataFrame) -> DataFrame:
     """Replace a mart's table from the rows of its inputs and return it."""
     warehouse.overwrite(mart.table, mart.build(*staged))

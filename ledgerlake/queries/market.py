@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import bars, market, peers, signals
+from ledgerlake.operators import bars, corporate_actions, market, peers, signals
 from ledgerlake.queries.common import plain_numbers, read_bars
+from ledgerlake.sources.inputs import Inputs
 
 
 @plain_numbers
@@ -20,6 +21,12 @@ def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.monthly_bars(read_bars(spark, data_dir))
 
 
+@plain_numbers
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes adjusted for later splits."""
+    return corporate_actions.split_adjusted_closes(read_bars(spark, data_dir), Inputs(spark, data_dir).price_feed())
+
+
 @plain_numbers
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50-bar moving average of the close."""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import accounting, holdings, marts, performance, positions, signals
+from ledgerlake.operators import accounting, corporate_actions, holdings, marts, performance, positions, signals
 from ledgerlake.queries.common import plain_numbers, read_bars, read_trades
+from ledgerlake.sources.inputs import Inputs
 
 
 @plain_numbers
@@ -87,12 +88,24 @@ def fifo_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.fifo_realized_gains(read_trades(spark, data_dir))
 
 
+@plain_numbers
+def wash_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales at a loss with other purchases of the ticker within 30 days."""
+    return accounting.wash_sales(read_trades(spark, data_dir))
+
+
 @plain_numbers
 def average_cost_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position under average-cost accounting."""
     return accounting.average_cost_positions(read_trades(spark, data_dir))
 
 
+@plain_numbers
+def dividend_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each dividend in the vendor's feed pays each holder."""
+    return corporate_actions.dividend_income(read_trades(spark, data_dir), Inputs(spark, data_dir).price_feed())
+
+
 @plain_numbers
 def money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's annual money-weighted growth."""

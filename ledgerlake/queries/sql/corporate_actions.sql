@@ -1,0 +1,6 @@
+-- uses: feed_rows
+SELECT kind, ticker, date::DATE AS ex_date, last(stated ORDER BY download_id, stated) AS amount
+FROM feed_rows UNPIVOT (stated FOR kind IN (dividends, stock_splits))
+WHERE date IS NOT NULL AND stated::VARCHAR <> 'nan'
+GROUP BY ALL
+HAVING amount > 0

@@ -1,2 +1,2 @@
 -- uses: feed_rows
-SELECT * EXCLUDE (date_text) FROM feed_rows
+SELECT * EXCLUDE (date_text, dividends, stock_splits) FROM feed_rows

@@ -41,6 +41,8 @@ SCHEMAS = {
         "date": _TEXT,
         **dict.fromkeys(_OHLC, pa.float64()),
         "volume": _WHOLE,
+        "dividends": pa.float64(),
+        "stock_splits": pa.float64(),
     },
     "price_csv": _LINES,
     "trade_csv": _LINES,
@@ -131,7 +133,8 @@ def _feed(rng: random.Random) -> list[list]:
             for day in range(DAYS - 15, DAYS):
                 written = f"{FIRST_DAY + dt.timedelta(day, hours=2.5)}{rng.choice(['', '+09:00', '-05:00'])}"
                 prices = (rng.choice([10.0, 10.005, 10.0061, 2.675, 1e-4, 1.5e7]) for _ in _OHLC)
-                rows.append([download, symbol, written, *prices, 2**33])
+                actions = (rng.choice([*[0.0] * 12, 0.25, 2.0, None, float("nan")]) for _ in range(2))
+                rows.append([download, symbol, written, *prices, 2**33, *actions])
         if fault:
             rows[-1][fault[0]] = fault[1]
     return rows + rows[:3]

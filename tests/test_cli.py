@@ -26,7 +26,7 @@ def paths(spark, tmp_path):
 
 ROUTES = {
     "by file": ["load {prices} {trades}", "build", "test-models {watchlist}", "monitor {watchlist} --as-of 2024-01-03"],
-    "by topic": ["publish {prices} {trades}", "consume", "build --source landed --full-refresh"],
+    "by topic": ["publish {prices} {trades}", "consume", "build --source landed", "repair --source landed"],
     "nightly": ["export-feeds {feed}", "nightly {feed} {trades} {watchlist}"],
     "in one go": ["files-to-marts {prices} {trades} {watchlist} --price-rows 1 9 --trade-rows 1 9"],
 }

@@ -50,6 +50,16 @@ def test_a_lookback_replaces_corrected_days_and_rewrites_only_their_month(wareho
     assert data_files(warehouse, "202312") == december
 
 
+def test_a_repair_restages_only_the_days_that_differ(spark, warehouse):
+    stage(warehouse, STORED)
+    december = data_files(warehouse, "202312")
+    raw = table(spark, "raw_prices", [bar("2023-11-01", "LATE", 1), STORED[0], bar("2024-01-02", "AAA", 20)])
+    assert rows_of(models.repair_staging(warehouse, STAGED_PRICES, raw)) == [("2023-11-01", 0, 1), ("2024-01-02", 1, 1)]
+    assert rows_of(warehouse.read(TABLE), "close_price") == [(1,), (9,), (11,), (20,)]
+    assert data_files(warehouse, "202312") == december
+    assert models.repair_staging(warehouse, STAGED_PRICES, raw).isEmpty()
+
+
 def test_trades_sharing_a_key_all_stay_and_a_null_action_matches_itself(spark, warehouse):
     twice = [trade("2024-01-02", "u1", "AAA", 5)] * 2
     raw = table(spark, "raw_trades", [*twice, ("2024-01-02", "u1", "AAA", 5, 10, None, 50)])
