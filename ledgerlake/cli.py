@@ -16,12 +16,12 @@ from ledgerlake.operators.suites import DEFAULT_ROW_BOUNDS, RowBounds
 from ledgerlake.plans import exports, loading, models, monitoring, nightly, routes, validation
 from ledgerlake.queries.catalog import all_queries
 from ledgerlake.schemas import BARS, LAYOUTS, TRADES, Layout
-from ledgerlake.session import build_session
 from ledgerlake.sources.csv_files import read_lines
 from ledgerlake.sources.topics import KafkaTopic, Topic
 from ledgerlake.sources.warehouse import Warehouse
 from ledgerlake.streaming import landing
 from ledgerlake.streaming.control import drain
+from ledgerlake.toolkit.session import build_session
 
 log = logging.getLogger("ledgerlake")
 

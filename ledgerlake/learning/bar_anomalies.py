@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import growth, percent_change
 from ledgerlake.operators.bars import TICKER_DAY, along_series, current_bars
 from ledgerlake.operators.monitors import ANOMALY_THRESHOLD_PCT
-from ledgerlake.sources.scratch import cut_lineage
+from ledgerlake.toolkit.scratch import cut_lineage
 
 PRICE_MEASURES = ("return", "intraday_move", "range")
 MEASURES = (*PRICE_MEASURES, "volume")

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.sides import is_buy
 from ledgerlake.learning.training import Holdout, report_holdout
-from ledgerlake.operators.graphs import both_directions
-from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.ordered import OrderedGroups
 from ledgerlake.operators.positions import POSITION
-from ledgerlake.sources.scratch import cut_lineage
+from ledgerlake.toolkit.graphs import both_directions
+from ledgerlake.toolkit.joins import lookup
+from ledgerlake.toolkit.ordered import OrderedGroups
+from ledgerlake.toolkit.scratch import cut_lineage
 
 # How many of a user's preceding first purchases count as shortly before.
 _CONTEXT = 3

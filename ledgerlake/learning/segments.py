@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.sides import is_buy, notional
-from ledgerlake.session import shuffle_partitions
-from ledgerlake.sources import files
-from ledgerlake.sources.scratch import cut_lineage
+from ledgerlake.toolkit import files
+from ledgerlake.toolkit.scratch import cut_lineage
+from ledgerlake.toolkit.session import shuffle_partitions
 
 # Coarser than the noise that the order of a distributed sum leaves in a mean.
 _SCALING_DIGITS = 12

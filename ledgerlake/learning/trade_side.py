@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import or_zero
 from ledgerlake.functions.sides import BUY, has_side, signed_shares
 from ledgerlake.learning.training import Holdout, report_holdout, training_set, with_features
-from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.positions import POSITION
 from ledgerlake.operators.signals import daily_signals
-from ledgerlake.sources.scratch import cut_lineage
+from ledgerlake.toolkit.joins import lookup
+from ledgerlake.toolkit.scratch import cut_lineage
 
 FEATURES = ("below_average", "holds", "holds_below_average", "habit")
 

@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.sources import files
+from ledgerlake.toolkit import files
 
 log = logging.getLogger(__name__)
 

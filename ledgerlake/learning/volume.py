@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.learning.training import Holdout, report_holdout, training_set, with_features
 from ledgerlake.operators.bars import TICKER_DAY, along_series, daily_closes
-from ledgerlake.sources.scratch import cut_lineage
+from ledgerlake.toolkit.scratch import cut_lineage
 
 # Each feature is the mean log volume from this many bars back through the previous one.
 _LOOKBACKS = {"past_week": -5, "past_month": -20, "whole_past": Window.unboundedPreceding}

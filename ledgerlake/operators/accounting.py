@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import cents, from_cents, or_zero, prorate
 from ledgerlake.functions.sides import bought, has_side, is_buy, is_sell, signed_shares, sold
-from ledgerlake.operators.ordered import OrderedGroups
 from ledgerlake.operators.positions import POSITION
+from ledgerlake.toolkit.ordered import OrderedGroups
 
 _TIME_ORDER = ("traded_at", "transaction_type", "price_per_share", "shares_traded")
 
@@ -68,7 +68,7 @@ def wash_sales(trades: DataFrame, within_days: int = 30) -> DataFrame:
     """The days on which a user sold at a loss and bought other shares of the ticker shortly before or after.
 
     Losses are those of `fifo_realized_gains`. The share of the loss that the replacement shares cover
-    is `loss_at_risk`: an upper bound for review, since nearby sales may claim the same replacements.
+    is `loss_at_risk`: an upper bound, since nearby sales may claim the same replacements.
     """
     matched, loss_shares = F.col("matched_shares"), F.col("loss_shares")
     losses = fifo_realized_gains(trades).where((F.col("realized_gain") < 0) & (F.col("holding_days") >= 0))

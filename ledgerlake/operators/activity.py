@@ -12,7 +12,7 @@ from ledgerlake.functions.money import cents, from_cents, or_zero
 from ledgerlake.functions.sides import bought, has_side, notional, signed_shares, sold
 from ledgerlake.functions.times import month_number, month_start
 from ledgerlake.operators.bars import daily_closes
-from ledgerlake.sources.scratch import cut_lineage
+from ledgerlake.toolkit.scratch import cut_lineage
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _HLL_PRECISION = 14

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import or_zero
 from ledgerlake.functions.sides import notional
 from ledgerlake.operators.bars import TICKER_DAY, daily_closes
-from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.staging import BAR_KEY, PRICE_COLUMNS, TRADE_KEY
 from ledgerlake.schemas import BARS, TRADES
+from ledgerlake.toolkit.joins import lookup
 
 HALF_CENT = Decimal("0.005")
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import growth
-from ledgerlake.operators.ordered import OrderedGroups
 from ledgerlake.operators.staging import BAR_COLUMNS, PRICE_COLUMNS
+from ledgerlake.toolkit.ordered import OrderedGroups
 
 TICKER_DAY = ("ticker", "price_date")
 

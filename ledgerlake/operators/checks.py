@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import or_zero
-from ledgerlake.operators.joins import union_all
+from ledgerlake.toolkit.joins import union_all
 
 WHOLE_TABLE = "table"
 OVERALL = "overall"

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.conversion import to_feed_timestamp
 from ledgerlake.operators.bars import TICKER_DAY, daily_closes
-from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.positions import POSITION, end_of_day_positions
+from ledgerlake.toolkit.joins import lookup
 
 
 def _announced(feed: DataFrame, column: str) -> DataFrame:

@@ -9,11 +9,11 @@ from ledgerlake.functions.money import from_cents, or_zero
 from ledgerlake.functions.sides import bought, has_side, signed_shares, sold
 from ledgerlake.functions.times import month_number, month_start
 from ledgerlake.operators.bars import daily_closes, latest_closes, trading_calendar
-from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.periods import close_histories, sum_by_period, with_until
 from ledgerlake.operators.positions import POSITION, STARTING_CASH, position_totals
-from ledgerlake.session import shuffle_partitions
-from ledgerlake.sources.scratch import cut_lineage
+from ledgerlake.toolkit.joins import lookup
+from ledgerlake.toolkit.scratch import cut_lineage
+from ledgerlake.toolkit.session import shuffle_partitions
 
 
 def valued_holdings(trades: DataFrame, bars: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import growth
 from ledgerlake.functions.numerics import exponential_average
 from ledgerlake.operators.bars import TICKER_DAY, along_series, daily_closes, daily_returns
-from ledgerlake.operators.ordered import OrderedGroups
-from ledgerlake.sources.scratch import cut_lineage
+from ledgerlake.toolkit.ordered import OrderedGroups
+from ledgerlake.toolkit.scratch import cut_lineage
 
 TRADING_DAYS_PER_YEAR = 252
 

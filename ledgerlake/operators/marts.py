@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import cents, from_cents, prorate, rounded_mean
 from ledgerlake.functions.sides import is_buy, is_sell
-from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.positions import POSITION, end_of_day_positions, running_shares
+from ledgerlake.operators.positions import POSITION, end_of_day_positions, running_shares, running_shares_since
+from ledgerlake.toolkit.joins import lookup
+from ledgerlake.toolkit.scratch import cut_lineage
 
 _TICKER_DAY = ("ticker", "value_date")
 
@@ -44,9 +47,9 @@ def _closes(prices: DataFrame) -> DataFrame:
     return prices.select("ticker", F.col("price_date").alias("value_date"), "close_price")
 
 
-def _long_positions(trades: DataFrame) -> DataFrame:
-    held = running_shares(trades).where(F.col("cumulative_shares") > 0)
-    return held.withColumnRenamed("transaction_date", "value_date")
+def _long_positions(trades: DataFrame, since: dt.date | None = None) -> DataFrame:
+    held = running_shares(trades) if since is None else running_shares_since(trades, since)
+    return held.where(F.col("cumulative_shares") > 0).withColumnRenamed("transaction_date", "value_date")
 
 
 def position_values(trades: DataFrame, prices: DataFrame) -> DataFrame:
@@ -59,15 +62,15 @@ def position_values(trades: DataFrame, prices: DataFrame) -> DataFrame:
     return valued.select(*POSITION, "value_date", "cumulative_shares", "close_price", value.alias("position_value"))
 
 
-def daily_portfolio_value(trades: DataFrame, prices: DataFrame) -> DataFrame:
-    """The sum of `position_values` per user and day.
+def daily_portfolio_value(trades: DataFrame, prices: DataFrame, since: dt.date | None = None) -> DataFrame:
+    """The sum of `position_values` per user and day, for all days or those from `since` on.
 
     Only tickers traded on the day count, and every trade and every repeated bar adds a term; see
     `holdings.carried_portfolio_value` for the value of everything held. The sum over all pairs of a
     trade and a bar equals summed shares times summed closes, so the pairs are never formed.
     """
     summed_shares = F.sum(F.col("cumulative_shares").cast("decimal(19,0)"))
-    shares = _long_positions(trades).groupBy(*POSITION, "value_date").agg(summed_shares.alias("shares"))
+    shares = _long_positions(trades, since).groupBy(*POSITION, "value_date").agg(summed_shares.alias("shares"))
     closes = _closes(prices).groupBy(*_TICKER_DAY).agg(F.sum("close_price").alias("closes"))
     return (
         lookup(shares, closes, _TICKER_DAY)
@@ -76,6 +79,17 @@ def daily_portfolio_value(trades: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def recent_portfolio_values(trades: DataFrame, prices: DataFrame, days: int = 7) -> DataFrame:
+    """Rows of `daily_portfolio_value` that include all those of its latest day, for a fraction of the work.
+
+    The whole history is only valued if the last `days` that both tables reach give no row.
+    """
+    last_days = trades.agg(F.max("transaction_date").alias("day")).union(prices.agg(F.max("price_date")))
+    since = last_days.agg(F.date_sub(F.min("day"), days - 1)).first()[0]
+    recent = cut_lineage(daily_portfolio_value(trades, prices, since))
+    return cut_lineage(daily_portfolio_value(trades, prices)) if recent.isEmpty() else recent
+
+
 def user_pnl(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Profit and loss per user, ticker and traded day, once for every bar of that day.
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions.money import or_zero
 from ledgerlake.functions.times import midnight
-from ledgerlake.operators.joins import lookup
+from ledgerlake.toolkit.joins import lookup
 
 
 def high_water_filter(raw: DataFrame, high_water_day: dt.date | None, lookback_days: int = 0) -> DataFrame:

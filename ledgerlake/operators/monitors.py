@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import percent_change, rounded_mean, rounded_ratio
-from ledgerlake.operators.joins import lookup, union_all
-from ledgerlake.operators.ordered import OrderedGroups
+from ledgerlake.toolkit.joins import lookup, union_all
+from ledgerlake.toolkit.ordered import OrderedGroups
 
 # The status labels shown on the monitoring dashboard.
 FRESH, STALE = "FRESH ✓", "STALE ⚠"

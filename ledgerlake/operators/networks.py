@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.sides import has_side, is_buy
 from ledgerlake.functions.times import midnight
-from ledgerlake.operators.graphs import both_directions, connected_components, page_rank
-from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.ordered import OrderedGroups
-from ledgerlake.sources.scratch import cut_lineage
+from ledgerlake.toolkit.graphs import both_directions, connected_components, page_rank
+from ledgerlake.toolkit.joins import lookup
+from ledgerlake.toolkit.ordered import OrderedGroups
+from ledgerlake.toolkit.scratch import cut_lineage
 
 
 def ticker_rotations(trades: DataFrame) -> DataFrame:

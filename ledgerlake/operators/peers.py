@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.numerics import overlap_correlation
 from ledgerlake.operators.bars import daily_returns
-from ledgerlake.session import shuffle_partitions
-from ledgerlake.sources.scratch import cut_lineage
+from ledgerlake.toolkit.scratch import cut_lineage
+from ledgerlake.toolkit.session import shuffle_partitions
 
 # Peers are ranked on a rounded correlation, so that floating-point noise cannot break a real tie.
 _RANKING_PLACES = 9

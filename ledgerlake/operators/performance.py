@@ -13,10 +13,10 @@ from ledgerlake.functions.numerics import break_even_growth
 from ledgerlake.functions.sides import has_side, notional, signed
 from ledgerlake.operators.bars import daily_closes, trading_calendar
 from ledgerlake.operators.holdings import valued_holdings
-from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.periods import close_histories, sum_by_period
 from ledgerlake.operators.positions import position_totals
-from ledgerlake.sources.scratch import cut_lineage
+from ledgerlake.toolkit.joins import lookup
+from ledgerlake.toolkit.scratch import cut_lineage
 
 DAYS_PER_YEAR = 365
 

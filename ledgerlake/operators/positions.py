@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import cents, from_cents, or_zero
 from ledgerlake.functions.sides import bought, cash_impact, has_side, signed_shares, sold
-from ledgerlake.operators.ordered import OrderedGroups
 from ledgerlake.operators.staging import TRADE_COLUMNS
+from ledgerlake.toolkit.joins import lookup
+from ledgerlake.toolkit.ordered import OrderedGroups
 
 STARTING_CASH = 50_000
 
@@ -46,6 +49,15 @@ def running_shares(trades: DataFrame) -> DataFrame:
     return held.select(*POSITION, "transaction_date", "cumulative_shares")
 
 
+def running_shares_since(trades: DataFrame, since: dt.date) -> DataFrame:
+    """The rows of `running_shares` from a day on. Earlier trades are only summed, not sorted."""
+    is_recent = F.col("transaction_date") >= since
+    openings = trades.where(~is_recent).groupBy(*POSITION).agg(F.sum(signed_shares()).alias("opening"))
+    held = F.coalesce(F.col("opening") + F.col("cumulative_shares"), "opening", "cumulative_shares")
+    recent = lookup(running_shares(trades.where(is_recent)), openings, POSITION, "left")
+    return recent.withColumn("cumulative_shares", held).drop("opening")
+
+
 def end_of_day_positions(trades: DataFrame) -> DataFrame:
     """Shares held, total bought and total sold at the end of each day on which a position was traded.
 

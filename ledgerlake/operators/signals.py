@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import cents, growth, or_zero, rounded_ratio
 from ledgerlake.functions.sides import BUY, SELL, cash_impact, has_side, is_buy, is_sell, notional, signed_shares
 from ledgerlake.operators.bars import TICKER_DAY, along_series, daily_closes
-from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.ordered import OrderedGroups
 from ledgerlake.operators.positions import LEDGER_ORDER, POSITION, STARTING_CASH
 from ledgerlake.operators.staging import TRADE_COLUMNS
+from ledgerlake.toolkit.joins import lookup
+from ledgerlake.toolkit.ordered import OrderedGroups
 
 HOLD = "HOLD"
 AVERAGE_WINDOW = 50

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.profiles import combine_ticker_profiles, ticker_profiles
 from ledgerlake.operators.suites import broken_rules, gate_rules
 from ledgerlake.schemas import BARS, TRADES, Layout
-from ledgerlake.session import run_concurrently
 from ledgerlake.sources.csv_files import read_csv, write_csv
 from ledgerlake.sources.feeds import union_feeds, unreadable_feeds
-from ledgerlake.sources.scratch import persisted
 from ledgerlake.sources.warehouse import Table, Warehouse
+from ledgerlake.toolkit.joins import lookup
+from ledgerlake.toolkit.scratch import persisted
+from ledgerlake.toolkit.session import run_concurrently
 
 SKIPPED_FEEDS = Table("rejects", "skipped_feeds")
 GATED_TRADES = Table("rejects", "gated_trades")

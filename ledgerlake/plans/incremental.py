@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.operators.joins import broadcast_if_small, lookup
 from ledgerlake.operators.merging import ColumnChanges, column_changes, follow_columns, upsert, without_keys_of
-from ledgerlake.sources.scratch import persisted
 from ledgerlake.sources.warehouse import Table, Warehouse
+from ledgerlake.toolkit.joins import broadcast_if_small, lookup
+from ledgerlake.toolkit.scratch import persisted
 
 log = logging.getLogger(__name__)
 

@@ -17,9 +17,9 @@ from ledgerlake.schemas import Layout
 from ledgerlake.sources.csv_files import parse_records
 from ledgerlake.sources.messages import encode_messages
 from ledgerlake.sources.records import accepted, rejected
-from ledgerlake.sources.scratch import cut_lineage, persisted
 from ledgerlake.sources.topics import Topic
 from ledgerlake.sources.warehouse import Table, Warehouse
+from ledgerlake.toolkit.scratch import cut_lineage, persisted
 
 log = logging.getLogger(__name__)
 

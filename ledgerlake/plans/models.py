@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import or_zero
 from ledgerlake.operators import marts, staging
-from ledgerlake.operators.joins import union_all
 from ledgerlake.operators.merging import drifted_days, high_water_filter
 from ledgerlake.plans.incremental import high_water_day, sync_columns, upsert_into
 from ledgerlake.schemas import BARS, TRADES, Layout
-from ledgerlake.session import run_concurrently
-from ledgerlake.sources import files
-from ledgerlake.sources.scratch import cut_lineage
 from ledgerlake.sources.warehouse import Table, Warehouse, by_month
+from ledgerlake.toolkit import files
+from ledgerlake.toolkit.joins import union_all
+from ledgerlake.toolkit.scratch import cut_lineage
+from ledgerlake.toolkit.session import run_concurrently
 
 
 @dataclass(frozen=True)

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import monitors
-from ledgerlake.operators.joins import union_all
 from ledgerlake.plans.models import DIM_STOCKS, DIM_USERS, PORTFOLIO_VALUE, STAGED_PRICES, STAGED_TRADES
-from ledgerlake.session import run_concurrently
 from ledgerlake.sources.warehouse import Table, Warehouse
+from ledgerlake.toolkit.joins import union_all
+from ledgerlake.toolkit.session import run_concurrently
 
 COUNTED_MODELS = (STAGED_PRICES, STAGED_TRADES, DIM_STOCKS, DIM_USERS, PORTFOLIO_VALUE)
 

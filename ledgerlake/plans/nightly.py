@@ -15,10 +15,10 @@ from ledgerlake.plans.loading import loaded_rows, reload_raw
 from ledgerlake.plans.models import control_totals, refresh_models, stored_models
 from ledgerlake.plans.validation import ValidationReport, validate_models
 from ledgerlake.schemas import BARS, LAYOUTS, TRADES, Layout
-from ledgerlake.session import run_concurrently
-from ledgerlake.sources import files
 from ledgerlake.sources.csv_files import read_lines
 from ledgerlake.sources.warehouse import Warehouse
+from ledgerlake.toolkit import files
+from ledgerlake.toolkit.session import run_concurrently
 
 log = logging.getLogger(__name__)
 

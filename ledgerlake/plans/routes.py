@@ -12,11 +12,11 @@ from ledgerlake.plans.loading import publish_files
 from ledgerlake.plans.models import refresh_models
 from ledgerlake.plans.validation import ValidationReport, validate_models, validate_sources
 from ledgerlake.schemas import LAYOUTS, Layout
-from ledgerlake.session import run_concurrently
 from ledgerlake.sources.topics import FolderTopic, Topic
 from ledgerlake.sources.warehouse import Warehouse
 from ledgerlake.streaming.control import drain
 from ledgerlake.streaming.landing import landed_rows, start_consumers
+from ledgerlake.toolkit.session import run_concurrently
 
 
 @dataclass(frozen=True)

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import checks
-from ledgerlake.operators.joins import union_all
 from ledgerlake.operators.suites import DEFAULT_ROW_BOUNDS, RowBounds, content_suite, header_suite, model_suites
 from ledgerlake.plans.models import stored_models
 from ledgerlake.schemas import LAYOUTS, Layout
 from ledgerlake.sources.csv_files import column_positions, parse_records
 from ledgerlake.sources.records import accepted
 from ledgerlake.sources.warehouse import Warehouse
+from ledgerlake.toolkit.joins import union_all
 
 log = logging.getLogger(__name__)
 

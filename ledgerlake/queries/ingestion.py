@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import audits
-from ledgerlake.operators.joins import union_all
 from ledgerlake.plans import exports, loading, nightly, routes
 from ledgerlake.plans.models import PORTFOLIO_VALUE
 from ledgerlake.queries.common import plain_numbers, read_bars
@@ -15,8 +14,9 @@ from ledgerlake.sources import csv_files, feeds
 from ledgerlake.sources.inputs import Inputs
 from ledgerlake.sources.messages import decode_messages, payload_schema
 from ledgerlake.sources.records import accepted, conform
-from ledgerlake.sources.scratch import scratch_path
 from ledgerlake.sources.warehouse import Warehouse
+from ledgerlake.toolkit.joins import union_all
+from ledgerlake.toolkit.scratch import scratch_path
 
 
 def _reloaded(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:

@@ -12,7 +12,6 @@ from ledgerlake.plans.monitoring import COUNTED_MODELS, run_monitors
 from ledgerlake.queries.common import plain_numbers, read_bars, read_raw, read_trades
 from ledgerlake.schemas import BARS
 from ledgerlake.sources.inputs import Inputs
-from ledgerlake.sources.scratch import cut_lineage
 from ledgerlake.sources.warehouse import Warehouse
 
 # A fixed day keeps these reports reproducible. Passing None means today.
@@ -20,7 +19,7 @@ REPORT_DAY = dt.date(2025, 3, 2)
 
 
 def _portfolio_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.daily_portfolio_value(read_trades(spark, data_dir), read_bars(spark, data_dir))
+    return marts.recent_portfolio_values(read_trades(spark, data_dir), read_bars(spark, data_dir))
 
 
 @plain_numbers
@@ -71,7 +70,7 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 @plain_numbers
 def portfolio_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's rank by portfolio value on the latest valued day."""
-    return monitors.portfolio_rank(cut_lineage(_portfolio_values(spark, data_dir)))
+    return monitors.portfolio_rank(_portfolio_values(spark, data_dir))
 
 
 @plain_numbers

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.learning import bar_anomalies, recommendations, segments, trade_side, volume
 from ledgerlake.queries.common import plain_numbers, read_bars, read_trades
-from ledgerlake.sources.scratch import scratch_path
+from ledgerlake.toolkit.scratch import scratch_path
 
 # Models are trained on the days before this one and tested on the rest.
 HOLDOUT_START = dt.date(2024, 10, 1)

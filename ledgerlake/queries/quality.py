@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import audits, bars, profiles, suites
-from ledgerlake.operators.joins import union_all
 from ledgerlake.plans import validation
 from ledgerlake.plans.models import compute_models, refresh_models
 from ledgerlake.queries.common import plain_numbers, read_bars, read_raw, read_trades
 from ledgerlake.schemas import BARS, LAYOUTS, TRADES, Layout
 from ledgerlake.sources.inputs import Inputs
 from ledgerlake.sources.warehouse import Warehouse
+from ledgerlake.toolkit.joins import union_all
 
 
 def _checked_raw(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:

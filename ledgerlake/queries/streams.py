@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.joins import union_all
 from ledgerlake.plans import routes
 from ledgerlake.plans.models import USER_PNL
 from ledgerlake.queries.common import plain_numbers
@@ -13,6 +14,13 @@ from ledgerlake.sources.inputs import Inputs
 from ledgerlake.sources.warehouse import Warehouse
 from ledgerlake.streaming import aggregates, landing, marking, merges
 from ledgerlake.streaming.control import drain
+from ledgerlake.streaming.replay import replay
+from ledgerlake.toolkit.joins import union_all
+
+
+def _replayed(spark: SparkSession, data_dir: str, *layouts: Layout) -> Iterator[list[DataFrame]]:
+    """For the jobs with a watermark, whose state only stays small if history arrives in steps."""
+    return replay(spark, [Inputs(spark, data_dir).raw_path(layout) for layout in layouts])
 
 
 def _land(spark: SparkSession, data_dir: str, *layouts: Layout) -> Warehouse:
@@ -95,14 +103,15 @@ def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trade_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading per ticker and clock hour, without the trades that landed too late."""
     warehouse = Warehouse.scratch(spark)
-    drain(aggregates.start_trade_windows(warehouse, Inputs(spark, data_dir).raw_stream(TRADES)))
+    for (trades,) in _replayed(spark, data_dir, TRADES):
+        drain(aggregates.start_trade_windows(warehouse, trades))
     return aggregates.trade_windows(warehouse)
 
 
 @plain_numbers
 def stream_trade_bar_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed trade marked to the streamed bars of its day."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    streams = inputs.raw_stream(TRADES), inputs.raw_stream(BARS)
-    drain([marking.start_marking_trades(warehouse, *streams, past_trades=inputs.raw(TRADES))])
+    warehouse, past_trades = Warehouse.scratch(spark), Inputs(spark, data_dir).raw(TRADES)
+    for trades, bars in _replayed(spark, data_dir, TRADES, BARS):
+        drain([marking.start_marking_trades(warehouse, trades, bars, past_trades)])
     return warehouse.read(marking.MARKED_TRADES)

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.money import or_zero
-from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.schemas import Layout
-from ledgerlake.sources import files
 from ledgerlake.sources.records import convert_fields, evaluate_once
-from ledgerlake.sources.scratch import cut_lineage
+from ledgerlake.toolkit import files
+from ledgerlake.toolkit.joins import broadcast_if_small
+from ledgerlake.toolkit.scratch import cut_lineage
 
 NO_HEADER, BAD_QUOTING, FIELD_COUNT = "no_header", "bad_quoting", "field_count"
 

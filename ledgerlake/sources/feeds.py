@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.conversion import to_feed_timestamp
-from ledgerlake.operators.joins import lookup
 from ledgerlake.schemas import BARS
+from ledgerlake.toolkit.joins import lookup
 
 FEED = ("download_id", "symbol")
 

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.schemas import BARS, TRADES, Layout
-from ledgerlake.sources import files
 from ledgerlake.sources.topics import FolderTopic, stream_parquet
+from ledgerlake.toolkit import files
 
 _RAW_TABLES = {BARS: "raw_prices", TRADES: "raw_trades"}
 _CSV_LINE_TABLES = {BARS: "price_csv", TRADES: "trade_csv"}
@@ -30,9 +30,12 @@ class Inputs:
         """The append-only table of landed rows: the data columns and `consumed_at`."""
         return self.table(_RAW_TABLES[layout])
 
-    def raw_stream(self, layout: Layout, max_files: int | None = None) -> DataFrame:
-        """The same table as a stream. Only bound the batches if its files were written in landing order."""
-        return stream_parquet(self.spark, self.path(_RAW_TABLES[layout]), self.raw(layout).schema, max_files)
+    def raw_path(self, layout: Layout) -> str:
+        return self.path(_RAW_TABLES[layout])
+
+    def raw_stream(self, layout: Layout) -> DataFrame:
+        """The raw table as a stream whose first batch is all that has landed, so the order of its files is moot."""
+        return stream_parquet(self.spark, self.raw_path(layout), self.raw(layout).schema)
 
     def has_csv_lines(self, layout: Layout) -> bool:
         return files.exists(self.spark, self.path(_CSV_LINE_TABLES[layout]))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.times import as_utc_wall_clock, utc_now
-from ledgerlake.sources import files
+from ledgerlake.toolkit import files
 
 MESSAGE_SCHEMA = "partition_no long, msg_offset long, sent_at timestamp_ntz, payload string"
 
@@ -29,7 +29,9 @@ class Topic(Protocol):
         """A stream of the messages, at most `max_messages` to a micro-batch."""
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: T.StructType | str, max_files: int | None) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: T.StructType | str, max_files: int | None = None
+) -> DataFrame:
     """Follow a Parquet file or folder, oldest files first."""
     reader = spark.readStream.schema(schema)
     if max_files is not None:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerlake.sources import files
-from ledgerlake.sources.scratch import scratch_path
+from ledgerlake.toolkit import files
+from ledgerlake.toolkit.scratch import scratch_path
 
 
 @dataclass(frozen=True)

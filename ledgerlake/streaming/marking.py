@@ -10,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.sides import signed
 from ledgerlake.functions.times import as_instant
-from ledgerlake.operators.skew import hot_key_hashes, is_hot
 from ledgerlake.operators.staging import valid_bars, valid_trades
-from ledgerlake.session import shuffle_partitions
-from ledgerlake.sources import files
 from ledgerlake.sources.warehouse import Table, Warehouse
 from ledgerlake.streaming.control import start
+from ledgerlake.toolkit import files
+from ledgerlake.toolkit.session import shuffle_partitions
+from ledgerlake.toolkit.skew import hot_key_hashes, is_hot
 
 MARKED_TRADES = Table("live", "marked_trades")
 

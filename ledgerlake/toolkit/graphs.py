@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import or_zero
-from ledgerlake.operators.joins import lookup
-from ledgerlake.sources.files import work_folder
-from ledgerlake.sources.scratch import cut_lineage, shared_folder, stored_at
+from ledgerlake.toolkit.files import work_folder
+from ledgerlake.toolkit.joins import lookup
+from ledgerlake.toolkit.scratch import cut_lineage, shared_folder, stored_at
 
 _WEIGHTS = ("in_weight", "out_weight")
 
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = []
         while not merges or not edges.isEmpty():
             merges.append(stored_at(_first_neighbours(edges, seed=len(merges)), f"{folder}/merges-{len(merges)}"))
-            edges = stored_at(_contract(edges, merges[-1]), f"{folder}/edges-{len(merges)}")
+            edges = stored_at(_edges_between_components(edges, merges[-1]), f"{folder}/edges-{len(merges)}")
 
         components = merges.pop()
         for merge in reversed(merges):
@@ -51,7 +51,7 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return both_directions(edges).groupBy(F.col("src").alias("node")).agg(first.alias("component"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _edges_between_components(edges: DataFrame, merge: DataFrame) -> DataFrame:
     from_merged = lookup(edges, merge.toDF("src", "one"), ["src"])
     return (
         lookup(from_merged, merge.toDF("dst", "other"), ["dst"])

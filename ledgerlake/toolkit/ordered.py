@@ -14,10 +14,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import lookup
-from ledgerlake.operators.skew import hot_key_hashes, is_hot
-from ledgerlake.session import shuffle_partitions
-from ledgerlake.sources.scratch import cut_lineage
+from ledgerlake.toolkit.joins import lookup
+from ledgerlake.toolkit.scratch import cut_lineage
+from ledgerlake.toolkit.session import shuffle_partitions
+from ledgerlake.toolkit.skew import hot_key_hashes, is_hot
 
 _SLICE = "_slice"
 _CARRIED = "_carried"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.session import shuffle_partitions
+from ledgerlake.toolkit.session import shuffle_partitions
 
 HOT_KEY_SETTING = "spark.ledgerlake.hotKeyMinRows"
 _DEFAULT_MIN_ROWS = 50_000

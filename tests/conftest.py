@@ -6,9 +6,9 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerlake.operators.skew import HOT_KEY_SETTING
-from ledgerlake.session import build_session
 from ledgerlake.sources.warehouse import Warehouse
+from ledgerlake.toolkit.session import build_session
+from ledgerlake.toolkit.skew import HOT_KEY_SETTING
 from tests.awkward_data import write_awkward_folder, write_empty_folder
 
 

@@ -7,11 +7,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.graphs import connected_components
 from ledgerlake.operators.networks import copy_trading_groups, ticker_rotation_rank
 from ledgerlake.operators.staging import valid_trades
 from ledgerlake.queries import activity
 from ledgerlake.queries.common import read_trades
+from ledgerlake.toolkit.graphs import connected_components
 from tests.builders import rows_of, table, trade
 
 

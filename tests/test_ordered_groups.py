@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.bars import bar_revision_history
 from ledgerlake.operators.market import market_returns
-from ledgerlake.operators.ordered import OrderedGroups
-from ledgerlake.operators.skew import HOT_KEY_SETTING, hot_key_hashes, is_hot
 from ledgerlake.operators.staging import valid_bars
+from ledgerlake.toolkit.ordered import OrderedGroups
+from ledgerlake.toolkit.skew import HOT_KEY_SETTING, hot_key_hashes, is_hot
 from tests.builders import assert_same_rows, bar, rows_of, table
 
 ROWS = 1200

@@ -6,7 +6,6 @@ import re
 import pytest
 
 from ledgerlake.operators import marts
-from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.merging import high_water_filter
 from ledgerlake.operators.staging import stage_prices
 from ledgerlake.plans.models import STAGED_PRICES, refresh_staging
@@ -14,6 +13,7 @@ from ledgerlake.queries.catalog import all_queries
 from ledgerlake.queries.common import read_bars, read_trades
 from ledgerlake.schemas import BARS
 from ledgerlake.sources.inputs import Inputs
+from ledgerlake.toolkit.joins import broadcast_if_small
 
 
 @pytest.fixture

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.queries import ingestion
 from ledgerlake.schemas import BARS, TRADES
-from ledgerlake.sources import csv_files, scratch
+from ledgerlake.sources import csv_files
 from ledgerlake.sources.inputs import Inputs
 from ledgerlake.sources.messages import decode_messages, encode_messages
 from ledgerlake.sources.records import accepted
 from ledgerlake.sources.topics import FolderTopic, from_kafka_records
+from ledgerlake.toolkit import scratch
 from tests.builders import assert_same_rows, csv_lines, frame, local, rows_of, table, trade
 
 HEADER = ",".join(BARS.columns)

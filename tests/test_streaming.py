@@ -4,36 +4,30 @@ import datetime as dt
 import threading
 from dataclasses import replace
 from functools import partial
-from pathlib import Path
 
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.staging import valid_trades
 from ledgerlake.plans import routes
+from ledgerlake.queries.common import read_trades
 from ledgerlake.queries.plain_sql import statement
 from ledgerlake.schemas import BARS, LAYOUTS, TRADES
 from ledgerlake.sources.inputs import Inputs
 from ledgerlake.sources.topics import FolderTopic
+from ledgerlake.sources.warehouse import Table
 from ledgerlake.streaming import aggregates, landing, marking, merges
 from ledgerlake.streaming.control import drain
-from tests.builders import local, rows_of
+from ledgerlake.streaming.replay import replay
+from tests.builders import assert_same_rows, local, rows_of
 from tests.comparison import assert_matches_sql
 
-INSTALMENT_ENDS = [dt.datetime(2024, 12, 2, 3), dt.datetime(2025, 2, 4, 3), dt.datetime.max]
 
-
-def instalments(spark, data_dir: str, folder: Path):
-    """Let the raw tables grow in landing order, yielding after each instalment."""
-    for number, (start, end) in enumerate(zip([dt.datetime.min, *INSTALMENT_ENDS], INSTALMENT_ENDS)):
-        for name in ("raw_prices.parquet", "raw_trades.parquet"):
-            landed = (pc.field("consumed_at") >= start) & (pc.field("consumed_at") < end)
-            (folder / name).mkdir(exist_ok=True)
-            pq.write_table(pq.read_table(Path(data_dir, name)).filter(landed), folder / name / f"{number}.parquet")
-        yield Inputs(spark, str(folder))
+def instalments(spark, data_dir, *layouts):
+    """The raw tables as streams that grow in three steps."""
+    inputs = Inputs(spark, data_dir)
+    rows = sum(inputs.raw(layout).count() for layout in layouts)
+    return replay(spark, [inputs.raw_path(layout) for layout in layouts], batch_rows=rows // 3 + 1)
 
 
 def forget_last_commit(warehouse, table):
@@ -55,6 +49,16 @@ def assert_each_message_once(warehouse, count):
     assert landing.dead_letters(warehouse, BARS).count() == count / 10
 
 
+def test_a_replay_delivers_every_row_once_in_landing_order(spark, warehouse, awkward_dir):
+    copy = Table("raw", "copy")
+    for batch, (bars,) in enumerate(instalments(spark, awkward_dir, BARS)):
+        drain([warehouse.append_stream(copy, bars.withColumn("batch", F.lit(batch))).start()])
+    assert_same_rows(Inputs(spark, awkward_dir).raw(BARS), warehouse.read(copy))
+    by_batch = rows_of(warehouse.read(copy).select("batch", "consumed_at").distinct())
+    assert by_batch[-1][0] == 2
+    assert [stamp for _, stamp in by_batch] == sorted({stamp for _, stamp in by_batch})
+
+
 LIVE_TABLES = {
     "stream_dedup_trades": (merges.start_deduplicating_trades, TRADES, merges.DISTINCT_TRADES),
     "stream_upsert_bars": (merges.start_upserting_bars, BARS, merges.CURRENT_BARS),
@@ -63,30 +67,30 @@ LIVE_TABLES = {
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
-def test_a_live_table_is_right_although_every_batch_is_replayed(spark, warehouse, awkward_dir, tmp_path, name):
+def test_a_live_table_is_right_although_every_batch_is_replayed(spark, warehouse, awkward_dir, name):
     start, layout, table = LIVE_TABLES[name]
-    for inputs in instalments(spark, awkward_dir, tmp_path):
-        drain([start(warehouse, inputs.raw_stream(layout))])
+    for (stream,) in instalments(spark, awkward_dir, layout):
+        drain([start(warehouse, stream)])
         forget_last_commit(warehouse, table)
-    drain([start(warehouse, inputs.raw_stream(layout))])
+    drain([start(warehouse, stream)])
     assert_matches_sql(warehouse.read(table), statement(name), awkward_dir)
 
 
-def test_positions_survive_replays_and_compaction(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
+def test_positions_survive_replays_and_compaction(spark, warehouse, awkward_dir, monkeypatch):
     positions = replace(aggregates.LIVE_POSITIONS, compact_every=2)
     monkeypatch.setattr(aggregates, "LIVE_POSITIONS", positions)
-    for number, inputs in enumerate(instalments(spark, awkward_dir, tmp_path), start=1):
-        drain([aggregates.start_positions(warehouse, inputs.raw_stream(TRADES))])
+    for number, (trades,) in enumerate(instalments(spark, awkward_dir, TRADES), start=1):
+        drain([aggregates.start_positions(warehouse, trades)])
         forget_last_commit(warehouse, positions.table)
         if number == positions.compact_every:
             assert warehouse.read(positions.table).count() == positions.read(warehouse).count()
-    drain([aggregates.start_positions(warehouse, inputs.raw_stream(TRADES))])
+    drain([aggregates.start_positions(warehouse, trades)])
     assert_matches_sql(positions.read(warehouse), statement("stream_positions"), awkward_dir)
 
 
-def test_windows_free_their_state_and_lose_no_timely_trade(spark, warehouse, awkward_dir, tmp_path):
-    for inputs in instalments(spark, awkward_dir, tmp_path):
-        queries = aggregates.start_trade_windows(warehouse, inputs.raw_stream(TRADES))
+def test_windows_free_their_state_and_lose_no_timely_trade(spark, warehouse, awkward_dir):
+    for (trades,) in instalments(spark, awkward_dir, TRADES):
+        queries = aggregates.start_trade_windows(warehouse, trades)
         drain(queries)
     windows = aggregates.trade_windows(warehouse)
     total_windows = assert_matches_sql(windows, statement("stream_trade_windows"), awkward_dir)
@@ -94,30 +98,30 @@ def test_windows_free_their_state_and_lose_no_timely_trade(spark, warehouse, awk
 
     set_aside = warehouse.read(aggregates.TOO_LATE_TRADES).count()
     assert set_aside > 0
-    assert windows.agg(F.sum("trade_count")).first()[0] + set_aside == valid_trades(inputs.raw(TRADES)).count()
+    assert windows.agg(F.sum("trade_count")).first()[0] + set_aside == read_trades(spark, awkward_dir).count()
 
 
-def test_the_salted_join_pairs_rows_across_restarts(spark, warehouse, awkward_dir, tmp_path, configure):
+def test_the_salted_join_pairs_rows_across_restarts(spark, warehouse, awkward_dir, configure):
     configure("spark.ledgerlake.hotKeyMinRows", 1)
-    for inputs in instalments(spark, awkward_dir, tmp_path):
-        streams = inputs.raw_stream(TRADES), inputs.raw_stream(BARS)
-        query = marking.start_marking_trades(warehouse, *streams, past_trades=inputs.raw(TRADES))
+    past_trades = Inputs(spark, awkward_dir).raw(TRADES)
+    for trades, bars in instalments(spark, awkward_dir, TRADES, BARS):
+        query = marking.start_marking_trades(warehouse, trades, bars, past_trades)
         drain([query])
         # Later starts see no hot ticker, and must still salt as the first did.
         configure("spark.ledgerlake.hotKeyMinRows", 10**9)
     assert_matches_sql(warehouse.read(marking.MARKED_TRADES), statement("stream_trade_bar_join"), awkward_dir)
-    assert query.lastProgress.stateOperators[0].numRowsTotal < inputs.raw(TRADES).count() / 5
+    assert query.lastProgress.stateOperators[0].numRowsTotal < past_trades.count() / 5
 
 
-def test_a_failure_between_alerts_and_state_raises_no_alert_twice(spark, warehouse, awkward_dir, tmp_path, monkeypatch):
+def test_a_failure_between_alerts_and_state_raises_no_alert_twice(spark, warehouse, awkward_dir, monkeypatch):
     def fail(*_):
         raise OSError("disk full")
 
-    for inputs in instalments(spark, awkward_dir, tmp_path):
+    for (bars,) in instalments(spark, awkward_dir, BARS):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
             patch.setattr(merges, "upsert_into", fail)
-            drain([merges.start_price_alerts(warehouse, inputs.raw_stream(BARS))])
-        drain([merges.start_price_alerts(warehouse, inputs.raw_stream(BARS))])
+            drain([merges.start_price_alerts(warehouse, bars)])
+        drain([merges.start_price_alerts(warehouse, bars)])
     assert_matches_sql(warehouse.read(merges.PRICE_ALERTS), statement("stream_price_alerts"), awkward_dir)
 
 

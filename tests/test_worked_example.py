@@ -86,6 +86,15 @@ def test_portfolio_value_adds_one_term_per_trade_and_carries_nothing_forward(tra
     ]
 
 
+def test_recent_values_open_with_earlier_trades_and_reach_back_when_they_must(trades, prices):
+    assert rows_of(marts.recent_portfolio_values(trades, prices, days=1)) == [
+        ("u1", "2024-01-04", 720, 1),
+        ("u3", "2024-01-04", 720, 1),
+    ]
+    short_at_the_end = trades.where("user_id = 'u2'")
+    assert rows_of(marts.recent_portfolio_values(short_at_the_end, prices, days=1)) == [("u2", "2024-01-02", 300, 1)]
+
+
 def test_dimensions(trades, prices):
     assert rows_of(marts.dim_stocks(prices)) == [
         ("AAA", "2024-01-02", "2024-01-04", 3, 88, 121, 103.3333, 2000, -0.9864),
