@@ -69,6 +69,8 @@ def daily_portfolio_value(trades: DataFrame, prices: DataFrame, since: dt.date |
     `holdings.carried_portfolio_value` for the value of everything held. The sum over all pairs of a
     trade and a bar equals summed shares times summed closes, so the pairs are never formed.
     """
+    if since is not None:
+        prices = prices.where(F.col("price_date") >= since)
     summed_shares = F.sum(F.col("cumulative_shares").cast("decimal(19,0)"))
     shares = _long_positions(trades, since).groupBy(*POSITION, "value_date").agg(summed_shares.alias("shares"))
     closes = _closes(prices).groupBy(*_TICKER_DAY).agg(F.sum("close_price").alias("closes"))

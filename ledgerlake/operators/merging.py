@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.money import or_zero
-from ledgerlake.functions.times import midnight
 from ledgerlake.toolkit.joins import lookup
 
 
 def high_water_filter(raw: DataFrame, high_water_day: dt.date | None, lookback_days: int = 0) -> DataFrame:
     """Raw rows dated strictly after the mark, less the look-back. Without a mark, all rows.
 
-    The condition leaves `date` uncast, so that it reaches the Parquet scan.
+    Spark cannot skip Parquet row groups by a zoneless timestamp. Landed tables therefore also store the
+    `day` as a date, and where that column exists, old data is not read at all.
     """
     if high_water_day is None:
         return raw
-    return raw.where(F.col("date") >= midnight(F.date_add(F.lit(high_water_day), 1 - lookback_days)))
+    day = F.col("day") if "day" in raw.columns else F.col("date").cast("date")
+    return raw.where(day > F.date_sub(F.lit(high_water_day), lookback_days))
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

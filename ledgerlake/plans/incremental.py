@@ -47,7 +47,7 @@ def merge_into(
     """Replace the partitions that the batch touches by `combine(their rows, batch)`. Others are not read."""
     warehouse.recover(table)
     if not warehouse.exists(table):
-        warehouse.overwrite(table, batch)
+        warehouse.overwrite(table, table.gather(batch))
     elif table.partitioning is None:
         warehouse.rewrite(table, combine(warehouse.read(table), batch), whole_table=True)
     elif touched := _touched_partitions(table, batch):
@@ -65,10 +65,10 @@ def insert_new_keys(warehouse: Warehouse, table: Table, batch: DataFrame, key: S
     A small batch is broadcast to the stored rows, which are then only scanned, not shuffled.
     """
     if not warehouse.exists(table):
-        warehouse.overwrite(table, batch)
+        warehouse.overwrite(table, table.gather(batch))
         return
     with persisted(batch):
         if touched := _touched_partitions(table, batch):
             stored, keys = warehouse.read(table, touched), broadcast_if_small(batch.select(*key))
             known = lookup(stored, keys, key, "left_semi", null_safe=True)
-            warehouse.append(table, without_keys_of(batch, known, key))
+            warehouse.append(table, table.gather(without_keys_of(batch, known, key)))

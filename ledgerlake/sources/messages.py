@@ -13,7 +13,7 @@ from ledgerlake.sources.records import convert_fields, evaluate_once
 EMPTY, NOT_OBJECT = "empty", "not_object"
 
 # A field whose value is a bare number or NaN. A quote after a word character always ends a string.
-_NUMERIC_FIELD = r'(\w"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN)(?=\s*+[,}])'
+_NUMERIC_FIELD = r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN)(?=\s*+[,}])'
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _END_MARK = "end_of_payload"
 

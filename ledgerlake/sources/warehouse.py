@@ -35,6 +35,22 @@ class Table:
     name: str
     partitioning: Partitioning | None = None
 
+    def place(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with their partition column, if the table has one, and the columns to partition by."""
+        if self.partitioning is None:
+            return rows, []
+        column = self.partitioning.column
+        return rows.withColumn(column, F.expr(self.partitioning.expression)), [column]
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Group shuffled rows by partition, which spares every task a small file in every partition.
+
+        Rebalancing merges small partitions and splits large ones. Rows that still lie in the order they
+        landed in do not need it.
+        """
+        placed, columns = self.place(rows)
+        return placed.hint("rebalance", *columns).drop(*columns) if columns else rows
+
 
 class Warehouse:
     """Reads and writes tables under `root`. Each table may have one writer at a time.
@@ -107,12 +123,9 @@ class Warehouse:
         Readers only see the files that the sink's log lists, and progress is recorded after that log.
         """
         files.write_text(self.spark, self._schema_path(table), rows.schema.json())
-        if table.partitioning is None:
-            writer = rows.writeStream
-        else:
-            column = table.partitioning.column
-            writer = rows.withColumn(column, F.expr(table.partitioning.expression)).writeStream.partitionBy(column)
-        return writer.format("parquet").options(path=self.path(table), checkpointLocation=self.progress_path(table))
+        placed, columns = table.place(rows)
+        writer = placed.writeStream.format("parquet").partitionBy(*columns)
+        return writer.options(path=self.path(table), checkpointLocation=self.progress_path(table))
 
     def rewrite(self, table: Table, rows: DataFrame, *, whole_table: bool = False) -> None:
         """Replace the partitions that `rows` fall in, where `rows` were computed from the table itself.
@@ -133,7 +146,7 @@ class Warehouse:
         if pending:
             entry = json.loads(pending)
             rows = self.spark.read.schema(T.StructType.fromJson(entry["schema"])).parquet(entry["staged"])
-            self._replace(table, rows, whole_table=entry["whole_table"])
+            self._replace(table, table.gather(rows), whole_table=entry["whole_table"])
             files.write_text(self.spark, self._journal_path(table), "")
 
     def register(self, table: Table) -> str:
@@ -162,12 +175,8 @@ class Warehouse:
 
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-        if table.partitioning is None:
-            return rows.write
-        column = table.partitioning.column
-        # Rebalancing gives evenly sized files: it merges small partitions and splits large ones.
-        placed = rows.withColumn(column, F.expr(table.partitioning.expression)).hint("rebalance", column)
-        return placed.write.partitionBy(column)
+        placed, columns = table.place(rows)
+        return placed.write.partitionBy(*columns)
 
     def _schema_on_disk(self, table: Table) -> T.StructType:
         schema = self.schema(table)

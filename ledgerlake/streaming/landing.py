@@ -37,7 +37,7 @@ def start_landing(
     """Land a stream of messages, stamped `consumed_at`, resuming from the table's stored progress."""
     dead_payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
     decoded = decode_messages(messages, layout).drop("texts")
-    rows = decoded.withColumns({"payload": dead_payload, "consumed_at": utc_now()})
+    rows = decoded.withColumns({"payload": dead_payload, "day": F.col("date").cast("date"), "consumed_at": utc_now()})
     return start(warehouse.append_stream(landing_table(layout), rows), interval_seconds)
 
 

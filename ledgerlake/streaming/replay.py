@@ -2,46 +2,46 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.times import midnight
 from ledgerlake.sources.topics import stream_parquet
+from ledgerlake.toolkit import files
 from ledgerlake.toolkit.joins import union_all
-from ledgerlake.toolkit.scratch import scratch_path
+from ledgerlake.toolkit.scratch import cut_lineage, scratch_path
 from ledgerlake.toolkit.session import shuffle_partitions
 
 _ROWS_PER_PARTITION = 1_000_000
+_DAY, _BATCH = "landing_day", "replay_batch"
 
 
 def replay(spark: SparkSession, paths: Sequence[str], batch_rows: int | None = None) -> Iterator[list[DataFrame]]:
     """Yield a stream per table each time they have been extended by a batch; run the job to its end on each.
 
     The files of an archived table may be in any order, so they cannot simply be read a few at a time.
-    Whole landing days, about `batch_rows` rows in all, are copied to inboxes instead, and the job resumes
-    from its checkpoint for each batch. Its state then follows the batch size rather than the history.
+    The tables are copied once, cut into batches of whole landing days and about `batch_rows` rows, and
+    the job resumes from its checkpoint for each. Its state then follows the batch size, not the history.
     Tables that fit in one batch are streamed where they lie.
     """
     batch_rows = batch_rows or _ROWS_PER_PARTITION * shuffle_partitions(spark)
     tables = [spark.read.parquet(path) for path in paths]
-    landings = union_all(table.select(F.col("consumed_at").cast("date").alias("day")) for table in tables)
+    dated = [table.withColumn(_DAY, F.col("consumed_at").cast("date")) for table in tables]
+    landings = union_all(table.select(_DAY) for table in dated)
     if landings.count() <= batch_rows:
         yield [stream_parquet(spark, path, table.schema) for path, table in zip(paths, tables)]
         return
 
-    inboxes = [scratch_path(spark, "inbox") for _ in tables]
-    for first_day, last_day in _landing_periods(landings, batch_rows):
-        begins, ends = midnight(F.lit(first_day)), midnight(F.date_add(F.lit(last_day), 1))
-        for table, inbox in zip(tables, inboxes):
-            table.where((F.col("consumed_at") >= begins) & (F.col("consumed_at") < ends)).write.parquet(inbox, "append")
-        yield [stream_parquet(spark, inbox, table.schema) for inbox, table in zip(inboxes, tables)]
-
-
-def _landing_periods(landings: DataFrame, batch_rows: int) -> list[tuple[dt.date, dt.date]]:
-    """The first and last day of each batch. The window and the result have at most a row per calendar day."""
-    rows_before = F.sum("count").over(Window.orderBy("day")) - F.col("count")
-    days = landings.groupBy("day").count().withColumn("batch", F.floor(rows_before / batch_rows))
-    return sorted(days.groupBy("batch").agg(F.min("day"), F.max("day")).drop("batch").collect())
+    # One row per calendar day, which bounds the window, the broadcast and the list of batches.
+    rows_before = F.sum("count").over(Window.orderBy(_DAY)) - F.col("count")
+    schedule = cut_lineage(landings.groupBy(_DAY).count().select(_DAY, F.floor(rows_before / batch_rows).alias(_BATCH)))
+    folders = [scratch_path(spark, "replay") for _ in tables]
+    for table, folder in zip(dated, folders):
+        table.join(F.broadcast(schedule), _DAY).drop(_DAY).write.partitionBy(_BATCH).parquet(f"{folder}/waiting")
+
+    for batch in sorted(schedule.agg(F.collect_set(_BATCH)).first()[0]):
+        for folder in folders:
+            if files.exists(spark, waiting := f"{folder}/waiting/{_BATCH}={batch}"):
+                files.move(spark, waiting, f"{folder}/arrived-{batch}")
+        yield [stream_parquet(spark, f"{folder}/arrived-*", table.schema) for folder, table in zip(folders, tables)]

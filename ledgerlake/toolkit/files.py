@@ -58,6 +58,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
 @contextmanager
 def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder for intermediate files. It is removed on success and kept for recovery on failure."""

@@ -13,6 +13,8 @@ from ledgerlake.queries.catalog import all_queries
 from ledgerlake.queries.common import read_bars, read_trades
 from ledgerlake.schemas import BARS
 from ledgerlake.sources.inputs import Inputs
+from ledgerlake.streaming import landing
+from ledgerlake.streaming.control import drain
 from ledgerlake.toolkit.joins import broadcast_if_small
 
 
@@ -70,9 +72,9 @@ def test_a_message_is_parsed_once_although_its_rows_are_filtered(query_plan):
 
 
 def test_the_high_water_mark_and_partition_choice_reach_the_scan(spark, warehouse, sample_dir, plan_of):
-    raw = Inputs(spark, sample_dir).raw(BARS)
-    new_bars = stage_prices(high_water_filter(raw, dt.date(2024, 1, 3)))
-    assert "GreaterThanOrEqual(date,2024-01-04T00:00)" in plan_of(new_bars)
+    drain(landing.start_consumers(warehouse, {BARS: Inputs(spark, sample_dir).topic(BARS)}))
+    raw = landing.landed_rows(warehouse, BARS)
+    assert "GreaterThan(day,2024-01-03)" in plan_of(stage_prices(high_water_filter(raw, dt.date(2024, 1, 3))))
     refresh_staging(warehouse, STAGED_PRICES, raw)
     assert re.search(r"PartitionFilters: \[[^\]]*202401", plan_of(warehouse.read(STAGED_PRICES.table, [202401])))
 
