@@ -16,6 +16,7 @@ from ledgerlake.sources.topics import FolderTopic, Topic
 from ledgerlake.sources.warehouse import Warehouse
 from ledgerlake.streaming.control import drain
 from ledgerlake.streaming.landing import landed_rows, start_consumers
+from ledgerlake.toolkit import files
 from ledgerlake.toolkit.session import run_concurrently
 
 
@@ -27,8 +28,11 @@ class RouteResult:
 
 
 def folder_topics(warehouse: Warehouse) -> dict[Layout, FolderTopic]:
-    """Topics kept inside the warehouse, for installations without a broker."""
-    return {layout: FolderTopic(f"{warehouse.root}/topics/{layout.name}") for layout in LAYOUTS}
+    """Topics kept inside the warehouse, for installations without a broker. They are created on first use."""
+    return {
+        layout: FolderTopic(files.make_folder(warehouse.spark, f"{warehouse.root}/topics/{layout.name}"))
+        for layout in LAYOUTS
+    }
 
 
 def stream_to_marts(

@@ -64,7 +64,7 @@ def consume_until(
     """Run the consumers until a stop is requested, land what is pending at that moment, and return.
 
     The last pass is a catch-up run of its own, because a busy topic never runs dry for a live query.
-    A consumer's failure stops the others and is raised.
+    It also redoes a batch that the stop interrupted. A consumer's failure stops the others and is raised.
     """
     consumers = start_consumers(warehouse, topics, max_messages, interval_seconds)
     try:

@@ -58,6 +58,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder if it is absent, and return its path."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return path
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.rename(location, _locate(spark, new_path)[1]):
@@ -67,8 +74,7 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
 @contextmanager
 def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder for intermediate files. It is removed on success and kept for recovery on failure."""
-    path = f"{parent}/{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    path = make_folder(spark, f"{parent}/{uuid.uuid4().hex}")
     yield path
+    file_system, location = _locate(spark, path)
     file_system.delete(location, True)

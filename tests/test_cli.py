@@ -15,7 +15,7 @@ def paths(spark, tmp_path):
     write_table(tmp_path, "watchlist", [["AAA"]])
     write_table(tmp_path, "price_feed", [[1, "AAA", "2024-01-02 00:00:00-05:00", 10.0, 12.0, 9.0, 11.004, 500]])
     return {
-        "warehouse": f"--warehouse={tmp_path}/warehouse",
+        "warehouse": f"--warehouse={tmp_path}/ware house",
         "prices": f"--price-files={tmp_path}/prices.csv",
         "trades": f"--trade-files={tmp_path}/trades.csv",
         "no_trades": f"--trade-files={tmp_path}/absent",
@@ -27,6 +27,7 @@ def paths(spark, tmp_path):
 ROUTES = {
     "by file": ["load {prices} {trades}", "build", "test-models {watchlist}", "monitor {watchlist} --as-of 2024-01-03"],
     "by topic": ["publish {prices} {trades}", "consume", "build --source landed", "repair --source landed"],
+    "consumer first": ["consume", "publish {prices} {trades}", "consume", "build --source landed"],
     "nightly": ["export-feeds {feed}", "nightly {feed} {trades} {watchlist}"],
     "in one go": ["files-to-marts {prices} {trades} {watchlist} --price-rows 1 9 --trade-rows 1 9"],
 }
