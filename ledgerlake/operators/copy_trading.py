@@ -1,61 +1,50 @@
-"""Networks hidden in the trade ledger: accounts that copy each other, and where money rotates to."""
+"""Accounts that copy each other's purchases.
+
+An order is a purchase's ticker, time and price, and two accounts are linked if they placed the same
+order on enough days. Pairing up the buyers of an order is only affordable while they are few. For
+crowded orders, accounts that share all of them form a cohort, which its leader stands in for and whose
+links are counted by its size; prefix filtering then keeps the most crowded orders from pairing leaders.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.sides import has_side, is_buy
+from ledgerlake.functions.sides import is_buy
 from ledgerlake.functions.times import midnight
-from ledgerlake.toolkit.graphs import both_directions, connected_components, page_rank
+from ledgerlake.toolkit.graphs import both_directions, connected_components
 from ledgerlake.toolkit.joins import lookup
 from ledgerlake.toolkit.ordered import OrderedGroups
 from ledgerlake.toolkit.scratch import cut_lineage
+from ledgerlake.toolkit.session import shuffle_partitions
 
-
-def ticker_rotations(trades: DataFrame) -> DataFrame:
-    """(src, dst, weight): how often a user's sale of one ticker was directly followed by a purchase of another."""
-    moves = trades.where(has_side()).select("user_id", "traded_at", is_buy().alias("buys"), "ticker")
-    return (
-        OrderedGroups.of(moves, ["user_id"], ["traded_at", "buys", "ticker"])
-        .lag("src", F.when(~F.col("buys"), F.col("ticker")))
-        .to_frame()
-        .where(F.col("buys") & (F.col("src") != F.col("ticker")))
-        .groupBy("src", F.col("ticker").alias("dst"))
-        .agg(F.count("*").alias("weight"))
-    )
-
-
-def ticker_rotation_rank(trades: DataFrame, iterations: int = 20) -> DataFrame:
-    """Rank tickers by PageRank over `ticker_rotations`."""
-    return page_rank(ticker_rotations(trades), iterations).withColumnRenamed("node", "ticker")
+# An order gets another salt for every so many buyers.
+_BUYERS_PER_SALT = 256
 
 
 def copy_trading_groups(trades: DataFrame, min_days: int = 3, crowd_size: int = 32) -> DataFrame:
     """Groups of accounts joined by chains of links, with each account's number of direct links.
 
-    Two accounts are linked if they placed an identical order (ticker, time and price of a purchase) on
-    at least `min_days` days. Accounts are only paired up within orders of fewer than `crowd_size` buyers.
-    For larger orders, accounts that share all such orders form a cohort, which is linked as one and
-    counted by its size. `crowd_size` therefore changes the cost but never the result.
+    An order is crowded from `crowd_size` buyers on, which changes the cost but never the result.
     """
     orders = cut_lineage(_shared_orders(trades))
     small, crowded = orders.where(F.col("buyers") < crowd_size), orders.where(F.col("buyers") >= crowd_size)
-    pair_days = _partners(small).select("src", "dst", "day")
+    pair_days = _partners(small).withColumn("in_crowd", F.lit(False))
     if crowded.isEmpty():
-        links = cut_lineage(_on_enough_days(pair_days, min_days))
+        links = cut_lineage(_links(pair_days, min_days))
         return _groups(links, _one_link_each(links))
 
     cohorts = cut_lineage(_cohorts(crowded, min_days))
     leaders = cohorts.where(F.col("user_id") == F.col("leader")).select("user_id")
     leader_pairs = cut_lineage(_candidate_pairs(lookup(crowded, leaders, ["user_id"]), min_days))
     candidates = pair_days.select("src", "dst").union(leader_pairs).distinct()
-    crowd_days = cut_lineage(_days_in_common(candidates, crowded))
+    crowd_days = _days_in_common(candidates, crowded).withColumn("in_crowd", F.lit(True))
+    links = cut_lineage(_links(pair_days.union(crowd_days), min_days))
 
     # Links that crowded orders alone explain are counted between cohorts, the others one by one.
-    crowd_links = _on_enough_days(crowd_days, min_days)
-    own_links = cut_lineage(_on_enough_days(pair_days.union(crowd_days), min_days).subtract(crowd_links))
-    cohort_links = cut_lineage(crowd_links.intersect(leader_pairs))
+    own_links = links.where(~F.col("by_crowds_alone")).select("src", "dst")
+    cohort_links = leader_pairs.join(links.where("by_crowds_alone"), ["src", "dst"], "left_semi")
     within_cohorts = cohorts.where(F.col("user_id") != F.col("leader")).select("user_id", "leader")
     edges = own_links.union(cohort_links).union(within_cohorts)
     return _groups(edges, _one_link_each(own_links).union(_links_through_cohorts(cohorts, cohort_links)))
@@ -75,14 +64,23 @@ def _shared_orders(trades: DataFrame) -> DataFrame:
 
 
 def _partners(orders: DataFrame) -> DataFrame:
-    left = orders.select(F.col("user_id").alias("src"), "order", "day")
-    right = orders.select(F.col("user_id").alias("dst"), "order")
-    return left.join(right, "order").where(F.col("src") < F.col("dst"))
+    """(src, dst, day) for two buyers of one order. The work on a large order is salted over several tasks."""
+    salts = F.ceil(F.col("buyers") / _BUYERS_PER_SALT)
+    every_salt, own_salt = F.explode(F.sequence(F.lit(0), salts - 1)), F.pmod(F.xxhash64("user_id"), salts)
+    left = orders.select(F.col("user_id").alias("src"), "order", "day", every_salt.alias("salt"))
+    right = orders.select(F.col("user_id").alias("dst"), "order", own_salt.alias("salt"))
+    spread = left.repartition(shuffle_partitions(orders.sparkSession), "order", "salt")
+    return spread.join(right, ["order", "salt"]).where(F.col("src") < F.col("dst")).select("src", "dst", "day")
 
 
-def _on_enough_days(pair_days: DataFrame, min_days: int) -> DataFrame:
-    days = pair_days.groupBy("src", "dst").agg(F.count_distinct("day").alias("days"))
-    return days.where(F.col("days") >= min_days).select("src", "dst")
+def _links(pair_days: DataFrame, min_days: int) -> DataFrame:
+    return (
+        pair_days.groupBy("src", "dst", "day")
+        .agg(F.max("in_crowd").alias("in_crowd"))
+        .groupBy("src", "dst")
+        .agg(F.count("*").alias("days"), (F.count_if("in_crowd") >= min_days).alias("by_crowds_alone"))
+        .where(F.col("days") >= min_days)
+    )
 
 
 def _cohorts(crowded: DataFrame, min_days: int) -> DataFrame:

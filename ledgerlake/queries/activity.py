@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import activity, networks
+from ledgerlake.operators import activity, copy_trading, rotation
 from ledgerlake.queries.common import plain_numbers, read_bars, read_trades
 from ledgerlake.sources.warehouse import Table, Warehouse
 
@@ -52,10 +52,10 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 @plain_numbers
 def copy_trading_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that repeatedly place identical purchases."""
-    return networks.copy_trading_groups(read_trades(spark, data_dir))
+    return copy_trading.copy_trading_groups(read_trades(spark, data_dir))
 
 
 @plain_numbers
 def ticker_rotation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers ranked by where users move their money after a sale."""
-    return networks.ticker_rotation_rank(read_trades(spark, data_dir))
+    return rotation.ticker_rotation_rank(read_trades(spark, data_dir))

@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.networks import copy_trading_groups, ticker_rotation_rank
+from ledgerlake.operators.copy_trading import copy_trading_groups
+from ledgerlake.operators.rotation import ticker_rotation_rank
 from ledgerlake.operators.staging import valid_trades
 from ledgerlake.queries import activity
 from ledgerlake.queries.common import read_trades
@@ -40,7 +41,8 @@ def test_long_chains_are_one_component_each(spark):
 
 
 @pytest.mark.parametrize("crowd_size", [2, 9, 1000])
-def test_the_crowd_threshold_never_changes_the_groups(spark, crowd_size):
+def test_neither_crowd_threshold_nor_salting_changes_the_groups(spark, monkeypatch, crowd_size):
+    monkeypatch.setattr("ledgerlake.operators.copy_trading._BUYERS_PER_SALT", 4)
     rng = random.Random(1)
     orders = [(f"2024-01-{day:02} 10:00:00", ticker) for day in range(1, 9) for ticker in "ABCD"]
     weights = [rng.choice([1, 1, 6]) for _ in orders]
