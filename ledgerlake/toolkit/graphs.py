@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import or_zero
 from ledgerlake.toolkit.files import work_folder
-from ledgerlake.toolkit.joins import lookup
-from ledgerlake.toolkit.scratch import cut_lineage, shared_folder, stored_at
+from ledgerlake.toolkit.joins import fits_broadcast, lookup
+from ledgerlake.toolkit.scratch import cut_lineage, persisted, shared_folder, stored_at
+from ledgerlake.toolkit.session import shuffle_partitions
 
 _WEIGHTS = ("in_weight", "out_weight")
 
+# A node's outgoing edges get another salt for every so much weight, which spreads a hub over several tasks.
+_WEIGHT_PER_SALT = 1_000_000
+_MIN_EDGES_PER_TASK = 100_000
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each (src, dst) edge and its reverse."""
@@ -75,11 +80,14 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     scores, stranded = nodes.withColumn("score", F.lit(1 / size)), dead_ends / size
     in_dead_ends = or_zero(F.sum(F.when(is_dead_end, F.col("score")))).alias("stranded")
-    for _ in range(iterations):
-        floor, observed = (1 - damping + damping * stranded) / size, Observation()
-        updated = _received(nodes, edges, scores).withColumn("score", floor + damping * F.col("score"))
-        scores = cut_lineage(updated.observe(observed, in_dead_ends))
-        stranded = observed.get["stranded"]
+    few_nodes = fits_broadcast(nodes)
+    with persisted(_salted_links(edges, nodes)) as links:
+        for _ in range(iterations):
+            floor, observed = (1 - damping + damping * stranded) / size, Observation()
+            received = _received(nodes, links, scores, few_nodes)
+            updated = received.withColumn("score", floor + damping * F.col("score"))
+            scores = cut_lineage(updated.observe(observed, in_dead_ends))
+            stranded = observed.get["stranded"]
     return scores
 
 
@@ -89,12 +97,31 @@ def _node_weights(edges: DataFrame) -> DataFrame:
     return ends.toDF("node", *_WEIGHTS).groupBy("node").agg(*sums)
 
 
-def _received(nodes: DataFrame, edges: DataFrame, scores: DataFrame) -> DataFrame:
-    """Every node with the score that reaches it when each node splits its own over its edges by weight."""
-    share = F.col("score") * F.col("weight") / F.col("out_weight")
-    passed = lookup(edges, scores.withColumnRenamed("node", "src"), ["src"])
+def _salts() -> Column:
+    return F.floor(F.col("out_weight") / _WEIGHT_PER_SALT) + 1
+
+
+def _salted_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each edge's share of its source's weight, partitioned and sorted once for the joins of all iterations."""
+    links = lookup(edges, nodes.withColumnRenamed("node", "src"), ["src"]).select(
+        "src",
+        F.pmod(F.xxhash64("dst"), _salts()).alias("salt"),
+        "dst",
+        (F.col("weight") / F.col("out_weight")).alias("share"),
+    )
+    partitions = min(shuffle_partitions(edges.sparkSession), edges.count() // _MIN_EDGES_PER_TASK + 1)
+    return links.repartition(partitions, "src", "salt").sortWithinPartitions("src", "salt")
+
+
+def _received(nodes: DataFrame, links: DataFrame, scores: DataFrame, broadcast_scores: bool) -> DataFrame:
+    """Every node with the score that reaches it when each node splits its own over its links."""
+    every_salt = F.explode(F.sequence(F.lit(0), _salts() - 1))
+    offered = scores.select(F.col("node").alias("src"), every_salt.alias("salt"), "score")
+    passed = links.join(F.broadcast(offered) if broadcast_scores else offered, ["src", "salt"]).select(
+        F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("score")
+    )
     return (
-        nodes.unionByName(passed.select(F.col("dst").alias("node"), share.alias("score")), allowMissingColumns=True)
+        nodes.unionByName(passed, allowMissingColumns=True)
         .groupBy("node")
         .agg(*(F.max(name).alias(name) for name in _WEIGHTS), or_zero(F.sum("score")).alias("score"))
     )

@@ -40,11 +40,13 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), [same_hash, *same_key], how).drop(*aliases.values())
 
 
-def broadcast_if_small(rows: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Measure rows of text and fixed-width values, and mark them for broadcast if they fit the limit.
-
-    Beyond it they are returned as they are, and the join shuffles as usual.
-    """
+def fits_broadcast(rows: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Measure rows of text and fixed-width values against the limit."""
     texts = (or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
-    size = rows.agg(or_zero(F.sum(sum(texts, F.lit(_BYTES_PER_COLUMN * len(rows.columns)))))).first()[0]
-    return F.broadcast(rows) if size <= byte_limit else rows
+    row_size = sum(texts, F.lit(_BYTES_PER_COLUMN * len(rows.columns)))
+    return rows.agg(or_zero(F.sum(row_size))).first()[0] <= byte_limit
+
+
+def broadcast_if_small(rows: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark the rows for broadcast if they fit the limit. Beyond it, the join shuffles as usual."""
+    return F.broadcast(rows) if fits_broadcast(rows, byte_limit) else rows

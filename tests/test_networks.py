@@ -71,7 +71,10 @@ def test_a_huge_crowd_is_counted_without_being_paired_up(spark):
     assert rows_of(groups) == [("u00000", accounts, accounts - 1, accounts)]
 
 
-def test_rotation_rank_equals_a_plain_power_iteration(spark, awkward_dir):
+@pytest.mark.parametrize("few_nodes", [True, False])
+def test_rotation_rank_equals_a_plain_power_iteration(spark, awkward_dir, monkeypatch, few_nodes):
+    monkeypatch.setattr("ledgerlake.toolkit.graphs.fits_broadcast", lambda _: few_nodes)
+    monkeypatch.setattr("ledgerlake.toolkit.graphs._WEIGHT_PER_SALT", 5)
     sided = read_trades(spark, awkward_dir).where("transaction_type IN ('BUY', 'SELL')").collect()
     moves = sorted((row.user_id, row.traded_at, row.transaction_type == "BUY", row.ticker) for row in sided)
     edges = Counter(
