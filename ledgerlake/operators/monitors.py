@@ -17,6 +17,7 @@ FRESH, STALE = "FRESH ✓", "STALE ⚠"
 PRESENT, MISSING = "PRESENT ✓", "MISSING ✗"
 INCOMPLETE = "INCOMPLETE ✗"
 
+# A larger move between two closes is more likely bad data than news.
 ANOMALY_THRESHOLD_PCT = 20
 
 

@@ -13,6 +13,7 @@ from ledgerlake.operators.staging import TRADE_COLUMNS
 from ledgerlake.toolkit.joins import lookup
 from ledgerlake.toolkit.ordered import OrderedGroups
 
+# The cash that every account opens with.
 STARTING_CASH = 50_000
 
 POSITION = ("user_id", "ticker")

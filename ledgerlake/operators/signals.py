@@ -14,6 +14,8 @@ from ledgerlake.toolkit.joins import lookup
 from ledgerlake.toolkit.ordered import OrderedGroups
 
 HOLD = "HOLD"
+
+# The number of bars in the strategy's moving average.
 AVERAGE_WINDOW = 50
 
 # The strategy's limits: a buyer can afford ten shares and spends at most a tenth of their cash,

@@ -11,8 +11,8 @@ from ledgerlake.schemas import BARS, TRADES, Layout
 from ledgerlake.sources.csv_files import read_csv, write_csv
 from ledgerlake.sources.feeds import union_feeds, unreadable_feeds
 from ledgerlake.sources.warehouse import Table, Warehouse
-from ledgerlake.toolkit.joins import lookup
-from ledgerlake.toolkit.scratch import persisted
+from ledgerlake.toolkit.joins import broadcast_if_small, lookup
+from ledgerlake.toolkit.scratch import cut_lineage
 from ledgerlake.toolkit.session import run_concurrently
 
 SKIPPED_FEEDS = Table("rejects", "skipped_feeds")
@@ -41,30 +41,33 @@ def export_feeds(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     Unreadable feeds are skipped and listed in `SKIPPED_FEEDS`. `DOWNLOAD_REPORT` profiles every download
     and names the rules that a refused one broke; `DOWNLOAD_TICKER_REPORT` breaks that down by ticker.
     """
-    with persisted(union_feeds(feed)) as bars:
-        warehouse.overwrite(SKIPPED_FEEDS, unreadable_feeds(feed))
-        if bars.isEmpty():
-            raise NoReadableFeed(f"No feed is readable; see {warehouse.path(SKIPPED_FEEDS)}")
-
-        violations = {name: F.sum(count) for name, count in gate_rules(BARS).items()}
-        verdicts = bars.groupBy("download_id").agg(broken_rules(violations).alias("refused_for"))
-        per_ticker = ticker_profiles(bars, per=["download_id"])
-        per_download = combine_ticker_profiles(per_ticker, per=["download_id"]).drop("tickers")
-        admitted = lookup(bars, verdicts.where(F.col("refused_for") != ""), ["download_id"], "left_anti")
-        # A global sort lets a large download span several files that continue each other.
-        in_order = admitted.orderBy("download_id", "date", "ticker")
-        writes = [
-            lambda: warehouse.overwrite(DOWNLOAD_TICKER_REPORT, per_ticker),
-            lambda: warehouse.overwrite(DOWNLOAD_REPORT, per_download.join(verdicts, "download_id")),
-            lambda: write_csv(in_order, export_path(warehouse, BARS), folder_per=["download_id"], mode="overwrite"),
-        ]
-        run_concurrently(warehouse.spark, lambda write: write(), writes)
-
+    warehouse.overwrite(SKIPPED_FEEDS, unreadable_feeds(feed))
+    bars = union_feeds(feed, skipped=warehouse.read(SKIPPED_FEEDS))
+    violations = {name: F.sum(count) for name, count in gate_rules(BARS).items()}
+    verdicts = cut_lineage(bars.groupBy("download_id").agg(broken_rules(violations).alias("refused_for")))
+    if verdicts.isEmpty():
+        raise NoReadableFeed(f"No feed is readable; see {warehouse.path(SKIPPED_FEEDS)}")
+
+    outputs = [_report_downloads, _write_admitted_downloads]
+    run_concurrently(warehouse.spark, lambda write: write(warehouse, bars, verdicts), outputs)
     exported = read_csv(warehouse.spark, export_path(warehouse, BARS), _EXPORTED_BARS)
     # The gate lets no null ticker through, so an empty field was an empty ticker.
     return exported.select("download_id", *BARS.columns).fillna("", "ticker")
 
 
+def _report_downloads(warehouse: Warehouse, bars: DataFrame, verdicts: DataFrame) -> None:
+    warehouse.overwrite(DOWNLOAD_TICKER_REPORT, ticker_profiles(bars, per=["download_id"]))
+    profiles = combine_ticker_profiles(warehouse.read(DOWNLOAD_TICKER_REPORT), per=["download_id"]).drop("tickers")
+    warehouse.overwrite(DOWNLOAD_REPORT, profiles.join(verdicts, "download_id"))
+
+
+def _write_admitted_downloads(warehouse: Warehouse, bars: DataFrame, verdicts: DataFrame) -> None:
+    refused = broadcast_if_small(verdicts.where(F.col("refused_for") != ""))
+    # A global sort lets a large download span several files that continue each other.
+    in_order = lookup(bars, refused, ["download_id"], "left_anti").orderBy("download_id", "date", "ticker")
+    write_csv(in_order, export_path(warehouse, BARS), folder_per=["download_id"], mode="overwrite")
+
+
 def export_trades(warehouse: Warehouse, raw_trades: DataFrame) -> DataFrame:
     """Write the trades that pass the gate as CSV, and return what is read back.
 

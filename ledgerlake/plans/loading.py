@@ -40,10 +40,10 @@ def rejected_lines_table(layout: Layout) -> Table:
 
 
 @contextmanager
-def _loadable_records(warehouse: Warehouse, layout: Layout, lines: DataFrame) -> Iterator[DataFrame]:
-    """Parse the files once, set the rejected lines aside, and hand over the rest."""
+def _loadable_records(warehouse: Warehouse, layout: Layout, parsed: DataFrame) -> Iterator[DataFrame]:
+    """Set the rejected lines aside and hand over the rest, parsing each line only once."""
     kept_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    with persisted(parse_records(lines, layout).withColumn("line_text", kept_text)) as records:
+    with persisted(parsed.withColumn("line_text", kept_text)) as records:
         unloadable = rejected(records).select("file_name", "line_no", "reason", "field_name", "line_text")
         warehouse.overwrite(rejected_lines_table(layout), unloadable)
         yield accepted(records)
@@ -55,7 +55,7 @@ def _replace_raw(warehouse: Warehouse, layout: Layout, rows: DataFrame) -> None:
 
 def reload_raw(warehouse: Warehouse, layout: Layout, lines: DataFrame) -> int:
     """Replace a raw table with the loadable records of CSV files, and return the count read back."""
-    with _loadable_records(warehouse, layout, lines) as records:
+    with _loadable_records(warehouse, layout, parse_records(lines, layout).drop("texts")) as records:
         _replace_raw(warehouse, layout, records)
         expected = records.count()
     stored = loaded_rows(warehouse, layout).count()
@@ -67,7 +67,7 @@ def reload_raw(warehouse: Warehouse, layout: Layout, lines: DataFrame) -> int:
 
 def publish_files(warehouse: Warehouse, layout: Layout, lines: DataFrame, topic: Topic) -> int:
     """Send each loadable record of CSV files as one JSON message, and return the number sent."""
-    with _loadable_records(warehouse, layout, lines) as records:
+    with _loadable_records(warehouse, layout, parse_records(lines, layout)) as records:
         sent = topic.publish(encode_messages(records, layout))
     log.info("Published %d messages to %s", sent, layout.name)
     return sent

@@ -32,6 +32,6 @@ def unreadable_feeds(feed: DataFrame) -> DataFrame:
     )
 
 
-def union_feeds(feed: DataFrame) -> DataFrame:
-    """The bars of all readable feeds, repeats kept."""
-    return normalize_bars(lookup(feed, unreadable_feeds(feed), FEED, "left_anti"))
+def union_feeds(feed: DataFrame, skipped: DataFrame | None = None) -> DataFrame:
+    """The bars of all feeds but the `skipped` ones, by default the unreadable. Repeats are kept."""
+    return normalize_bars(lookup(feed, unreadable_feeds(feed) if skipped is None else skipped, FEED, "left_anti"))

@@ -1,7 +1,7 @@
 """From the text of a record's fields to typed columns: the rules that files and messages share.
 
-Parsed records have the layout's data columns and two more: `reason`, null unless the record is
-rejected, and `field_name`, the first field that could not be converted.
+Parsed records have the layout's data columns and three more: `reason`, null unless the record is
+rejected; `field_name`, the first field that could not be converted; and `texts`, the fields as they came.
 """
 
 from __future__ import annotations
