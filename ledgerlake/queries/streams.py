@@ -34,6 +34,13 @@ def _landed(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     return rows.select("partition_no", "msg_offset", *layout.columns)
 
 
+@plain_numbers
+def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the price topic from the earliest on: when it was sent, and what could be decoded."""
+    messages = _land(spark, data_dir, BARS).read(landing.landing_table(BARS))
+    return messages.select("partition_no", "msg_offset", "sent_at", "reason", *BARS.columns)
+
+
 @plain_numbers
 def stream_land_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the price topic as typed rows."""
