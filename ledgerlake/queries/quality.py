@@ -141,10 +141,12 @@ def validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @plain_numbers
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict per dataset and overall from all 74 checks."""
-    warehouse, raw = Warehouse.scratch(spark), read_raw(spark, data_dir)
-    refresh_models(warehouse, raw)
-    return validation.validate_warehouse(warehouse, raw, Inputs(spark, data_dir).watchlist()).summary
+    """A verdict per dataset and overall from all 74 checks. Models that cannot be built fail theirs."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    raw = {layout: inputs.raw(layout) for layout in LAYOUTS if inputs.has_raw(layout)}
+    if all(layout in raw and set(layout.columns) <= set(raw[layout].columns) for layout in LAYOUTS):
+        refresh_models(warehouse, raw)
+    return validation.validate_warehouse(warehouse, raw, inputs.watchlist()).summary
 
 
 @plain_numbers

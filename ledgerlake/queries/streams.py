@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import routes
 from ledgerlake.plans.models import USER_PNL
-from ledgerlake.queries.common import plain_numbers
+from ledgerlake.queries.common import plain_numbers, read_raw
 from ledgerlake.schemas import BARS, LAYOUTS, TRADES, Layout
 from ledgerlake.sources.inputs import Inputs
 from ledgerlake.sources.warehouse import Warehouse
@@ -118,7 +118,7 @@ def stream_trade_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 @plain_numbers
 def stream_trade_bar_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed trade marked to the streamed bars of its day."""
-    warehouse, past_trades = Warehouse.scratch(spark), Inputs(spark, data_dir).raw(TRADES)
+    warehouse, history = Warehouse.scratch(spark), read_raw(spark, data_dir)
     for trades, bars in _replayed(spark, data_dir, TRADES, BARS):
-        drain([marking.start_marking_trades(warehouse, trades, bars, past_trades)])
+        drain([marking.start_marking_trades(warehouse, trades, bars, history)])
     return warehouse.read(marking.MARKED_TRADES)

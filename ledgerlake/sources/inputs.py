@@ -26,6 +26,9 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def has_raw(self, layout: Layout) -> bool:
+        return files.exists(self.spark, self.raw_path(layout))
+
     def raw(self, layout: Layout) -> DataFrame:
         """The append-only table of landed rows: the data columns and `consumed_at`."""
         return self.table(_RAW_TABLES[layout])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,62 +13,67 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.functions.sides import signed
 from ledgerlake.functions.times import as_instant
 from ledgerlake.operators.staging import valid_bars, valid_trades
+from ledgerlake.schemas import BARS, LAYOUTS, TRADES, Layout
 from ledgerlake.sources.warehouse import Table, Warehouse
 from ledgerlake.streaming.control import start
 from ledgerlake.toolkit import files
-from ledgerlake.toolkit.session import shuffle_partitions
-from ledgerlake.toolkit.skew import hot_key_hashes, is_hot
+from ledgerlake.toolkit.skew import HotKeys
 
 MARKED_TRADES = Table("live", "marked_trades")
 
 # How far out of landing order a row may arrive before the watermark passes it.
 _DISORDER = "1 hour"
 
+_SALTS = {BARS: "bar_salt", TRADES: "trade_salt"}
 
-def _salting(warehouse: Warehouse, past_trades: DataFrame | None) -> tuple[list[int], int]:
-    """Which tickers to spread, and how widely. Join state is keyed by it, so the first start decides for good."""
-    path = f"{warehouse.progress_path(MARKED_TRADES)}.salting.json"
-    if not (saved := files.read_text(warehouse.spark, path)):
-        hashes = [] if past_trades is None else hot_key_hashes(past_trades, ["ticker"])
-        saved = json.dumps([hashes, shuffle_partitions(warehouse.spark)])
-        files.write_text(warehouse.spark, path, saved)
-    return tuple(json.loads(saved))
+
+def _hot_tickers(warehouse: Warehouse, layout: Layout, history: Mapping[Layout, DataFrame]) -> HotKeys:
+    """The tickers to spread on one side. The join's state is keyed by salt, so the first start decides for good."""
+    path = f"{warehouse.progress_path(MARKED_TRADES)}.hot_{layout.name}.json"
+    if saved := files.read_text(warehouse.spark, path):
+        return HotKeys(**json.loads(saved))
+    hot = HotKeys.find(history[layout], ["ticker"]) if layout in history else HotKeys(["ticker"])
+    files.write_text(warehouse.spark, path, json.dumps(asdict(hot)))
+    return hot
+
+
+def _salted(rows: DataFrame, layout: Layout, hot: Mapping[Layout, HotKeys]) -> DataFrame:
+    """Give each row one of its own side's salts, and copy it to every salt of the other side."""
+    for side, tickers in hot.items():
+        one_salt = (F.rand(seed=0) * tickers.salts()).cast("int")
+        every_salt = F.explode(F.sequence(F.lit(0), tickers.salts() - 1))
+        rows = rows.withColumn(_SALTS[side], one_salt if side == layout else every_salt)
+    return rows
 
 
 def start_marking_trades(
     warehouse: Warehouse,
     raw_trades: DataFrame,
     raw_bars: DataFrame,
-    past_trades: DataFrame | None = None,
+    history: Mapping[Layout, DataFrame] | None = None,
     max_apart_hours: int = 72,
     interval_seconds: float | None = None,
 ) -> StreamingQuery:
     """Append to `MARKED_TRADES` each trade with each bar of its ticker and day that landed near it in time.
 
     Both streams come in landing order, so watermarks can drop rows that nothing can match any more.
-    Streams get no adaptive skew handling, so the trades of tickers that dominate the table `past_trades`
-    are spread over all partitions, and only those tickers' bars are copied to each.
+    Streams get no adaptive skew handling, so the tickers that dominate a raw table in `history` are salted.
     """
-    hot_hashes, salts = _salting(warehouse, past_trades)
-    spread = F.when(is_hot(["ticker"], hot_hashes), salts).otherwise(1)
+    hot = {layout: tickers for layout in LAYOUTS if (tickers := _hot_tickers(warehouse, layout, history or {}))}
     landed_at = as_instant(F.col("consumed_at"))
-    trades = (
-        valid_trades(raw_trades)
-        .withColumns({"salt": (F.rand(seed=0) * spread).cast("int"), "trade_landed": landed_at})
-        .drop("consumed_at")
-        .withWatermark("trade_landed", _DISORDER)
-    )
+    trades = valid_trades(raw_trades).withColumn("trade_landed", landed_at).drop("consumed_at")
     bars = valid_bars(raw_bars).select(
         "ticker",
         F.col("price_date").alias("transaction_date"),
-        F.explode(F.sequence(F.lit(0), spread - 1)).alias("salt"),
         "close_price",
         F.col("consumed_at").alias("bar_consumed_at"),
         landed_at.alias("bar_landed"),
     )
+    trades = _salted(trades, TRADES, hot).withWatermark("trade_landed", _DISORDER)
+    bars = _salted(bars, BARS, hot).withWatermark("bar_landed", _DISORDER)
     apart = F.expr(f"INTERVAL {max_apart_hours:d} HOURS")
     marked = (
-        trades.join(bars.withWatermark("bar_landed", _DISORDER), ["ticker", "transaction_date", "salt"])
+        trades.join(bars, ["ticker", "transaction_date", *(_SALTS[side] for side in hot)])
         .where(F.col("bar_landed").between(F.col("trade_landed") - apart, F.col("trade_landed") + apart))
         .select(
             F.col("traded_at").alias("date"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlake.toolkit.joins import lookup
 from ledgerlake.toolkit.scratch import cut_lineage
 from ledgerlake.toolkit.session import shuffle_partitions
-from ledgerlake.toolkit.skew import hot_key_hashes, is_hot
+from ledgerlake.toolkit.skew import HotKeys
 
 _SLICE = "_slice"
 _CARRIED = "_carried"
@@ -42,12 +42,11 @@ class OrderedGroups:
         """Look for hot keys and slice them. Without keys, the whole table is one hot group."""
         if not keys:
             return cls(_slice(rows, order), keys, order, sliced=True)
-        hashes = hot_key_hashes(rows, keys)
-        if not hashes:
+        hot = HotKeys.find(rows, keys)
+        if not hot:
             return cls(rows, keys, order, sliced=False)
-        hot = is_hot(keys, hashes)
-        slices = _slice(rows.where(hot), [*keys, *order])
-        return cls(slices.unionByName(rows.where(~hot), allowMissingColumns=True), keys, order, sliced=True)
+        slices, whole_keys = _slice(rows.where(hot.match()), [*keys, *order]), rows.where(~hot.match())
+        return cls(slices.unionByName(whole_keys, allowMissingColumns=True), keys, order, sliced=True)
 
     def to_frame(self) -> DataFrame:
         return self.rows.drop(_SLICE)

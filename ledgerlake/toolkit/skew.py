@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,23 +16,42 @@ _DEFAULT_MIN_ROWS = 50_000
 _SAMPLES_PER_HOT_KEY = 500
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would each fill more than an average shuffle partition.
-
-    There cannot be more such keys than partitions, which bounds the list. Keys with fewer rows than
-    `spark.ledgerlake.hotKeyMinRows` are not worth splitting. Sizes are estimated from a sample:
-    the answer only decides how work is spread, never which rows are processed.
-    """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
-    min_rows = int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_MIN_ROWS)))
-    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
-    sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
-    sizes = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
-    threshold = max(sizes.pop(None, 0) / partitions, min_rows * fraction)
-    return sorted(key for key, size in sizes.items() if size > threshold)
-
-
-def is_hot(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    """Whether a row's key is among those that `hot_key_hashes` found."""
-    return F.xxhash64(*keys).isin(*hashes)
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of some values of `keys`, and how many average partitions each of them would fill."""
+
+    keys: Sequence[str]
+    hashes: Sequence[int] = ()
+    partitions: Sequence[int] = ()
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """The keys that would each fill more than an average shuffle partition.
+
+        There cannot be more such keys than partitions, which bounds the result. Keys with fewer rows
+        than `spark.ledgerlake.hotKeyMinRows` are not worth splitting. Sizes are estimated from a sample:
+        the answer only decides how work is spread, never which rows are processed.
+        """
+        spark = rows.sparkSession
+        partitions = shuffle_partitions(spark)
+        min_rows = int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_MIN_ROWS)))
+        fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
+        sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+        sizes = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
+        threshold = max(sizes.pop(None, 0) / partitions, min_rows * fraction)
+        hashes = sorted(key for key, size in sizes.items() if size > threshold)
+        return cls(keys, hashes, [math.ceil(sizes[key] / threshold) for key in hashes])
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def match(self) -> Column:
+        """Whether a row's key is hot."""
+        return F.xxhash64(*self.keys).isin(*self.hashes)
+
+    def salts(self) -> Column:
+        """Into how many parts a row's key should be split: one unless it is hot."""
+        if not self:
+            return F.lit(1)
+        by_hash = F.map_from_arrays(F.lit(list(self.hashes)), F.lit(list(self.partitions)))
+        return F.when(self.match(), by_hash[F.xxhash64(*self.keys)]).otherwise(1)

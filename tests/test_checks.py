@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import checks
 from ledgerlake.plans.validation import ValidationFailed, check_models, validate_sources
+from ledgerlake.queries.quality import validation_summary
 from ledgerlake.schemas import BARS, TRADES
-from tests.builders import csv_lines, frame, local, rows_of
+from tests.builders import bar, csv_lines, frame, local, rows_of, table
 
 ONE_ROW = {BARS: (1, 1), TRADES: (1, 1)}
 
@@ -83,6 +84,15 @@ def test_sound_files_pass_and_the_report_keeps_every_argument(warehouse, sound_f
     assert json.loads(outcomes["between", "close"]["arguments"]) == {"min": 0.01, "max": 100000}
 
 
+def test_the_summary_reports_a_missing_table_and_column_instead_of_raising(spark, watchlist, tmp_path):
+    watchlist.write.parquet(str(tmp_path / "watchlist.parquet"))
+    bars = table(spark, "raw_prices", [bar("2024-01-02", "AAA", 10)] * 2000)
+    bars.drop("open").write.parquet(str(tmp_path / "raw_prices.parquet"))
+    passed = dict(rows_of(validation_summary(spark, str(tmp_path)), "dataset", "passed_checks"))
+    assert (passed.pop("stock_prices"), passed.pop("overall")) == (16, 16)
+    assert list(passed.values()) == [0] * 7
+
+
 def test_a_missing_dataset_fails_after_the_report_is_saved(warehouse, sound_files, watchlist):
     report = validate_sources(warehouse, {BARS: sound_files[BARS]}, watchlist, ONE_ROW)
     assert ("transactions", 17, 0, "FAILED") in rows_of(report.summary)

@@ -8,7 +8,7 @@ from ledgerlake.operators.bars import bar_revision_history
 from ledgerlake.operators.market import market_returns
 from ledgerlake.operators.staging import valid_bars
 from ledgerlake.toolkit.ordered import OrderedGroups
-from ledgerlake.toolkit.skew import HOT_KEY_SETTING, hot_key_hashes, is_hot
+from ledgerlake.toolkit.skew import HOT_KEY_SETTING, HotKeys
 from tests.builders import assert_same_rows, bar, rows_of, table
 
 ROWS = 1200
@@ -25,7 +25,7 @@ def skewed(spark):
 
 
 def test_only_frequent_keys_are_hot(skewed, hot_keys):
-    hot = skewed.where(is_hot(["key"], hot_key_hashes(skewed, ["key"])))
+    hot = skewed.where(HotKeys.find(skewed, ["key"]).match())
     assert rows_of(hot.select("key").distinct()) == [(None,), (-1,)]
 
 
@@ -35,7 +35,8 @@ def test_a_small_table_gets_a_plain_window(skewed):
 
 def test_a_hot_key_is_found_from_a_sample_under_the_default_threshold(spark):
     rows = spark.range(600_000).selectExpr("IF(id % 3 = 0, -1, id) AS key")
-    assert len(hot_key_hashes(rows, ["key"])) == 1
+    expected = [(-1, 3), (1, 1)]
+    assert rows_of(rows.where("key < 2").select("key", HotKeys.find(rows, ["key"]).salts()).distinct()) == expected
 
 
 def test_no_slice_holds_much_of_a_hot_key_or_of_its_copies(skewed, hot_keys):

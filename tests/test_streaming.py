@@ -19,7 +19,7 @@ from ledgerlake.sources.warehouse import Table
 from ledgerlake.streaming import aggregates, landing, marking, merges
 from ledgerlake.streaming.control import drain
 from ledgerlake.streaming.replay import replay
-from tests.builders import assert_same_rows, local, rows_of
+from tests.builders import assert_same_rows, frame, local, rows_of
 from tests.comparison import assert_matches_sql
 
 
@@ -103,14 +103,14 @@ def test_windows_free_their_state_and_lose_no_timely_trade(spark, warehouse, awk
 
 def test_the_salted_join_pairs_rows_across_restarts(spark, warehouse, awkward_dir, configure):
     configure("spark.ledgerlake.hotKeyMinRows", 1)
-    past_trades = Inputs(spark, awkward_dir).raw(TRADES)
+    history = {BARS: frame(spark, ticker=["AAA", "FLAT"] * 9), TRADES: frame(spark, ticker=["AAA", "NULL"] * 9)}
     for trades, bars in instalments(spark, awkward_dir, TRADES, BARS):
-        query = marking.start_marking_trades(warehouse, trades, bars, past_trades)
+        query = marking.start_marking_trades(warehouse, trades, bars, history)
         drain([query])
         # Later starts see no hot ticker, and must still salt as the first did.
         configure("spark.ledgerlake.hotKeyMinRows", 10**9)
     assert_matches_sql(warehouse.read(marking.MARKED_TRADES), statement("stream_trade_bar_join"), awkward_dir)
-    assert query.lastProgress.stateOperators[0].numRowsTotal < past_trades.count() / 5
+    assert query.lastProgress.stateOperators[0].numRowsTotal < Inputs(spark, awkward_dir).raw(TRADES).count() / 5
 
 
 def test_a_failure_between_alerts_and_state_raises_no_alert_twice(spark, warehouse, awkward_dir, monkeypatch):
