@@ -13,12 +13,29 @@ from ledgerlake.learning import bar_anomalies, recommendations, segments, trade_
 from ledgerlake.operators.staging import valid_bars, valid_trades
 from ledgerlake.queries import predictions
 from ledgerlake.queries.common import read_bars, read_trades
+from ledgerlake.queries.plain_sql import statement
 from ledgerlake.queries.predictions import HOLDOUT_START
 from tests.builders import LANDED, assert_same_rows, rows_of, table, trade
+from tests.comparison import assert_matches_sql
 
 PROBE_DAY = "2024-11-15"
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize(
+    ("query", "prediction", "known_part"),
+    [
+        (predictions.trade_side_model, "p_buy", "held_out_trade_sides"),
+        (predictions.volume_forecast, "predicted_volume", "held_out_volumes"),
+        (predictions.trader_segments, "segment", "trader_profiles"),
+    ],
+)
+def test_exactly_the_right_examples_get_a_prediction(spark, request, folder, query, prediction, known_part):
+    data_dir = request.getfixturevalue(folder)
+    predicted = query(spark, data_dir).dropna(subset=prediction)
+    assert_matches_sql(predicted.drop(prediction), statement(known_part), data_dir)
+
+
 def test_the_side_model_beats_its_baseline(spark, larger_dir, tmp_path):
     trades, bars = read_trades(spark, larger_dir), read_bars(spark, larger_dir)
     holdout = trade_side.evaluate_side_model(trades, bars, HOLDOUT_START, str(tmp_path))
@@ -98,6 +115,22 @@ def test_recommendations_find_more_buyers_than_popularity(spark, largest_dir, tm
     assert hits > 1.1 * baseline
 
 
+def test_recommendations_equal_scoring_every_ticker_for_every_user(spark, larger_dir, tmp_path):
+    firsts = recommendations.first_purchases(read_trades(spark, larger_dir))
+    recommendations.fit_recommender(firsts, str(tmp_path))
+    suggestions = rows_of(spark.read.parquet(str(tmp_path / "suggestions")), "src", "ticker", "strength")
+    popularity = dict(rows_of(spark.read.parquet(str(tmp_path / "popularity")), "ticker", "position"))
+
+    expected = {}
+    for user, owned in firsts.groupBy("user_id").agg(F.collect_set("ticker")).collect():
+        scores = {ticker: -position for ticker, position in popularity.items()}
+        for src, ticker, strength in suggestions:
+            if src in owned:
+                scores[ticker] = max(scores[ticker], strength)
+        expected[user] = sorted(scores.keys() - owned, key=lambda ticker: (-scores[ticker], ticker))[:5]
+    assert lists_by_user(recommendations.recommend(firsts, str(tmp_path))) == expected
+
+
 def test_every_user_gets_five_new_tickers_or_all_there_are(spark, sample_dir):
     owned, _ = purchases_by_period(read_trades(spark, sample_dir))
     lists = lists_by_user(predictions.ticker_recommendations(spark, sample_dir))
