@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import cents
 
-# Wide enough to amortize a hash lookup, narrow enough for whole-stage code generation.
-_PERIODS_PER_BLOCK = 32
+# Wide enough to amortize a hash lookup, narrow enough that a short span wastes few terms.
+_PERIODS_PER_BLOCK = 8
 
 
 def with_until(rows: DataFrame, keys: Sequence[str], final_period: int) -> DataFrame:
