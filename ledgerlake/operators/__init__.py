@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its rows are stored."""
+"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""

@@ -74,7 +74,7 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs the spark-sql-kafka connector on the class path."""
+    """A Kafka topic, to which a retried task may send messages twice. Needs the spark-sql-kafka package."""
 
     bootstrap_servers: str
     name: str
@@ -91,16 +91,14 @@ class KafkaTopic:
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, payloads: DataFrame) -> int:
-        sent = Observation()
         options = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "topic": self.name,
             "kafka.acks": "all",
             "kafka.retries": 3,
         }
-        records = payloads.observe(sent, F.count("*").alias("messages")).select(F.col("payload").alias("value"))
-        records.write.format("kafka").options(**options).save()
-        return sent.get["messages"]
+        payloads.select(F.col("payload").alias("value")).write.format("kafka").options(**options).save()
+        return payloads.count()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from ledgerlake.plans.incremental import insert_new_keys, merge_into, upsert_int
 from ledgerlake.schemas import TRADES
 from ledgerlake.sources.warehouse import Table, Warehouse, by_month
 from ledgerlake.streaming.control import start_updating
-from ledgerlake.toolkit.scratch import cut_lineage
+from ledgerlake.toolkit.scratch import persisted
 
 DISTINCT_TRADES = Table("live", "distinct_trades", by_month("date"))
 CURRENT_BARS = Table("live", "current_bars", by_month("price_date"))
@@ -86,12 +86,12 @@ def start_price_alerts(
     def store(batch: DataFrame, _: int) -> None:
         warehouse.recover(NEWEST_CLOSES)
         newest = warehouse.read(NEWEST_CLOSES) if warehouse.exists(NEWEST_CLOSES) else None
-        moves = cut_lineage(advancing_bars(batch, newest))
-        # Alerts go first: until the closes have advanced, a replay finds the same alerts again.
-        insert_new_keys(warehouse, PRICE_ALERTS, moves.where(F.abs("pct_change") > threshold_pct), TICKER_DAY)
-        reached = moves.groupBy("ticker").agg(
-            F.max("price_date").alias("price_date"), F.max_by("close_price", "price_date").alias("close_price")
-        )
-        upsert_into(warehouse, NEWEST_CLOSES, reached, ["ticker"])
+        with persisted(advancing_bars(batch, newest)) as moves:
+            # Alerts go first: until the closes have advanced, a replay finds the same alerts again.
+            insert_new_keys(warehouse, PRICE_ALERTS, moves.where(F.abs("pct_change") > threshold_pct), TICKER_DAY)
+            reached = moves.groupBy("ticker").agg(
+                F.max("price_date").alias("price_date"), F.max_by("close_price", "price_date").alias("close_price")
+            )
+            upsert_into(warehouse, NEWEST_CLOSES, reached, ["ticker"])
 
     return start_updating(warehouse, PRICE_ALERTS, valid_bars(raw_bars), store, interval_seconds)

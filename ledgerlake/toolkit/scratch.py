@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.toolkit import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -21,10 +23,11 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session, whose executors all see one disk, may leave the setting out.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _local_folder(context.master))
+        current = context.getCheckpointDir()
+        if current is None or (configured and not current.startswith(files.qualified(spark, configured))):
+            context.setCheckpointDir(configured or _local_folder(context.master))
         return context.getCheckpointDir()
 
 
