@@ -2,17 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, licenses, mixing
+from ledgerlake.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    licenses,
+    mixing,
+    near_duplicates,
+    pii,
+    quality,
+    search,
+    toxicity,
+)
+from ledgerlake.llm.sketches import ShingleSketcher
 from ledgerlake.sources.inputs import Inputs
 
+SURROGATE_KEY_SETTING = "spark.ledgerlake.surrogateSecret"
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. The default is public, and so fit only for trials."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, "trial")
+
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Inputs(spark, sf_dir).table("documents")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is held out of training, to measure the model on."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _training_labels(spark: SparkSession, sf_dir: str, name: str, held_out: Column) -> DataFrame:
+    return Inputs(spark, sf_dir).table("labels").where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def _verdicts(scored: DataFrame, held_out: Column, threshold: float, detail: str) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), detail)
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the words that repeat 13 words of a benchmark item, and whether they make up 5% of it."""
     found = decontamination.find_contamination(_documents(spark, sf_dir), Inputs(spark, sf_dir).table("benchmark"))
@@ -27,6 +60,14 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product, in whole 1024ths."""
+    embeddings = Inputs(spark, sf_dir).table("embeddings").where(search.is_finite(F.col("embedding")))
+    quantised = F.transform("embedding", lambda part: F.floor(part.cast("double") * 1024))
+    vectors = embeddings.select("vec_id", quantised.alias("embedding"))
+    return search.top_k(search.build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the licences it states, their most restrictive category and the sentences that show it."""
     return licenses.scan_licenses(_documents(spark, sf_dir)).select(
@@ -41,3 +82,44 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The corpus redrawn at its own size and shuffled, each source weighted by the square root of its characters."""
     docs = _documents(spark, sf_dir)
     return mixing.mix(docs, mixing.repetition_rates(docs))
+
+
+def pseudo_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, how well a model of the whole corpus predicts each of its tokens from both sides."""
+    docs = _documents(spark, sf_dir)
+    scored = language_model.score_likelihood(docs, language_model.fit_masked_model(docs))
+    return scored.select("doc_id", "n_tokens", "log_likelihood", "pseudo_perplexity")
+
+
+def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data, and how many mentions of which kinds they replace."""
+    replaced = pii.replace_personal_data(_documents(spark, sf_dir), surrogate_key(spark))
+    kinds = F.array_join(F.sort_array(F.array_distinct("entities.kind")), ",")
+    return replaced.select("doc_id", "text", F.size("entities").alias("n_entities"), kinds.alias("entity_kinds"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic. A fifth of the documents are held out of training."""
+    docs, held_out = _documents(spark, sf_dir), _in_fold(0, 5)
+    model = toxicity.fit_toxicity(docs, _training_labels(spark, sf_dir, "toxic", held_out))
+    return _verdicts(toxicity.score_toxicity(docs, model), held_out, 0.5, "toxic_sentences")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the probability that it is good. A quarter of the documents are held out of training."""
+    docs, held_out = _documents(spark, sf_dir), _in_fold(2, 4)
+    model = quality.fit_quality(docs, _training_labels(spark, sf_dir, "quality", held_out))
+    return _verdicts(quality.score_quality(docs, model), held_out, 0.7, "compression_advantage")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its main language and all the languages in it. A quarter are held out of training."""
+    docs, held_out = _documents(spark, sf_dir), _in_fold(2, 4)
+    identified = language_id.identify_languages(docs, language_id.fit_languages(docs.where(~held_out)))
+    languages = F.array_join("languages.lang", ",").alias("languages")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", languages)
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the group it forms with those that share 85% of their five-word shingles, and whether it stays."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, sf_dir), ShingleSketcher(threshold=0.85))
