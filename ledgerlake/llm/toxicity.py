@@ -1,9 +1,9 @@
 """Toxicity scores from a string-kernel support vector machine that judges every sentence.
 
 The machine is trained on labelled sentences, which are drawn from labelled texts of any length: all sentences of a
-clean text are clean, and the most suspect one of a toxic text is toxic (Andrews, Tsochantaridis and Hofmann, 2002).
-Suspicion comes first from how unevenly a word is spread over the two kinds of text, then from the machine itself. A
-logistic curve turns a text's highest margins and the density of its toxic sentences into its score.
+clean text are clean, and the most suspect ones of a toxic text are toxic (Andrews, Tsochantaridis and Hofmann, 2002).
+Suspicion comes first from how unevenly a word's stem is spread over the two kinds of text, then from the machine
+itself. A logistic curve turns a text's toxic sentences and its length into its score.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.frames import with_fields
@@ -34,26 +34,32 @@ _PUNCTUATION = string.punctuation.encode()
 
 _CACHED_WORDS = 400_000
 _COMMON_WORDS = 30_000
-_SUSPECTS_PER_TEXT = 2
-_EVIDENCE = 4
+
+# How many of a text's most suspect sentences are trained on at most, by its label.
+_SUSPECTS = {0: 3, 1: 6}
+
+# A stem is suspect at first if toxic texts hold it so many times as often as clean ones, by this log-likelihood ratio.
+_STEM_LETTERS = (4, 5, 6, 7, 8, _WORD_LETTERS + 1)
+_SUSPECT_ODDS, _SUSPECT_EVIDENCE = 3, 4.5
 
 
 @dataclass(frozen=True)
-class _WordOdds:
-    """The first guess at what is suspect, before there is a machine."""
+class _SuspectStems:
+    """The first guess, before there is a machine. One suspect word outweighs any number of faintly odd ones."""
 
-    odds: dict[str, float]
-    bias: float = 0.0
+    evidence: dict[str, float]
+    bias: float = -1.0
 
     def word_scores(self, words: Sequence[str]) -> np.ndarray:
-        return np.array([self.odds.get(word, 0.0) for word in words])
+        strongest = [max(self.evidence.get(f"{word} "[:letters], 0.0) for letters in _STEM_LETTERS) for word in words]
+        return (np.array(strongest) / _SUSPECT_EVIDENCE) ** 4
 
 
 @dataclass(frozen=True)
 class SentenceJudge:
     """Applies a machine to whole texts. The kernel is worked out once per word that a task meets."""
 
-    machine: SentenceMachine | _WordOdds
+    machine: SentenceMachine | _SuspectStems
     _scores: dict[bytes, float] = field(default_factory=dict)
 
     def margins(self, texts: list[bytes]) -> list[tuple[list[bytes], np.ndarray, np.ndarray]]:
@@ -69,21 +75,20 @@ class SentenceJudge:
             judged.append((words, starts, np.add.reduceat(np.where(is_break, 0, scores), starts) + self.machine.bias))
         return judged
 
-    def suspects(self, texts: list[bytes]) -> list[list[tuple[list[str], float]]]:
-        """Per text, the words and margins of its sentences with the highest margins, highest first."""
-        return [
-            [(_sentence(words, starts[at]), margins[at]) for at in np.argsort(-margins, kind="stable")[:_SUSPECTS_PER_TEXT]]
-            for words, starts, margins in self.margins(texts)
-        ]
+    def suspects(self, texts: list[bytes]) -> list[list[tuple[str, float]]]:
+        """Per text, the sentences with the highest margins and those margins, highest first."""
+        found = []
+        for words, starts, margins in self.margins(texts):
+            highest = np.argsort(-margins, kind="stable")[: max(_SUSPECTS.values())]
+            found.append([(_sentence(words, starts[at]), margins[at]) for at in highest])
+        return found
 
     def evidence(self, texts: list[bytes]) -> tuple[np.ndarray, list[int]]:
-        """Per text: what its score is calibrated on, and the number of its toxic sentences."""
-        rows, counts = [], []
-        for words, _, margins in self.margins(texts):
-            second, first = np.sort(np.append(margins, [-1, -1]))[-2:]
-            rows.append([first, second, np.log1p(np.clip(margins + 0.5, 0, 1).sum()), np.log(len(words) + 100)])
-            counts.append(np.count_nonzero(margins > 0))
-        return np.array(rows), counts
+        """Per text: the logarithms of a soft count of its toxic sentences and of its length, and the plain count."""
+        judged = self.margins(texts)
+        soft_counts = [0.25 + (np.clip((margins + 1) / 2, 0, 1.25) ** 2).sum() for _, _, margins in judged]
+        lengths = [100 + len(words) for words, _, _ in judged]
+        return np.log([soft_counts, lengths]).T, [np.count_nonzero(margins > 0) for _, _, margins in judged]
 
     def _learn(self, words: set[bytes]) -> None:
         if len(self._scores) > _CACHED_WORDS:
@@ -111,27 +116,29 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most `per_label` toxic (1) and as many clean (0) texts of `labels` (doc_id, label).
 
-    Each pass sends two sentences of each of those texts to be trained on. Without examples of both kinds every text
-    gets the same score: 0.1 if there are none at all.
+    Each pass sends a few sentences of each of those texts to be trained on. Without examples of both kinds every
+    text gets the same score: 0.1 if there are none at all.
     """
     sample = labelled_sample(docs, labels, per_label)
-    odds, common = _word_statistics(sample)
-    judge, clean = SentenceJudge(_WordOdds(odds)), set()
-    for number in range(passes):
-        toxic = []
+    counts = cut_lineage(_word_counts(sample))
+    common = _highest(counts.select("word", "clean"))
+    judge, clean = SentenceJudge(_SuspectStems(_highest(_stem_evidence(counts)))), set()
+    for _ in range(passes):
+        toxic = set()
         for label, suspects in _collect_suspects(sample, judge):
-            sentences = [tuple(words) for words, _ in suspects]
+            sentences = [sentence for sentence, _ in suspects]
             if label == 0:
-                clean.update(sentences)
+                clean.update(sentences[: _SUSPECTS[0]])
             else:
-                toxic += sentences[: max(1, sum(margin > 0 for _, margin in suspects)) if number else 1]
-        chosen = _choose_landmarks(toxic, judge.machine, common, landmarks)
-        judge = SentenceJudge(_fit_machine(sorted(toxic), sorted(clean), chosen, cost))
+                toxic.update(sentences[: max(1, sum(margin > 0 for _, margin in suspects))])
+        insulting, harmless = ([sentence.split(" ") for sentence in sorted(some)] for some in (toxic, clean))
+        chosen = _choose_landmarks(insulting, judge.machine, common, landmarks)
+        judge = SentenceJudge(_fit_machine(insulting, harmless, chosen, cost))
 
-    evidence = per_text(lambda texts: [list(judge.evidence(texts)[0])], "evidence array<double>")["evidence"]
-    rows = sorted(sample.select("label", "weight", evidence).collect())
-    table = np.array([[label, weight, *values] for label, weight, values in rows]).reshape(-1, 2 + _EVIDENCE)
-    return ToxicityModel(judge, Calibration.fit(table[:, 2:], table[:, 0], table[:, 1], prior=0.1))
+    evidence = per_text(lambda texts: judge.evidence(texts)[0].T, "toxic double, length double").alias("evidence")
+    rows = sample.select(evidence, "label", "weight").select("evidence.*", "label", "weight").collect()
+    table = np.array(sorted(rows)).reshape(-1, 4)
+    return ToxicityModel(judge, Calibration.fit(table[:, :2], table[:, 2], table[:, 3], prior=0.1))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -156,34 +163,46 @@ def _parts(word: bytes) -> list[str]:
     return [letters[first : first + _WORD_LETTERS] for first in range(0, len(letters), _WORD_LETTERS)]
 
 
-def _sentence(words: list[bytes], start: int) -> list[str]:
+def _sentence(words: list[bytes], start: int) -> str:
+    """A sentence as it is trained on, of bounded length whatever its words."""
     ahead = [*words[start : start + _SENTENCE_WORDS], _BREAK]
-    return [part for word in ahead[: ahead.index(_BREAK)] for part in _parts(word)][: 2 * _SENTENCE_WORDS]
+    return " ".join([part for word in ahead[: ahead.index(_BREAK)] for part in _parts(word)][: 2 * _SENTENCE_WORDS])
 
 
-def _word_statistics(sample: DataFrame) -> tuple[dict[str, float], dict[str, int]]:
-    """The odds of the words that most favour toxic texts, and in how many clean texts the commonest words occur."""
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """In how many toxic and how many clean texts each word occurs."""
 
     def distinct_words(texts: list[bytes]) -> list[list[list[bytes]]]:
         split = (set(_words_and_breaks(text)) - {_BREAK} for text in texts)
         return [[[word for word in words if len(word) <= _WORD_LETTERS] for words in split]]
 
     words = sample.select("label", F.explode(per_text(distinct_words, "words array<string>")["words"]).alias("word"))
-    counts = cut_lineage(
-        words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    )
-    odds = F.pow(F.col("toxic") / (F.col("clean") + 1), 3).alias("value")
-    highest = (counts.select("word", value).where("value > 0") for value in (odds, F.col("clean").alias("value")))
-    return tuple(dict(rows.orderBy(F.desc("value"), "word").take(_COMMON_WORDS)) for rows in highest)
+    return words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+
+
+def _stem_evidence(counts: DataFrame) -> DataFrame:
+    """The log-likelihood ratio of each stem whose toxic share exceeds that of a barely suspect one."""
+    all_toxic, all_clean = (total or 1 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
+    barely = _SUSPECT_ODDS * all_toxic / (_SUSPECT_ODDS * all_toxic + all_clean)
+    ended = F.concat("word", F.lit(" "))
+    stems = F.array_distinct(F.array(*(F.left(ended, F.lit(letters)) for letters in _STEM_LETTERS)))
+    toxic, clean = F.sum("toxic"), F.sum("clean")
+    share = toxic / (toxic + clean)
+    ratio = toxic * F.log(share / barely) + F.coalesce(clean * F.log((1 - share) / (1 - barely)), F.lit(0))
+    return counts.withColumn("stem", F.explode(stems)).groupBy("stem").agg(F.when(share > barely, ratio))
+
+
+def _highest(pairs: DataFrame) -> dict[str, float]:
+    return dict(pairs.toDF("key", "value").where("value > 0").orderBy(F.desc("value"), "key").take(_COMMON_WORDS))
 
 
-def _collect_suspects(sample: DataFrame, judge: SentenceJudge) -> list:
-    schema = "suspects array<struct<words: array<string>, margin: double>>"
+def _collect_suspects(sample: DataFrame, judge: SentenceJudge) -> list[Row]:
+    schema = "suspects array<struct<sentence: string, margin: double>>"
     return sample.select("label", per_text(lambda texts: [judge.suspects(texts)], schema)["suspects"]).collect()
 
 
 def _choose_landmarks(
-    toxic: list[tuple[str, ...]], machine: SentenceMachine | _WordOdds, common: dict[str, int], count: int
+    toxic: list[list[str]], machine: SentenceMachine | _SuspectStems, common: dict[str, int], count: int
 ) -> Landmarks:
     """The words that most often carry a toxic sentence, and as many common clean words that resemble them most."""
     words = sorted(set(chain.from_iterable(toxic)))
@@ -196,9 +215,7 @@ def _choose_landmarks(
     return Landmarks(insults.words + [others[at] for at in confusable[: count - len(insults.words)]])
 
 
-def _fit_machine(
-    toxic: list[tuple[str, ...]], clean: list[tuple[str, ...]], landmarks: Landmarks, cost: float
-) -> SentenceMachine:
+def _fit_machine(toxic: list[list[str]], clean: list[list[str]], landmarks: Landmarks, cost: float) -> SentenceMachine:
     """Each toxic sentence also takes part, at a lower cost, with a stray letter in every word."""
     random = np.random.default_rng(0)
 
