@@ -32,9 +32,9 @@ class Dictionaries:
     level: int
 
     def advantage(self, texts: list[bytes]) -> np.ndarray:
-        """How many bytes the good dictionary saves over the bad one, per byte of each text."""
+        """The bytes that the good dictionary saves over the bad one, in percent of each text's length."""
         lengths = np.array([max(len(text), 1) for text in texts])
-        return (self._sizes(self.bad, texts) - self._sizes(self.good, texts)) / lengths
+        return 100 * (self._sizes(self.bad, texts) - self._sizes(self.good, texts)) / lengths
 
     def _sizes(self, dictionary: bytes, texts: list[bytes]) -> np.ndarray:
         compress = zstandard.ZstdCompressor(

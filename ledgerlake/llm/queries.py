@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from ledgerlake.llm import (
 from ledgerlake.llm.sketches import ShingleSketcher
 from ledgerlake.sources.inputs import Inputs
 
+# Plain DuckDB statements of the queries that SQL can state, each named after its query.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 SURROGATE_KEY_SETTING = "spark.ledgerlake.surrogateSecret"
 
 

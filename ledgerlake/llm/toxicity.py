@@ -216,12 +216,14 @@ def _choose_landmarks(
 
 
 def _fit_machine(toxic: list[list[str]], clean: list[list[str]], landmarks: Landmarks, cost: float) -> SentenceMachine:
-    """Each toxic sentence also takes part, at a lower cost, with a stray letter in every word."""
+    """Each toxic sentence also takes part, at a lower cost, with a letter added to every word or left out of it."""
     random = np.random.default_rng(0)
 
     def disguised(word: str) -> str:
-        place, letter = random.random(2)
+        place, letter, kind = random.random(3)
         place = 1 + int(place * (len(word) - 1))
+        if kind < 1 / 3 and len(word) > 5:
+            return word[:place] + word[place + 1 :]
         return word[:place] + string.ascii_lowercase[int(letter * 26)] + word[place:]
 
     sizes = len(toxic), len(toxic), len(clean)

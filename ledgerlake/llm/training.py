@@ -53,15 +53,19 @@ class Calibration:
 
     @classmethod
     def fit(cls, scores: np.ndarray, labels: np.ndarray, weights: np.ndarray, prior: float) -> Calibration:
-        """Fit to one row of scores per example. Without both labels the curve is flat, at `prior` if there is none."""
+        """Fit to one row of scores per example. Without both labels the curve is flat, at `prior` if there is none.
+
+        Scores should be in units of which one matters. They are not rescaled, so that a score that hardly varies among
+        the examples gets no steep slope.
+        """
         ones, zeros = np.count_nonzero(labels == 1), np.count_nonzero(labels == 0)
         if not (ones and zeros):
             share = (ones + prior) / (len(labels) + 1)
             return cls(np.zeros(scores.shape[1]), math.log(share / (1 - share)))
 
         targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
-        weights, centre, spread = weights / weights.mean(), scores.mean(axis=0), scores.std(axis=0) + 1e-9
-        inputs = np.column_stack([(scores - centre) / spread, np.ones(len(labels))])
+        weights, centre = weights / weights.mean(), scores.mean(axis=0)
+        inputs = np.column_stack([scores - centre, np.ones(len(labels))])
         fitted = np.zeros(inputs.shape[1])
         for _ in range(_NEWTON_STEPS):
             predicted = _logistic(inputs @ fitted)
@@ -69,8 +73,7 @@ class Calibration:
             curvature = (inputs.T * (weights * predicted * (1 - predicted))) @ inputs + _RIDGE * np.eye(len(fitted))
             step = np.linalg.solve(curvature, gradient)
             fitted -= step / max(1.0, np.abs(step).max() / 2)
-        slopes = fitted[:-1] / spread
-        return cls(slopes, float(fitted[-1] - slopes @ centre))
+        return cls(fitted[:-1], float(fitted[-1] - fitted[:-1] @ centre))
 
     def probability(self, scores: np.ndarray) -> np.ndarray:
         return _logistic(scores @ self.slopes + self.intercept)
