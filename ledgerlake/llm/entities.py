@@ -56,6 +56,9 @@ _NUMBERS = {
     ),
 }
 
+# Most words are followed by another and begin no mention. Passing over them spares trying every kind.
+_PLAIN_WORD = r"[a-z]++(?<!bearer),? [a-z]"
+
 KINDS = ("email", "secret", *_NUMBERS, "iban", "ipv6", "name")
 
 # Mentions of these kinds are the same entity whatever their separators, or whatever their case.
@@ -80,7 +83,7 @@ def mention_pattern(names: Column) -> Column:
     """
     numbers = "|".join(f"(?<{kind}>{pattern})" for kind, pattern in _NUMBERS.items())
     fixed = (
-        rf"(?<![0-9A-Za-z])(?![a-z]++[ ,][a-z ]{{2}}(?<!(?i:bearer) ..))"
+        rf"(?<![0-9A-Za-z])(?!{_PLAIN_WORD})"
         rf"(?:(?<email>{_EMAIL})|(?<lead>{_SECRET_LEAD})(?<secret>{_SECRET})"
         rf"|(?=[\d+(]){_NUMBER_START}(?:{numbers}){_NUMBER_END}|(?<iban>{_IBAN})|(?<ipv6>{_IPV6})"
     )

@@ -28,8 +28,8 @@ def replace_personal_data(
     """`docs` with surrogates in `text`, and in the column named by `spans` a list of what was replaced.
 
     It finds e-mail and IP addresses, phone, card, bank account and social security numbers, credentials, and names
-    that begin with a title or a given name from `pools`. A span has the kind, the start (from 1) and length in the
-    original text, and the surrogate. Whoever knows `key` can test guesses at the originals, and it shows in query plans.
+    that begin with a title or a given name from `pools`. A span has the start (from 1) and length in the original
+    text, the kind and the surrogate. Whoever knows `key`, which shows in query plans, can test guesses at originals.
 
     A text without personal data is unchanged, null and empty ones included, and has an empty list. Every row stays,
     whether its id is null or repeated, and so do all other columns.
@@ -58,19 +58,21 @@ def _pieces(pools: NamePools) -> Column:
 
 
 def _mentions(docs: DataFrame, pools: NamePools) -> DataFrame:
-    """A row per mention: its document's key, its place among that document's mentions and the text's `gap` before it."""
+    """A row per mention, with its document's key, its place among that one's mentions and the `gap` before it."""
 
-    def mention(first: Column) -> Column:
-        return F.struct(F.length(F.get("pieces", first)).alias("gap"), F.slice("pieces", first + 2, len(KINDS)).alias("by_kind"))
+    def after_gap(first: Column) -> Column:
+        gap, by_kind = F.length(F.get("pieces", first)), F.slice("pieces", first + 2, len(KINDS))
+        return F.struct(gap.alias("gap"), by_kind.alias("by_kind"))
 
     firsts = F.sequence(F.lit(0), F.size("pieces") - 2, F.lit(_STRIDE))
-    listed = F.when(F.size("pieces") > 1, F.transform(firsts, mention))
+    listed = F.when(F.size("pieces") > 1, F.transform(firsts, after_gap))
+    mention = F.array_join("found.by_kind", "")
+    kind = F.element_at(F.lit(list(KINDS)), F.array_position("found.by_kind", mention).cast("int"))
     return (
         docs.select(document_key().alias("key"), _pieces(pools).alias("pieces"))
         .select("key", F.posexplode(listed).alias("place", "found"))
-        .withColumn("mention", F.array_join("found.by_kind", ""))
-        .withColumn("kind", F.element_at(F.lit(list(KINDS)), F.array_position("found.by_kind", F.col("mention")).cast("int")))
-        .select("key", "place", "found.gap", "kind", "mention", entity_value(F.col("kind"), F.col("mention")).alias("value"))
+        .select("key", "place", "found.gap", kind.alias("kind"), mention.alias("mention"))
+        .withColumn("value", entity_value(F.col("kind"), F.col("mention")))
     )
 
 

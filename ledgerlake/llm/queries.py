@@ -97,7 +97,7 @@ def pseudo_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's text with surrogates for its personal data, and how many mentions of which kinds they replace."""
+    """Every document's text with surrogates for its personal data, and the number and kinds of those."""
     replaced = pii.replace_personal_data(_documents(spark, sf_dir), surrogate_key(spark))
     kinds = F.array_join(F.sort_array(F.array_distinct("entities.kind")), ",")
     return replaced.select("doc_id", "text", F.size("entities").alias("n_entities"), kinds.alias("entity_kinds"))

@@ -48,8 +48,8 @@ class Landmarks:
             owners, keys, weights = _subsequences(batch)
             slots = np.searchsorted(self._keys, keys)
             shared = np.flatnonzero(np.append(self._keys, -1)[slots] == keys)
-            counts = self._counts[slots[shared]]
-            postings = np.arange(counts.sum()) + np.repeat(self._firsts[slots[shared]] - counts.cumsum() + counts, counts)
+            firsts, counts = self._firsts[slots[shared]], self._counts[slots[shared]]
+            postings = np.arange(counts.sum()) + np.repeat(firsts - (counts.cumsum() - counts), counts)
             cells = np.repeat(owners[shared] * len(self.words), counts) + self._owners[postings]
             products = np.repeat(weights[shared], counts) * self._weights[postings]
             cosines = np.bincount(cells, products, len(batch) * len(self.words)).astype(np.float32)

@@ -72,7 +72,8 @@ def assign_surrogates(entities: DataFrame, key: str, pools: NamePools, store: St
 
 def _take_turn(pending: DataFrame, taken: DataFrame, key: str, turn: int) -> DataFrame:
     """Every pending entity with the first proposal that it wins, or null."""
-    claims = _proposals(pending, key, turn).unionByName(taken.withColumn("attempt", F.lit(-1)), allowMissingColumns=True)
+    prior_claims = taken.withColumn("attempt", F.lit(-1))
+    claims = _proposals(pending, key, turn).unionByName(prior_claims, allowMissingColumns=True)
     winners = claims.groupBy("surrogate").agg(F.min(F.struct("attempt", "kind", "value")).alias("claim"))
     won = winners.select("claim.*", "surrogate").where(F.col("attempt") >= 0)
     return (
@@ -85,7 +86,8 @@ def _take_turn(pending: DataFrame, taken: DataFrame, key: str, turn: int) -> Dat
 def _next_given_name(key: str, pools: NamePools) -> Column:
     names, successors = [], []
     for pool in pools.values():
-        ring = sorted({name.lower() for name in pool}, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        members = {name.lower() for name in pool}
+        ring = sorted(members, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         if len(ring) > 1:
             names += ring
             successors += ring[1:] + ring[:1]

@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlake.llm import queries, search
 from tests.llm.corpora import sql_rows, with_clashing_columns
@@ -15,7 +14,8 @@ def vectors(spark, rows, kind="long"):
 def brute_force(rows, query_ids, k):
     expected = []
     for query_id, query in (row for row in rows if row[0] in query_ids):
-        ranked = sorted((-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in rows if vec_id != query_id)
+        others = [row for row in rows if row[0] != query_id]
+        ranked = sorted((-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in others)
         expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(ranked[:k], 1)]
     return sorted(expected)
 

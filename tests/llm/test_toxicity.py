@@ -53,7 +53,8 @@ def test_kernel_equals_the_sum_over_all_subsequences():
 
 
 @pytest.mark.parametrize(
-    "insult", ["blockhead", "BLOCKHEAD!!", "blocxkhead", "nincompooop", "numb*kull", "n.u.m.b.s.k.u.l.l", "b l o c k h e a d"]
+    "insult",
+    ["blockhead", "BLOCKHEAD!!", "blocxkhead", "nincompooop", "numb*kull", "n.u.m.b.s.k.u.l.l", "b l o c k h e a d"],
 )
 def test_disguised_insults_are_caught(model, insult):
     (toxic, clean), counts = model.score([sentence(1000, insult).encode(), sentence(1000).encode()])
