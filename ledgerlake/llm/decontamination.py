@@ -5,8 +5,8 @@ contains `needed` of a window's n shingles must contain one of any n - needed +
 rarest in the corpus, are joined with the documents. Length and positional bounds leave a few window-sized stretches
 per joined shingle, and their containment is verified on the words themselves.
 
-The corpus is read twice, to count shingles and to join, and its text is never shuffled. The benchmark is measured and
-broadcast; one that is too large for that is worked through block by block.
+The corpus is read twice, to count shingles and to join, and of its text only the candidate stretches ever move. The
+benchmark's shingle hashes are counted and broadcast; a benchmark with too many is worked through block by block.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.frames import document_key, without
-from ledgerlake.toolkit.joins import BROADCAST_BYTE_LIMIT, union_all
+from ledgerlake.toolkit.joins import BROADCAST_BYTE_LIMIT, broadcast_if_small, lookup, union_all
 from ledgerlake.toolkit.scratch import cut_lineage
 
 # Every ASCII character but the digits and small letters separates words.
@@ -29,8 +29,10 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Documents pass the join in segments of so many words, so that no row of it grows with the length of a text.
 _SEGMENT_WORDS = 512
 
-# What a word of a window costs in a broadcast besides its letters.
-_BYTES_PER_WORD = 48
+# What a shingle's hash and place cost in a broadcast.
+_BYTES_PER_TOKEN = 64
+
+_PROBE = ["token", "offset", "length", "last_offset"]
 
 
 @dataclass(frozen=True)
@@ -79,18 +81,17 @@ def decontaminate(docs: DataFrame, items: DataFrame, rule: MatchRule = MatchRule
 
 def _judged(docs: DataFrame, items: DataFrame, rule: MatchRule, block_bytes: int) -> DataFrame:
     windows = cut_lineage(_windows(items, rule))
-    window_bytes = F.octet_length(F.array_join("window", "")) + F.col("length") * _BYTES_PER_WORD
-    size, longest, widths = windows.agg(
-        F.sum(window_bytes * F.col("prefix_size")), F.max("length"), F.collect_set("width")
-    ).first()
+    in_prefixes, longest, widths = windows.agg(F.sum("prefix_size"), F.max("length"), F.collect_set("width")).first()
+    n_tokens = max(in_prefixes or 1, _tokens(windows, rule).select("token").distinct().count())
     shingles = _document_shingles(docs, sorted(widths) or [rule.shingle_words], margin=longest or 0)
 
-    blocks = math.ceil((size or 1) / block_bytes)
-    block_of = F.pmod(F.xxhash64("item_id", "window"), F.lit(blocks))
+    blocks = math.ceil(n_tokens * _BYTES_PER_TOKEN / block_bytes)
     found = []
     for block in range(blocks):
-        prefixes = cut_lineage(_prefix_tokens(windows.where(block_of == block), shingles, rule))
-        found.append(cut_lineage(_verified(_candidates(shingles, prefixes, rule), rule)))
+        own_windows = windows.where(F.pmod("run", F.lit(blocks)) == block)
+        prefixes = cut_lineage(_prefix_tokens(_tokens(own_windows, rule), shingles))
+        candidates = cut_lineage(_candidates(shingles, prefixes.select(_PROBE).distinct(), rule))
+        found.append(cut_lineage(_verified(candidates, prefixes, rule)))
     return _per_document(union_all(found), rule)
 
 
@@ -110,19 +111,24 @@ def _token(words: str, position: Column, width: int) -> Column:
 def _share_of(count: Column, share: float) -> Column:
     """The least whole number that is at least `share` of `count`, free of floating-point error."""
     exact = Fraction(share).limit_denominator(10**6)
-    return F.call_function("div", count.cast("long") * exact.numerator + exact.denominator - 1, F.lit(exact.denominator))
+    raised = count.cast("long") * exact.numerator + exact.denominator - 1
+    return F.call_function("div", raised, F.lit(exact.denominator))
 
 
 def _windows(items: DataFrame, rule: MatchRule) -> DataFrame:
-    """The distinct windows of each item, with their shingle counts and how many of those a match needs."""
+    """The distinct windows of each item, with their shingle counts and how many of those a match needs.
+
+    Neighbouring windows share most of their shingles, so a `run` of them belongs in the same block.
+    """
     count = F.size("words")
     length = F.least(count, F.lit(rule.window_words)) if rule.window_words else count
     cut = F.transform(F.sequence(F.lit(1), count - length + 1), lambda first: F.slice("words", first, length))
     return (
         items.select("item_id", _words(F.col("text")).alias("words"))
         .where(count > 0)
-        .select("item_id", F.explode(cut).alias("window"))
-        .distinct()
+        .select("item_id", F.xxhash64("words").alias("text_hash"), F.posexplode(cut).alias("place", "window"))
+        .groupBy("item_id", "window")
+        .agg(F.min(F.xxhash64("text_hash", F.floor(F.col("place") / _SEGMENT_WORDS))).alias("run"))
         .withColumn("length", F.size("window"))
         .withColumn("width", F.least("length", F.lit(rule.shingle_words)))
         .withColumn("last_offset", F.col("length") - F.col("width"))
@@ -154,55 +160,58 @@ def _document_shingles(docs: DataFrame, widths: list[int], margin: int) -> DataF
     )
 
 
-def _prefix_tokens(windows: DataFrame, shingles: DataFrame, rule: MatchRule) -> DataFrame:
+def _tokens(windows: DataFrame, rule: MatchRule) -> DataFrame:
+    placed = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), "last_offset")))
+    return placed.withColumn("token", _token("window", F.col("offset"), rule.shingle_words))
+
+
+def _prefix_tokens(tokens: DataFrame, shingles: DataFrame) -> DataFrame:
     """The rarest shingles of every window, by their count over the whole corpus, and their offsets in it."""
-    tokens = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), "last_offset"))).withColumn(
-        "token", _token("window", F.col("offset"), rule.shingle_words)
-    )
     in_benchmark = F.broadcast(tokens.select("token").distinct())
     counts = shingles.join(in_benchmark, "token", "left_semi").groupBy("token").count()
     by_rarity = Window.partitionBy("item_id", "window").orderBy(F.asc_nulls_first("count"), "token", "offset")
     return (
-        tokens.join(counts, "token", "left")
+        lookup(tokens.withColumn("window", F.array_join("window", " ")), counts, ["token"], "left")
         .withColumn("rarity", F.row_number().over(by_rarity))
         .where(F.col("rarity") <= F.col("prefix_size"))
-        .drop("count", "rarity", "prefix_size")
+        .select(*_PROBE, "item_id", "window", "needed")
     )
 
 
-def _candidates(shingles: DataFrame, prefixes: DataFrame, rule: MatchRule) -> DataFrame:
-    """The `start` of each stretch that may match a window. A document's first position stays even if there is none."""
+def _candidates(shingles: DataFrame, probes: DataFrame, rule: MatchRule) -> DataFrame:
+    """Each `stretch` that may match a window, and its `start`. A document's first position stays in any case."""
     position, aligned = F.col("position"), F.col("position") - F.col("offset")
     earliest = F.greatest(aligned - rule.max_shift, position - F.col("last_offset"), F.lit(0))
     latest = F.least(aligned + rule.max_shift, position, F.col("n_words") - F.col("length"))
     long_enough = F.col("n_words") >= F.col("length")
     joined = shingles.join(
-        F.broadcast(prefixes.withColumnRenamed("token", "prefix_token")),
-        [F.col("token") == F.col("prefix_token"), long_enough, earliest <= latest],
+        F.broadcast(probes.withColumnRenamed("token", "probe")),
+        [F.col("token") == F.col("probe"), long_enough, earliest <= latest],
         "left",
     )
-    matched = F.col("prefix_token").isNotNull()
-    starts = F.when(matched, F.sequence(earliest, latest))
-    return joined.where(matched | (position == 0)).withColumn("start", F.explode_outer(starts))
+    matched = F.col("probe").isNotNull()
+    stretch = F.slice("segment", F.col("start") - F.col("base") + 1, "length")
+    return (
+        joined.where(matched | (position == 0))
+        .withColumn("start", F.explode_outer(F.when(matched, F.sequence(earliest, latest))))
+        .select("key", "n_words", *_PROBE, "start", stretch.alias("stretch"), (position == 0).alias("is_first"))
+    )
 
 
-def _verified(candidates: DataFrame, rule: MatchRule) -> DataFrame:
-    """(key, n_words, item_id, span) per occurrence, and at least one row for every document."""
+def _verified(candidates: DataFrame, prefixes: DataFrame, rule: MatchRule) -> DataFrame:
+    """(key, n_words, item_id, span) per occurrence, and a row without the last two for every document."""
+    last, width = F.col("last_offset"), F.col("length") - F.col("last_offset")
 
     def is_contained(offset: Column) -> Column:
-        shingle = F.slice("window", offset + 1, "width")
-        first = F.col("start") - F.col("base") + 1
-        near = F.sequence(F.greatest(offset - rule.max_shift, F.lit(0)), F.least(offset + rule.max_shift, "last_offset"))
-        return F.exists(near, lambda place: F.slice("segment", first + place, "width") == shingle)
-
-    contained = F.size(F.filter(F.sequence(F.lit(0), "last_offset"), is_contained))
-    occurs = F.col("start").isNotNull() & (contained >= F.col("needed"))
-    occurrence = F.when(occurs, F.array(F.struct("item_id", F.struct("start", "length").alias("span"))))
-    return (
-        candidates.select("key", "n_words", "position", F.inline_outer(occurrence))
-        .where(F.col("span").isNotNull() | (F.col("position") == 0))
-        .drop("position")
+        near = F.sequence(F.greatest(offset - rule.max_shift, F.lit(0)), F.least(offset + rule.max_shift, last))
+        return F.exists(near, lambda at: F.slice("stretch", at + 1, width) == F.slice("window", offset + 1, width))
+
+    occurrences = (
+        lookup(candidates, broadcast_if_small(prefixes).withColumn("window", F.split("window", " ")), _PROBE)
+        .where(F.size(F.filter(F.sequence(F.lit(0), last), is_contained)) >= F.col("needed"))
+        .select("key", "n_words", "item_id", F.struct("start", "length").alias("span"))
     )
+    return occurrences.unionByName(candidates.where("is_first").select("key", "n_words"), allowMissingColumns=True)
 
 
 def _per_document(occurrences: DataFrame, rule: MatchRule) -> DataFrame:

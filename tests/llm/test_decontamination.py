@@ -43,7 +43,7 @@ def brute_force(text, items, rule):
 
 @pytest.mark.parametrize(
     ("rule", "block_bytes"),
-    [(MatchRule(), 8_000), (MatchRule(window_words=None, shingle_words=2, min_containment=0.7, max_shift=2), 10**6)],
+    [(MatchRule(), 2_500), (MatchRule(window_words=None, shingle_words=2, min_containment=0.7, max_shift=2), 10**6)],
 )
 def test_matches_brute_force_on_a_tiny_vocabulary(spark, rule, block_bytes):
     chance = random.Random(0)
@@ -69,8 +69,8 @@ def test_odd_rows_and_the_share_that_contaminates(spark):
     docs = with_clashing_columns(documents(spark, texts, [0, 1, 2, 3, 4, 5, 6, 7, 7, None, None]))
     items = with_clashing_columns(benchmark(spark, [" ".join(ITEM)] * 3 + [None, ""], [9, 9, None, 1, 2]))
 
-    found = [(row.doc_id, row.n_hit, row.item_ids, row.contaminated) for row in find_contamination(docs, items).collect()]
-    assert sorted(found, key=str) == sorted(
+    found = find_contamination(docs, items).select("doc_id", "n_hit", "item_ids", "contaminated").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
         [(doc_id, 0, [], False) for doc_id in (0, 1, 2, 3, None)]
         + [(doc_id, 13, [9], doc_id not in (5, 6)) for doc_id in (4, 5, 6, 7, None)],
         key=str,
