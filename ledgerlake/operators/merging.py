@@ -18,12 +18,15 @@ def high_water_filter(raw: DataFrame, high_water_day: dt.date | None, lookback_d
     """Raw rows dated strictly after the mark, less the look-back. Without a mark, all rows.
 
     Spark cannot skip Parquet row groups by a zoneless timestamp. Landed tables therefore also store the
-    `day` as a date, and where that column exists, old data is not read at all.
+    `day` as a date and are partitioned by `month`; where those columns exist, old data is not read at all.
     """
     if high_water_day is None:
         return raw
-    day = F.col("day") if "day" in raw.columns else F.col("date").cast("date")
-    return raw.where(day > F.date_sub(F.lit(high_water_day), lookback_days))
+    last_skipped = F.date_sub(F.lit(high_water_day), lookback_days)
+    if {"day", "month"} <= set(raw.columns):
+        month = F.year(last_skipped) * 100 + F.month(last_skipped)
+        return raw.where((F.col("month") >= month) & (F.col("day") > last_skipped))
+    return raw.where(F.col("date").cast("date") > last_skipped)
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -33,7 +33,7 @@ def sync_columns(warehouse: Warehouse, table: Table, model: T.StructType) -> Col
     changes = column_changes(warehouse.schema(table), model)
     if changes:
         log.info("Rewriting %s: %s", table.name, changes)
-        warehouse.rewrite(table, follow_columns(warehouse.read(table), model), whole_table=True)
+        warehouse.overwrite(table, follow_columns(warehouse.read(table), model))
     return changes
 
 
@@ -49,7 +49,7 @@ def merge_into(
     if not warehouse.exists(table):
         warehouse.overwrite(table, table.gather(batch))
     elif table.partitioning is None:
-        warehouse.rewrite(table, combine(warehouse.read(table), batch), whole_table=True)
+        warehouse.overwrite(table, combine(warehouse.read(table), batch))
     else:
         with persisted(batch):
             if touched := _touched_partitions(table, batch):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,14 @@ from ledgerlake.toolkit.scratch import cut_lineage
 from ledgerlake.toolkit.session import run_concurrently
 
 
+class BuildFailed(Exception):
+    """Some tables could not be brought up to date. A table that was being replaced still holds its earlier rows."""
+
+    def __init__(self, tables: Sequence[str]) -> None:
+        super().__init__(f"Could not build {', '.join(tables)}")
+        self.tables = list(tables)
+
+
 @dataclass(frozen=True)
 class StagingModel:
     """A table of cleaned rows: `clean` computes them from raw rows, and `key` is what they merge on."""
@@ -123,6 +132,7 @@ def repair_staging(warehouse: Warehouse, model: StagingModel, raw: DataFrame) ->
     # At most one row per calendar day.
     batch = fresh.join(F.broadcast(drifted), F.col(model.date_column) == F.col("day"), "left_semi")
     upsert_into(warehouse, model.table, batch, [model.date_column])
+    warehouse.register(model.table)
     return drifted
 
 
@@ -137,9 +147,24 @@ def rebuild_marts(warehouse: Warehouse) -> None:
 
     def rebuild(mart: Mart) -> None:
         rebuild_mart(warehouse, mart, *(warehouse.read(model.table) for model in mart.inputs))
-        warehouse.register(mart.table)
 
-    run_concurrently(warehouse.spark, rebuild, MARTS)
+    _build_each(warehouse, {mart.table: partial(rebuild, mart) for mart in MARTS})
+
+
+def _build_each(warehouse: Warehouse, builds: Mapping[Table, Callable[[], object]]) -> None:
+    """Build independent tables at once and show them to SQL. One that fails does not hold up the others."""
+
+    def attempt(table: Table) -> Exception | None:
+        try:
+            builds[table]()
+            warehouse.register(table)
+        except Exception as error:
+            return error
+        return None
+
+    errors = run_concurrently(warehouse.spark, attempt, builds)
+    if failed := {table.name: error for table, error in zip(builds, errors) if error}:
+        raise BuildFailed(list(failed)) from next(iter(failed.values()))
 
 
 def refresh_models(
@@ -152,8 +177,9 @@ def refresh_models(
 ) -> dict[str, DataFrame]:
     """Bring staging up to date, rebuild the marts from it, and return all six models by name.
 
-    SQL then finds them as `staging.<name>` and `marts.<name>`. With `as_views` nothing is stored, and
-    each model is a temporary view of its plain name that is computed on every read.
+    SQL then finds them as `staging.<name>` and `marts.<name>`. A failure raises `BuildFailed`, and the same call
+    retries it. With `as_views` nothing is stored, and each model is a temporary view of its plain name that is
+    computed on every read.
     """
     if as_views:
         views = compute_models(raw)
@@ -161,11 +187,8 @@ def refresh_models(
             rows.createOrReplaceTempView(f"{warehouse.prefix}{name}")
         return views
 
-    def stage(layout: Layout) -> None:
-        refresh_staging(warehouse, STAGING[layout], raw[layout], full_refresh=full_refresh, lookback_days=lookback_days)
-        warehouse.register(STAGING[layout].table)
-
-    run_concurrently(warehouse.spark, stage, STAGING)
+    stage = partial(refresh_staging, warehouse, full_refresh=full_refresh, lookback_days=lookback_days)
+    _build_each(warehouse, {model.table: partial(stage, model, raw[layout]) for layout, model in STAGING.items()})
     rebuild_marts(warehouse)
     return stored_models(warehouse)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,15 +12,13 @@ from pyspark.sql import functions as F
 from ledgerlake.plans.exports import export_feeds, export_path
 from ledgerlake.plans.loading import loaded_rows, reload_raw
 from ledgerlake.plans.models import control_totals, refresh_models, stored_models
+from ledgerlake.plans.steps import run_once
 from ledgerlake.plans.validation import ValidationReport, validate_models
 from ledgerlake.schemas import BARS, LAYOUTS, TRADES, Layout
 from ledgerlake.sources.csv_files import read_lines
 from ledgerlake.sources.warehouse import Warehouse
-from ledgerlake.toolkit import files
 from ledgerlake.toolkit.session import run_concurrently
 
-log = logging.getLogger(__name__)
-
 
 class StepFailed(Exception):
     """A step of the nightly run failed, and the steps after it did not start."""
@@ -76,10 +73,5 @@ def _named_step(step: str) -> Iterator[None]:
 
 
 def _run_once(warehouse: Warehouse, run_id: str, step: str, work: Callable[[], object]) -> None:
-    marker = f"{warehouse.root}/runs/{run_id}/{step}.done"
-    if files.exists(warehouse.spark, marker):
-        log.info("Run %s has already finished its %s step", run_id, step)
-        return
     with _named_step(step):
-        work()
-    files.write_text(warehouse.spark, marker, "")
+        run_once(warehouse, run_id, step, work)

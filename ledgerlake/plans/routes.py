@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlake.operators.suites import DEFAULT_ROW_BOUNDS, RowBounds
 from ledgerlake.plans.loading import publish_files
 from ledgerlake.plans.models import refresh_models
+from ledgerlake.plans.steps import run_once
 from ledgerlake.plans.validation import ValidationReport, validate_models, validate_sources
 from ledgerlake.schemas import LAYOUTS, Layout
 from ledgerlake.sources.topics import FolderTopic, Topic
@@ -56,12 +59,16 @@ def files_to_marts(
 ) -> RouteResult:
     """Validate new hand-off files, publish and land them, build the models and test those.
 
-    Failed checks are reported but hold no row back. Files given twice are published twice.
+    Failed checks are reported but hold no row back. A set of files that has been published to its end, known by the
+    names and content of the files, is not published again, so the same call retries a run that failed later on.
     """
     source_checks = validate_sources(warehouse, lines, watchlist, row_bounds)
 
-    def publish(layout: Layout) -> int:
-        return publish_files(warehouse, layout, lines[layout], topics[layout])
+    def publish(layout: Layout) -> None:
+        line_hash = F.xxhash64("file_name", "line_no", "line_text").cast("decimal(19,0)")
+        count, checksum = lines[layout].agg(F.count("*"), F.sum(line_hash)).first()
+        work = partial(publish_files, warehouse, layout, lines[layout], topics[layout])
+        run_once(warehouse, f"files_{count}_{checksum}", f"publish_{layout.name}", work)
 
     run_concurrently(warehouse.spark, publish, LAYOUTS)
     models = stream_to_marts(warehouse, topics)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.plans import routes
 from ledgerlake.plans.models import USER_PNL
@@ -14,13 +16,23 @@ from ledgerlake.sources.inputs import Inputs
 from ledgerlake.sources.warehouse import Warehouse
 from ledgerlake.streaming import aggregates, landing, marking, merges
 from ledgerlake.streaming.control import drain
-from ledgerlake.streaming.replay import replay
+from ledgerlake.streaming.replay import BATCH_ROWS, replay
 from ledgerlake.toolkit.joins import union_all
 
 
-def _replayed(spark: SparkSession, data_dir: str, *layouts: Layout) -> Iterator[list[DataFrame]]:
-    """For the jobs with a watermark, whose state only stays small if history arrives in steps."""
-    return replay(spark, [Inputs(spark, data_dir).raw_path(layout) for layout in layouts])
+def _after_replay(
+    spark: SparkSession,
+    data_dir: str,
+    batch_rows: int,
+    start: Callable[..., StreamingQuery | list[StreamingQuery]],
+    *layouts: Layout,
+) -> Warehouse:
+    """A new warehouse in which a job has met the raw tables in landing order, a bounded batch at a time."""
+    warehouse = Warehouse.scratch(spark)
+    for streams in replay(spark, [Inputs(spark, data_dir).raw_path(layout) for layout in layouts], batch_rows):
+        started = start(warehouse, *streams)
+        drain(started if isinstance(started, list) else [started])
+    return warehouse
 
 
 def _land(spark: SparkSession, data_dir: str, *layouts: Layout) -> Warehouse:
@@ -67,6 +79,15 @@ def stream_ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(landing.landing_account(warehouse, layout) for layout in LAYOUTS)
 
 
+@plain_numbers
+def stream_micro_batches(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Land the trade topic on a timer, in batches of a quarter of it, and account for every message."""
+    warehouse, topic = Warehouse.scratch(spark), Inputs(spark, data_dir).topic(TRADES)
+    max_messages = min(topic.read(spark).count() // batches + 1, landing.MAX_BATCH_MESSAGES)
+    drain(landing.start_consumers(warehouse, {TRADES: topic}, max_messages, interval_seconds=0.1))
+    return landing.landing_account(warehouse, TRADES)
+
+
 @plain_numbers
 def stream_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit and loss built on both landed topics."""
@@ -75,50 +96,39 @@ def stream_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @plain_numbers
-def stream_dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_trades(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Each streamed trade once, however late it is repeated."""
-    warehouse = Warehouse.scratch(spark)
-    drain([merges.start_deduplicating_trades(warehouse, Inputs(spark, data_dir).raw_stream(TRADES))])
+    warehouse = _after_replay(spark, data_dir, batch_rows, merges.start_deduplicating_trades, TRADES)
     return warehouse.read(merges.DISTINCT_TRADES)
 
 
 @plain_numbers
-def stream_upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_bars(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """The current bar of each ticker and day."""
-    warehouse = Warehouse.scratch(spark)
-    drain([merges.start_upserting_bars(warehouse, Inputs(spark, data_dir).raw_stream(BARS))])
-    return warehouse.read(merges.CURRENT_BARS)
+    return _after_replay(spark, data_dir, batch_rows, merges.start_upserting_bars, BARS).read(merges.CURRENT_BARS)
 
 
 @plain_numbers
-def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_alerts(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """An alert for every newest close that moved more than 20 percent."""
-    warehouse = Warehouse.scratch(spark)
-    drain([merges.start_price_alerts(warehouse, Inputs(spark, data_dir).raw_stream(BARS))])
-    return warehouse.read(merges.PRICE_ALERTS)
+    return _after_replay(spark, data_dir, batch_rows, merges.start_price_alerts, BARS).read(merges.PRICE_ALERTS)
 
 
 @plain_numbers
-def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_positions(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Every user's live position and cash totals per ticker."""
-    warehouse = Warehouse.scratch(spark)
-    drain([aggregates.start_positions(warehouse, Inputs(spark, data_dir).raw_stream(TRADES))])
+    warehouse = _after_replay(spark, data_dir, batch_rows, aggregates.start_positions, TRADES)
     return aggregates.LIVE_POSITIONS.read(warehouse)
 
 
 @plain_numbers
-def stream_trade_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trade_windows(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Trading per ticker and clock hour, without the trades that landed too late."""
-    warehouse = Warehouse.scratch(spark)
-    for (trades,) in _replayed(spark, data_dir, TRADES):
-        drain(aggregates.start_trade_windows(warehouse, trades))
-    return aggregates.trade_windows(warehouse)
+    return aggregates.trade_windows(_after_replay(spark, data_dir, batch_rows, aggregates.start_trade_windows, TRADES))
 
 
 @plain_numbers
-def stream_trade_bar_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trade_bar_join(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Each streamed trade marked to the streamed bars of its day."""
-    warehouse, history = Warehouse.scratch(spark), read_raw(spark, data_dir)
-    for trades, bars in _replayed(spark, data_dir, TRADES, BARS):
-        drain([marking.start_marking_trades(warehouse, trades, bars, history)])
-    return warehouse.read(marking.MARKED_TRADES)
+    start = partial(marking.start_marking_trades, history=read_raw(spark, data_dir))
+    return _after_replay(spark, data_dir, batch_rows, start, TRADES, BARS).read(marking.MARKED_TRADES)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.schemas import BARS, TRADES, Layout
-from ledgerlake.sources.topics import FolderTopic, stream_parquet
+from ledgerlake.sources.topics import FolderTopic
 from ledgerlake.toolkit import files
 
 _RAW_TABLES = {BARS: "raw_prices", TRADES: "raw_trades"}
@@ -36,10 +36,6 @@ class Inputs:
     def raw_path(self, layout: Layout) -> str:
         return self.path(_RAW_TABLES[layout])
 
-    def raw_stream(self, layout: Layout) -> DataFrame:
-        """The raw table as a stream whose first batch is all that has landed, so the order of its files is moot."""
-        return stream_parquet(self.spark, self.raw_path(layout), self.raw(layout).schema)
-
     def has_csv_lines(self, layout: Layout) -> bool:
         return files.exists(self.spark, self.path(_CSV_LINE_TABLES[layout]))
 
@@ -54,6 +50,11 @@ class Inputs:
         """The vendor's responses, per download and symbol."""
         return self.table("price_feed")
 
+    def vendor_reports(self) -> DataFrame:
+        """The dividends and splits that the earlier downloads and the present feed report."""
+        columns = ("download_id", "symbol", "date", "dividends", "stock_splits")
+        return self.table("corporate_actions").select(*columns).union(self.price_feed().select(*columns))
+
     def watchlist(self) -> DataFrame:
         """The tickers that checks and monitors expect."""
         return self.table("watchlist")

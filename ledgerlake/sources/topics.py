@@ -5,12 +5,14 @@ Either way a subscriber sees (partition_no, msg_offset, sent_at, payload), from
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlake.functions.times import as_utc_wall_clock, utc_now
 from ledgerlake.toolkit import files
@@ -20,22 +22,29 @@ MESSAGE_SCHEMA = "partition_no long, msg_offset long, sent_at timestamp_ntz, pay
 # monotonically_increasing_id keeps the row's place within its partition in this many low bits.
 _ROW_NUMBER_BITS = 33
 
+# How much of a folder topic is cut into a subscriber's segments before that progress is recorded.
+_BYTES_PER_CUT = 2**33
+
+
+@dataclass(frozen=True)
+class Subscription:
+    """A stream of messages. They only arrive through the `feeders`, which the subscriber must run."""
+
+    messages: DataFrame
+    feeders: Sequence[DataStreamWriter] = ()
+
 
 class Topic(Protocol):
     def publish(self, payloads: DataFrame) -> int:
         """Send the `payload` column and return the number of messages, once all of them are stored."""
 
-    def subscribe(self, spark: SparkSession, max_messages: int) -> DataFrame:
-        """A stream of the messages, at most `max_messages` to a micro-batch."""
+    def subscribe(self, spark: SparkSession, max_messages: int, work_path: str) -> Subscription:
+        """The messages, at most `max_messages` to a micro-batch. `work_path` is this subscriber's for good."""
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: T.StructType | str, max_files: int | None = None
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: T.StructType | str, **limits: int) -> DataFrame:
     """Follow a Parquet file or folder, oldest files first."""
-    reader = spark.readStream.schema(schema)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).options(**limits)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -44,7 +53,7 @@ def stream_parquet(
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet segments of at most `segment_messages` each. A batch takes whole segments, and at least one."""
+    """Parquet files of messages. `publish` writes at most `segment_messages` to a file; others may write any size."""
 
     path: str
     segment_messages: int = 100_000
@@ -52,8 +61,13 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
-    def subscribe(self, spark: SparkSession, max_messages: int) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE_SCHEMA, max(1, max_messages // self.segment_messages))
+    def subscribe(self, spark: SparkSession, max_messages: int, work_path: str) -> Subscription:
+        """A batch can only take whole files, so a feeder first cuts the topic into segments that are sure to fit."""
+        segment, segments = min(max_messages, self.segment_messages), files.make_folder(spark, f"{work_path}/segments")
+        feeder = stream_parquet(spark, self.path, MESSAGE_SCHEMA, maxBytesPerTrigger=_BYTES_PER_CUT).writeStream
+        feeder = feeder.options(path=segments, checkpointLocation=f"{work_path}/progress", maxRecordsPerFile=segment)
+        messages = stream_parquet(spark, segments, MESSAGE_SCHEMA, maxFilesPerTrigger=max_messages // segment)
+        return Subscription(messages, [feeder.format("parquet")])
 
     def publish(self, payloads: DataFrame) -> int:
         sent = Observation()
@@ -79,7 +93,7 @@ class KafkaTopic:
     bootstrap_servers: str
     name: str
 
-    def subscribe(self, spark: SparkSession, max_messages: int) -> DataFrame:
+    def subscribe(self, spark: SparkSession, max_messages: int, work_path: str) -> Subscription:
         options = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
@@ -88,7 +102,7 @@ class KafkaTopic:
             # Splits a busy partition's offsets over several tasks.
             "minPartitions": spark.sparkContext.defaultParallelism,
         }
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+        return Subscription(from_kafka_records(spark.readStream.format("kafka").options(**options).load()))
 
     def publish(self, payloads: DataFrame) -> int:
         options = {

@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlake.toolkit import files
-from ledgerlake.toolkit.scratch import scratch_path
+from ledgerlake.toolkit.scratch import shared_folder
+
+_SLOTS = ("a", "b")
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,11 @@ def by_month(date_column: str) -> Partitioning:
     return Partitioning("month", f"coalesce(year({date_column}) * 100 + month({date_column}), 0)")
 
 
+def by_day(date_column: str) -> Partitioning:
+    """A folder per calendar day, such as day=20240131, and day=0 for undated rows."""
+    return Partitioning("day", f"{by_month(date_column).expression} * 100 + coalesce(day({date_column}), 0)")
+
+
 @dataclass(frozen=True)
 class Table:
     layer: str
@@ -52,12 +59,22 @@ class Table:
         return placed.hint("rebalance", *columns).drop(*columns) if columns else rows
 
 
+@dataclass(frozen=True, order=True)
+class _Version:
+    """What one of a table's two folders holds. Number 0 means nothing complete."""
+
+    number: int
+    path: str
+    schema: T.StructType | None = None
+
+
 class Warehouse:
     """Reads and writes tables under `root`. Each table may have one writer at a time.
 
-    A table's schema is saved beside its files once they are complete. That keeps an empty table
-    readable, and makes a half-written one count as absent, so that the next run builds it again.
-    `prefix` goes before the catalog namespaces, to let several warehouses share a session.
+    A table has two folders and is replaced by writing the one that is not in use. That folder counts only once a
+    note with its schema and a higher version number lies beside its files, so a failed write leaves the last good
+    rows in place, and an empty table stays readable. `prefix` goes before the catalog namespaces, to let several
+    warehouses share a session.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
@@ -65,35 +82,39 @@ class Warehouse:
         self.root = files.qualified(spark, root)
         self.prefix = prefix
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    @staticmethod
+    def scratch(spark: SparkSession) -> ScratchWarehouse:
         """A new, empty warehouse in the shared folder."""
-        return cls(spark, scratch_path(spark, "warehouse"), prefix=f"scratch_{secrets.token_hex(6)}_")
+        return ScratchWarehouse(spark)
 
     def path(self, table: Table) -> str:
-        return f"{self.root}/{table.layer}/{table.name}"
+        """The folder that holds the table's rows at present."""
+        return self._versions(table)[0].path
 
     def progress_path(self, table: Table) -> str:
         """The checkpoint location of the stream that writes the table."""
         return f"{self.root}/progress/{table.layer}/{table.name}"
 
     def exists(self, table: Table) -> bool:
-        return bool(files.read_text(self.spark, self._schema_path(table)))
+        return self._versions(table)[0].number > 0
 
     def schema(self, table: Table) -> T.StructType:
-        saved = files.read_text(self.spark, self._schema_path(table))
-        if not saved:
-            raise FileNotFoundError(f"There is no table {table.layer}.{table.name} under {self.root}")
-        return T.StructType.fromJson(json.loads(saved))
+        return self._current(table).schema
 
     def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
         """The table's rows, or only those in the given partitions."""
-        rows = self.spark.read.schema(self._schema_on_disk(table)).parquet(self.path(table))
-        if table.partitioning is None:
-            return rows
-        if partitions is not None:
-            rows = rows.where(F.col(table.partitioning.column).isin(*partitions))
-        return rows.drop(table.partitioning.column)
+        rows = self.read_partitioned(table, partitions)
+        return rows.drop(table.partitioning.column) if table.partitioning else rows
+
+    def read_partitioned(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
+        """Like `read`, but with the partition column, on which a filter skips whole folders."""
+        current = self._current(table)
+        reader = self.spark.read.schema(_on_disk(table, current.schema))
+        if partitions is None:
+            return reader.parquet(current.path)
+        stored = sorted(set(partitions).intersection(self.partitions(table)))
+        folders = (f"{current.path}/{table.partitioning.column}={partition}" for partition in stored)
+        return reader.option("basePath", current.path).parquet(*folders)
 
     def partitions(self, table: Table) -> list[int]:
         """The partitions that a partitioned table has on disk, in ascending order."""
@@ -102,10 +123,11 @@ class Warehouse:
         return sorted(int(name.removeprefix(marker)) for name in names if name.startswith(marker))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the table's only content."""
-        if files.read_text(self.spark, self._journal_path(table)):
-            files.write_text(self.spark, self._journal_path(table), "")
-        self._replace(table, rows, whole_table=True)
+        """Make `rows` the table's only content, once all of them are written. They may come from the table itself."""
+        self.recover(table)
+        current, spare = self._versions(table)
+        self._writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(spare.path)
+        self._publish(_Version(current.number + 1, spare.path, rows.schema))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without touching the table's files, creating it if need be."""
@@ -122,12 +144,13 @@ class Warehouse:
 
         Readers only see the files that the sink's log lists, and progress is recorded after that log.
         """
-        files.write_text(self.spark, self._schema_path(table), rows.schema.json())
+        if not self.exists(table):
+            self._publish(_Version(1, self.path(table), rows.schema))
         placed, columns = table.place(rows)
         writer = placed.writeStream.format("parquet").partitionBy(*columns)
         return writer.options(path=self.path(table), checkpointLocation=self.progress_path(table))
 
-    def rewrite(self, table: Table, rows: DataFrame, *, whole_table: bool = False) -> None:
+    def rewrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in, where `rows` were computed from the table itself.
 
         Spark swaps partitions one at a time, so a crash in between could lose the only copy of a
@@ -136,54 +159,100 @@ class Warehouse:
         """
         with files.work_folder(self.spark, f"{self.root}/rewrites") as staged:
             rows.write.mode("append").parquet(staged)
-            entry = {"staged": staged, "schema": rows.schema.jsonValue(), "whole_table": whole_table}
-            files.write_text(self.spark, self._journal_path(table), json.dumps(entry))
+            files.write_text(self.spark, self._journal_path(table), staged)
             self.recover(table)
 
     def recover(self, table: Table) -> None:
         """Finish the table's pending rewrite, if it has one."""
-        pending = files.read_text(self.spark, self._journal_path(table))
-        if pending:
-            entry = json.loads(pending)
-            rows = self.spark.read.schema(T.StructType.fromJson(entry["schema"])).parquet(entry["staged"])
-            self._replace(table, table.gather(rows), whole_table=entry["whole_table"])
+        if staged := files.read_text(self.spark, self._journal_path(table)):
+            self._replace(table, table.gather(self.spark.read.schema(self.schema(table)).parquet(staged)))
             files.write_text(self.spark, self._journal_path(table), "")
 
-    def register(self, table: Table) -> str:
-        """Make the stored table readable from SQL and return its name there, such as marts.dim_users."""
-        catalog = self.spark.catalog
+    def sql_name(self, table: Table) -> str:
+        """What SQL calls the table once it is registered, such as marts.dim_users."""
+        return f"{self.prefix}{table.layer}.{table.name}"
+
+    def register(self, table: Table) -> None:
+        """Let SQL see the table as it is stored now."""
+        catalog, name, current = self.spark.catalog, self.sql_name(table), self._current(table)
         namespace, layer_path = f"{self.prefix}{table.layer}", f"{self.root}/{table.layer}"
-        name = f"{namespace}.{table.name}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :path", {"path": layer_path})
         if catalog.tableExists(name):
             if catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is taken by a table that the catalog owns; use another prefix")
             self.spark.sql(f"DROP TABLE {name}")
         partitioned = f"PARTITIONED BY ({table.partitioning.column})" if table.partitioning else ""
-        columns = self._schema_on_disk(table).toNullable().toDDL()
+        columns = _on_disk(table, current.schema).toNullable().toDDL()
         self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet {partitioned} LOCATION :path", {"path": self.path(table)}
+            f"CREATE TABLE {name} ({columns}) USING parquet {partitioned} LOCATION :path", {"path": current.path}
         )
         if table.partitioning:
             catalog.recoverPartitions(name)
-        return name
 
-    def _replace(self, table: Table, rows: DataFrame, *, whole_table: bool) -> None:
-        mode = "static" if whole_table else "dynamic"
-        self._writer(table, rows).mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path(table))
-        files.write_text(self.spark, self._schema_path(table), rows.schema.json())
+    def _replace(self, table: Table, rows: DataFrame) -> None:
+        writer = self._writer(table, rows).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
 
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
         placed, columns = table.place(rows)
         return placed.write.partitionBy(*columns)
 
-    def _schema_on_disk(self, table: Table) -> T.StructType:
-        schema = self.schema(table)
-        return schema.add(table.partitioning.column, T.IntegerType()) if table.partitioning else schema
-
-    def _schema_path(self, table: Table) -> str:
-        return f"{self.path(table)}/_schema.json"
+    def _versions(self, table: Table) -> list[_Version]:
+        """The folder in use, then the spare one."""
+        folders = (f"{self.root}/{table.layer}/{table.name}/{slot}" for slot in _SLOTS)
+        return sorted(map(self._version_in, folders), reverse=True)
+
+    def _version_in(self, folder: str) -> _Version:
+        try:
+            note = json.loads(files.read_text(self.spark, f"{folder}/_version.json"))
+        except json.JSONDecodeError:
+            return _Version(0, folder)
+        return _Version(note["number"], folder, T.StructType.fromJson(note["schema"]))
+
+    def _publish(self, version: _Version) -> None:
+        note = {"number": version.number, "schema": version.schema.jsonValue()}
+        files.write_text(self.spark, f"{version.path}/_version.json", json.dumps(note))
+
+    def _current(self, table: Table) -> _Version:
+        current = self._versions(table)[0]
+        if not current.number:
+            raise FileNotFoundError(f"There is no table {table.layer}.{table.name} under {self.root}")
+        return current
 
     def _journal_path(self, table: Table) -> str:
-        return f"{self.root}/rewrites/{table.layer}.{table.name}.json"
+        return f"{self.root}/rewrites/{table.layer}.{table.name}.pending"
+
+
+class ScratchWarehouse(Warehouse):
+    """A warehouse for one piece of work. SQL sees its tables as temporary views, so it leaves nothing in the catalog.
+
+    `release`, or the end of a `with` block, removes the views and the files; results read from them go too.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder, self._views = files.OwnFolder(spark, shared_folder(spark)), set()
+        super().__init__(spark, self._folder.path, prefix=f"scratch_{secrets.token_hex(6)}_")
+
+    def sql_name(self, table: Table) -> str:
+        return f"{self.prefix}{table.layer}_{table.name}"
+
+    def register(self, table: Table) -> None:
+        self.read(table).createOrReplaceTempView(self.sql_name(table))
+        self._views.add(self.sql_name(table))
+
+    def release(self) -> None:
+        for view in self._views:
+            self.spark.catalog.dropTempView(view)
+        self._folder.remove()
+
+    def __enter__(self) -> ScratchWarehouse:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release()
+
+
+def _on_disk(table: Table, schema: T.StructType) -> T.StructType:
+    added = [T.StructField(table.partitioning.column, T.IntegerType())] if table.partitioning else []
+    return T.StructType(schema.fields + added)

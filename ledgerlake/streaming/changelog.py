@@ -32,7 +32,7 @@ class Changelog:
             warehouse.recover(self.table)
             warehouse.append(self.table, changed.withColumn(_BATCH, F.lit(batch_no).cast("long")))
             if (batch_no + 1) % self.compact_every == 0:
-                warehouse.rewrite(self.table, self._newest(warehouse), whole_table=True)
+                warehouse.overwrite(self.table, self._newest(warehouse))
 
         return start_updating(warehouse, self.table, totals, store, interval_seconds)
 

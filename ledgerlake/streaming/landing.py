@@ -1,8 +1,8 @@
 """Consumers that append topic messages to the raw layer as typed rows.
 
-Each topic has one landing table with two partitions: the accepted rows, and the dead letters with
-their reason and payload. One sink commits both, so every message is in exactly one of them whatever
-fails in between. There is no shuffle and no state.
+Each topic has one landing table, with a partition for each month's accepted rows and one for the dead
+letters with their reason and payload. One sink commits them all, so every message is in exactly one
+whatever fails in between. There is no shuffle and no state.
 """
 
 from __future__ import annotations
@@ -17,18 +17,26 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.functions.times import utc_now
 from ledgerlake.schemas import Layout
 from ledgerlake.sources.messages import decode_messages
-from ledgerlake.sources.topics import Topic
-from ledgerlake.sources.warehouse import Partitioning, Table, Warehouse
+from ledgerlake.sources.topics import Subscription, Topic
+from ledgerlake.sources.warehouse import Partitioning, Table, Warehouse, by_month
 from ledgerlake.streaming.control import drain, start
+from ledgerlake.toolkit.session import run_concurrently
 
 MAX_BATCH_MESSAGES = 10_000_000
 
-_BY_OUTCOME = Partitioning("rejected", "int(reason IS NOT NULL)")
-_ACCEPTED, _REJECTED = 0, 1
+_REJECTED = -1
+_BY_MONTH = Partitioning("month", f"IF(reason IS NULL, {by_month('day').expression}, {_REJECTED})")
 
 
 def landing_table(layout: Layout) -> Table:
-    return Table("raw", f"landed_{layout.name}", _BY_OUTCOME)
+    return Table("raw", f"landed_{layout.name}", _BY_MONTH)
+
+
+def subscribe(warehouse: Warehouse, layout: Layout, topic: Topic, max_messages: int) -> Subscription:
+    """The warehouse's subscription to a topic, fed with all that the topic holds now."""
+    subscription = topic.subscribe(warehouse.spark, max_messages, f"{warehouse.root}/subscriptions/{layout.name}")
+    drain([start(feeder, interval_seconds=None) for feeder in subscription.feeders])
+    return subscription
 
 
 def start_landing(
@@ -48,10 +56,13 @@ def start_consumers(
     interval_seconds: float | None = None,
 ) -> list[StreamingQuery]:
     """Start one consumer per topic, each with its own progress and at most `max_messages` to a batch."""
-    return [
-        start_landing(warehouse, layout, topic.subscribe(warehouse.spark, max_messages), interval_seconds)
-        for layout, topic in topics.items()
-    ]
+
+    def consume(layout: Layout) -> list[StreamingQuery]:
+        subscription = subscribe(warehouse, layout, topics[layout], max_messages)
+        feeders = [start(feeder, interval_seconds) for feeder in subscription.feeders if interval_seconds is not None]
+        return [*feeders, start_landing(warehouse, layout, subscription.messages, interval_seconds)]
+
+    return [query for queries in run_concurrently(warehouse.spark, consume, topics) for query in queries]
 
 
 def consume_until(
@@ -79,8 +90,9 @@ def consume_until(
 
 
 def landed_rows(warehouse: Warehouse, layout: Layout) -> DataFrame:
-    """The raw table of a topic: its accepted messages, each with its place in the topic."""
-    return warehouse.read(landing_table(layout), [_ACCEPTED]).drop("payload", "reason", "field_name")
+    """The raw table of a topic: its accepted messages, each with its place in the topic, its `day` and `month`."""
+    landed = warehouse.read_partitioned(landing_table(layout))
+    return landed.where(F.col("month") != _REJECTED).drop("payload", "reason", "field_name")
 
 
 def dead_letters(warehouse: Warehouse, layout: Layout) -> DataFrame:

@@ -17,12 +17,12 @@ from ledgerlake.operators.monitors import ANOMALY_THRESHOLD_PCT
 from ledgerlake.operators.staging import valid_bars
 from ledgerlake.plans.incremental import insert_new_keys, merge_into, upsert_into
 from ledgerlake.schemas import TRADES
-from ledgerlake.sources.warehouse import Table, Warehouse, by_month
+from ledgerlake.sources.warehouse import Table, Warehouse, by_day, by_month
 from ledgerlake.streaming.control import start_updating
 from ledgerlake.toolkit.scratch import persisted
 
-DISTINCT_TRADES = Table("live", "distinct_trades", by_month("date"))
-CURRENT_BARS = Table("live", "current_bars", by_month("price_date"))
+DISTINCT_TRADES = Table("live", "distinct_trades", by_day("date"))
+CURRENT_BARS = Table("live", "current_bars", by_day("price_date"))
 PRICE_ALERTS = Table("live", "price_alerts", by_month("price_date"))
 NEWEST_CLOSES = Table("live", "newest_closes")
 

@@ -7,40 +7,46 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.times import as_instant
 from ledgerlake.sources.topics import stream_parquet
 from ledgerlake.toolkit import files
-from ledgerlake.toolkit.joins import union_all
+from ledgerlake.toolkit.joins import broadcast_if_small, lookup, union_all
 from ledgerlake.toolkit.scratch import cut_lineage, scratch_path
-from ledgerlake.toolkit.session import shuffle_partitions
 
-_ROWS_PER_PARTITION = 1_000_000
-_DAY, _BATCH = "landing_day", "replay_batch"
+BATCH_ROWS = 100_000_000
 
+_MINUTE, _BATCH = "landing_minute", "replay_batch"
 
-def replay(spark: SparkSession, paths: Sequence[str], batch_rows: int | None = None) -> Iterator[list[DataFrame]]:
+
+def replay(
+    spark: SparkSession, paths: Sequence[str], batch_rows: int = BATCH_ROWS, min_batches: int = 3
+) -> Iterator[list[DataFrame]]:
     """Yield a stream per table each time they have been extended by a batch; run the job to its end on each.
 
     The files of an archived table may be in any order, so they cannot simply be read a few at a time.
-    The tables are copied once, cut into batches of whole landing days and about `batch_rows` rows, and
-    the job resumes from its checkpoint for each. Its state then follows the batch size, not the history.
-    Tables that fit in one batch are streamed where they lie.
+    The tables are copied once and cut into batches in landing order, and the job resumes from its
+    checkpoint for each. Its state and the work a failure can cost then follow the batch, not the history.
+
+    A batch has `batch_rows` rows at most, and at most its part of `min_batches`, plus the rest of the
+    minute in which its last row landed: rows that share a stamp have no order and must arrive together.
     """
-    batch_rows = batch_rows or _ROWS_PER_PARTITION * shuffle_partitions(spark)
     tables = [spark.read.parquet(path) for path in paths]
-    dated = [table.withColumn(_DAY, F.col("consumed_at").cast("date")) for table in tables]
-    landings = union_all(table.select(_DAY) for table in dated)
-    if landings.count() <= batch_rows:
-        yield [stream_parquet(spark, path, table.schema) for path, table in zip(paths, tables)]
-        return
-
-    # One row per calendar day, which bounds the window, the broadcast and the list of batches.
-    rows_before = F.sum("count").over(Window.orderBy(_DAY)) - F.col("count")
-    schedule = cut_lineage(landings.groupBy(_DAY).count().select(_DAY, F.floor(rows_before / batch_rows).alias(_BATCH)))
+    minute = F.floor(F.unix_seconds(as_instant(F.col("consumed_at"))) / 60)
+    timed = [table.withColumn(_MINUTE, minute) for table in tables]
+
+    # One row per minute of the history's span, which bounds the windows and the list of batches.
+    in_order, overall = Window.orderBy(_MINUTE), Window.partitionBy()
+    size = F.least(F.ceil(F.sum("count").over(overall) / min_batches), F.lit(batch_rows))
+    batch_no = F.floor((F.sum("count").over(in_order) - F.col("count")) / size)
+    landings = union_all(table.select(_MINUTE) for table in timed).groupBy(_MINUTE).count()
+    schedule = cut_lineage(landings.select(_MINUTE, batch_no.alias(_BATCH)))
+
     folders = [scratch_path(spark, "replay") for _ in tables]
-    for table, folder in zip(dated, folders):
-        table.join(F.broadcast(schedule), _DAY).drop(_DAY).write.partitionBy(_BATCH).parquet(f"{folder}/waiting")
+    for table, folder in zip(timed, folders):
+        batched = lookup(table, broadcast_if_small(schedule), [_MINUTE]).drop(_MINUTE)
+        batched.write.partitionBy(_BATCH).parquet(f"{folder}/waiting")
 
-    for batch in sorted(schedule.agg(F.collect_set(_BATCH)).first()[0]):
+    for batch in sorted(schedule.agg(F.collect_set(_BATCH)).first()[0]) or [0]:
         for folder in folders:
             if files.exists(spark, waiting := f"{folder}/waiting/{_BATCH}={batch}"):
                 files.move(spark, waiting, f"{folder}/arrived-{batch}")

@@ -71,10 +71,25 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not move {path} to {new_path}")
 
 
+class OwnFolder:
+    """A folder that this run creates under a fresh name, and may therefore remove again."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self._path = make_folder(spark, f"{parent}/{uuid.uuid4().hex}")
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        file_system, location = _locate(self._spark, self._path)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder for intermediate files. It is removed on success and kept for recovery on failure."""
-    path = make_folder(spark, f"{parent}/{uuid.uuid4().hex}")
-    yield path
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, True)
+    folder = OwnFolder(spark, parent)
+    yield folder.path
+    folder.remove()

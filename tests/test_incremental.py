@@ -10,6 +10,7 @@ from ledgerlake.plans import models
 from ledgerlake.plans.incremental import sync_columns, upsert_into
 from ledgerlake.plans.models import STAGED_PRICES, STAGED_TRADES, control_totals, refresh_models, refresh_staging
 from ledgerlake.queries.common import read_raw
+from ledgerlake.schemas import BARS, TRADES
 from ledgerlake.sources.warehouse import Warehouse
 from tests.builders import assert_same_rows, bar, local, rows_of, table, trade
 
@@ -17,6 +18,12 @@ TABLE = STAGED_PRICES.table
 STORED = [bar("2023-12-29", "AAA", 9), bar("2024-01-02", "AAA", 10), bar("2024-01-03", "AAA", 11)]
 
 
+@pytest.fixture
+def cataloged(spark, warehouse):
+    """A warehouse whose tables are in the catalog, as a lasting one's are."""
+    return Warehouse(spark, warehouse.root, warehouse.prefix)
+
+
 def stage(warehouse, bars, **options):
     staged = refresh_staging(warehouse, STAGED_PRICES, table(warehouse.spark, "raw_prices", bars), **options)
     return [close for _, close in rows_of(staged, "price_date", "close_price")]
@@ -111,13 +118,53 @@ def test_task_output_left_by_a_killed_run_is_not_published(warehouse):
     assert stage(warehouse, [*STORED, bar("2024-01-04", "AAA", 12)]) == [9, 10, 11, 12]
 
 
-def test_a_half_written_table_counts_as_absent(spark, warehouse):
-    stage(warehouse, STORED)
+def test_a_failed_write_leaves_the_last_good_rows(spark, warehouse):
     doomed = spark.range(1).selectExpr("int(assert_true(id > 0)) AS volume")
-    with pytest.raises(Exception, match="is not true"):
-        warehouse.overwrite(replace(TABLE, partitioning=None), doomed)
-    assert not warehouse.exists(TABLE)
-    assert stage(warehouse, STORED) == [9, 10, 11]
+    for stored in (None, STORED, STORED[:1], STORED[1:]):
+        closes = stored and stage(warehouse, stored, full_refresh=True)
+        with pytest.raises(Exception, match="is not true"):
+            warehouse.overwrite(replace(TABLE, partitioning=None), doomed)
+        assert warehouse.exists(TABLE) == bool(stored)
+        assert not stored or rows_of(warehouse.read(TABLE), "close_price") == [(close,) for close in closes]
+
+
+def test_a_failed_rebuild_names_its_table_and_sql_keeps_the_old_rows(spark, cataloged, monkeypatch):
+    def raw(shares):
+        trades = table(spark, "raw_trades", [trade("2024-01-02", "u1", "AAA", shares)])
+        return {BARS: table(spark, "raw_prices", STORED), TRADES: trades}
+
+    def figures():
+        volume = spark.table(cataloged.sql_name(models.DIM_USERS.table)).first().total_trade_volume
+        return volume, rows_of(spark.table(cataloged.sql_name(models.USER_PNL.table)), "shares_held")
+
+    def doomed(*staged):
+        return models.USER_PNL.build(*staged).withColumn("ticker", F.raise_error(F.col("ticker")).cast("string"))
+
+    refresh_models(cataloged, raw(1), full_refresh=True)
+    with monkeypatch.context() as patch, pytest.raises(models.BuildFailed, match="build fct_user_pnl$"):
+        patch.setattr(models, "MARTS", [models.DIM_USERS, replace(models.USER_PNL, build=doomed)])
+        refresh_models(cataloged, raw(2), full_refresh=True)
+    assert figures() == (20, [(1,)])
+    refresh_models(cataloged, raw(2), full_refresh=True)
+    assert figures() == (20, [(2,)])
+    assert not list(local(cataloged.root).rglob("_temporary"))
+
+
+def test_a_repaired_month_shows_in_sql(spark, cataloged):
+    stage(cataloged, STORED)
+    cataloged.register(TABLE)
+    models.repair_staging(cataloged, STAGED_PRICES, table(spark, "raw_prices", [bar("2023-11-01", "LATE", 1)]))
+    assert spark.table(cataloged.sql_name(TABLE)).count() == 4
+
+
+def test_a_scratch_warehouse_leaves_nothing_behind(spark):
+    databases = spark.catalog.listDatabases()
+    with Warehouse.scratch(spark) as scratch:
+        stage(scratch, STORED)
+        scratch.register(TABLE)
+        assert spark.table(scratch.sql_name(TABLE)).count() == 3
+        assert spark.catalog.listDatabases() == databases
+    assert not spark.catalog.tableExists(scratch.sql_name(TABLE)) and not local(scratch.root).exists()
 
 
 def test_the_stored_table_follows_its_model(warehouse):
@@ -145,13 +192,13 @@ def test_loading_whole_days_equals_a_full_refresh_even_after_a_stop(spark, wareh
     expected = refresh_models(Warehouse.scratch(spark), raw, as_views=True)
     assert_same_rows(control_totals(refresh_models(warehouse, raw)), control_totals(expected))
     for model in models.MODELS:
-        assert_same_rows(expected[model.name], spark.table(f"{warehouse.prefix}{model.table.layer}.{model.name}"))
+        assert_same_rows(expected[model.name], spark.table(warehouse.sql_name(model.table)))
 
 
-def test_a_table_that_the_catalog_owns_is_never_dropped(spark, warehouse):
-    stage(warehouse, STORED)
-    spark.sql(f"CREATE DATABASE {warehouse.prefix}staging")
-    spark.range(3).write.saveAsTable(f"{warehouse.prefix}staging.{TABLE.name}")
+def test_a_table_that_the_catalog_owns_is_never_dropped(spark, cataloged):
+    stage(cataloged, STORED)
+    spark.sql(f"CREATE DATABASE {cataloged.prefix}staging")
+    spark.range(3).write.saveAsTable(cataloged.sql_name(TABLE))
     with pytest.raises(ValueError, match="another prefix"):
-        warehouse.register(TABLE)
-    assert spark.table(f"{warehouse.prefix}staging.{TABLE.name}").count() == 3
+        cataloged.register(TABLE)
+    assert spark.table(cataloged.sql_name(TABLE)).count() == 3

@@ -9,30 +9,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.merging import high_water_filter
 from ledgerlake.plans import routes
 from ledgerlake.queries.common import read_trades
 from ledgerlake.queries.plain_sql import statement
 from ledgerlake.schemas import BARS, LAYOUTS, TRADES
 from ledgerlake.sources.inputs import Inputs
-from ledgerlake.sources.topics import FolderTopic
+from ledgerlake.sources.topics import FolderTopic, stream_parquet
 from ledgerlake.sources.warehouse import Table
 from ledgerlake.streaming import aggregates, landing, marking, merges
 from ledgerlake.streaming.control import drain
 from ledgerlake.streaming.replay import replay
-from tests.builders import assert_same_rows, frame, local, rows_of
+from tests.builders import assert_same_rows, bar, frame, local, rows_of, table
 from tests.comparison import assert_matches_sql
 
 
 def instalments(spark, data_dir, *layouts):
     """The raw tables as streams that grow in three steps."""
-    inputs = Inputs(spark, data_dir)
-    rows = sum(inputs.raw(layout).count() for layout in layouts)
-    return replay(spark, [inputs.raw_path(layout) for layout in layouts], batch_rows=rows // 3 + 1)
+    return replay(spark, [Inputs(spark, data_dir).raw_path(layout) for layout in layouts])
 
 
-def forget_last_commit(warehouse, table):
+def forget_last_commit(warehouse, stored):
     """Leave what a crash between writing a batch and recording its progress leaves."""
-    commits = local(warehouse.progress_path(table)) / "commits"
+    commits = local(warehouse.progress_path(stored)) / "commits"
     last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
     last.unlink()
     (commits / f".{last.name}.crc").unlink()
@@ -68,12 +67,12 @@ LIVE_TABLES = {
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_a_live_table_is_right_although_every_batch_is_replayed(spark, warehouse, awkward_dir, name):
-    start, layout, table = LIVE_TABLES[name]
+    start, layout, live = LIVE_TABLES[name]
     for (stream,) in instalments(spark, awkward_dir, layout):
         drain([start(warehouse, stream)])
-        forget_last_commit(warehouse, table)
+        forget_last_commit(warehouse, live)
     drain([start(warehouse, stream)])
-    assert_matches_sql(warehouse.read(table), statement(name), awkward_dir)
+    assert_matches_sql(warehouse.read(live), statement(name), awkward_dir)
 
 
 def test_positions_survive_replays_and_compaction(spark, warehouse, awkward_dir, monkeypatch):
@@ -143,6 +142,51 @@ def test_landing_is_bounded_and_exactly_once_across_a_crash(spark, warehouse):
     assert abs(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - stamp) < dt.timedelta(minutes=5)
 
 
+def test_no_batch_is_larger_than_asked_whatever_the_size_of_the_segments(spark, warehouse):
+    topic = routes.folder_topics(warehouse)[BARS]
+    topic.publish(numbered_messages(spark, 0, 450).coalesce(1))
+    (consumer,) = landing.start_consumers(warehouse, {BARS: topic}, max_messages=100)
+    drain([consumer])
+    assert sorted(progress.numInputRows for progress in consumer.recentProgress) == [50, 100, 100, 100, 100]
+    assert_each_message_once(warehouse, 450)
+
+
+def test_an_incremental_run_does_not_open_the_old_months_of_a_landed_table(spark, warehouse):
+    topic = routes.folder_topics(warehouse)[BARS]
+    topic.publish(frame(spark, payload=[f'{{"date": "2024-{day}"}}' for day in ("01-31", "02-01", "02-02", "03-01")]))
+    drain(landing.start_consumers(warehouse, {BARS: topic}))
+    (january,) = local(warehouse.path(landing.landing_table(BARS))).glob("month=202401/*.parquet")
+    january.write_text("made unreadable for the test")
+    later = high_water_filter(landing.landed_rows(warehouse, BARS), dt.date(2024, 2, 1))
+    assert rows_of(later, "day") == [("2024-02-02",), ("2024-03-01",)]
+
+
+def test_one_late_bar_rewrites_one_day(spark, warehouse):
+    def files_after(*bars):
+        raw = table(spark, "raw_prices", bars)
+        raw.write.mode("append").parquet(f"{warehouse.root}/bars")
+        drain([merges.start_upserting_bars(warehouse, stream_parquet(spark, f"{warehouse.root}/bars", raw.schema))])
+        return set(local(warehouse.path(merges.CURRENT_BARS)).glob("*/*.parquet"))
+
+    before = files_after(*(bar(f"2024-01-0{day}", "AAA", day) for day in (1, 2, 3)))
+    after = files_after(bar("2024-01-02", "AAA", 9, landed="2024-07-01"))
+    assert {path.parent.name for path in before ^ after} == {"day=20240102"}
+    assert rows_of(warehouse.read(merges.CURRENT_BARS), "close_price") == [(1,), (3,), (9,)]
+
+
+def test_a_retried_route_lands_each_record_once(spark, warehouse, sample_dir, monkeypatch):
+    def fail(*_, **__):
+        raise OSError("disk full")
+
+    inputs = Inputs(spark, sample_dir)
+    lines = {layout: inputs.csv_lines(layout) for layout in LAYOUTS}
+    route = partial(routes.files_to_marts, warehouse, lines, routes.folder_topics(warehouse), inputs.watchlist())
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(routes, "refresh_models", fail)
+        route()
+    assert_matches_sql(route().models["fct_daily_portfolio_value"], statement("files_to_marts"), sample_dir)
+
+
 def test_a_stop_request_drains_pending_messages_first(spark, warehouse):
     topic, stop_requested = FolderTopic(f"{warehouse.root}/topic"), threading.Event()
     topic.publish(numbered_messages(spark, 0, 20))
