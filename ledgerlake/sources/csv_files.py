@@ -17,7 +17,7 @@ from ledgerlake.schemas import Layout
 from ledgerlake.sources.records import convert_fields, evaluate_once
 from ledgerlake.toolkit import files
 from ledgerlake.toolkit.joins import broadcast_if_small
-from ledgerlake.toolkit.scratch import cut_lineage
+from ledgerlake.toolkit.scratch import cut_lineage, planned_once
 
 NO_HEADER, BAD_QUOTING, FIELD_COUNT = "no_header", "bad_quoting", "field_count"
 
@@ -36,7 +36,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     block = ["file_name", "block_start"]
     # How files are cut into blocks depends on the executors alive at the time, so one cut is kept for good.
-    lines = cut_lineage(
+    lines = planned_once(
         text.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
@@ -70,21 +70,25 @@ def file_headers(lines: DataFrame, layout: Layout) -> DataFrame:
     """Per file, the header's number of fields and where each data column first occurs in it, or null."""
     names = F.col("names")
     positions = (F.nullif(F.array_position(names, name).cast("int"), F.lit(0)).alias(name) for name in layout.columns)
-    return (
+    return cut_lineage(
         lines.where(F.col("line_no") == 1)
         .select("file_name", split_fields(F.col("line_text")).alias("names"))
         .select("file_name", F.array_size(names).alias("width"), F.struct(*positions).alias("positions"))
     )
 
 
-def column_positions(lines: DataFrame, layout: Layout) -> DataFrame:
+def column_positions(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per file, headless ones included, with each data column's position or null."""
     every_file = lines.select("file_name").distinct()
-    return every_file.join(file_headers(lines, layout), "file_name", "left").select("file_name", "positions.*")
+    return every_file.join(headers, "file_name", "left").select("file_name", "positions.*")
+
 
+def parse_records(lines: DataFrame, layout: Layout, headers: DataFrame | None = None) -> DataFrame:
+    """Parse every non-empty line after the header. An absent column or empty field is null; nothing is trimmed.
 
-def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Parse every non-empty line after the header. An absent column or empty field is null; nothing is trimmed."""
+    A caller that has the `file_headers` already can pass them to save a scan.
+    """
+    headers = file_headers(lines, layout) if headers is None else headers
     fields, width = F.col("fields"), F.col("width")
     reason = (
         F.when(width.isNull(), NO_HEADER)
@@ -96,7 +100,7 @@ def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
     )
     split = (
         lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-        .join(broadcast_if_small(file_headers(lines, layout)), "file_name", "left")
+        .join(broadcast_if_small(headers), "file_name", "left")
         .withColumn("fields", split_fields(F.col("line_text")))
     )
     located = evaluate_once(split, reason=reason, texts=F.when(reason.isNull(), F.struct(*texts)))
@@ -106,8 +110,9 @@ def parse_records(lines: DataFrame, layout: Layout) -> DataFrame:
 def csv_file_audit(lines: DataFrame, layout: Layout) -> DataFrame:
     """Per file, the data columns its header lacks and how many of its records cannot be loaded."""
     rejected_line = F.when(F.col("reason").isNotNull(), F.col("line_no"))
+    headers = file_headers(lines, layout)
     counts = (
-        parse_records(lines, layout)
+        parse_records(lines, layout, headers)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("records"),
@@ -117,7 +122,7 @@ def csv_file_audit(lines: DataFrame, layout: Layout) -> DataFrame:
     )
     missing = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in layout.columns))
     return (
-        column_positions(lines, layout)
+        column_positions(lines, headers)
         .select(F.lit(layout.dataset).alias("dataset"), "file_name", missing.alias("missing_columns"))
         .join(counts, "file_name", "left")
         .select("dataset", "file_name", "missing_columns", "records", "rejected", "first_rejected_line")

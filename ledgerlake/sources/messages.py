@@ -15,6 +15,7 @@ EMPTY, NOT_OBJECT = "empty", "not_object"
 # A field whose value is a bare number or NaN. A quote after a word character always ends a string.
 _NUMERIC_FIELD = r'("(?<=\w")\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN)(?=\s*+[,}])'
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_PIECE = rf'{_JSON_STRING}|[\[\]{{}}]|[^"\[\]{{}}]++'
 _END_MARK = "end_of_payload"
 
 
@@ -43,21 +44,50 @@ def decode_messages(messages: DataFrame, layout: Layout) -> DataFrame:
 
     Spark's JSON parser reads numbers through doubles and stops after the first value. So numbers are
     quoted beforehand, which keeps their digits, and the payload is parsed as the first element of an
-    array whose second must be an end mark, which exposes anything trailing.
+    array whose second must be an end mark, which exposes anything trailing. The rare payload with an array or
+    object in a data field is read once more, to keep that field as it was written.
     """
     payload, parsed = F.col("payload"), F.col("parsed")
     mark = F.xxhash64(payload).cast("string")
-    exact = F.regexp_replace(payload, _NUMERIC_FIELD, '$1"$2"')
-    framed = F.concat(F.lit("["), exact, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    framed = F.concat(F.lit("["), _quote_numbers(payload), F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
     schema = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in [*layout.columns, _END_MARK]]))
 
     is_object = F.get(parsed, 0).isNotNull() & F.get(parsed, 1)[_END_MARK].eqNullSafe(mark) & ~_has_infinity(payload)
     reason = F.when(payload.isNull() | (payload == ""), EMPTY).when(~is_object, NOT_OBJECT)
     read = messages.withColumn("parsed", F.from_json(framed, schema, {"allowSingleQuotes": "false"}))
-    located = evaluate_once(read, reason=reason, texts=F.when(is_object, F.get(parsed, 0)))
+    flat = F.get(parsed, 0)
+    is_nested = F.concat_ws("", *(F.left(flat[name], F.lit(1)) for name in layout.columns)).rlike(r"[\[{]")
+    as_written = F.from_json(_quote_numbers(_quote_nested_values(payload)), schema.elementType)
+    texts = F.when(is_object, F.when(is_nested, as_written).otherwise(flat))
+    located = evaluate_once(read, reason=reason, texts=texts)
     return convert_fields(located.drop("parsed"), layout)
 
 
+def _quote_numbers(payload: Column) -> Column:
+    return F.regexp_replace(payload, _NUMERIC_FIELD, '$1"$2"')
+
+
+def _quote_nested_values(payload: Column) -> Column:
+    """A well-formed object with each of its arrays and objects turned into a string of its source text."""
+
+    def state(depth: Column, text: Column) -> Column:
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    def step(so_far: Column, piece: Column) -> Column:
+        depth = so_far["depth"] + piece.isin("[", "{").cast("int") - piece.isin("]", "}").cast("int")
+        written = F.regexp_replace(F.to_json(F.array(piece)), r'^\["|"\]\z', "")
+        quoted = (
+            F.when((so_far["depth"] > 1) & (depth > 1), written)
+            .when(depth > 1, F.concat(F.lit('"'), piece))
+            .when(so_far["depth"] > 1, F.concat(piece, F.lit('"')))
+            .otherwise(piece)
+        )
+        return state(depth, F.concat(so_far["text"], quoted))
+
+    pieces = F.regexp_extract_all(payload, F.lit(_JSON_PIECE), 0)
+    return F.aggregate(pieces, state(F.lit(0), F.lit("")), step)["text"]
+
+
 def _has_infinity(payload: Column) -> Column:
     """Whether the payload spells a bare Infinity or INF, which the parser lets in together with NaN."""
     mentioned = payload.contains("Infinity") | payload.contains("INF")

@@ -48,6 +48,12 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def planned_once(rows: DataFrame) -> DataFrame:
+    """The rows with their present cut into partitions kept for every later use. Nothing is computed or stored."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 def stored_at(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows to a new path and continue from there.
 

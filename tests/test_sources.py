@@ -142,6 +142,17 @@ def test_one_readable_message_is_published_per_loadable_record(spark, sample_dir
         assert json.loads(row.pop("message")) == row
 
 
+def test_an_array_or_object_in_a_field_lands_as_it_was_written(spark):
+    values = ['{"a":1}', '{"ab":12}', "[1.50]", "[ 1,\n[2] ]", '["]\\""]', '{"":{}}']
+    payloads = [f'{{"note": [{{"x": 1}}], "ticker": {value}, "close": 1.005}}' for value in values]
+    decoded = decode_messages(frame(spark, payload=[*payloads, '{"ticker": "[text"}', '{"close": [1]}']), BARS)
+    assert [(row.ticker, row.close, row.field_name) for row in decoded.collect()] == [
+        *((value, Decimal("1.01"), None) for value in values),
+        ("[text", None, None),
+        (None, None, "close"),
+    ]
+
+
 def test_a_folder_topic_never_reuses_an_offset(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"), segment_messages=10)
     payloads = spark.range(45, numPartitions=2).select(F.lit("{}").alias("payload"))
