@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import or_zero
-from ledgerlake.toolkit.joins import union_all
+from ledgerlake.toolkit.joins import broadcast_if_small, lookup, union_all
 
 WHOLE_TABLE = "table"
 OVERALL = "overall"
@@ -24,6 +24,7 @@ RESULT_SCHEMA = (
 
 # What a check on a key sees of each distinct value: its number of rows, and whether it is listed.
 _ROWS, _LISTED = "_rows", "_listed"
+_ROW = "_row"
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,9 @@ def column_exists(column: str) -> Check:
 
 
 def not_null(column: str) -> Check:
-    return Check("not_null", column, F.col(column).isNull(), [column])
+    """No value is missing. A floating-point NaN is missing; the text NaN is not."""
+    is_nan = F.typeof(column).isin("float", "double") & (F.col(column).cast("string") == "NaN")
+    return Check("not_null", column, F.col(column).isNull() | is_nan, [column])
 
 
 def accepted_values(column: str, values: Sequence[str]) -> Check:
@@ -150,14 +153,51 @@ def _results(dataset: str, one_row: DataFrame, checks: Sequence[Check], observed
     )
 
 
+def offending_rows(dataset: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """(dataset, check_name, column_name, bad_value, row) for each row and row-level check that it fails.
+
+    `row` holds all the row's columns, and `bad_value` the value that a check of accepted or unique values refused. A
+    check gives as many rows as it observes, so a repeated value gives one of its rows. A check that counts the rows,
+    or whose column is missing, gives none.
+    """
+
+    def failed(check: Check, violated: Column) -> Column:
+        value = F.col(check.column) if check.name in ("accepted_values", "unique") else F.lit(None)
+        names = F.lit(check.name).alias("check_name"), F.lit(check.column).alias("column_name")
+        return F.when(violated.cast("boolean"), F.struct(*names, value.cast("string").alias("bad_value")))
+
+    def listed(source: DataFrame, failures: Sequence[Column]) -> DataFrame:
+        each = source.where(F.coalesce(*failures).isNotNull()).select(F.inline(F.array(*failures)), _ROW)
+        return each.where(F.col("check_name").isNotNull())
+
+    runnable = [check for check in checks if check.needs and set(rows.columns).issuperset(check.needs)]
+    whole = rows.withColumn(_ROW, F.struct("*"))
+    scanned, failures, found = whole, [failed(column_exists(WHOLE_TABLE), F.lit(False))], []
+    for number, check in enumerate(runnable):
+        if check.listing is not None:
+            listing = check.listing.select(check.key).distinct().withColumn(f"{_LISTED}{number}", F.lit(True))
+            scanned = lookup(scanned, broadcast_if_small(listing), [check.key], "left")
+            failures.append(failed(check, F.col(check.key).isNotNull() & F.col(f"{_LISTED}{number}").isNull()))
+        elif check.key is not None:
+            values = whole.groupBy(check.key).agg(F.count("*").alias(_ROWS), F.any_value(_ROW).alias(_ROW))
+            found.append(listed(values, [failed(check, check.amount)]))
+        else:
+            failures.append(failed(check, check.amount))
+    offending = union_all([listed(scanned, failures), *found])
+    return offending.select(F.lit(dataset).alias("dataset"), "*").withColumnRenamed(_ROW, "row")
+
+
 def summarize(results: DataFrame) -> DataFrame:
-    """Passed and total checks with a verdict, per dataset and overall."""
+    """Passed and total checks with a verdict, per dataset and overall. Having run no check at all is a failure."""
+    # A row that counts for nothing makes sure of the overall row.
+    no_check = results.sparkSession.range(1, numPartitions=1).select(F.lit(OVERALL), F.lit(None))
     return (
-        results.rollup("dataset")
+        results.select(F.explode(F.array("dataset", F.lit(OVERALL))).alias("dataset"), "success")
+        .union(no_check)
+        .groupBy("dataset")
         .agg(
-            F.count("*").alias("total_checks"),
+            F.count("success").alias("total_checks"),
             F.count_if("success").alias("passed_checks"),
             F.when(F.bool_and("success"), PASSED).otherwise(FAILED).alias("status"),
         )
-        .fillna(OVERALL, "dataset")
     )

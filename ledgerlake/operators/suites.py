@@ -63,13 +63,18 @@ def header_suite(layout: Layout) -> list[Check]:
     return [checks.column_exists(name) for name in layout.columns]
 
 
+def complete_bar_suite() -> list[Check]:
+    """A bar has the values without which it is of no use."""
+    return [checks.not_null(name) for name in ("date", "ticker", "close", "volume")]
+
+
 def content_suite(layout: Layout, watchlist: DataFrame, row_bounds: RowBounds = DEFAULT_ROW_BOUNDS) -> list[Check]:
     """The checks on the rows of a source."""
     shared = [checks.row_count(*row_bounds[layout]), checks.listed_in("ticker", watchlist, "watchlist")]
     if layout == BARS:
         return [
             *shared,
-            *map(checks.not_null, ("date", "ticker", "close", "volume")),
+            *complete_bar_suite(),
             *(checks.between(name, LOWEST_PRICE, HIGHEST_PRICE) for name in BARS.money_columns),
             checks.between("volume", 0),
         ]

@@ -7,20 +7,29 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import checks
-from ledgerlake.operators.suites import DEFAULT_ROW_BOUNDS, RowBounds, content_suite, header_suite, model_suites
+from ledgerlake.operators.suites import (
+    DEFAULT_ROW_BOUNDS,
+    RowBounds,
+    complete_bar_suite,
+    content_suite,
+    header_suite,
+    model_suites,
+)
 from ledgerlake.plans.models import stored_models
 from ledgerlake.schemas import LAYOUTS, Layout
-from ledgerlake.sources.csv_files import column_positions, parse_records
+from ledgerlake.sources.csv_files import column_positions, file_headers, parse_records
 from ledgerlake.sources.records import accepted
-from ledgerlake.sources.warehouse import Warehouse
+from ledgerlake.sources.warehouse import Table, Warehouse
 from ledgerlake.toolkit.joins import union_all
 
 log = logging.getLogger(__name__)
 
+FAILING_ROWS = Table("rejects", "failing_rows")
+
 
 class ValidationFailed(Exception):
     """Checks failed. Their report has been saved."""
@@ -60,9 +69,10 @@ def check_files(
     if lines is None:
         return check_table(layout, None, watchlist, row_bounds)
     in_every_header = [replace(check, amount=F.col(check.column).isNull()) for check in header_suite(layout)]
-    headers = checks.run_checks(layout.dataset, column_positions(lines, layout), in_every_header)
-    records = accepted(parse_records(lines, layout))
-    return headers.union(checks.run_checks(layout.dataset, records, content_suite(layout, watchlist, row_bounds)))
+    headers = file_headers(lines, layout)
+    of_headers = checks.run_checks(layout.dataset, column_positions(lines, headers), in_every_header)
+    records = accepted(parse_records(lines, layout, headers))
+    return of_headers.union(checks.run_checks(layout.dataset, records, content_suite(layout, watchlist, row_bounds)))
 
 
 def check_models(models: Mapping[str, DataFrame], watchlist: DataFrame) -> DataFrame:
@@ -119,6 +129,37 @@ def validate_models(warehouse: Warehouse, watchlist: DataFrame) -> ValidationRep
     return save_report(warehouse, check_models(stored_models(warehouse), watchlist))
 
 
+def store_failing_rows(warehouse: Warehouse, watchlist: DataFrame, feed: DataFrame | None = None) -> DataFrame:
+    """Replace `FAILING_ROWS` with the rows that fail a model test, and those of a vendor's feed that lack a value.
+
+    Each comes with its test, its day, user and ticker where its table has them, and all its columns as JSON.
+    """
+    tables, suites = stored_models(warehouse), model_suites(watchlist)
+    if feed is not None:
+        tables["price_feed"], suites["price_feed"] = feed.withColumnRenamed("symbol", "ticker"), complete_bar_suite()
+    if not tables:
+        raise ValidationFailed(f"There are no models under {warehouse.root}")
+
+    def described(name: str) -> DataFrame:
+        def own(*columns: str, kind: str = "string") -> Column:
+            present = (F.col("row")[column] for column in columns if column in tables[name].columns)
+            return next(present, F.lit(None)).cast(kind)
+
+        return checks.offending_rows(name, tables[name], suites[name]).select(
+            "dataset",
+            "check_name",
+            "column_name",
+            own("price_date", "transaction_date", "value_date", kind="date").alias("row_day"),
+            own("user_id").alias("user_id"),
+            own("ticker").alias("ticker"),
+            "bad_value",
+            F.to_json("row", {"ignoreNullFields": "false"}).alias("record"),
+        )
+
+    warehouse.overwrite(FAILING_ROWS, union_all(map(described, tables)))
+    return warehouse.read(FAILING_ROWS)
+
+
 def validate_warehouse(
     warehouse: Warehouse,
     raw: Mapping[Layout, DataFrame],

@@ -139,6 +139,14 @@ def validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_models(warehouse, Inputs(spark, data_dir).watchlist()).results.drop("arguments")
 
 
+@plain_numbers
+def failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that fail a model test, and the vendor's rows that lack a value, each with its test."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    refresh_models(warehouse, read_raw(spark, data_dir))
+    return validation.store_failing_rows(warehouse, inputs.watchlist(), inputs.price_feed())
+
+
 @plain_numbers
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict per dataset and overall from all 74 checks. Models that cannot be built fail theirs."""

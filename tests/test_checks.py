@@ -5,11 +5,13 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import checks
+from ledgerlake.operators import checks, suites
 from ledgerlake.plans.validation import ValidationFailed, check_models, validate_sources
-from ledgerlake.queries.quality import validation_summary
+from ledgerlake.queries.plain_sql import statement
+from ledgerlake.queries.quality import failing_rows, validation_summary
 from ledgerlake.schemas import BARS, TRADES
 from tests.builders import bar, csv_lines, frame, local, rows_of, table
+from tests.comparison import assert_matches_sql
 
 ONE_ROW = {BARS: (1, 1), TRADES: (1, 1)}
 
@@ -98,3 +100,50 @@ def test_a_missing_dataset_fails_after_the_report_is_saved(warehouse, sound_file
     assert ("transactions", 17, 0, "FAILED") in rows_of(report.summary)
     with pytest.raises(ValidationFailed, match="17 checks failed"):
         report.raise_on_failure()
+
+
+def test_nan_is_missing_but_the_text_nan_is_not(spark):
+    rows = frame(spark, number=[1.0, float("nan"), None], text=["NaN", "", None])
+    results = checks.run_checks("any", rows, [checks.not_null("number"), checks.not_null("text")])
+    assert rows_of(results, "column_name", "observed") == [("number", 2), ("text", 1)]
+
+
+def test_having_run_no_check_is_a_failure(spark):
+    assert rows_of(checks.summarize(spark.createDataFrame([], checks.RESULT_SCHEMA))) == [("overall", 0, 0, "FAILED")]
+
+
+def test_every_kind_of_test_gives_as_many_rows_as_it_observes(spark, watchlist):
+    rows = frame(
+        spark,
+        user_id=["u1", "u1", None],
+        value_date=["day"] * 3,
+        total_portfolio_value=[5, 5, -1],
+        stocks_held=[1, 1, 2],
+        ticker=["AAA", "AAA", "ZZZ"],
+    )
+    suite = [
+        *suites.model_suites(watchlist)["fct_daily_portfolio_value"],
+        checks.unique("user_id"),
+        checks.listed_in("ticker", watchlist, "watchlist"),
+        checks.accepted_values("stocks_held", [2]),
+    ]
+    offending = checks.offending_rows("any", rows, suite)
+    assert rows_of(offending, "check_name", "column_name", "bad_value", "row.total_portfolio_value") == [
+        ("accepted_values", "stocks_held", "1", 5),
+        ("accepted_values", "stocks_held", "1", 5),
+        ("accepted_values", "ticker", "ZZZ", -1),
+        ("non_negative", "table", None, -1),
+        ("not_null", "user_id", None, -1),
+        ("unique", "user_id", "u1", 5),
+    ]
+    assert checks.run_checks("any", rows, suite).agg(F.sum("observed")).first()[0] == 6
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_failing_rows_match_sql_and_carry_their_whole_row(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    failing = failing_rows(spark, data_dir)
+    assert_matches_sql(failing.drop("record"), statement("failing_row_keys"), data_dir)
+    for row in failing.collect():
+        record = json.loads(row.record)
+        assert record["ticker"] == row.ticker and row.column_name in {*record, "table"}
