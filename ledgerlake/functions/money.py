@@ -10,6 +10,9 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Enough for any number of shares at any price, summed over many positions.
+WIDE_DIGITS = 36
+
 
 def _div(dividend: Column, divisor: Column) -> Column:
     """Exact division, cut toward zero."""
@@ -21,16 +24,17 @@ def cents(amount: Column) -> Column:
     return (amount * 100).cast("long")
 
 
-def from_cents(whole_cents: Column) -> Column:
-    """A number of cents as an amount, in the widest decimal that Spark still keeps in a machine word."""
-    return (whole_cents * Decimal("0.01")).cast("decimal(18,2)")
+def from_cents(whole_cents: Column, digits: int = 18) -> Column:
+    """A number of cents as an amount, by default in the widest decimal that Spark still keeps in a machine word."""
+    return (whole_cents * Decimal("0.01")).cast(f"decimal({digits},2)")
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The exact quotient of two integers or decimals, rounded with halves away from zero.
 
     Decimal division rounds its own result, so rounding that again can be off by one unit.
-    Cutting the quotient one digit further right cannot. A zero denominator gives null.
+    Cutting the quotient one digit further right cannot. A zero denominator gives null. The quotient's
+    digits must fit a bigint, as those of prices and percentages do; `rounded_mean` has no such limit.
     """
     digits = places + 1
     cut = _div(numerator * 10**digits, F.nullif(denominator, F.lit(0)))
@@ -38,20 +42,25 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
 
 
 def prorate(amount: Column, part: Column, whole: Column) -> Column:
-    """`amount` times `part` over `whole`, all in cents, exactly and with halves away from zero.
+    """`amount` times `part` over `whole`, all whole numbers, ready for exact rounding; null if `whole` is zero.
 
-    The slow decimal division is only needed where the product does not fit a bigint.
+    The result is a multiple of a quarter that lies on the same side of every half as the true quotient. So it rounds
+    to the same whole number, also after whole numbers have been added to it. The slow decimal division is only needed
+    where an operand does not fit a bigint.
     """
-    divisor = F.nullif(whole, F.lit(0))
-    half_cents = F.coalesce(
-        _div(F.try_multiply(amount * 2, part), divisor), _div(amount.cast("decimal(19,0)") * 2 * part, divisor)
-    )
-    return half_cents - _div(half_cents, F.lit(2))
+
+    def quarters(doubled: Column, divisor: Column) -> Column:
+        return _div(doubled, divisor) * 2 + (F.signum(doubled % divisor) * F.signum(divisor)).cast("long")
+
+    divisor = F.when(whole != 0, whole)
+    narrow = quarters(F.try_multiply(amount * 2, part), divisor.try_cast("long"))
+    return F.coalesce(narrow, quarters(amount.cast("decimal(19,0)") * 2 * part, divisor)) * Decimal("0.25")
 
 
 def rounded_mean(value: Column, places: int) -> Column:
     """Aggregate: the exact mean of the non-null values, rounded with halves away from zero."""
-    return rounded_ratio(F.sum(value), F.count(value), places)
+    total, count = F.sum(value), F.when(F.count(value) > 0, F.count(value))
+    return _div(total, count) + rounded_ratio(total % count, count, places)
 
 
 def percent_change(new: Column, old: Column, places: int) -> Column:

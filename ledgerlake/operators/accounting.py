@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import cents, from_cents, or_zero, prorate
+from ledgerlake.functions.money import cents, from_cents, prorate
 from ledgerlake.functions.sides import bought, has_side, is_buy, is_sell, signed_shares, sold
 from ledgerlake.operators.positions import POSITION
 from ledgerlake.toolkit.ordered import OrderedGroups
@@ -34,6 +34,11 @@ def fifo_realized_gains(trades: DataFrame) -> DataFrame:
     order of their starts, every start opens one overlap of the current purchase and the current sale,
     so the work is linear in the number of trades.
     """
+    return _matched_lots(trades).drop("spoken_for")
+
+
+def _matched_lots(trades: DataFrame) -> DataFrame:
+    """`spoken_for` counts the position's first shares that are of the match's own lot, or gone after its sale."""
     lot = F.struct("lot_no", "start", "end", "traded_at", "price_per_share")
     overlaps = (
         _in_time_order(trades)
@@ -61,33 +66,40 @@ def fifo_realized_gains(trades: DataFrame) -> DataFrame:
         matched.alias("matched_shares"),
         F.datediff(sell_date, buy_date).alias("holding_days"),
         (matched * (sale["price_per_share"] - purchase["price_per_share"])).alias("realized_gain"),
+        F.greatest(purchase["end"], sale["end"]).alias("spoken_for"),
     )
 
 
 def wash_sales(trades: DataFrame, within_days: int = 30) -> DataFrame:
     """The days on which a user sold at a loss and bought other shares of the ticker shortly before or after.
 
-    Losses are those of `fifo_realized_gains`. The share of the loss that the replacement shares cover
-    is `loss_at_risk`: an upper bound, since nearby sales may claim the same replacements.
+    Losses are those of `fifo_realized_gains`. Replacements are the shares bought within `within_days` of the sale that
+    belong to no lot sold at that loss, and that are still held after the day's last such sale or are bought later. The
+    share of the loss that they cover is `loss_at_risk`: an upper bound, since nearby sales may claim the same ones.
     """
-    matched, loss_shares = F.col("matched_shares"), F.col("loss_shares")
-    losses = fifo_realized_gains(trades).where((F.col("realized_gain") < 0) & (F.col("holding_days") >= 0))
+    losses = _matched_lots(trades).where((F.col("realized_gain") < 0) & (F.col("holding_days") >= 0))
     purchases = trades.where(is_buy()).select(*POSITION, F.col("transaction_date").alias("sell_date"), "shares_traded")
-    nearby = Window.partitionBy(*POSITION).orderBy(F.unix_date("sell_date")).rangeBetween(-within_days, within_days)
+
+    def bought_through(days_later: int) -> Column:
+        by_day = Window.partitionBy(*POSITION).orderBy(F.unix_date("sell_date"))
+        return F.sum("purchased").over(by_day.rangeBetween(Window.unboundedPreceding, days_later))
+
+    loss_shares = F.col("loss_shares")
+    replacements = bought_through(within_days) - F.greatest(bought_through(-within_days - 1), "spoken_for")
     at_risk = prorate(cents(F.col("loss")), F.least("replacement_shares", loss_shares), loss_shares)
     return (
         losses.unionByName(purchases, allowMissingColumns=True)
         .groupBy(*POSITION, "sell_date")
         .agg(
-            F.sum(matched).alias("loss_shares"),
+            F.sum("matched_shares").alias("loss_shares"),
             (-F.sum("realized_gain")).alias("loss"),
-            or_zero(F.sum(F.when(F.col("holding_days") <= within_days, matched))).alias("sold_again"),
+            F.max("spoken_for").alias("spoken_for"),
             F.sum("shares_traded").alias("purchased"),
         )
-        .withColumn("replacement_shares", F.sum("purchased").over(nearby) - F.col("sold_again"))
+        .withColumn("replacement_shares", replacements)
         .where((loss_shares > 0) & (F.col("replacement_shares") > 0))
         .select(*POSITION, "sell_date", loss_shares, "loss", "replacement_shares")
-        .withColumn("loss_at_risk", from_cents(at_risk))
+        .withColumn("loss_at_risk", from_cents(F.round(at_risk)))
     )
 
 

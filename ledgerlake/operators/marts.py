@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import cents, from_cents, prorate, rounded_mean
+from ledgerlake.functions.money import WIDE_DIGITS, cents, from_cents, prorate, rounded_mean
 from ledgerlake.functions.sides import is_buy, is_sell
 from ledgerlake.operators.positions import POSITION, end_of_day_positions, running_shares, running_shares_since
 from ledgerlake.toolkit.joins import lookup
@@ -106,18 +106,22 @@ def user_pnl(trades: DataFrame, prices: DataFrame) -> DataFrame:
         F.col("cumulative_cost_basis").alias("total_cost_basis"),
         F.col("cumulative_sell_proceeds").alias("total_sell_proceeds"),
     )
-    market, proceeds, total = F.col("market_cents"), F.col("proceeds_cents"), F.col("total_cents")
+    market, cost, proceeds = F.col("market"), cents(F.col("total_cost_basis")), cents(F.col("total_sell_proceeds"))
+    cost_of_sales = F.col("cost_of_sales")
+
+    def amount(in_cents: Column) -> Column:
+        return from_cents(F.round(in_cents), WIDE_DIGITS)
+
     return (
         lookup(positions.where(F.col("shares_held") >= 0), _closes(prices), _TICKER_DAY)
-        .withColumn("market_cents", F.col("shares_held") * cents(F.col("close_price")))
-        .withColumn("proceeds_cents", cents(F.col("total_sell_proceeds")))
-        .withColumn("total_cents", market + proceeds - cents(F.col("total_cost_basis")))
+        .withColumn("market", F.col("shares_held") * cents(F.col("close_price")).cast("decimal(10,0)"))
+        .withColumn("cost_of_sales", prorate(cost, proceeds, market + proceeds))
         .select(
             *positions.columns,
             "close_price",
-            from_cents(market).alias("current_market_value"),
-            from_cents(total).alias("total_pnl"),
-            from_cents(prorate(total, proceeds, market + proceeds)).alias("realized_pnl"),
-            from_cents(prorate(total, market, market + proceeds)).alias("unrealized_pnl"),
+            amount(market).alias("current_market_value"),
+            amount(market + (proceeds - cost)).alias("total_pnl"),
+            amount(proceeds - cost_of_sales).alias("realized_pnl"),
+            amount(market + (cost_of_sales - cost)).alias("unrealized_pnl"),
         )
     )

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import percent_change, rounded_mean, rounded_ratio
+from ledgerlake.functions.money import percent_change, rounded_mean
 from ledgerlake.toolkit.joins import lookup, union_all
 from ledgerlake.toolkit.ordered import OrderedGroups
 
@@ -118,7 +118,7 @@ def trade_summary(trades: DataFrame) -> DataFrame:
             F.count("*").alias("trade_count"),
             F.sum("trade_value").alias("total_value"),
             rounded_mean(F.col("trade_value"), 2).alias("avg_trade_value"),
-            rounded_ratio(F.sum("shares_traded").cast("decimal(19,0)"), F.count("*"), 2).alias("avg_shares"),
+            rounded_mean(F.col("shares_traded").cast("decimal(19,0)"), 2).alias("avg_shares"),
         )
         .orderBy("transaction_type")
     )

@@ -13,7 +13,7 @@ from ledgerlake.functions.numerics import break_even_growth
 from ledgerlake.functions.sides import has_side, notional, signed
 from ledgerlake.operators.bars import daily_closes, trading_calendar
 from ledgerlake.operators.holdings import valued_holdings
-from ledgerlake.operators.periods import close_histories, sum_by_period
+from ledgerlake.operators.periods import by_block, close_histories, sum_by_period
 from ledgerlake.operators.positions import position_totals
 from ledgerlake.toolkit.joins import lookup
 from ledgerlake.toolkit.scratch import cut_lineage
@@ -87,7 +87,7 @@ def portfolio_value_at_risk(trades: DataFrame, bars: DataFrame, scenario_days: i
     )
     losses = F.array_compact(F.flatten(F.collect_list("periods.total")))
     return (
-        sum_by_period(exposures, "user_id", "-exposure * returns[{period}]", F.sum("value").alias("value"))
+        sum_by_period(by_block(exposures), "user_id", "-exposure * returns[{period}]", F.sum("value").alias("value"))
         .groupBy("user_id")
         .agg(F.max("value").alias("portfolio_value"), F.slice(F.sort_array(losses, asc=False), 1, tail).alias("worst"))
         .select(

@@ -33,23 +33,33 @@ def close_histories(closes: DataFrame, final_period: int) -> DataFrame:
     )
 
 
-def sum_by_period(rows: DataFrame, key: str, term: str, *others: Column) -> DataFrame:
-    """Per key, the sum of a term in every period, each row adding to the periods from `period` to `until`.
+def close_blocks(closes: DataFrame, final_period: int) -> DataFrame:
+    """Per ticker and block of periods, `closes`: its last known close in cents for each period, null before any."""
+    histories = close_histories(closes, final_period)
+    spans = histories.withColumns({"period": F.col("priced_since"), "until": F.lit(final_period)})
+    first = F.col("first_period") - F.col("priced_since")
+    in_block = F.array(*(F.get("closes", first + offset) for offset in range(_PERIODS_PER_BLOCK)))
+    return by_block(spans).select("ticker", "first_period", in_block.alias("closes"))
+
+
+def by_block(rows: DataFrame) -> DataFrame:
+    """Each row once for every block of periods between its `period` and `until`, with that block's `first_period`."""
+    size = F.lit(_PERIODS_PER_BLOCK)
+    block_starts = F.sequence(F.col("period") - F.pmod("period", size), F.col("until"), size)
+    return rows.withColumn("first_period", F.explode(block_starts))
+
+
+def sum_by_period(blocks: DataFrame, key: str, term: str, *others: Column) -> DataFrame:
+    """Per key, the sum of a term in every period, each row of `by_block` adding to those from `period` to `until`.
 
     `term` is SQL in which `{period}` stands for the period's number. Instead of a row per period, the
     result has one per block of periods, which spares most hash lookups and shuffled rows. It holds the
     array `periods` of (period, total, terms), where `terms` counts non-null ones, and the `others`.
     """
-    size = _PERIODS_PER_BLOCK
 
     def summary(at: str) -> str:
         own_term = f"IF({at} >= period AND {at} <= until, {term.format(period=at)}, NULL)"
         return f"struct({at} AS period, sum({own_term}) AS total, count({own_term}) AS terms)"
 
-    summaries = ", ".join(summary(f"(first_period + {offset})") for offset in range(size))
-    block_starts = F.sequence(F.col("period") - F.pmod("period", F.lit(size)), F.col("until"), F.lit(size))
-    return (
-        rows.withColumn("first_period", F.explode(block_starts))
-        .groupBy(key, "first_period")
-        .agg(F.expr(f"array({summaries})").alias("periods"), *others)
-    )
+    summaries = ", ".join(summary(f"(first_period + {offset})") for offset in range(_PERIODS_PER_BLOCK))
+    return blocks.groupBy(key, "first_period").agg(F.expr(f"array({summaries})").alias("periods"), *others)

@@ -61,9 +61,11 @@ def test_rounded_ratio_is_exact(spark, pairs, places):
 def test_prorating_is_exact_at_ties_and_beyond_the_range_of_a_bigint(spark):
     cases = [(1, 1, 2), (-1, 1, 2), (3, 1, -2), (7, 1, 3), (-8, 1, 3), (10**15 + 1, 10**15, 2 * 10**15), (5, 5, 0)]
     amounts, parts, wholes = map(list, zip(*cases))
-    shares = frame(spark, a=amounts, p=parts, w=wholes).select(prorate(F.col("a"), F.col("p"), F.col("w")))
-    expected = [half_away_from_zero(Fraction(a * p, w), 0) if w else None for a, p, w in cases]
-    assert [row[0] for row in shares.collect()] == expected
+    share = prorate(F.col("a"), F.col("p"), F.col("w"))
+    for base in (0, -9, 9):
+        rounded = frame(spark, a=amounts, p=parts, w=wholes).select(F.round(base + share))
+        expected = [half_away_from_zero(base + Fraction(a * p, w), 0) if w else None for a, p, w in cases]
+        assert [row[0] for row in rounded.collect()] == expected
 
 
 @batches
