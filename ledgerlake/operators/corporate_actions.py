@@ -1,55 +1,124 @@
-"""Dividends and splits. The vendor's feed reports them, but the load keeps only prices and volumes."""
+"""Dividends and splits. The vendor reports them, but the load keeps only prices and volumes.
+
+`reports` are vendor rows with download_id, symbol, date, dividends and stock_splits. Every download repeats and may
+revise the events so far.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.conversion import to_feed_timestamp
-from ledgerlake.operators.bars import TICKER_DAY, daily_closes
+from ledgerlake.functions.money import or_zero
+from ledgerlake.functions.times import month_number
+from ledgerlake.operators.bars import TICKER_DAY, along_series, daily_closes
 from ledgerlake.operators.positions import POSITION, end_of_day_positions
-from ledgerlake.toolkit.joins import lookup
+from ledgerlake.toolkit.joins import broadcast_if_small, lookup
+from ledgerlake.toolkit.scratch import cut_lineage
+
+_AMOUNTS = {"dividend": "dividends", "split_ratio": "stock_splits"}
+
 
+def announced_events(reports: DataFrame) -> DataFrame:
+    """(ticker, ex_date, dividend, split_ratio) for the days with either; the other may be null.
 
-def _announced(feed: DataFrame, column: str) -> DataFrame:
-    """(ticker, ex_date, amount) wherever the latest download that states the column gives a positive amount."""
+    Each is taken on its own from the latest download that states it, the greater of two, and rounded to four places,
+    which removes single-precision noise. Zero withdraws an event. A null, NaN or negative amount states nothing, and
+    nor does a row with an unreadable date.
+    """
     ex_date = to_feed_timestamp(F.col("date")).cast("date")
+    latest = {}
+    for name, column in _AMOUNTS.items():
+        amount = F.when(F.col(column) >= 0, F.col(column).try_cast("decimal(18,4)"))
+        latest[name] = F.max(F.when(amount.isNotNull(), F.struct("download_id", amount.alias("amount"))))["amount"]
     return (
-        feed.select("download_id", F.col("symbol").alias("ticker"), ex_date.alias("ex_date"), column)
-        .dropna()
-        .groupBy("ticker", "ex_date")
-        .agg(F.max(F.struct("download_id", column))[column].alias("amount"))
-        .where(F.col("amount") > 0)
+        reports.where(ex_date.isNotNull())
+        .groupBy(F.col("symbol").alias("ticker"), ex_date.alias("ex_date"))
+        .agg(*(F.when(amount > 0, amount).alias(name) for name, amount in latest.items()))
+        .dropna("all", subset=list(_AMOUNTS))
     )
 
 
-def dividend_income(trades: DataFrame, feed: DataFrame) -> DataFrame:
-    """What each dividend pays each user, on the shares held when its ex-dividend day begins."""
-    dividends = _announced(feed, "dividends")
+def dividend_income(trades: DataFrame, reports: DataFrame) -> DataFrame:
+    """What each dividend pays each user, to the cent, on the shares held when its ex-dividend day begins.
+
+    A holding only meets the dividends of the quarters through which it lasts.
+    """
+    ex_date, shares = F.col("ex_date"), F.col("cumulative_shares")
+    dividends = announced_events(reports).where(F.col("dividend").isNotNull())
+    dividends = cut_lineage(dividends.select("ticker", ex_date, "dividend", _quarter(ex_date).alias("quarter")))
+    paying = dividends.groupBy("ticker").agg(F.min(ex_date).alias("first"), F.max(ex_date).alias("last"))
+    paying = broadcast_if_small(paying)
+
     next_change = F.lead("transaction_date").over(Window.partitionBy(*POSITION).orderBy("transaction_date"))
-    shares, ex_date = F.col("cumulative_shares"), F.col("ex_date")
-    held = end_of_day_positions(lookup(trades, dividends, ["ticker"], "left_semi")).withColumn("until", next_change)
+    held = end_of_day_positions(lookup(trades, paying, ["ticker"], "left_semi")).withColumn("until", next_change)
+    since, until = F.greatest(F.date_add("transaction_date", 1), "first"), F.least("until", "last")
+    by_quarter = (
+        lookup(held.where(shares > 0), paying, ["ticker"])
+        .where(since <= until)
+        .withColumn("quarter", F.explode(F.sequence(_quarter(since), _quarter(until))))
+    )
     return (
-        lookup(held.where(shares > 0), dividends, ["ticker"])
-        .where((F.col("transaction_date") < ex_date) & (F.coalesce("until", ex_date) >= ex_date))
-        .select(*POSITION, ex_date, shares.alias("shares_held"), F.col("amount").alias("dividend"))
-        .withColumn("income", F.col("shares_held") * F.col("dividend"))
+        lookup(by_quarter, broadcast_if_small(dividends), ["ticker", "quarter"])
+        .where(ex_date.between(since, until))
+        .select(*POSITION, ex_date, shares.alias("shares_held"), F.col("dividend").alias("dividend_per_share"))
+        .withColumn("income", F.round(F.col("shares_held") * F.col("dividend_per_share"), 2))
     )
 
 
-def split_adjusted_closes(bars: DataFrame, feed: DataFrame) -> DataFrame:
-    """Daily closes divided by every later split in the feed.
+def _quarter(day: Column) -> Column:
+    return F.floor(month_number(day) / 3)
+
+
+def split_adjusted_closes(bars: DataFrame, reports: DataFrame) -> DataFrame:
+    """Daily closes divided by every later split.
 
     The vendor restates its whole history after a split, but an incremental load keeps each close on the
     scale of its own day. `audits.feed_restatements` shows the difference; this removes it.
     """
-    splits = _announced(feed, "stock_splits").withColumnRenamed("ex_date", "price_date")
     backwards = Window.partitionBy("ticker").orderBy(F.unix_date("price_date").desc())
-    later = backwards.rangeBetween(Window.unboundedPreceding, -1)
+    later = F.product("split_ratio").over(backwards.rangeBetween(Window.unboundedPreceding, -1))
     return (
-        daily_closes(bars)
-        .unionByName(splits, allowMissingColumns=True)
-        .select(*TICKER_DAY, "close_price", F.coalesce(F.product("amount").over(later), F.lit(1)).alias("split_factor"))
+        _closes_and_events(bars, reports)
+        .select(*TICKER_DAY, "close_price", F.coalesce(later, F.lit(1)).alias("split_factor"))
         .where(F.col("close_price").isNotNull())
         .withColumn("adjusted_close", F.col("close_price") / F.col("split_factor"))
     )
+
+
+def total_returns(bars: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each ticker's daily growth and its index from 100, with dividends reinvested and splits applied.
+
+    Closes are taken as unadjusted. An event takes effect on the ticker's first day with a close that is not before it;
+    those up to its first such day, or after its last, are ignored.
+    """
+    backwards = Window.partitionBy("ticker").orderBy(F.desc("price_date"))
+    next_close_day = F.min(F.when(F.col("close_price").isNotNull(), F.col("price_date"))).over(backwards)
+    days = (
+        _closes_and_events(bars, reports)
+        .withColumn("price_date", next_close_day)
+        .where(F.col("price_date").isNotNull())
+        .groupBy(*TICKER_DAY)
+        .agg(
+            F.max("close_price").alias("close_price"),
+            F.sum("dividend").alias("dividend"),
+            F.product("split_ratio").alias("split_ratio"),
+        )
+        .withColumn("previous", F.lag("close_price").over(along_series()))
+    )
+    has_previous = F.col("previous").isNotNull()
+    worth = F.col("split_ratio") * (F.col("close_price") + F.col("dividend"))
+    return (
+        days.withColumn("dividend", or_zero(F.when(has_previous, F.col("dividend"))))
+        .withColumn("split_ratio", F.coalesce(F.when(has_previous, F.col("split_ratio")), F.lit(1.0)))
+        .withColumn("growth", worth / F.col("previous"))
+        .withColumn("return_index", F.product(F.coalesce("growth", F.lit(100.0))).over(along_series()))
+        .drop("previous")
+    )
+
+
+def _closes_and_events(bars: DataFrame, reports: DataFrame) -> DataFrame:
+    """At most two rows per ticker and calendar day: its close, and its events."""
+    events = announced_events(reports).withColumnRenamed("ex_date", "price_date")
+    return daily_closes(bars).drop("consumed_at").unionByName(events, allowMissingColumns=True)

@@ -24,7 +24,13 @@ def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 @plain_numbers
 def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily closes adjusted for later splits."""
-    return corporate_actions.split_adjusted_closes(read_bars(spark, data_dir), Inputs(spark, data_dir).price_feed())
+    return corporate_actions.split_adjusted_closes(read_bars(spark, data_dir), Inputs(spark, data_dir).vendor_reports())
+
+
+@plain_numbers
+def total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's daily total return index, with dividends reinvested and splits applied."""
+    return corporate_actions.total_returns(read_bars(spark, data_dir), Inputs(spark, data_dir).vendor_reports())
 
 
 @plain_numbers

@@ -102,8 +102,8 @@ def average_cost_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @plain_numbers
 def dividend_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each dividend in the vendor's feed pays each holder."""
-    return corporate_actions.dividend_income(read_trades(spark, data_dir), Inputs(spark, data_dir).price_feed())
+    """What each dividend that the vendor reports pays each holder."""
+    return corporate_actions.dividend_income(read_trades(spark, data_dir), Inputs(spark, data_dir).vendor_reports())
 
 
 @plain_numbers

@@ -44,6 +44,13 @@ SCHEMAS = {
         "dividends": pa.float64(),
         "stock_splits": pa.float64(),
     },
+    "corporate_actions": {
+        "download_id": _WHOLE,
+        "symbol": _TEXT,
+        "date": _TEXT,
+        "dividends": pa.float64(),
+        "stock_splits": pa.float64(),
+    },
     "price_csv": _LINES,
     "trade_csv": _LINES,
     "price_messages": _MESSAGES,
@@ -87,6 +94,15 @@ def write_awkward_folder(folder: Path, seed: int = 0) -> None:
         records = [_as_damaged_text(rng, dict(zip(columns, row))) for row in recent]
         write_table(folder, f"{kind}_csv", _csv_lines(rng, columns, records))
         write_table(folder, f"{kind}_messages", _messages(rng, records))
+    write_table(folder, "corporate_actions", _corporate_actions(rng))
+
+
+def _corporate_actions(rng: random.Random) -> list[list]:
+    amounts = [0.0, 0.0, 0.23999999463558197, 0.1275, 1.5, -1.0, None, float("nan")]
+    dates = [f"{FIRST_DAY + dt.timedelta(day, hours=23)}-05:00" for day in range(-9, DAYS + 9, 9)]
+    dates += [None, "rate limit", "2025-02-30 00:00:00"]
+    downloads = rng.choices([-3, -2, -1], k=200)
+    return [[download, rng.choice(TICKERS), rng.choice(dates), *rng.choices(amounts, k=2)] for download in downloads]
 
 
 def _landing(rng: random.Random, moment: dt.datetime) -> dt.datetime:

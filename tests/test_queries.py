@@ -16,6 +16,7 @@ SLICED = [
     "daily_portfolio_value",
     "trade_rule_audit",
     "fifo_realized_gains",
+    "wash_sales",
     "average_cost_positions",
     "ma_signal",
     "daily_price_change",
@@ -33,6 +34,11 @@ SENSITIVE_TO_EMPTY = [
     "money_weighted_return",
     "portfolio_value_at_risk",
     "correlated_peers",
+    "total_returns",
+    "dividend_income",
+    "stream_positions",
+    "stream_trade_windows",
+    "stream_trade_bar_join",
     "copy_trading_groups",
     "reload_trades",
     "stream_ingest_all",
