@@ -2,7 +2,8 @@
 
 A fixed limit on the close's move misses a 10% jump in a placid stock, and any damage to the open, the
 range or the volume. The model is each ticker's median and quantile spread of four measures, which the
-corrupt bars themselves hardly shift.
+corrupt bars themselves hardly shift. The shorter a ticker's history, the more its norms lean on those of
+the whole market, so every bar gets a score.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import growth, percent_change
 from ledgerlake.operators.bars import TICKER_DAY, along_series, current_bars
 from ledgerlake.operators.monitors import ANOMALY_THRESHOLD_PCT
+from ledgerlake.toolkit.joins import broadcast_if_small, lookup
 from ledgerlake.toolkit.scratch import cut_lineage
 
 PRICE_MEASURES = ("return", "intraday_move", "range")
@@ -22,62 +24,88 @@ MEASURES = (*PRICE_MEASURES, "volume")
 _DECILE_SPAN = 2.563
 # The least deviation assumed: for price measures as a share of the close, and for log volume.
 _MIN_PRICE_DEVIATION, _MIN_VOLUME_DEVIATION = 0.002, 0.1
+# A close is odd only if it is far from each of so many earlier ones. Coming back from a spike is not odd.
+_EARLIER_CLOSES = 3
 
 
-def bar_measures(bars: DataFrame) -> DataFrame:
-    """The current bar of each ticker and day, as scale-free measures."""
-    close, previous = F.col("close_price"), F.lag("close_price").over(along_series())
-    return current_bars(bars).select(
-        *TICKER_DAY,
-        close,
-        percent_change(close, previous, 2).alias("pct_change"),
-        F.log(growth(close, previous)).alias("return"),
-        growth(close - F.col("open_price"), close).alias("intraday_move"),
-        growth(F.col("high_price") - F.col("low_price"), close).alias("range"),
+def _with_earlier_closes(bars: DataFrame) -> DataFrame:
+    """The current bar of each ticker and day, with the closes before it, the nearest first."""
+    earlier = (F.lag("close_price", back).over(along_series()) for back in range(1, _EARLIER_CLOSES + 1))
+    return current_bars(bars).withColumn("earlier", F.array(*earlier))
+
+
+def _measures(previous_close: Column) -> dict[str, Column]:
+    """A bar as scale-free measures."""
+    close = F.col("close_price")
+    return {
+        "return": F.log(growth(close, previous_close)),
+        "intraday_move": growth(close - F.col("open_price"), close),
+        "range": growth(F.col("high_price") - F.col("low_price"), close),
         # Like a logarithm, but defined for the zero and negative volumes that should stand out.
-        (F.signum("volume") * F.log1p(F.abs(F.col("volume").cast("double")))).alias("volume"),
-    )
+        "volume": F.signum("volume") * F.log1p(F.abs(F.col("volume").cast("double"))),
+    }
 
 
-def fit_bar_norms(measures: DataFrame, model_path: str, min_bars: int = 20) -> None:
-    """Save the centre and deviation of each measure for every ticker with enough bars."""
+def _fit_norms(series: DataFrame, model_path: str, prior_bars: float) -> None:
     # A penny stock cannot move by less than a cent.
     price_floor = F.greatest(F.lit(_MIN_PRICE_DEVIATION), 0.01 / F.median("close_price"))
 
-    def norm(name: str) -> Column:
-        deciles = F.percentile(name, [0.1, 0.5, 0.9])
+    def own_norm(name: str, measure: Column) -> Column:
+        deciles = F.percentile(measure, [0.1, 0.5, 0.9])
+        deviation = (deciles[2] - deciles[0]) / _DECILE_SPAN
         floor = price_floor if name in PRICE_MEASURES else F.lit(_MIN_VOLUME_DEVIATION)
-        deviation = F.greatest((deciles[2] - deciles[0]) / _DECILE_SPAN, floor)
-        return F.struct(deciles[1].alias("centre"), deviation.alias("deviation")).alias(f"{name}_norm")
+        parts = {"bars": F.count(measure), "centre": deciles[1], "deviation": deviation, "floor": floor}
+        return F.struct(*(value.alias(part) for part, value in parts.items())).alias(name)
+
+    measures = _measures(F.col("earlier")[0])
+    own = cut_lineage(series.groupBy("ticker").agg(*(own_norm(*named) for named in measures.items())))
+    leaning = [(name, "deviation") for name in MEASURES] + [(name, "centre") for name in PRICE_MEASURES]
+    # Rounding bounds the number of distinct values that an exact median has to keep.
+    medians = (F.percentile(F.round(F.col(name)[part], 4), 0.5, F.col(name)["bars"]) for name, part in leaning)
+    market = dict(zip(leaning, own.agg(*medians).first()))
 
-    norms = measures.groupBy("ticker").agg(F.count("*").alias("bars"), *map(norm, MEASURES))
-    norms.where(F.col("bars") >= min_bars).write.parquet(f"{model_path}/norms")
+    def leaned(name: str, part: str) -> Column:
+        bars, value = F.col(name)["bars"], F.col(name)[part]
+        usual = F.lit(market.get((name, part))).cast("double")
+        return F.coalesce(F.try_divide(bars * value + prior_bars * usual, bars + prior_bars), value, usual)
 
+    def norm(name: str) -> Column:
+        deviation = F.greatest(leaned(name, "deviation"), F.col(name)["floor"])
+        return F.struct(leaned(name, "centre").alias("centre"), deviation.alias("deviation")).alias(f"{name}_norm")
 
-def score_bars(measures: DataFrame, model_path: str, threshold: float = 6.0) -> DataFrame:
-    """Each bar's largest distance from its ticker's norms, in deviations; null for a ticker without norms.
+    own.select("ticker", *map(norm, MEASURES)).write.parquet(f"{model_path}/norms")
 
-    `is_suspect` marks a score beyond the threshold, and `escapes_fixed_rule` the suspects whose close
-    moved too little for the price anomaly monitor to see.
-    """
+
+def _score(bars: DataFrame, series: DataFrame, model_path: str, threshold: float) -> DataFrame:
+    by_baseline = [_measures(F.col("earlier")[back]) for back in range(_EARLIER_CLOSES)]
 
     def distance(name: str) -> Column:
         norm = F.col(f"{name}_norm")
-        score = F.abs(F.col(name) - norm["centre"]) / norm["deviation"]
+        gaps = [F.abs(measures[name] - norm["centre"]) for measures in by_baseline]
+        score = (F.least(*gaps) if name == "return" else gaps[0]) / norm["deviation"]
         return F.when(score.isNotNull(), F.struct(score.alias("score"), F.lit(name).alias("oddest_measure")))
 
-    is_suspect = F.coalesce(F.col("score") > threshold, F.lit(False))
+    norms = broadcast_if_small(bars.sparkSession.read.parquet(f"{model_path}/norms"))
+    moved = percent_change(F.col("close_price"), F.col("earlier")[0], 2).alias("pct_change")
+    is_suspect = F.col("score") > threshold
     caught = F.coalesce(F.abs("pct_change") > ANOMALY_THRESHOLD_PCT, F.lit(False))
     return (
-        measures.join(measures.sparkSession.read.parquet(f"{model_path}/norms"), "ticker", "left")
+        lookup(lookup(bars, series.select(*TICKER_DAY, "earlier"), TICKER_DAY), norms, ["ticker"])
         .withColumn("worst", F.greatest(*map(distance, MEASURES)))
-        .select(*TICKER_DAY, "close_price", "pct_change", "worst.*")
+        .select(*TICKER_DAY, "consumed_at", "close_price", moved, "worst.*")
+        .fillna(0.0, "score")
         .withColumns({"is_suspect": is_suspect, "escapes_fixed_rule": is_suspect & ~caught})
     )
 
 
-def bar_anomalies(bars: DataFrame, model_path: str, threshold: float = 6.0) -> DataFrame:
-    """Fit the norms on all bars and score each of them."""
-    measures = cut_lineage(bar_measures(bars))
-    fit_bar_norms(measures, model_path)
-    return score_bars(measures, model_path, threshold)
+def bar_anomalies(bars: DataFrame, model_path: str, threshold: float = 6.0, prior_bars: float = 5.0) -> DataFrame:
+    """Every bar's largest distance from its ticker's norms, in deviations; 0 if it has nothing to measure.
+
+    The norms are fitted on the current bar of each day and saved under `model_path`; repeated and superseded bars are
+    scored too. The market's norms count for `prior_bars` of a ticker's own, except for the usual volume, which tickers
+    do not have in common. `is_suspect` marks a score beyond the threshold, and `escapes_fixed_rule` the suspects whose
+    close moved too little for the price anomaly monitor to see.
+    """
+    series = cut_lineage(_with_earlier_closes(bars))
+    _fit_norms(series, model_path, prior_bars)
+    return _score(bars, series, model_path, threshold)

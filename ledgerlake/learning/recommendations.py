@@ -22,8 +22,6 @@ from ledgerlake.toolkit.joins import lookup
 from ledgerlake.toolkit.ordered import OrderedGroups
 from ledgerlake.toolkit.scratch import cut_lineage
 
-# How many of a user's preceding first purchases count as shortly before.
-_CONTEXT = 3
 # Imagined buyers who bought nothing else; they keep a rarely bought ticker from suggesting strongly.
 _SHRINKAGE = 30
 
@@ -38,10 +36,13 @@ def _ranked(rows: DataFrame, keys: Sequence[str], best_first: str) -> DataFrame:
     return ordered.running_sum(position=F.lit(1)).to_frame().drop("negated")
 
 
-def fit_recommender(owned: DataFrame, model_path: str) -> None:
-    """Save each ticker's ranked suggestions and the overall popularity ranking."""
+def fit_recommender(owned: DataFrame, model_path: str, look_back: int = 3) -> None:
+    """Save each ticker's ranked suggestions and the overall popularity ranking.
+
+    A user's `look_back` preceding first purchases count as made shortly before.
+    """
     history = OrderedGroups.of(owned, ["user_id"], ["first_bought", "ticker"])
-    context = [f"bought_{back}_before" for back in range(1, _CONTEXT + 1)]
+    context = [f"bought_{back}_before" for back in range(1, look_back + 1)]
     for back, name in enumerate(context, start=1):
         history = history.lag(name, F.col("ticker"), back)
     neighbours = history.to_frame().select(F.col("ticker").alias("src"), F.explode(F.array(*context)).alias("dst"))

@@ -43,5 +43,5 @@ def trader_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @plain_numbers
 def bar_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current bar's distance from what is normal for its ticker."""
+    """Every valid bar's distance from what is normal for its ticker."""
     return bar_anomalies.bar_anomalies(read_bars(spark, data_dir), scratch_path(spark, "bar-norms"))

@@ -174,18 +174,25 @@ def test_corrupt_bars_below_the_fixed_limit_stand_out(spark, tmp_path):
             close = round(100 * (1 + rng.uniform(-swing, swing)), 2)
             high, low = (round(close * (1 + sign * rng.uniform(0, swing)), 2) for sign in (1, -1))
             rows[ticker, day] = [day, ticker, low, high, low, close, rng.randint(900, 1100), LANDED]
-    # Damage made up for the test: a close 10% too high, a volume in the wrong unit, and a tenfold close.
-    rows["CALM", "2024-03-28"][5] = 110
-    rows["CALM", "2024-02-10"][6] *= 1000
-    rows["WILD", "2024-03-28"][5] = 1000
+    for day in range(1, 11):
+        rows["SHORT", day] = [f"2024-03-{day:02}", "SHORT", 50, 50.1, 49.9, 50 + day % 2 / 10, 1000 + day, LANDED]
     rows["NEW", "2024-03-28"] = ["2024-03-28", "NEW", None, None, None, 5, None, LANDED]
+    # Damage made up for the test: a close 10% too high, volumes in the wrong unit, a tenfold close, and a bad
+    # close that a later bar has since replaced.
+    rows["CALM", "2024-03-12"][5] = 110
+    rows["CALM", "2024-02-10"][6] *= 1000
+    rows["SHORT", 5][6] *= 1000
+    rows["WILD", "2024-02-20"][5] = 1000
+    rows["CALM", "superseded"] = ["2024-01-15", "CALM", 100, 100, 100, 88, 1000, "2024-01-16"]
 
     scored = bar_anomalies.bar_anomalies(valid_bars(table(spark, "raw_prices", rows.values())), str(tmp_path))
-    assert scored.count() == len(rows)
+    assert scored.where("score >= 0").count() == len(rows)
     assert rows_of(scored.where("is_suspect"), "ticker", "price_date", "escapes_fixed_rule") == [
+        ("CALM", "2024-01-15", True),
         ("CALM", "2024-02-10", True),
-        ("CALM", "2024-03-28", True),
-        ("WILD", "2024-03-28", False),
+        ("CALM", "2024-03-12", True),
+        ("SHORT", "2024-03-05", True),
+        ("WILD", "2024-02-20", False),
     ]
 
 
