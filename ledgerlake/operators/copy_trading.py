@@ -3,7 +3,8 @@
 An order is a purchase's ticker, time and price, and two accounts are linked if they placed the same
 order on enough days. Pairing up the buyers of an order is only affordable while they are few. For
 crowded orders, accounts that share all of them form a cohort, which its leader stands in for and whose
-links are counted by its size; prefix filtering then keeps the most crowded orders from pairing leaders.
+links are counted by its size. Leaders are paired on signatures of orders from two different days, which
+crowds that merely overlap hardly share. The few with too many orders for that are paired by prefix filtering.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from ledgerlake.toolkit.session import shuffle_partitions
 # An order gets another salt for every so many buyers.
 _BUYERS_PER_SALT = 256
 
+# An account's signatures grow with the square of its crowded orders, so only those with at most so many get any.
+_SIGNED_ORDERS = 24
+
 
 def copy_trading_groups(trades: DataFrame, min_days: int = 3, crowd_size: int = 32) -> DataFrame:
     """Groups of accounts joined by chains of links, with each account's number of direct links.
@@ -63,14 +67,16 @@ def _shared_orders(trades: DataFrame) -> DataFrame:
     return lookup(orders, shared, order).select("user_id", F.struct(*order).alias("order"), day.alias("day"), "buyers")
 
 
-def _partners(orders: DataFrame) -> DataFrame:
-    """(src, dst, day) for two buyers of one order. The work on a large order is salted over several tasks."""
+def _partners(orders: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """(src, dst, day) for two buyers of one order, one of them in `others` if given. A large order is salted."""
     salts = F.ceil(F.col("buyers") / _BUYERS_PER_SALT)
     every_salt, own_salt = F.explode(F.sequence(F.lit(0), salts - 1)), F.pmod(F.xxhash64("user_id"), salts)
-    left = orders.select(F.col("user_id").alias("src"), "order", "day", every_salt.alias("salt"))
-    right = orders.select(F.col("user_id").alias("dst"), "order", own_salt.alias("salt"))
+    copied, distinct = (orders, "one < other") if others is None else (others, "one != other")
+    left = copied.select(F.col("user_id").alias("one"), "order", "day", every_salt.alias("salt"))
+    right = orders.select(F.col("user_id").alias("other"), "order", own_salt.alias("salt"))
     spread = left.repartition(shuffle_partitions(orders.sparkSession), "order", "salt")
-    return spread.join(right, ["order", "salt"]).where(F.col("src") < F.col("dst")).select("src", "dst", "day")
+    pairs = spread.join(right, ["order", "salt"]).where(distinct)
+    return pairs.select(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"), "day")
 
 
 def _links(pair_days: DataFrame, min_days: int) -> DataFrame:
@@ -97,7 +103,33 @@ def _cohorts(crowded: DataFrame, min_days: int) -> DataFrame:
 
 
 def _candidate_pairs(orders: DataFrame, min_days: int) -> DataFrame:
-    """A superset of the pairs that these orders link, by prefix filtering.
+    """A superset of the pairs that these orders link."""
+    if min_days < 2:
+        return _partners(orders).select("src", "dst").distinct()
+    orders = cut_lineage(lookup(orders, orders.groupBy("user_id").count(), ["user_id"]))
+    is_busy = F.col("count") > _SIGNED_ORDERS
+    pairs = _partners(_shared_signatures(orders.where(~is_busy)))
+    if not orders.where(is_busy).isEmpty():
+        prefixes = cut_lineage(_prefixes(orders, min_days))
+        pairs = pairs.union(_partners(prefixes, prefixes.where(is_busy)))
+    return pairs.select("src", "dst").distinct()
+
+
+def _shared_signatures(orders: DataFrame) -> DataFrame:
+    """Like `_shared_orders`, with an account's orders of two different days standing for one order."""
+    listed = orders.groupBy("user_id").agg(F.collect_list(F.struct("day", F.xxhash64("order"))).alias("orders"))
+    signatures = (
+        listed.withColumn("first", F.explode("orders"))
+        .withColumn("second", F.explode("orders"))
+        .where(F.col("first.day") < F.col("second.day"))
+        .select("user_id", F.xxhash64("first", "second").alias("order"), "first.day")
+    )
+    shared = signatures.groupBy("order").agg(F.count("*").alias("buyers")).where(F.col("buyers") > 1)
+    return lookup(signatures, shared, ["order"])
+
+
+def _prefixes(orders: DataFrame, min_days: int) -> DataFrame:
+    """Orders among which every linked pair has one in common.
 
     With orders sorted by popularity, the least popular order that a linked pair shares is followed, in
     both accounts, by orders on enough other days. The most popular orders need not be paired up.
@@ -112,19 +144,27 @@ def _candidate_pairs(orders: DataFrame, min_days: int) -> DataFrame:
         .where(F.col("days") == min_days)
         .select("user_id", "cutoff")
     )
-    prefixes = lookup(orders, cutoffs, ["user_id"]).where(popularity <= F.col("cutoff"))
-    return _partners(prefixes).select("src", "dst").distinct()
+    return lookup(orders, cutoffs, ["user_id"]).where(popularity <= F.col("cutoff"))
 
 
 def _days_in_common(pairs: DataFrame, orders: DataFrame) -> DataFrame:
-    """(src, dst, day) for every order both accounts placed, walking the account with fewer orders."""
+    """(src, dst, day) for every order both accounts placed, walking the account with fewer orders.
+
+    That account's orders are copied to a salt for every so many of its pairs.
+    """
     sizes = orders.groupBy("user_id").count()
     src_has_fewer = F.col("src_orders") <= F.col("dst_orders")
     for end in ("src", "dst"):
         pairs = lookup(pairs, sizes.toDF(end, f"{end}_orders"), [end])
+    pairs = cut_lineage(pairs.withColumn("user_id", F.when(src_has_fewer, F.col("src")).otherwise(F.col("dst"))))
+    salts = pairs.groupBy("user_id").agg(F.ceil(F.count("*") / _BUYERS_PER_SALT).alias("salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    walked = lookup(orders, salts, ["user_id"]).select("user_id", "order", "day", every_salt.alias("salt"))
     return (
-        pairs.withColumn("user_id", F.when(src_has_fewer, F.col("src")).otherwise(F.col("dst")))
-        .join(orders, "user_id")
+        lookup(pairs, salts, ["user_id"])
+        .withColumn("salt", F.pmod(F.xxhash64("src", "dst"), "salts"))
+        .repartition(shuffle_partitions(pairs.sparkSession), "user_id", "salt")
+        .join(walked, ["user_id", "salt"])
         .withColumn("user_id", F.when(src_has_fewer, F.col("dst")).otherwise(F.col("src")))
         .join(orders, ["user_id", "order"], "left_semi")
         .select("src", "dst", "day")

@@ -59,9 +59,11 @@ class OrderedGroups:
 
     def regrouped(self, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Continue in any order under the same or finer keys, which cannot be hot unless these were."""
-        if self.sliced:
-            return OrderedGroups.of(cut_lineage(self.to_frame()), keys, order)
-        return OrderedGroups(self.rows, keys, order, sliced=False)
+        if not self.sliced:
+            return OrderedGroups(self.rows, keys, order, sliced=False)
+        once_hot = OrderedGroups.of(cut_lineage(self._hot_rows().drop(_SLICE)), keys, order)
+        never_hot = self.rows.where(F.col(_SLICE).isNull()).drop(_SLICE)
+        return replace(once_hot, rows=once_hot.rows.unionByName(never_hot, allowMissingColumns=True))
 
     def ordered_by(self, *order: str) -> OrderedGroups:
         """Continue in an order that agrees with the present one and settles its ties."""

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import copy_trading
 from ledgerlake.operators.copy_trading import copy_trading_groups
 from ledgerlake.operators.rotation import ticker_rotation_rank
 from ledgerlake.operators.staging import valid_trades
@@ -58,6 +59,22 @@ def test_neither_crowd_threshold_nor_salting_changes_the_groups(spark, monkeypat
     assert rows_of(groups) == expected
 
 
+@pytest.mark.parametrize("signed_orders", [4, 24])
+def test_crowds_that_overlap_in_part_are_not_paired_up(spark, monkeypatch, signed_orders):
+    monkeypatch.setattr(copy_trading, "_SIGNED_ORDERS", signed_orders)
+    rng, accounts = random.Random(2), 600
+    orders = [(f"2024-01-{day:02} 10:00:00", ticker) for day in range(1, 21) for ticker in "AB"]
+    purchases = [
+        trade(moment, f"u{user:03}", ticker, 1)
+        for user in range(accounts)
+        for moment, ticker in rng.sample(orders, 9 if user % 100 == 0 else 4)
+    ]
+    trades = valid_trades(table(spark, "raw_trades", purchases))
+    assert rows_of(copy_trading_groups(trades)) == brute_force_groups(purchases)
+    # A third of all pairs of accounts share an order.
+    assert copy_trading._candidate_pairs(copy_trading._shared_orders(trades), 3).count() < 0.06 * accounts**2 / 2
+
+
 def test_a_huge_crowd_is_counted_without_being_paired_up(spark):
     accounts = 40_000
     purchases = spark.range(accounts * 3).selectExpr(
