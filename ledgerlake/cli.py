@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.suites import DEFAULT_ROW_BOUNDS, RowBounds
-from ledgerlake.plans import exports, loading, models, monitoring, nightly, routes, validation
+from ledgerlake.plans import exports, loading, models, monitoring, nightly, restatement, routes, validation
 from ledgerlake.queries.catalog import all_queries
 from ledgerlake.schemas import BARS, LAYOUTS, TRADES, Layout
 from ledgerlake.sources.csv_files import read_lines
@@ -25,6 +25,14 @@ from ledgerlake.toolkit.session import build_session
 
 log = logging.getLogger("ledgerlake")
 
+_EXPECTED_FAILURES = (
+    validation.ValidationFailed,
+    models.BuildFailed,
+    nightly.StepFailed,
+    exports.NoReadableFeed,
+    FileNotFoundError,
+)
+
 
 def _file_paths(args: Namespace) -> dict[Layout, str]:
     return {BARS: args.price_files, TRADES: args.trade_files}
@@ -114,16 +122,27 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
-    """Stage again the days on which staging has missed late or corrected rows."""
+    """Stage again the days on which staging has missed late or corrected rows, and rebuild the marts."""
     warehouse = Warehouse(spark, args.warehouse)
     for layout, raw in _raw_tables(warehouse, args).items():
         model = models.STAGING[layout]
         log.info("Repaired %d days of %s", models.repair_staging(warehouse, model, raw).count(), model.name)
+    models.rebuild_marts(warehouse)
+
+
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Carry newly landed rows into the live portfolio values, and log every figure that changes."""
+    warehouse = Warehouse(spark, args.warehouse)
+    landed = {layout: landing.landed_rows(warehouse, layout) for layout in LAYOUTS}
+    restatement.restate_portfolio_value(warehouse, landed).groupBy("run_no", "change_type").count().show()
 
 
 def _test_models(spark: SparkSession, args: Namespace) -> None:
-    """Run the tests on the stored staging tables and marts."""
-    validation.validate_models(Warehouse(spark, args.warehouse), spark.read.parquet(args.watchlist)).raise_on_failure()
+    """Run the tests on the stored staging tables and marts, and store the rows that fail them."""
+    warehouse, watchlist = Warehouse(spark, args.warehouse), spark.read.parquet(args.watchlist)
+    report = validation.validate_models(warehouse, watchlist)
+    validation.store_failing_rows(warehouse, watchlist)
+    report.raise_on_failure()
 
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
@@ -193,6 +212,7 @@ _COMMANDS = {
     "consume": (_consume, ["--warehouse", "--kafka", "--max-messages", "--interval"]),
     "build": (_build, ["--warehouse", "--source", "--full-refresh", "--lookback-days"]),
     "repair": (_repair, ["--warehouse", "--source"]),
+    "restate": (_restate, ["--warehouse"]),
     "test-models": (_test_models, ["--warehouse", "--watchlist"]),
     "monitor": (_monitor, ["--warehouse", "--watchlist", "--as-of", "--expected-tickers"]),
     "nightly": (_nightly, ["--warehouse", "--feed", "--trade-files", "--watchlist", "--run-id"]),
@@ -224,7 +244,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.job(SparkSession.getActiveSession() or build_session(), args)
-    except (validation.ValidationFailed, nightly.StepFailed, exports.NoReadableFeed, FileNotFoundError) as error:
+    except _EXPECTED_FAILURES as error:
         log.error("%s", error, exc_info=error.__cause__)
         return 1
     return 0
