@@ -1,7 +1,8 @@
 """The DuckDB statements in `sql/`, which say what the queries return without regard for scale.
 
 A file may begin with `-- uses: a, b` to refer to the results of the files a.sql and b.sql. An entry
-`a as raw_prices` puts that result in place of a raw table for the entries after it.
+`a as raw_prices` puts that result in place of a raw table for the entries after it, and an entry
+`(a)` is worked out apart, so that the raw tables it replaces are replaced for it alone.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ def statement(name: str, folders: Sequence[Path] = (SQL_FOLDER,)) -> str:
         if first_line.startswith(_USES):
             for used in first_line.removeprefix(_USES).split(","):
                 source, _, raw_table = used.strip().partition(" as ")
-                add(source)
+                if source.startswith("("):
+                    parts[source.strip("()")] = statement(source.strip("()"), folders)
+                else:
+                    add(source)
                 if raw_table:
                     parts[raw_table] = f"SELECT *, NULL::TIMESTAMP AS consumed_at FROM {source}\n"
         parts.setdefault(part, text)
