@@ -3,8 +3,8 @@
 A task compares the members of a tile, which holds a bounded number of rows and bytes, and emits only a forest that
 connects them as their links do. A group that fits a block is one tile. A larger group takes two passes:
 
-1. It is cut into blocks, and a small panel of its members sits in every block. Near copies all link to the panel, so
-   a crowd of them becomes one class, the group's core, at linear cost.
+1. It is cut into small blocks, and a panel of a few members sits in every block. Near copies all link to the panel,
+   so a crowd of them becomes one class, the group's core, at linear cost.
 2. Members outside the core meet all members, two blocks to a tile. Only the core's own pairs, which could change
    nothing, are never compared.
 """
@@ -31,11 +31,23 @@ _LINKS_PER_BATCH = 10_000
 
 @dataclass(frozen=True)
 class BlockSize:
-    """What a block holds on average at most. It affects the work, never the result."""
+    """What a block holds on average at most. It affects the work, never the result.
 
-    rows: int = 768
+    The first pass compares less in small blocks, and the second copies less in large ones.
+    """
+
+    first_rows: int = 64
+    rows: int = 512
     payload_bytes: int = 2**20
 
+    def weight(self, rows: int) -> Column:
+        """How much of `payload_bytes` a member takes up in a block of so many rows."""
+        least = max(self.payload_bytes // rows, 1)
+        return F.least(F.greatest(F.octet_length("payload"), F.lit(least)), F.lit(self.payload_bytes))
+
+    def blocks(self, weight: Column) -> Column:
+        return F.ceil(weight / self.payload_bytes)
+
 
 def spanning_links(members: DataFrame, linked: Comparison, size: BlockSize, store: Store) -> DataFrame:
     """Distinct (src, dst) edges that connect nodes exactly as all the links within their groups would.
@@ -43,12 +55,11 @@ def spanning_links(members: DataFrame, linked: Comparison, size: BlockSize, stor
     `members` has the columns group and node, both long, and a binary payload. `linked` maps payloads to the symmetric
     matrix that says which of them are linked.
     """
-    least = max(size.payload_bytes // size.rows, 1)
-    weight = F.least(F.greatest(F.octet_length("payload"), F.lit(least)), F.lit(size.payload_bytes))
-    members = store(members.withColumn("weight", weight))
+    members = store(members)
+    blocks = size.blocks(F.sum(size.weight(min(size.first_rows, size.rows))))
     large = store(
         members.groupBy("group")
-        .agg(_blocks(F.sum("weight"), size).alias("blocks"), F.count("*").alias("count"), F.min("node").alias("first"))
+        .agg(blocks.alias("blocks"), F.count("*").alias("count"), F.min("node").alias("first"))
         .where(F.col("blocks") > 1)
     )
     sized = lookup(members, broadcast_if_small(large), ["group"], "left")
@@ -61,10 +72,6 @@ def spanning_links(members: DataFrame, linked: Comparison, size: BlockSize, stor
     return forest.select(F.least("node", "root").alias("src"), F.greatest("node", "root").alias("dst")).distinct()
 
 
-def _blocks(weight: Column, size: BlockSize) -> Column:
-    return F.ceil(weight / size.payload_bytes)
-
-
 def _block_among(blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("group", "node"), blocks)
 
@@ -83,12 +90,12 @@ def _tiles_around_core(classed: DataFrame, size: BlockSize, store: Store) -> Dat
     core = F.max(F.struct("weight", "root"))
     layouts = (
         classed.groupBy("group", "root")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum(size.weight(size.rows)).alias("weight"))
         .groupBy("group")
         .agg(
             core["root"].alias("core"),
-            _blocks(core["weight"], size).alias("inner"),
-            _blocks(F.sum("weight") - core["weight"], size).alias("outer"),
+            size.blocks(core["weight"]).alias("inner"),
+            size.blocks(F.sum("weight") - core["weight"]).alias("outer"),
         )
         .where(F.col("outer") > 0)
     )
