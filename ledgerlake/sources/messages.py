@@ -45,20 +45,20 @@ def decode_messages(messages: DataFrame, layout: Layout) -> DataFrame:
     Spark's JSON parser reads numbers through doubles and stops after the first value. So numbers are
     quoted beforehand, which keeps their digits, and the payload is parsed as the first element of an
     array whose second must be an end mark, which exposes anything trailing. The rare payload with an array or
-    object in a data field is read once more, to keep that field as it was written.
+    object in a data field follows again as a third, with that field quoted, which keeps it as it was written.
     """
     payload, parsed = F.col("payload"), F.col("parsed")
     mark = F.xxhash64(payload).cast("string")
-    framed = F.concat(F.lit("["), _quote_numbers(payload), F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    is_nested = payload.rlike(rf'(?:"(?:{"|".join(layout.columns)})|\\u00\w++)"\s*+:\s*+[\[{{]')
+    as_written = F.when(is_nested, _quote_numbers(_quote_nested_values(payload)))
+    end_mark = F.concat(F.lit(f'{{"{_END_MARK}":"'), mark, F.lit('"}'))
+    framed = F.concat(F.lit("["), F.concat_ws(",", _quote_numbers(payload), end_mark, as_written), F.lit("]"))
     schema = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in [*layout.columns, _END_MARK]]))
 
     is_object = F.get(parsed, 0).isNotNull() & F.get(parsed, 1)[_END_MARK].eqNullSafe(mark) & ~_has_infinity(payload)
     reason = F.when(payload.isNull() | (payload == ""), EMPTY).when(~is_object, NOT_OBJECT)
     read = messages.withColumn("parsed", F.from_json(framed, schema, {"allowSingleQuotes": "false"}))
-    flat = F.get(parsed, 0)
-    is_nested = F.concat_ws("", *(F.left(flat[name], F.lit(1)) for name in layout.columns)).rlike(r"[\[{]")
-    as_written = F.from_json(_quote_numbers(_quote_nested_values(payload)), schema.elementType)
-    texts = F.when(is_object, F.when(is_nested, as_written).otherwise(flat))
+    texts = F.when(is_object, F.coalesce(F.get(parsed, 2), F.get(parsed, 0)))
     located = evaluate_once(read, reason=reason, texts=texts)
     return convert_fields(located.drop("parsed"), layout)
 

@@ -107,14 +107,18 @@ class Warehouse:
         return rows.drop(table.partitioning.column) if table.partitioning else rows
 
     def read_partitioned(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
-        """Like `read`, but with the partition column, on which a filter skips whole folders."""
+        """Like `read`, but with the partition column, on which a filter skips whole folders.
+
+        Filter on it to read part of a table that a stream appends to: naming partitions would bypass the sink's log.
+        """
         current = self._current(table)
         reader = self.spark.read.schema(_on_disk(table, current.schema))
         if partitions is None:
             return reader.parquet(current.path)
-        stored = sorted(set(partitions).intersection(self.partitions(table)))
-        folders = (f"{current.path}/{table.partitioning.column}={partition}" for partition in stored)
-        return reader.option("basePath", current.path).parquet(*folders)
+        # Naming the folders spares listing the files of all the others.
+        column, stored = table.partitioning.column, sorted(set(partitions).intersection(self.partitions(table)))
+        folders = [f"{current.path}/{column}={partition}" for partition in stored] or [current.path]
+        return reader.option("basePath", current.path).parquet(*folders).where(F.col(column).isin(*partitions))
 
     def partitions(self, table: Table) -> list[int]:
         """The partitions that a partitioned table has on disk, in ascending order."""

@@ -97,7 +97,8 @@ def landed_rows(warehouse: Warehouse, layout: Layout) -> DataFrame:
 
 def dead_letters(warehouse: Warehouse, layout: Layout) -> DataFrame:
     """The messages of a topic that were set aside, unchanged and with the reason."""
-    return warehouse.read(landing_table(layout), [_REJECTED]).select(
+    landed = warehouse.read_partitioned(landing_table(layout))
+    return landed.where(F.col("month") == _REJECTED).select(
         F.lit(layout.name).alias("topic"), "partition_no", "msg_offset", "reason", "field_name", "payload"
     )
 

@@ -40,13 +40,17 @@ def replay(
     batch_no = F.floor((F.sum("count").over(in_order) - F.col("count")) / size)
     landings = union_all(table.select(_MINUTE) for table in timed).groupBy(_MINUTE).count()
     schedule = cut_lineage(landings.select(_MINUTE, batch_no.alias(_BATCH)))
+    batches = sorted(schedule.agg(F.collect_set(_BATCH)).first()[0])
 
     folders = [scratch_path(spark, "replay") for _ in tables]
     for table, folder in zip(timed, folders):
         batched = lookup(table, broadcast_if_small(schedule), [_MINUTE]).drop(_MINUTE)
         batched.write.partitionBy(_BATCH).parquet(f"{folder}/waiting")
+        if not batches:
+            # A job creates its tables in its first batch, so it needs one even if that is empty.
+            batched.drop(_BATCH).write.parquet(f"{folder}/waiting/{_BATCH}=0")
 
-    for batch in sorted(schedule.agg(F.collect_set(_BATCH)).first()[0]) or [0]:
+    for batch in batches or [0]:
         for folder in folders:
             if files.exists(spark, waiting := f"{folder}/waiting/{_BATCH}={batch}"):
                 files.move(spark, waiting, f"{folder}/arrived-{batch}")

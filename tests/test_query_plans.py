@@ -77,6 +77,8 @@ def test_the_high_water_mark_and_partition_choice_reach_the_scan(spark, warehous
     assert "GreaterThan(day,2024-01-03)" in plan_of(stage_prices(high_water_filter(raw, dt.date(2024, 1, 3))))
     refresh_staging(warehouse, STAGED_PRICES, raw)
     assert re.search(r"PartitionFilters: \[[^\]]*202401", plan_of(warehouse.read(STAGED_PRICES.table, [202401])))
+    listed = warehouse.read(STAGED_PRICES.table, [202504]).inputFiles()
+    assert {path.split("/")[-2] for path in listed} == {"month=202504"}
 
 
 def test_a_side_is_broadcast_only_below_the_size_limit(spark, plan_of):

@@ -151,6 +151,15 @@ def test_no_batch_is_larger_than_asked_whatever_the_size_of_the_segments(spark,
     assert_each_message_once(warehouse, 450)
 
 
+def test_files_of_an_uncommitted_batch_are_not_read(spark, warehouse):
+    topic = routes.folder_topics(warehouse)[BARS]
+    topic.publish(numbered_messages(spark, 0, 20))
+    drain(landing.start_consumers(warehouse, {BARS: topic}))
+    for path in list(local(warehouse.path(landing.landing_table(BARS))).glob("month=*/*.parquet")):
+        path.with_name(f"stray-{path.name}").write_bytes(path.read_bytes())
+    assert_each_message_once(warehouse, 20)
+
+
 def test_an_incremental_run_does_not_open_the_old_months_of_a_landed_table(spark, warehouse):
     topic = routes.folder_topics(warehouse)[BARS]
     topic.publish(frame(spark, payload=[f'{{"date": "2024-{day}"}}' for day in ("01-31", "02-01", "02-02", "03-01")]))
