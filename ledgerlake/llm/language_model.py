@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ _OWN_CLASSES = 48
 _SHARED_CLASSES = 48
 _EDGE_INPUT = _OWN_INPUTS + _ENDINGS
 
-_TOKENS_PER_TALLY = 400_000
+_CHUNKS_PER_TALLY = 32
 _BATCH_TOKENS = 1024
 
 # Weight changes are added up as whole multiples of this, which gives the same average in any order.
@@ -60,29 +61,31 @@ class TrainingPlan:
     seed: int = 0
 
 
-class Vocabulary(dict):
-    """Numbers tokens by frequency. A token without a number of its own gets that of its ending."""
-
-    def __missing__(self, token: str) -> int:
-        return len(self) + _ending(token)
-
-
 @dataclass(frozen=True)
 class MaskedModel:
     """The arrays give each token number its network input, its class and its log-probability within that class."""
 
-    vocabulary: Vocabulary
+    vocabulary: pa.Array
     input_of: np.ndarray
     class_of: np.ndarray
     log_share: np.ndarray
     network: WindowNetwork
     weights: np.ndarray
 
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """Tokens are numbered by frequency. One that is not in the vocabulary gets the number of its ending."""
+        encoded = words.dictionary_encode()
+        known = pc.index_in(encoded.dictionary, self.vocabulary)
+        numbers = known.fill_null(-1).to_numpy().copy()
+        unknown = encoded.dictionary.filter(known.is_null()).to_numpy(zero_copy_only=False)
+        numbers[numbers < 0] = len(self.vocabulary) + np.fromiter(map(_ending, unknown), np.int32)
+        return numbers[encoded.indices.to_numpy()]
+
     def windows(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every token: its text's place in `texts`, its number, and the inputs around it, its own left out."""
-        numbered = [np.fromiter(map(self.vocabulary.__getitem__, tokens(text)), np.int32) for text in texts]
-        numbers, reach = np.concatenate(numbered), self.network.reach
-        owners = np.repeat(np.arange(len(texts)), [len(row) for row in numbered])
+        split = tokens(texts)
+        numbers, reach = self.numbers(split.flatten()), self.network.reach
+        owners = split.value_parent_indices().to_numpy()
         places = np.arange(len(numbers)) + reach * (owners + 1)
         inputs = np.full(len(numbers) + reach * (len(texts) + 1), _EDGE_INPUT)
         inputs[places] = self.input_of[numbers]
@@ -98,12 +101,16 @@ class MaskedModel:
         return np.bincount(owners, minlength=len(texts)), np.bincount(owners, log_probs, len(texts))
 
 
-def tokens(text: bytes) -> list[str]:
-    """The lower-cased words between white space, with sentence punctuation as tokens of its own."""
-    spaced = lowered(text)
-    for mark in _PUNCTUATION:
-        spaced = spaced.replace(mark, f" {mark} ")
-    return spaced.split()
+def tokens(texts: list[bytes]) -> pa.ListArray:
+    """Per text, the lower-cased words between ASCII white space, with sentence punctuation as tokens of its own."""
+
+    def spaced(text: bytes) -> bytes | None:
+        text = lowered(text).encode()
+        for mark in map(str.encode, _PUNCTUATION):
+            text = text.replace(mark, b" %b " % mark)
+        return text.strip() or None
+
+    return pc.ascii_split_whitespace(pa.array(map(spaced, texts), pa.string()))
 
 
 def fit_masked_model(docs: DataFrame, plan: TrainingPlan = TrainingPlan()) -> MaskedModel:
@@ -135,18 +142,9 @@ def _ending(token: str) -> int:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def emptied(tally: Counter) -> pa.RecordBatch:
-        columns = {"token": pa.array(list(tally), pa.string()), "count": pa.array(list(tally.values()), pa.int64())}
-        tally.clear()
-        return pa.record_batch(columns)
-
-    tally: Counter = Counter()
-    for chunk in (chunk for batch in batches for chunk in chunks(batch["text"])):
-        for text in chunk:
-            tally.update(tokens(text))
-        if len(tally) > _TOKENS_PER_TALLY:
-            yield emptied(tally)
-    yield emptied(tally)
+    split = (tokens(chunk).flatten() for batch in batches for chunk in chunks(batch["text"]))
+    while some := list(islice(split, _CHUNKS_PER_TALLY)):
+        yield pa.record_batch(pa.chunked_array(some).value_counts().flatten(), ["token", "count"])
 
 
 def _counted_model(counts: DataFrame, plan: TrainingPlan) -> tuple[MaskedModel, int]:
@@ -174,7 +172,7 @@ def _counted_model(counts: DataFrame, plan: TrainingPlan) -> tuple[MaskedModel,
     network = WindowNetwork(inputs=_EDGE_INPUT + 1, classes=_OWN_CLASSES + _SHARED_CLASSES)
     class_mass = np.bincount(class_of, mass, network.classes)
     weights = network.initial_weights(np.log(np.maximum(class_mass / mass.sum(), 1e-15)), plan.seed)
-    vocabulary, log_share = Vocabulary(zip(known, range(len(known)))), np.log(mass / kinds / class_mass[class_of])
+    vocabulary, log_share = pa.array(known, pa.string()), np.log(mass / kinds / class_mass[class_of])
     return MaskedModel(vocabulary, input_of, class_of, log_share, network, weights), int(mass.sum()) - _ENDINGS
 
 

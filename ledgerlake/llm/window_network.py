@@ -7,12 +7,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Logits beyond this would overflow single precision.
+_MAX_LOGIT = 70
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
     """Embeddings of `reach` tokens to the left and right, one tanh layer, and a softmax over the classes.
 
-    All weights lie in one flat array, which is what tasks exchange and average.
+    All weights lie in one flat array, which is what tasks exchange and average. The classes' biases are the weights of
+    one more hidden unit that is always 1.
     """
 
     inputs: int
@@ -24,51 +28,51 @@ class WindowNetwork:
     def initial_weights(self, class_log_probs: np.ndarray, seed: int) -> np.ndarray:
         """Random weights under which the network predicts the given class probabilities whatever the context."""
         weights = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
-        embeddings, to_hidden, _, _, class_bias = self._layers(weights)
+        embeddings, to_hidden, _, to_classes = self._layers(weights)
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.1, embeddings.shape)
         to_hidden[:] = random.normal(0, len(to_hidden) ** -0.5, to_hidden.shape)
-        class_bias[:] = class_log_probs
+        to_classes[:, -1] = class_log_probs
         return weights
 
     def log_probs(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target class, given its row of context inputs."""
-        _, _, odds = self._forward(weights, contexts)
-        return np.log(odds[np.arange(len(targets)), targets] / self._row_sums(odds), dtype=np.float64)
+        _, _, odds, totals = self._forward(weights, contexts)
+        return np.log(odds[targets, np.arange(len(targets))], dtype=np.float64) - np.log(totals, dtype=np.float64)
 
     def gradient(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability."""
-        embeddings, to_hidden, _, to_classes, _ = self._layers(weights)
-        window, hidden, at_classes = self._forward(weights, contexts)
-        at_classes *= (1 / (self._row_sums(at_classes) * len(targets)))[:, None]
-        at_classes[np.arange(len(targets)), targets] -= 1 / len(targets)
-        at_hidden = (at_classes @ to_classes.T) * (1 - hidden * hidden)
-        at_window = (at_hidden @ to_hidden.T).reshape(-1, self.embedding)
-        at_embeddings = np.column_stack([np.bincount(contexts.ravel(), part, len(embeddings)) for part in at_window.T])
-        ones = np.ones(len(targets), np.float32)
-        parts = at_embeddings, window.T @ at_hidden, ones @ at_hidden, hidden.T @ at_classes, ones @ at_classes
-        return np.concatenate([part.ravel() for part in parts], dtype=np.float32)
-
-    def _forward(self, weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        embeddings, to_hidden, hidden_bias, to_classes, class_bias = self._layers(weights)
+        _, to_hidden, _, to_classes = self._layers(weights)
+        window, hidden, errors, totals = self._forward(weights, contexts)
+        # The errors stay multiplied by their totals, which are divided out in the narrower hidden layer.
+        errors[targets, np.arange(len(targets))] -= totals
+        scale = 1 / (totals * len(targets))
+        at_hidden = to_classes[:, :-1].T @ errors
+        at_hidden *= (1 - hidden[:-1] * hidden[:-1]) * scale
+        hidden *= scale
+
+        at_embeddings = np.zeros(self.inputs * self.embedding, weights.dtype)
+        cells = np.ascontiguousarray(contexts.T)[:, None, :] * self.embedding + np.arange(self.embedding)[:, None]
+        np.add.at(at_embeddings, cells.ravel(), (to_hidden @ at_hidden).ravel())
+        parts = at_embeddings, (at_hidden @ window).T, at_hidden.sum(axis=1), errors @ hidden.T
+        return np.concatenate([part.ravel() for part in parts])
+
+    def _forward(self, weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """A row of embeddings per token, then a column per token of hidden units and of class odds, and their sums."""
+        embeddings, to_hidden, hidden_bias, to_classes = self._layers(weights)
         window = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-        hidden = np.tanh(window @ to_hidden + hidden_bias)
-        logits = hidden @ to_classes
-        logits += class_bias
-        return window, hidden, np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
-
-    def _row_sums(self, odds: np.ndarray) -> np.ndarray:
-        return odds @ np.ones(self.classes, np.float32)
-
-    def _shapes(self) -> list[tuple[int, ...]]:
+        hidden = np.ones((self.hidden + 1, len(contexts)), weights.dtype)
+        units = np.matmul(to_hidden.T, window.T, out=hidden[:-1])
+        np.tanh(np.add(units, hidden_bias, out=units), out=units)
+        logits = to_classes @ hidden
+        if np.abs(to_classes).sum(axis=1).max() > _MAX_LOGIT:
+            np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
+        odds = np.exp(logits, out=logits)
+        return window, hidden, odds, odds.sum(axis=0)
+
+    def _shapes(self) -> list[tuple[int, int]]:
         window = 2 * self.reach * self.embedding
-        return [
-            (self.inputs, self.embedding),
-            (window, self.hidden),
-            (self.hidden,),
-            (self.hidden, self.classes),
-            (self.classes,),
-        ]
+        return [(self.inputs, self.embedding), (window, self.hidden), (self.hidden, 1), (self.classes, self.hidden + 1)]
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
         layers, first = [], 0

@@ -52,7 +52,7 @@ def test_held_out_text_beats_its_own_words_shuffled(model):
 
 def test_score_is_the_sum_over_tokens_each_masked_in_turn(model):
     text = b"Red fox, unheard owl"
-    numbers = [model.vocabulary[token] for token in tokens(text)]
+    numbers = model.numbers(tokens([text]).flatten())
     edge = [model.network.inputs - 1] * 2
     inputs, total = [*edge, *model.input_of[numbers], *edge], 0.0
     for place, number in enumerate(numbers):
