@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -22,8 +23,9 @@ _POWER = 3
 # A subsequence is packed into one integer: its word's place in the batch, three characters and the number skipped.
 _CHARACTER_BITS, _SKIP_BITS = 16, 2
 _KEY_BITS = 3 * _CHARACTER_BITS
-_WORDS_AT_ONCE = 512
 
+# Few enough for a batch's arrays to stay in the processor's cache.
+_WORDS_AT_ONCE = 256
 _SENTENCES_AT_ONCE = 2048
 _NEWTON_STEPS = 12
 
@@ -35,7 +37,8 @@ class Landmarks:
         self.words = list(words)
         owners, keys, weights = _subsequences(self.words)
         order = np.argsort(keys, kind="stable")
-        self._keys, self._firsts, self._counts = np.unique(keys[order], return_index=True, return_counts=True)
+        distinct, self._firsts, self._counts = np.unique(keys[order], return_index=True, return_counts=True)
+        self._keys = np.append(distinct, 2**_KEY_BITS)
         self._owners, self._weights = owners[order], weights[order]
 
     def kernel(self, words: Sequence[str]) -> np.ndarray:
@@ -47,25 +50,20 @@ class Landmarks:
             batch = words[first : first + _WORDS_AT_ONCE]
             owners, keys, weights = _subsequences(batch)
             slots = np.searchsorted(self._keys, keys)
-            shared = np.flatnonzero(np.append(self._keys, -1)[slots] == keys)
+            shared = np.flatnonzero(self._keys[slots] == keys)
             firsts, counts = self._firsts[slots[shared]], self._counts[slots[shared]]
             postings = np.arange(counts.sum()) + np.repeat(firsts - (counts.cumsum() - counts), counts)
             cells = np.repeat(owners[shared] * len(self.words), counts) + self._owners[postings]
             products = np.repeat(weights[shared], counts) * self._weights[postings]
             cosines = np.bincount(cells, products, len(batch) * len(self.words)).astype(np.float32)
-            yield np.prod([cosines] * _POWER, axis=0).reshape(len(batch), len(self.words))
+            yield reduce(np.multiply, [cosines] * _POWER).reshape(len(batch), len(self.words))
 
     def sentence_kernel(self, sentences: Sequence[Sequence[str]]) -> np.ndarray:
         """A row per sentence, which is a list of words, and a column per landmark."""
-        rows = np.zeros((len(sentences), len(self.words)), np.float32)
-        for first in range(0, len(sentences), _SENTENCES_AT_ONCE):
-            numbers: dict[str, int] = {}
-            batch = sentences[first : first + _SENTENCES_AT_ONCE]
-            numbered = [[numbers.setdefault(word, len(numbers)) for word in sentence] for sentence in batch]
-            of_words = self.kernel(list(numbers))
-            for row, sentence in zip(rows[first:], numbered):
-                of_words[sentence].sum(axis=0, out=row)
-        return rows
+        numbers: dict[str, int] = {}
+        numbered = [[numbers.setdefault(word, len(numbers)) for word in sentence] for sentence in sentences]
+        of_words = self.kernel(list(numbers))
+        return np.array([of_words[sentence].sum(axis=0) for sentence in numbered])
 
 
 @dataclass(frozen=True)
@@ -84,16 +82,20 @@ class SentenceMachine:
         values, vectors = np.linalg.eigh(landmarks.kernel(landmarks.words).astype(float))
         whitening = (vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])).astype(np.float32)
         features = np.ones((len(sentences), whitening.shape[1] + 1), np.float32)
-        np.matmul(landmarks.sentence_kernel(sentences), whitening, out=features[:, :-1])
+        for first in range(0, len(sentences), _SENTENCES_AT_ONCE):
+            batch = slice(first, first + _SENTENCES_AT_ONCE)
+            features[batch, :-1] = landmarks.sentence_kernel(sentences[batch]) @ whitening
 
         signs, weights = np.where(labels == 1, 1, -1).astype(np.float32), np.zeros(features.shape[1], np.float32)
         inside = np.ones(len(signs), bool)
         for _ in range(_NEWTON_STEPS):
-            roots = np.sqrt(costs[inside], dtype=np.float32)
-            support = features[inside]
-            support *= roots[:, None]
-            normal = support.T @ support + np.eye(len(weights))
-            weights = np.linalg.solve(normal, support.T @ (roots * signs[inside])).astype(np.float32)
+            normal, target = np.eye(len(weights)), np.zeros(len(weights))
+            for rows in np.array_split(np.flatnonzero(inside), inside.sum() // _SENTENCES_AT_ONCE + 1):
+                roots = np.sqrt(costs[rows], dtype=np.float32)
+                support = features[rows] * roots[:, None]
+                normal += support.T @ support
+                target += support.T @ (roots * signs[rows])
+            weights = np.linalg.solve(normal, target).astype(np.float32)
             inside, before = signs * (features @ weights) < 1, inside
             if (inside == before).all() or not inside.any():
                 break

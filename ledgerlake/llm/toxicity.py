@@ -13,9 +13,12 @@ import string
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, pairwise
+from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ from ledgerlake.toolkit.scratch import cut_lineage
 # Longer sentences and words are judged in parts of this length.
 _SENTENCE_WORDS, _WORD_LETTERS = 32, 48
 
-_BREAK = b"."
+_BREAK = "."
 _SPELT_OUT = re.compile(r"\s[^\W_](?:[ ._*-]{1,2}[^\W_]\b){2,}")
 _PUNCTUATION = string.punctuation.encode()
 
@@ -60,20 +63,19 @@ class SentenceJudge:
     """Applies a machine to whole texts. The kernel is worked out once per word that a task meets."""
 
     machine: SentenceMachine | _SuspectStems
-    _scores: dict[bytes, float] = field(default_factory=dict)
+    _scores: dict[str, float] = field(default_factory=dict)
 
-    def margins(self, texts: list[bytes]) -> list[tuple[list[bytes], np.ndarray, np.ndarray]]:
+    def margins(self, texts: list[bytes]) -> list[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """Per text: its words and breaks, where in them its sentences start, and the sentences' margins."""
-        split = [_words_and_breaks(text) for text in texts]
-        self._learn(set(chain.from_iterable(split)))
-        judged = []
-        for words in split:
-            scores = np.fromiter(map(self._scores.__getitem__, words), float, len(words))
-            places, is_break = np.arange(len(words)), np.isnan(scores)
-            since_break = places - np.maximum.accumulate(np.where(is_break, places, -1))
-            starts = np.flatnonzero(since_break % _SENTENCE_WORDS == 1)
-            judged.append((words, starts, np.add.reduceat(np.where(is_break, 0, scores), starts) + self.machine.bias))
-        return judged
+        split = _words_and_breaks(texts)
+        words, firsts = split.flatten().dictionary_encode(), split.offsets.to_numpy()[:-1]
+        scores = self._word_scores(words.dictionary.to_numpy(zero_copy_only=False))[words.indices.to_numpy()]
+        places, is_break = np.arange(len(scores)), np.isnan(scores)
+        since_break = places - np.maximum.accumulate(np.where(is_break, places, -1))
+        starts = np.flatnonzero(since_break % _SENTENCE_WORDS == 1)
+        margins = np.add.reduceat(np.where(is_break, 0, scores), starts) + self.machine.bias
+        owned = (slice(*ends) for ends in pairwise([*np.searchsorted(starts, firsts), len(starts)]))
+        return [(text.values, starts[own] - first, margins[own]) for text, first, own in zip(split, firsts, owned)]
 
     def suspects(self, texts: list[bytes]) -> list[list[tuple[str, float]]]:
         """Per text, the sentences with the highest margins and those margins, highest first."""
@@ -90,15 +92,16 @@ class SentenceJudge:
         lengths = [100 + len(words) for words, _, _ in judged]
         return np.log([soft_counts, lengths]).T, [np.count_nonzero(margins > 0) for _, _, margins in judged]
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _word_scores(self, words: Sequence[str]) -> np.ndarray:
+        """The scores of distinct words; NaN for a break."""
         if len(self._scores) > _CACHED_WORDS:
             self._scores.clear()
         self._scores[_BREAK] = np.nan
-        new = list(words.difference(self._scores))
-        parts = [_parts(word) for word in new]
-        owners = np.repeat(np.arange(len(new)), [len(some) for some in parts])
-        scores = np.bincount(owners, self.machine.word_scores(list(chain.from_iterable(parts))), len(new))
-        self._scores.update(zip(new, scores.tolist()))
+        new = [word for word in words if word not in self._scores]
+        whole = [word for word in new if len(word) <= _WORD_LETTERS]
+        self._scores.update(zip(whole, self.machine.word_scores(whole).tolist()))
+        in_parts = {word: self.machine.word_scores(_parts(word)).sum() for word in new if len(word) > _WORD_LETTERS}
+        return np.array([in_parts[word] if word in in_parts else self._scores[word] for word in words])
 
 
 @dataclass(frozen=True)
@@ -151,32 +154,34 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, per_text(model.score, "score double, toxic_sentences int"))
 
 
-def _words_and_breaks(text: bytes) -> list[bytes]:
-    joined = _SPELT_OUT.sub(lambda run: run[0][0] + "".join(filter(str.isalnum, run[0])), f" {lowered(text)} ").encode()
-    for end in (b". ", b"! ", b"? "):
-        joined = joined.replace(end, b"\n")
-    return joined.translate(None, _PUNCTUATION).replace(b"\n", b" %b " % _BREAK).split()
+def _words_and_breaks(texts: list[bytes]) -> pa.ListArray:
+    """Each text's normalised words, with a break after every sentence and at its end."""
 
+    def spaced(text: bytes) -> bytes:
+        padded = f" {lowered(text)} \n"
+        joined = _SPELT_OUT.sub(lambda run: run[0][0] + "".join(filter(str.isalnum, run[0])), padded).encode()
+        for end in (b". ", b"! ", b"? "):
+            joined = joined.replace(end, b"\n")
+        return joined.translate(None, _PUNCTUATION).replace(b"\n", f" {_BREAK} ".encode()).strip()
 
-def _parts(word: bytes) -> list[str]:
-    letters = word.decode()
-    return [letters[first : first + _WORD_LETTERS] for first in range(0, len(letters), _WORD_LETTERS)]
+    return pc.ascii_split_whitespace(pa.array(map(spaced, texts), pa.string()))
 
 
-def _sentence(words: list[bytes], start: int) -> str:
+def _parts(word: str) -> list[str]:
+    return [word[first : first + _WORD_LETTERS] for first in range(0, len(word), _WORD_LETTERS)]
+
+
+def _sentence(words: pa.Array, start: int) -> str:
     """A sentence as it is trained on, of bounded length whatever its words."""
-    ahead = [*words[start : start + _SENTENCE_WORDS], _BREAK]
+    ahead = [*words[start : start + _SENTENCE_WORDS].to_pylist(), _BREAK]
     return " ".join([part for word in ahead[: ahead.index(_BREAK)] for part in _parts(word)][: 2 * _SENTENCE_WORDS])
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
     """In how many toxic and how many clean texts each word occurs."""
-
-    def distinct_words(texts: list[bytes]) -> list[list[list[bytes]]]:
-        split = (set(_words_and_breaks(text)) - {_BREAK} for text in texts)
-        return [[[word for word in words if len(word) <= _WORD_LETTERS] for words in split]]
-
-    words = sample.select("label", F.explode(per_text(distinct_words, "words array<string>")["words"]).alias("word"))
+    split = per_text(lambda texts: [_words_and_breaks(texts)], "words array<string>")["words"]
+    words = sample.select("label", F.explode(F.array_distinct(split)).alias("word"))
+    words = words.where((F.col("word") != _BREAK) & (F.length("word") <= _WORD_LETTERS))
     return words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
 
 
@@ -216,17 +221,18 @@ def _choose_landmarks(
 
 
 def _fit_machine(toxic: list[list[str]], clean: list[list[str]], landmarks: Landmarks, cost: float) -> SentenceMachine:
-    """Each toxic sentence also takes part, at a lower cost, with a letter added to every word or left out of it."""
-    random = np.random.default_rng(0)
-
-    def disguised(word: str) -> str:
-        place, letter, kind = random.random(3)
-        place = 1 + int(place * (len(word) - 1))
-        if kind < 1 / 3 and len(word) > 5:
-            return word[:place] + word[place + 1 :]
-        return word[:place] + string.ascii_lowercase[int(letter * 26)] + word[place:]
-
-    sizes = len(toxic), len(toxic), len(clean)
-    sentences = [*toxic, *([disguised(word) for word in sentence] for sentence in toxic), *clean]
+    """Each toxic sentence takes part twice more at a lower cost: with a letter added to its words, and one left out."""
+    random = Random(0)
+
+    def padded(word: str) -> str:
+        place = random.randint(1, max(len(word) - 1, 1))
+        return word[:place] + random.choice(string.ascii_lowercase) + word[place:]
+
+    def gapped(word: str) -> str:
+        place = random.randint(1, len(word) - 2) if len(word) > 5 else len(word)
+        return word[:place] + word[place + 1 :]
+
+    disguised = [list(map(disguise, sentence)) for disguise in (padded, gapped) for sentence in toxic]
+    sizes = len(toxic), len(disguised), len(clean)
     costs = np.repeat([cost, cost / 10, cost], sizes)
-    return SentenceMachine.fit(sentences, np.repeat([1, 1, 0], sizes), costs, landmarks)
+    return SentenceMachine.fit([*toxic, *disguised, *clean], np.repeat([1, 1, 0], sizes), costs, landmarks)
