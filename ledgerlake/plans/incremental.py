@@ -44,7 +44,11 @@ def _touched_partitions(table: Table, batch: DataFrame) -> list[int]:
 def merge_into(
     warehouse: Warehouse, table: Table, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
-    """Replace the partitions that the batch touches by `combine(their rows, batch)`. Others are not read."""
+    """Replace the partitions that the batch touches by `combine(their rows, batch)`. Others are not read.
+
+    Most of a batch usually falls in partitions that do not exist yet. No stored row is at stake there, so those rows
+    are written once, straight into the table. `combine` must not double a batch row that is already stored.
+    """
     warehouse.recover(table)
     if not warehouse.exists(table):
         warehouse.overwrite(table, table.gather(batch))
@@ -52,8 +56,13 @@ def merge_into(
         warehouse.overwrite(table, combine(warehouse.read(table), batch))
     else:
         with persisted(batch):
-            if touched := _touched_partitions(table, batch):
-                warehouse.rewrite(table, combine(warehouse.read(table, touched), batch))
+            touched = set(_touched_partitions(table, batch))
+            stored = sorted(touched.intersection(warehouse.partitions(table)))
+            meets_stored = F.expr(table.partitioning.expression).isin(*stored)
+            if stored:
+                warehouse.rewrite(table, combine(warehouse.read(table, stored), batch.where(meets_stored)))
+            if touched.difference(stored):
+                warehouse.append(table, table.gather(batch.where(~meets_stored)))
 
 
 def upsert_into(warehouse: Warehouse, table: Table, batch: DataFrame, key: Sequence[str]) -> None:

@@ -21,6 +21,8 @@ from ledgerlake.toolkit.joins import union_all
 from ledgerlake.toolkit.scratch import cut_lineage
 from ledgerlake.toolkit.session import run_concurrently
 
+_PUNCTUAL_DAYS = 7
+
 
 class BuildFailed(Exception):
     """Some tables could not be brought up to date. A table that was being replaced still holds its earlier rows."""
@@ -101,7 +103,7 @@ def refresh_staging(
     warehouse.recover(table)
     mark = None if full_refresh or not warehouse.exists(table) else high_water_day(warehouse, table, model.date_column)
     if mark is None:
-        warehouse.overwrite(table, model.clean(raw))
+        warehouse.overwrite(table, _with_late_rows_gathered(model, raw))
         return warehouse.read(table)
 
     # A run that dies while publishing its files raises the mark past rows it never stored. So the mark
@@ -120,6 +122,18 @@ def refresh_staging(
     return warehouse.read(table)
 
 
+def _with_late_rows_gathered(model: StagingModel, raw: DataFrame) -> DataFrame:
+    """All rows of the model, arranged to be written by month.
+
+    Landed rows lie in landing order, so a task's punctual rows fall in a month or two and need no shuffle. Its few late
+    ones would each open a small file in some other month; only they are shuffled.
+    """
+    if "consumed_at" not in raw.columns:
+        return model.clean(raw)
+    is_late = F.coalesce(F.datediff("consumed_at", "date") > _PUNCTUAL_DAYS, F.lit(False))
+    return model.clean(raw.where(~is_late)).unionByName(model.table.gather(model.clean(raw.where(is_late))))
+
+
 def repair_staging(warehouse: Warehouse, model: StagingModel, raw: DataFrame) -> DataFrame:
     """Stage again exactly the days that differ from the raw rows, however old, and return those days.
 

@@ -12,6 +12,7 @@ from ledgerlake.plans.models import STAGED_PRICES, STAGED_TRADES, control_totals
 from ledgerlake.queries.common import read_raw
 from ledgerlake.schemas import BARS, TRADES
 from ledgerlake.sources.warehouse import Warehouse
+from ledgerlake.toolkit.joins import union_all
 from tests.builders import assert_same_rows, bar, local, rows_of, table, trade
 
 TABLE = STAGED_PRICES.table
@@ -94,6 +95,30 @@ def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(spark, wareho
     assert rows_of(restarted.read(TABLE), "close_price") == [(9,), (10,), (21,)]
 
 
+def test_a_merge_writes_new_months_once_and_can_be_repeated(spark, warehouse, monkeypatch):
+    stage(warehouse, STORED)
+    batch = stage_prices(table(spark, "raw_prices", [bar("2024-01-03", "AAA", 21), bar("2024-02-01", "AAA", 22)]))
+    set_aside = []
+
+    def rewrite(target, rows):
+        set_aside.append(rows_of(rows, "close_price"))
+        Warehouse.rewrite(warehouse, target, rows)
+
+    monkeypatch.setattr(warehouse, "rewrite", rewrite)
+    for _ in range(2):
+        upsert_into(warehouse, TABLE, batch, STAGED_PRICES.key)
+        assert rows_of(warehouse.read(TABLE), "close_price") == [(9,), (10,), (21,), (22,)]
+    assert set_aside[0] == [(10,), (21,)]
+
+
+def test_late_rows_from_many_tasks_share_a_file(spark, warehouse):
+    landed = "2024-06-04"
+    parts = [[bar("2024-06-03", ticker, 2, landed), bar("2024-01-02", ticker, 1, landed)] for ticker in "ABCD"]
+    staged = refresh_staging(warehouse, STAGED_PRICES, union_all(table(spark, "raw_prices", part) for part in parts))
+    assert rows_of(staged, "close_price") == [(1,)] * 4 + [(2,)] * 4
+    assert (len(data_files(warehouse, "202401")), len(data_files(warehouse, "202406"))) == (1, 4)
+
+
 def test_an_extension_that_dies_half_published_is_completed_not_doubled(warehouse, monkeypatch):
     stage(warehouse, STORED)
     later = [*STORED, bar("2024-02-01", "AAA", 12), bar("2024-03-01", "AAA", 13)]
