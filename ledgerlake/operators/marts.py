@@ -81,6 +81,12 @@ def daily_portfolio_value(trades: DataFrame, prices: DataFrame, since: dt.date |
     )
 
 
+def valued_user_days(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """The users and days that `daily_portfolio_value` has a row for, without working out the values."""
+    priced = lookup(_long_positions(trades), _closes(prices).select(*_TICKER_DAY), _TICKER_DAY, "left_semi")
+    return priced.select("user_id", "value_date").distinct()
+
+
 def recent_portfolio_values(trades: DataFrame, prices: DataFrame, days: int = 7) -> DataFrame:
     """Rows of `daily_portfolio_value` that include all those of its latest day, for a fraction of the work.
 

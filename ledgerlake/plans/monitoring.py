@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import monitors
+from ledgerlake.functions.money import or_zero
+from ledgerlake.operators import marts, monitors
 from ledgerlake.plans.models import DIM_STOCKS, DIM_USERS, PORTFOLIO_VALUE, STAGED_PRICES, STAGED_TRADES
 from ledgerlake.sources.warehouse import Table, Warehouse
 from ledgerlake.toolkit.joins import union_all
@@ -25,6 +26,22 @@ class MonitoringReport:
     summary: DataFrame
 
 
+def expected_row_counts(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """How many rows a build from these valid trades and bars gives each monitored model. No model is computed."""
+
+    def with_dimension(rows: DataFrame, key: str, staged: str, dimension: str) -> DataFrame:
+        totals = rows.groupBy(key).count().agg(or_zero(F.sum("count")).alias(staged), F.count("*").alias(dimension))
+        return totals.unpivot([], [dimension, staged], "table_name", "row_count")
+
+    return union_all(
+        [
+            with_dimension(prices, "ticker", STAGED_PRICES.name, DIM_STOCKS.name),
+            with_dimension(trades, "user_id", STAGED_TRADES.name, DIM_USERS.name),
+            monitors.table_row_counts({PORTFOLIO_VALUE.name: marts.valued_user_days(trades, prices)}),
+        ]
+    )
+
+
 def run_monitors(
     warehouse: Warehouse, watchlist: DataFrame, as_of: dt.date | None = None, expected_tickers: int = 5
 ) -> MonitoringReport:

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import marts, monitors, staging
-from ledgerlake.plans.models import compute_models, refresh_models
-from ledgerlake.plans.monitoring import COUNTED_MODELS, run_monitors
+from ledgerlake.plans.models import refresh_models
+from ledgerlake.plans.monitoring import expected_row_counts, run_monitors
 from ledgerlake.queries.common import plain_numbers, read_bars, read_raw, read_trades
 from ledgerlake.schemas import BARS
 from ledgerlake.sources.inputs import Inputs
@@ -33,8 +33,7 @@ def monitoring_report(spark: SparkSession, data_dir: str, as_of: dt.date | None
 @plain_numbers
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each monitored model."""
-    models = compute_models(read_raw(spark, data_dir))
-    return monitors.table_row_counts({model.name: models[model.name] for model in COUNTED_MODELS})
+    return expected_row_counts(read_trades(spark, data_dir), read_bars(spark, data_dir))
 
 
 @plain_numbers

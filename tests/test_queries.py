@@ -25,6 +25,7 @@ SLICED = [
 # These read a count, a date or a stored schema along the way, which an empty table may not have.
 SENSITIVE_TO_EMPTY = [
     "refresh_marts_full",
+    "table_row_counts",
     "validation_summary",
     "price_profile",
     "trade_profile",

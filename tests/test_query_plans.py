@@ -62,6 +62,11 @@ def test_a_suite_scans_its_table_once(query_plan):
     assert query_plan("validate_trades").count("raw_trades.parquet") == 1
 
 
+def test_a_staging_table_and_its_dimension_are_counted_in_one_scan(query_plan):
+    plan = query_plan("table_row_counts")
+    assert (plan.count("raw_trades.parquet"), plan.count("raw_prices.parquet")) == (2, 2)
+
+
 def test_top_lists_are_cut_before_the_shuffle(query_plan):
     assert re.search(r"WindowGroupLimit .* Partial", query_plan("pnl_leaderboard"))
     assert "TakeOrderedAndProject" in query_plan("top_users")
