@@ -130,5 +130,5 @@ def stream_trade_windows(spark: SparkSession, data_dir: str, batch_rows: int = B
 @plain_numbers
 def stream_trade_bar_join(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Each streamed trade marked to the streamed bars of its day."""
-    start = partial(marking.start_marking_trades, history=read_raw(spark, data_dir))
+    start = partial(marking.start_marking_trades, hot=marking.hot_tickers(read_raw(spark, data_dir)))
     return _after_replay(spark, data_dir, batch_rows, start, TRADES, BARS).read(marking.MARKED_TRADES)

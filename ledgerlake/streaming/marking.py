@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Mapping
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,24 +25,54 @@ MARKED_TRADES = Table("live", "marked_trades")
 # How far out of landing order a row may arrive before the watermark passes it.
 _DISORDER = "1 hour"
 
+_LANDED = {BARS: "bar_landed", TRADES: "trade_landed"}
 _SALTS = {BARS: "bar_salt", TRADES: "trade_salt"}
 
+# The hot tickers of one side, by the Unix second of landing from which they count.
+_Schedule = dict[int, HotKeys]
+_ALWAYS = -(2**62)
 
-def _hot_tickers(warehouse: Warehouse, layout: Layout, history: Mapping[Layout, DataFrame]) -> HotKeys:
-    """The tickers to spread on one side. The join's state is keyed by salt, so the first start decides for good."""
-    path = f"{warehouse.progress_path(MARKED_TRADES)}.hot_{layout.name}.json"
-    if saved := files.read_text(warehouse.spark, path):
-        return HotKeys(**json.loads(saved))
-    hot = HotKeys.find(history[layout], ["ticker"]) if layout in history else HotKeys(["ticker"])
-    files.write_text(warehouse.spark, path, json.dumps(asdict(hot)))
-    return hot
+# How far the clock that stamps landed rows may be ahead of this machine's.
+_CLOCK_ERROR_SECONDS = 3600
 
 
-def _salted(rows: DataFrame, layout: Layout, hot: Mapping[Layout, HotKeys]) -> DataFrame:
-    """Give each row one of its own side's salts, and copy it to every salt of the other side."""
-    for side, tickers in hot.items():
-        one_salt = (F.rand(seed=0) * tickers.salts()).cast("int")
-        every_salt = F.explode(F.sequence(F.lit(0), tickers.salts() - 1))
+def hot_tickers(history: Mapping[Layout, DataFrame]) -> dict[Layout, HotKeys]:
+    """The tickers that dominate each of the given raw tables."""
+    return {layout: HotKeys.find(rows, ["ticker"]) for layout, rows in history.items()}
+
+
+def _salt_schedule(warehouse: Warehouse, layout: Layout, hot: HotKeys) -> _Schedule:
+    """The stored schedule of one side, with a further step if `hot` asks for more salts than it gives.
+
+    Rows in the join's state keep their salts. So only the first step holds for all time, and a later one begins after
+    everything that can have landed by now.
+    """
+    spark = warehouse.spark
+    folder = files.make_folder(spark, f"{warehouse.progress_path(MARKED_TRADES)}.salts/{layout.name}")
+    saved = {int(name): files.read_text(spark, f"{folder}/{name}") for name in files.children(spark, folder)}
+    schedule = {since: HotKeys(**json.loads(text)) for since, text in saved.items() if text}
+    given = dict(sorted(pair for step in schedule.values() for pair in zip(step.hashes, step.partitions)))
+    if not schedule or any(salts > given.get(key, 1) for key, salts in zip(hot.hashes, hot.partitions)):
+        since = int(time.time()) + _CLOCK_ERROR_SECONDS if schedule else _ALWAYS
+        files.write_text(spark, f"{folder}/{since}", json.dumps(asdict(hot)))
+        schedule[since] = hot
+    return schedule
+
+
+def _salts_at(second: Column, schedule: _Schedule) -> Column:
+    """The number of salts of a row's ticker at some time. It never falls."""
+    return F.greatest(F.lit(1), *(F.when(second >= since, hot.salts()) for since, hot in schedule.items()))
+
+
+def _salted(rows: DataFrame, layout: Layout, schedules: Mapping[Layout, _Schedule], max_apart_hours: int) -> DataFrame:
+    """Give each row one of its own side's salts, and copy it to every salt of the other side.
+
+    A row draws only among the salts that even its earliest possible partner was copied to.
+    """
+    landed = F.unix_seconds(_LANDED[layout])
+    for side, schedule in schedules.items():
+        one_salt = (F.rand(seed=0) * _salts_at(landed - 3600 * max_apart_hours, schedule)).cast("int")
+        every_salt = F.explode(F.sequence(F.lit(0), _salts_at(landed, schedule) - 1))
         rows = rows.withColumn(_SALTS[side], one_salt if side == layout else every_salt)
     return rows
 
@@ -50,16 +81,18 @@ def start_marking_trades(
     warehouse: Warehouse,
     raw_trades: DataFrame,
     raw_bars: DataFrame,
-    history: Mapping[Layout, DataFrame] | None = None,
+    hot: Mapping[Layout, HotKeys] | None = None,
     max_apart_hours: int = 72,
     interval_seconds: float | None = None,
 ) -> StreamingQuery:
     """Append to `MARKED_TRADES` each trade with each bar of its ticker and day that landed near it in time.
 
     Both streams come in landing order, so watermarks can drop rows that nothing can match any more.
-    Streams get no adaptive skew handling, so the tickers that dominate a raw table in `history` are salted.
+    Streams get no adaptive skew handling, so the `hot_tickers` given as `hot` are salted. A restart may name others:
+    they are spread from `max_apart_hours` later on, and no match is lost or doubled over the change.
     """
-    hot = {layout: tickers for layout in LAYOUTS if (tickers := _hot_tickers(warehouse, layout, history or {}))}
+    wanted = dict.fromkeys(LAYOUTS, HotKeys(["ticker"])) | dict(hot or {})
+    schedules = {layout: _salt_schedule(warehouse, layout, tickers) for layout, tickers in wanted.items()}
     landed_at = as_instant(F.col("consumed_at"))
     trades = valid_trades(raw_trades).withColumn("trade_landed", landed_at).drop("consumed_at")
     bars = valid_bars(raw_bars).select(
@@ -69,11 +102,11 @@ def start_marking_trades(
         F.col("consumed_at").alias("bar_consumed_at"),
         landed_at.alias("bar_landed"),
     )
-    trades = _salted(trades, TRADES, hot).withWatermark("trade_landed", _DISORDER)
-    bars = _salted(bars, BARS, hot).withWatermark("bar_landed", _DISORDER)
+    trades = _salted(trades, TRADES, schedules, max_apart_hours).withWatermark("trade_landed", _DISORDER)
+    bars = _salted(bars, BARS, schedules, max_apart_hours).withWatermark("bar_landed", _DISORDER)
     apart = F.expr(f"INTERVAL {max_apart_hours:d} HOURS")
     marked = (
-        trades.join(bars, ["ticker", "transaction_date", *(_SALTS[side] for side in hot)])
+        trades.join(bars, ["ticker", "transaction_date", *_SALTS.values()])
         .where(F.col("bar_landed").between(F.col("trade_landed") - apart, F.col("trade_landed") + apart))
         .select(
             F.col("traded_at").alias("date"),

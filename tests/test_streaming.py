@@ -4,6 +4,7 @@ import datetime as dt
 import threading
 from dataclasses import replace
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,7 +21,8 @@ from ledgerlake.sources.warehouse import Table
 from ledgerlake.streaming import aggregates, landing, marking, merges
 from ledgerlake.streaming.control import drain
 from ledgerlake.streaming.replay import replay
-from tests.builders import assert_same_rows, bar, frame, local, rows_of, table
+from ledgerlake.toolkit.skew import HotKeys
+from tests.builders import assert_same_rows, bar, frame, local, rows_of, table, trade
 from tests.comparison import assert_matches_sql
 
 
@@ -103,15 +105,44 @@ def test_windows_free_their_state_and_lose_no_timely_trade(spark, warehouse, awk
 def test_the_salted_join_pairs_rows_across_restarts(spark, warehouse, awkward_dir, configure):
     configure("spark.ledgerlake.hotKeyMinRows", 1)
     history = {BARS: frame(spark, ticker=["AAA", "FLAT"] * 9), TRADES: frame(spark, ticker=["AAA", "NULL"] * 9)}
+    hot = marking.hot_tickers(history)
+    assert all(hot.values())
     for trades, bars in instalments(spark, awkward_dir, TRADES, BARS):
-        query = marking.start_marking_trades(warehouse, trades, bars, history)
+        query = marking.start_marking_trades(warehouse, trades, bars, hot)
         drain([query])
-        # Later starts see no hot ticker, and must still salt as the first did.
-        configure("spark.ledgerlake.hotKeyMinRows", 10**9)
+        # Later starts name no hot ticker, and must still salt as the first did.
+        hot = None
     assert_matches_sql(warehouse.read(marking.MARKED_TRADES), statement("stream_trade_bar_join"), awkward_dir)
     assert query.lastProgress.stateOperators[0].numRowsTotal < Inputs(spark, awkward_dir).raw(TRADES).count() / 5
 
 
+def test_a_ticker_that_turns_hot_later_is_spread_and_loses_no_match(spark, warehouse, tmp_path, monkeypatch):
+    def land(hot, **arrivals):
+        streams = []
+        for name, rows in arrivals.items():
+            arrived, folder = table(spark, name, rows), str(tmp_path / name)
+            arrived.write.mode("append").parquet(folder)
+            streams.append(stream_parquet(spark, folder, arrived.schema))
+        query = marking.start_marking_trades(warehouse, *streams, hot)
+        drain([query])
+        return sum(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress)
+
+    def trades(day, landed):
+        return [trade(day, f"u{number}", "AAA", 1, landed=landed) for number in range(20)]
+
+    land(None, raw_trades=trades("2024-01-01", "2024-01-01"), raw_prices=[bar("2024-01-01", "AAA", 11, "2024-01-02")])
+    restart = dt.datetime(2024, 1, 3, tzinfo=dt.UTC)
+    monkeypatch.setattr(marking, "time", SimpleNamespace(time=restart.timestamp))
+    ticker_hash = frame(spark, ticker=["AAA"]).select(F.xxhash64("ticker")).first()[0]
+    added_to_state = land(
+        {TRADES: HotKeys(["ticker"], [ticker_hash], [4])},
+        raw_trades=trades("2024-01-01", "2024-01-05") + trades("2024-01-07", "2024-01-07"),
+        raw_prices=[bar("2024-01-07", "AAA", 12, "2024-01-08")],
+    )
+    assert rows_of(warehouse.read(marking.MARKED_TRADES).groupBy("close_price").count()) == [(11, 40), (12, 20)]
+    assert added_to_state == 40 + 4
+
+
 def test_a_failure_between_alerts_and_state_raises_no_alert_twice(spark, warehouse, awkward_dir, monkeypatch):
     def fail(*_):
         raise OSError("disk full")
