@@ -7,6 +7,9 @@ inequality, at which distances from each pivot a vector as good can lie, and onl
 next. Within a cell the search expands annulus by annulus from the query's own distance and stops at the same bound,
 which tightens as it goes.
 
+Ties go to the smaller id, so of a pile of equal vectors only the first few can be among anyone's best. The rest stay in
+the index but are never scored, and a pile costs a query the same however large it is.
+
 The pivots affect only the speed. Where vectors have no structure to prune by, this is a blocked scan.
 """
 
@@ -36,7 +39,11 @@ _SLACK = 1e-6
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """`rows` has vec_id, vector, pivot, distance and cell; `cells` has each cell's nearest and farthest distance."""
+    """`rows` has vec_id, vector, pivot, distance and cell.
+
+    `cells` has each cell's nearest and farthest distance, its first_id and, if all its vectors are equal, their hash
+    as `pile`.
+    """
 
     pivots: np.ndarray
     longest: np.ndarray
@@ -72,8 +79,7 @@ def build_index(
         .sortWithinPartitions(*key)
         .withColumn("cell", F.call_function("div", F.monotonically_increasing_id(), F.lit(cell_rows)))
     )
-    extents = F.min("distance").alias("nearest"), F.max("distance").alias("farthest"), F.max("norm").alias("norm")
-    cells = cut_lineage(rows.groupBy("pivot", "cell").agg(*extents))
+    cells = cut_lineage(_cells(rows))
     longest = np.full(len(pivots), np.nan)
     for pivot, norm in cells.groupBy("pivot").max("norm").collect():
         longest[pivot] = norm
@@ -92,7 +98,7 @@ def top_k(
     """
     asking = cut_lineage(_usable(queries).groupBy("vec_id").agg(F.min("vector")).toDF("query_id", "vector"))
     score_type = "long" if _is_integral(asking, "vector") and _is_integral(index.rows, "vector") else "double"
-    cells = broadcast_if_small(index.cells)
+    cells = broadcast_if_small(cut_lineage(_contending_cells(index.cells, k)))
 
     def best(visits: DataFrame) -> DataFrame:
         found = _search_cells(index, visits, k, skip_own_id, block_rows, score_type)
@@ -112,6 +118,37 @@ def top_k(
     return best(lookup(_routes(bounded, index, nearest_only=False), cells, ["pivot"]).where(in_reach))
 
 
+def _cells(rows: DataFrame) -> DataFrame:
+    all_equal = (F.min("distance") == F.max("distance")) & (F.min("hash") == F.max("hash"))
+    return (
+        rows.withColumn("hash", F.xxhash64("vector"))
+        .groupBy("pivot", "cell")
+        .agg(
+            F.min("distance").alias("nearest"),
+            F.max("distance").alias("farthest"),
+            F.max("norm").alias("norm"),
+            F.min("vec_id").alias("first_id"),
+            F.when(all_equal, F.min("hash")).alias("pile"),
+        )
+    )
+
+
+def _contending_cells(cells: DataFrame, k: int) -> DataFrame:
+    """The cells that can hold one of a query's best k. Behind k + 1 ids of a pile, at most one its own, none does."""
+    depth = F.dense_rank().over(Window.partitionBy("pivot", "nearest", "pile").orderBy("first_id"))
+    tops = cells.where(F.col("pile").isNotNull()).withColumn("depth", depth).where(F.col("depth") <= k + 1)
+    return cells.where(F.col("pile").isNull()).unionByName(tops.drop("depth")).drop("first_id", "pile")
+
+
+def _contending_rows(vectors: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Which of a cell's rows, sorted by distance and id, do not follow more than k other ids of the same vector."""
+    new_vector, new_id = np.ones((2, len(ids)), bool)
+    new_vector[1:] = (vectors[1:] != vectors[:-1]).any(axis=1) | (ids[1:] < ids[:-1])
+    new_id[1:] = ids[1:] != ids[:-1]
+    ids_so_far = np.cumsum(new_id)
+    return ids_so_far - np.maximum.accumulate(np.where(new_vector, ids_so_far, 0)) <= k
+
+
 def _is_integral(rows: DataFrame, column: str) -> bool:
     return isinstance(rows.schema[column].dataType.elementType, IntegralType)
 
@@ -164,7 +201,8 @@ def _search_cells(
     stored = stored.toDF(*cell, "block", "vec_id", "vector", "distance")
 
     def search(key: tuple[pa.Scalar, ...], queries: pa.Table, rows: pa.Table) -> pa.Table:
-        return _search_cell(queries, rows.sort_by("distance"), pivots[key[0].as_py()], k, skip_own_id, kind)
+        in_order = rows.sort_by([("distance", "ascending"), ("vec_id", "ascending")])
+        return _search_cell(queries, in_order, pivots[key[0].as_py()], k, skip_own_id, kind)
 
     together = visitors.groupBy(*cell, "block").cogroup(stored.groupBy(*cell, "block"))
     return together.applyInArrow(search, f"query_id long, vec_id long, score {score_type}")
@@ -195,6 +233,8 @@ def _search_cell(
 ) -> pa.Table:
     asking, stored = _matrix(queries["vector"], len(pivot), kind), _matrix(rows["vector"], len(pivot), kind)
     query_ids, ids, distances = queries["query_id"].to_numpy(), rows["vec_id"].to_numpy(), rows["distance"].to_numpy()
+    contending = _contending_rows(stored, ids, k)
+    stored, ids, distances = stored[contending], ids[contending], distances[contending]
     reach = _Reach(asking.astype(float), pivot, _norms(stored.astype(float)).max(initial=0))
     floors, firsts = queries["floor"].to_numpy().copy(), range(0, len(ids), _ANNULUS_ROWS)
     own = np.searchsorted(distances, reach.distance) // _ANNULUS_ROWS * _ANNULUS_ROWS

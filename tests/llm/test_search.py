@@ -38,6 +38,17 @@ def test_matches_brute_force_with_clusters_copies_and_small_cells(spark):
     assert sorted(map(tuple, found.collect())) == brute_force(rows, range(0, len(rows), 7), k=4)
 
 
+@pytest.mark.parametrize("cell_rows", [1, 8])
+def test_only_the_top_of_a_pile_is_searched_even_if_its_ids_repeat(spark, cell_rows):
+    rows = [(vec_id, [9, 9]) for vec_id in [0] * 6 + list(range(1, 200))] + [(200, [9, 8]), (201, [1, 30])]
+    table = vectors(spark, rows)
+    index = search.build_index(table, max_pivots=1, cell_rows=cell_rows)
+    found = search.top_k(index, table.where("vec_id IN (0, 2, 150, 200)"), k=3)
+    assert index.rows.count() == len(rows)
+    assert search._contending_cells(index.cells, k=3).count() < index.cells.count() / 3
+    assert sorted(map(tuple, found.collect())) == sorted(set(brute_force(rows, {0, 2, 150, 200}, k=3)))
+
+
 def test_bounds_never_exclude_a_match_and_skip_far_clusters():
     points = clustered(600).astype(float)
     pivots = search._centres(points, 12)
