@@ -130,11 +130,16 @@ def csv_file_audit(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str, folder_per: Sequence[str] = (), mode: str = "error") -> None:
-    """Export rows as headed CSV, by default only to a path that is still free. Blanks around text are kept."""
+def write_csv(
+    rows: DataFrame, path: str, folder_per: Sequence[str] = (), mode: str = "error", file_rows: int = 1_000_000
+) -> None:
+    """Export rows as headed CSV, by default only to a path that is still free. Blanks around text are kept.
+
+    A field may span lines, so a file can only be read by one task. A new file is begun after `file_rows` rows.
+    """
     # The plain text of a timestamp has a fraction only where there is one.
     writer = rows.withColumn("date", F.col("date").cast("string")).write.partitionBy(*folder_per)
-    writer.option("partitionOverwriteMode", "static").csv(
+    writer.options(partitionOverwriteMode="static", maxRecordsPerFile=file_rows).csv(
         path,
         mode=mode,
         header=True,

@@ -175,3 +175,11 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_export_is_cut_into_files_of_bounded_size(spark, tmp_path):
+    trades = table(spark, "raw_trades", [trade("2024-01-02", f"two\nlines {number}", "AAA", 1) for number in range(5)])
+    exported, folder = trades.select(*TRADES.columns).coalesce(1), tmp_path / "export"
+    csv_files.write_csv(exported, str(folder), file_rows=2)
+    assert len(list(folder.glob("*.csv"))) == 3
+    assert_same_rows(csv_files.read_csv(spark, str(folder), exported.schema), exported)
