@@ -7,6 +7,9 @@ the token within its class. The commonest tokens are classes of their own; the o
 Both parts learn from the whole corpus. Tokens are counted by an aggregation. For the network, the corpus is dealt into
 shards by hash; tasks train on their shards from the same weights, Spark averages the results, and the next part of the
 corpus continues from that average.
+
+Every token is scored by its own count. Tasks carry the counts of a bounded vocabulary; those of all rarer tokens stay
+in a table, to which each document's rare tokens are joined.
 """
 
 from __future__ import annotations
@@ -23,10 +26,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import with_fields
+from ledgerlake.llm.frames import document_key, unused_name, with_fields, work_tables
 from ledgerlake.llm.tasks import chunks, lowered, per_text, text_bytes
 from ledgerlake.llm.window_network import Adam, WindowNetwork
-from ledgerlake.toolkit.scratch import cut_lineage
+from ledgerlake.toolkit.scratch import cut_lineage, scratch_path, stored_at
 
 _PUNCTUATION = '.,;:!?"()'
 _ENDING_LETTERS = 2
@@ -41,13 +44,17 @@ _BATCH_TOKENS = 1024
 
 # Weight changes are added up as whole multiples of this, which gives the same average in any order.
 _WEIGHT_UNIT = 2.0**-24
+# Likewise for the logarithms of counts.
+_LOG_UNIT = 2.0**-24
+
+_PARTIAL_SCORE = "n_tokens long, log_likelihood double, rare array<struct<token: string, times: long>>"
 
 
 @dataclass(frozen=True)
 class TrainingPlan:
     """How the model is fitted. No setting leaves a document out.
 
-    vocabulary_size: at most so many tokens have counts of their own; rarer ones share that of their ending.
+    vocabulary_size: tasks carry the counts of at most so many tokens; those of rarer ones are found by a join.
     merges: the parts in which the corpus is worked through, with the weights averaged after each.
     shard_tokens, max_shards: a part has a shard for every so many tokens; beyond the maximum, shards grow instead.
     """
@@ -62,8 +69,11 @@ class TrainingPlan:
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """The arrays give each token number its network input, its class and its log-probability within that class."""
+class TaskModel:
+    """The arrays give each token number its network input, its class and its log-probability within that class.
+
+    An ending's number stands for a token that occurs once, which is also how an unseen token is scored.
+    """
 
     vocabulary: pa.Array
     input_of: np.ndarray
@@ -75,30 +85,52 @@ class MaskedModel:
     def numbers(self, words: pa.Array) -> np.ndarray:
         """Tokens are numbered by frequency. One that is not in the vocabulary gets the number of its ending."""
         encoded = words.dictionary_encode()
-        known = pc.index_in(encoded.dictionary, self.vocabulary)
-        numbers = known.fill_null(-1).to_numpy().copy()
-        unknown = encoded.dictionary.filter(known.is_null()).to_numpy(zero_copy_only=False)
-        numbers[numbers < 0] = len(self.vocabulary) + np.fromiter(map(_ending, unknown), np.int32)
-        return numbers[encoded.indices.to_numpy()]
-
-    def windows(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every token: its text's place in `texts`, its number, and the inputs around it, its own left out."""
-        split = tokens(texts)
+        # This way round, the hash table is built of the few words at hand instead of the whole vocabulary.
+        places = pc.index_in(self.vocabulary, encoded.dictionary)
+        numbers = np.full(len(encoded.dictionary), -1)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        tails = pc.utf8_slice_codeunits(encoded.dictionary.filter(numbers < 0), -_ENDING_LETTERS).dictionary_encode()
+        endings = np.fromiter(map(_ending, tails.dictionary.to_numpy(zero_copy_only=False)), np.int32)
+        numbers[numbers < 0] = len(self.vocabulary) + endings[tails.indices.to_numpy()]
+        return numbers.take(encoded.indices.to_numpy())
+
+    def windows(self, split: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every token: its text's place in `split`, its number, and the inputs around it, its own left out."""
         numbers, reach = self.numbers(split.flatten()), self.network.reach
         owners = split.value_parent_indices().to_numpy()
         places = np.arange(len(numbers)) + reach * (owners + 1)
-        inputs = np.full(len(numbers) + reach * (len(texts) + 1), _EDGE_INPUT)
+        inputs = np.full(len(numbers) + reach * (len(split) + 1), _EDGE_INPUT)
         inputs[places] = self.input_of[numbers]
-        return owners, numbers, np.column_stack([inputs[places + step] for step in range(-reach, reach + 1) if step])
+        return owners, numbers, inputs.take(places[:, None] + [step for step in range(-reach, reach + 1) if step])
 
-    def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of tokens and the sum of their conditional log-probabilities."""
-        owners, numbers, contexts = self.windows(texts)
+    def partial_score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """Each text's number of tokens, its score if all outside the vocabulary occurred once, and those tokens."""
+        split = tokens(texts)
+        owners, numbers, contexts = self.windows(split)
         classes, log_probs = self.class_of[numbers], self.log_share[numbers]
         for first in range(0, len(numbers), _BATCH_TOKENS):
             batch = slice(first, first + _BATCH_TOKENS)
             log_probs[batch] += self.network.log_probs(self.weights, contexts[batch], classes[batch])
-        return np.bincount(owners, minlength=len(texts)), np.bincount(owners, log_probs, len(texts))
+        is_rare = numbers >= len(self.vocabulary)
+        rare = _tallies(split.flatten().filter(is_rare), owners[is_rare], len(texts))
+        return np.bincount(owners, minlength=len(texts)), np.bincount(owners, log_probs, len(texts)), rare
+
+
+@dataclass(frozen=True)
+class MaskedModel(TaskModel):
+    """The whole model. `rare_counts` has (token, count) for every recurring token outside the vocabulary."""
+
+    rare_counts: DataFrame
+
+    def for_tasks(self) -> TaskModel:
+        """The part of bounded size, which can be sent to tasks."""
+        return TaskModel(self.vocabulary, self.input_of, self.class_of, self.log_share, self.network, self.weights)
+
+    def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of tokens and the sum of their conditional log-probabilities."""
+        docs = self.rare_counts.sparkSession.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+        scores = score_likelihood(docs, self).drop("text").toArrow().sort_by("doc_id")
+        return scores["n_tokens"].to_numpy(), scores["log_likelihood"].to_numpy()
 
 
 def tokens(texts: list[bytes]) -> pa.ListArray:
@@ -123,20 +155,47 @@ def fit_masked_model(docs: DataFrame, plan: TrainingPlan = TrainingPlan()) -> Ma
     for step in range(steps):
         part = texts.where(F.pmod("draw", F.lit(plan.merges)) == step % plan.merges)
         dealt = part.repartition(shards, "draw").sortWithinPartitions(F.xxhash64("draw", F.lit(step)))
-        model.weights[:] += _mean_change(dealt, model, plan.learning_rate * (1 - step / steps), plan.seed + step)
+        rate = plan.learning_rate * (1 - step / steps)
+        model.weights[:] += _mean_change(dealt, model.for_tasks(), rate, plan.seed + step)
     return model
 
 
 def score_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add n_tokens, log_likelihood and pseudo_perplexity (lower is more typical), in place of columns so named.
 
-    Every row is scored on its own whole text, so repeated rows stay and ids play no part. A null, empty or blank text
-    has no tokens, a log-likelihood of 0 and a null perplexity.
+    Every row is scored on its own whole text, so repeated rows stay and ids may be null or repeated. A null, empty or
+    blank text has no tokens, a log-likelihood of 0 and a null perplexity.
     """
-    scored = with_fields(docs, per_text(model.score, "n_tokens long, log_likelihood double"))
+    key, score = unused_name(docs, "key"), unused_name(docs, "score")
+    scores = _scores(docs, model).toDF(key, score)
+    scored = with_fields(docs.join(scores, document_key() == F.col(key), "left"), F.col(score)).drop(key, score)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
+def _scores(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Each document key once, with its score: the partial one plus the logarithms of its rare tokens' counts."""
+    keyed = docs.select(document_key().alias("key"), F.monotonically_increasing_id().alias("row"), "text")
+    log_counts = model.rare_counts.select("token", F.rint(F.log("count") / _LOG_UNIT).cast("long").alias("units"))
+    with work_tables(docs.sparkSession) as store:
+        # Storing fixes the row numbers, and lets the network run only once.
+        partial = store(with_fields(keyed, per_text(model.for_tasks().partial_score, _PARTIAL_SCORE)).drop("text"))
+        counted = partial.select("row", F.inline("rare")).join(log_counts, "token")
+        gains = counted.groupBy("row").agg((F.sum(F.col("times") * F.col("units")) * _LOG_UNIT).alias("gain"))
+        whole = (F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood")
+        scores = partial.join(gains, "row", "left").select("key", "n_tokens", whole).dropDuplicates(["key"])
+        records = scores.select("key", F.struct("n_tokens", "log_likelihood").alias("score"))
+        return stored_at(records, scratch_path(docs.sparkSession, "likelihoods"))
+
+
+def _tallies(words: pa.Array, owners: np.ndarray, n_texts: int) -> pa.ListArray:
+    """Per text, the distinct words that it owns and how many times it holds each."""
+    encoded = words.dictionary_encode()
+    width = max(len(encoded.dictionary), 1)
+    pairs, times = np.unique(owners.astype(np.int64) * width + encoded.indices.to_numpy(), return_counts=True)
+    entries = pa.StructArray.from_arrays([encoded.dictionary.take(pairs % width), times], ["token", "times"])
+    return pa.ListArray.from_arrays(np.searchsorted(pairs // width, np.arange(n_texts + 1)), entries)
+
+
 def _ending(token: str) -> int:
     return zlib.crc32(token[-_ENDING_LETTERS:].encode()) % _ENDINGS
 
@@ -157,14 +216,15 @@ def _counted_model(counts: DataFrame, plan: TrainingPlan) -> tuple[MaskedModel,
             break
     common = counts.where(level >= lowest).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
     ending = F.crc32(F.right("token", F.lit(_ENDING_LETTERS))) % _ENDINGS
-    rare = counts.where(level < lowest).groupBy(ending).agg(F.sum("count"), F.count("*")).collect()
+    rare = counts.where(level < lowest).groupBy(ending).agg(F.sum("count")).collect()
+    rare_counts = counts.where((level < lowest) & (F.col("count") > 1))
 
     # Every ending also stands for one token that was never seen.
     known = common["token"].to_pylist()
-    mass, kinds = np.concatenate([common["count"].to_numpy(), np.ones(_ENDINGS)]), np.ones(len(known) + _ENDINGS)
-    for value, occurrences, distinct in rare:
+    own_count = np.concatenate([common["count"].to_numpy(), np.ones(_ENDINGS)])
+    mass = own_count.copy()
+    for value, occurrences in rare:
         mass[len(known) + value] += occurrences
-        kinds[len(known) + value] += distinct
     numbers, endings = np.arange(len(mass)), np.array([*map(_ending, known), *range(_ENDINGS)])
     input_of = np.where(numbers < min(len(known), _OWN_INPUTS), numbers, _OWN_INPUTS + endings)
     class_of = np.where(numbers < min(len(known), _OWN_CLASSES), numbers, _OWN_CLASSES + endings % _SHARED_CLASSES)
@@ -172,17 +232,18 @@ def _counted_model(counts: DataFrame, plan: TrainingPlan) -> tuple[MaskedModel,
     network = WindowNetwork(inputs=_EDGE_INPUT + 1, classes=_OWN_CLASSES + _SHARED_CLASSES)
     class_mass = np.bincount(class_of, mass, network.classes)
     weights = network.initial_weights(np.log(np.maximum(class_mass / mass.sum(), 1e-15)), plan.seed)
-    vocabulary, log_share = pa.array(known, pa.string()), np.log(mass / kinds / class_mass[class_of])
-    return MaskedModel(vocabulary, input_of, class_of, log_share, network, weights), int(mass.sum()) - _ENDINGS
+    vocabulary, log_share = pa.array(known, pa.string()), np.log(own_count / class_mass[class_of])
+    model = MaskedModel(vocabulary, input_of, class_of, log_share, network, weights, rare_counts)
+    return model, int(mass.sum()) - _ENDINGS
 
 
-def _mean_change(shards: DataFrame, model: MaskedModel, rate: float, seed: int) -> np.ndarray:
+def _mean_change(shards: DataFrame, model: TaskModel, rate: float, seed: int) -> np.ndarray:
     """Train on each partition from the model's weights, and average what that changes."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         optimiser, random = Adam(model.weights, rate), np.random.default_rng(seed)
         for chunk in (chunk for batch in batches for chunk in chunks(batch["text"])):
-            _, numbers, contexts = model.windows(chunk)
+            _, numbers, contexts = model.windows(tokens(chunk))
             order = random.permutation(len(numbers))
             classes, contexts = model.class_of[numbers[order]], contexts.take(order, axis=0)
             for first in range(0, len(order), _BATCH_TOKENS):

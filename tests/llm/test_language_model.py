@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -63,6 +65,30 @@ def test_score_is_the_sum_over_tokens_each_masked_in_turn(model):
     assert model.score([b"tall tree", text, b"cold rain"])[1][1] == pytest.approx(total, rel=1e-5)
 
 
+def test_tokens_beyond_the_vocabulary_are_scored_by_their_own_counts(spark):
+    # Made-up words with one ending, so that the network cannot tell them apart.
+    corpus = documents(spark, ["the " * 50, "walking " * 9, "talking " * 3, "zzqing"])
+    model = fit_masked_model(corpus, replace(PLAN, vocabulary_size=1))
+    rows = score_likelihood(documents(spark, ["walking", "talking", "zzqing", "unseeing"]), model).collect()
+    scores = {row.text: row.log_likelihood for row in rows}
+    odds = {text: math.exp(score - scores["zzqing"]) for text, score in scores.items()}
+    assert odds == pytest.approx({"walking": 9, "talking": 3, "zzqing": 1, "unseeing": 1}, rel=1e-5)
+
+
+def test_scores_are_those_of_a_vocabulary_that_holds_every_recurring_token(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    chance = random.Random(0)
+    texts = [" ".join(f"wört{chance.randrange(6000)}" for _ in range(300)) for _ in range(100)]
+    docs = documents(spark, [*texts, *texts[:2], None, ""], [None, 1] * 52)
+    recurring = sum(count > 1 for count in Counter(" ".join([*texts, *texts[:2]]).split()).values())
+    small, whole = (fit_masked_model(docs, replace(PLAN, vocabulary_size=size)) for size in (3000, 6000))
+    assert len(small.vocabulary) < len(whole.vocabulary) == recurring
+
+    found, expected = (score_likelihood(docs, model).orderBy("text").toPandas() for model in (small, whole))
+    assert list(found.n_tokens) == [0, 0, *[300] * 102]
+    assert list(found.log_likelihood) == pytest.approx(list(expected.log_likelihood), rel=1e-7)
+
+
 def test_training_does_not_depend_on_the_partitioning(corpus, model):
     assert np.array_equal(fit_masked_model(corpus.repartition(5), PLAN).weights, model.weights)
 
