@@ -24,7 +24,8 @@ class Rule:
 class RuleBook:
     """Sentences and rules are tried in order, and what one has matched is not seen by later ones.
 
-    keywords: one of these lower-case fragments is in every sentence worth looking at.
+    keywords: one of these lower-case fragments is in every sentence worth looking at, so every wording that
+        `sentences` accepts must hold one. A space stands for any run of characters other than letters and digits.
     spellings: (pattern, replacement) applied to a lower-cased sentence whose words are separated by single spaces.
     sentences: (identifier, pattern) for the sentences so normalised. Identifiers hold capitals and underscores or
         digits, and patterns match whole words.
@@ -39,6 +40,7 @@ class RuleBook:
 _KEYWORDS = (
     *("licen", "copyright", "rights", "permission", "redistribut", "warrant", "public domain", "creative commons"),
     *("released", "distributed", "available under", "published under", "advertising", "misrepresented", "this notice"),
+    *("subject to", "governed by", "modify it under", "endorse or promote", "is provided", "free software foundation"),
 )
 
 _SPELLINGS = (

@@ -7,6 +7,7 @@ a licence states none: a rule needs a granting sentence, or the clauses of the l
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -20,6 +21,7 @@ from ledgerlake.llm.license_rules import CATEGORIES, COMMON_LICENSES, OTHER, UNK
 # A full stop before white space, unless it follows the "v" of a version, or a line without words. A single line
 # break ends nothing, because licence texts are wrapped.
 _SENTENCE_END = r"\.(?<!\b[vV]\.)[\"')]?\s|\n[^\p{L}\p{N}\n]{0,80}\n"
+_WORD_GAP = r"[^\p{L}\p{N}]+"
 
 
 def scan_licenses(docs: DataFrame, book: RuleBook = COMMON_LICENSES) -> DataFrame:
@@ -46,7 +48,14 @@ def scan_licenses(docs: DataFrame, book: RuleBook = COMMON_LICENSES) -> DataFram
 
 
 def _is_legal(lowered: Column, book: RuleBook) -> Column:
-    return reduce(or_, (lowered.contains(keyword) for keyword in book.keywords))
+    return reduce(or_, (_holds(lowered, keyword) for keyword in book.keywords))
+
+
+def _holds(lowered: Column, keyword: str) -> Column:
+    """Whether the keyword occurs, however its words are parted. A plain search spares most texts the pattern."""
+    words = keyword.split(" ")
+    found = lowered.contains(max(words, key=len))
+    return found & lowered.rlike(_WORD_GAP.join(map(re.escape, words))) if len(words) > 1 else found
 
 
 def _rewritten(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
@@ -55,7 +64,7 @@ def _rewritten(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
 
 def _identifiers(sentence: Column, book: RuleBook) -> Column:
     """A lower-cased sentence as `<IDENTIFIER>`, or several for run-on ones. A list number or the like gives none."""
-    words = F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
+    words = F.trim(F.regexp_replace(sentence, _WORD_GAP, " "))
     known = [(rf"\b(?:{pattern})\b", f"<{identifier}>") for identifier, pattern in book.sentences]
     only_identifiers = [(r"(^|>)[^<]+", "$1"), (r"^$", f"<{UNKNOWN}>")]
     return (

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from ledgerlake.llm import queries
+from ledgerlake.llm.license_rules import COMMON_LICENSES
 from ledgerlake.llm.licenses import scan_licenses
 from tests.llm.corpora import documents, keeps_clashing_columns, runs_python, with_clashing_columns
 
@@ -28,6 +31,11 @@ CASES = {
         "copyleft",
     ),
     "This file is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "copyleft"),
+    "This file is subject to the MPL 2.0.": (["MPL-2.0"], "copyleft"),
+    "Use is governed by CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "restricted"),
+    "You may modify it under the GPLv3.": (["GPL-3.0"], "copyleft"),
+    "placed in the public\ndomain": (["Public-Domain"], "public_domain"),
+    "Prices are subject to change. The town is governed by a council.": ([], "none"),
     "Licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "restricted"),
     "Licensed under a Creative Commons Attribution-ShareAlike 4.0 licence.": (["CC-BY-SA-4.0"], "copyleft"),
     "// SPDX-License-Identifier: BSD-3-Clause": (["BSD-3-Clause"], "permissive"),
@@ -46,6 +54,32 @@ CASES = {
     None: ([], "none"),
 }
 
+# The barest wordings of the known sentences, with no other legal word to get them past the keywords.
+GRANTS = [
+    *(f"{verb} under" for verb in ("licensed", "released", "distributed", "published", "available", "modify it")),
+    *("subject to", "governed by", "SPDX license identifier"),
+]
+WORDINGS = [
+    *(f"{denial}{grant} MIT" for grant in GRANTS for denial in ("", "not ")),
+    *(f"subject to {rule.license}" for rule in COMMON_LICENSES.rules if " UNDER_" in rule.sentences),
+    "governed by the Frobnicator licence",
+    "available as published by the Free Software Foundation under GPLv2",
+    "permission is hereby granted free of charge to any person obtaining a copy",
+    "this permission notice shall be included in all copies",
+    "permission to use copy modify and distribute this software for any purpose with or without",
+    "provided that the above copyright notice and this permission notice appear in all copies",
+    "redistribution and use in source and binary forms with or without modification are permitted",
+    "redistributions of source code must retain the copyright notice",
+    "redistributions in binary form must reproduce the copyright notice",
+    "all advertising materials mentioning features or use of this software must display",
+    "be used to endorse or promote products derived from this software without",
+    "permission is granted to anyone to use this software for any purpose including commercial",
+    "the origin of this software must not be misrepresented",
+    "this is free and unencumbered software released into the public domain",
+    *("dedicated to the public domain", "all rights reserved", "copyright 2020"),
+    *("is provided as is", "is provided by the authors as is", "is distributed on an as is", "without any warranty"),
+]
+
 
 @pytest.fixture(scope="module")
 def scanned(spark):
@@ -65,6 +99,14 @@ def test_rows_and_columns_stay_and_evidence_is_given(scanned):
     assert evidence == ["COPYRIGHT", "RESERVATION", "BSD_GRANT", "BSD_SOURCE", "BSD_BINARY"]
 
 
+def test_keywords_hide_no_known_sentence_however_its_words_are_parted(spark):
+    gaps = (" ", "\n", "\r\n * ", " \t", "\u00a0", "-")
+    docs = documents(spark, [wording.replace(" ", gap) for wording in WORDINGS for gap in gaps])
+    unfiltered = scan_licenses(docs, replace(COMMON_LICENSES, keywords=("",))).collect()
+    assert {name for row in unfiltered for name in row.license_sentences} == set(dict(COMMON_LICENSES.sentences))
+    assert scan_licenses(docs).collect() == unfiltered
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 
