@@ -1,7 +1,7 @@
 """Each ticker's most correlated peers, exactly, without a row per pair.
 
-Tickers are hashed into blocks of a fixed size. A task takes two blocks, correlates them by matrix
-products and emits only each ticker's best few, so memory per task is constant and no pair is skipped.
+Tickers are hashed into a few groups. A task takes two groups, correlates them block by block through
+matrix products and emits only each ticker's best few, so memory per task is bounded and no pair is skipped.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ import math
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,21 +23,28 @@ from ledgerlake.toolkit.session import shuffle_partitions
 # Peers are ranked on a rounded correlation, so that floating-point noise cannot break a real tie.
 _RANKING_PLACES = 9
 _CANDIDATE_SCHEMA = "ticker string, peer string, common_days long, correlation double, score double"
+_TILES_PER_CORE = 2
 
 
 def correlated_peers(
-    bars: DataFrame, count: int = 5, min_common_days: int = 100, block_size: int = 1000
+    bars: DataFrame, count: int = 5, min_common_days: int = 100, block_size: int = 1000, group_size: int = 40_000
 ) -> DataFrame:
-    """For every ticker, the `count` others whose returns correlate best over the days both have one."""
+    """For every ticker, the `count` others whose returns correlate best over the days both have one.
+
+    A series is shuffled once per group, so there are only as many groups as keep the cores busy, unless one would then
+    hold more than about `group_size` tickers. `block_size` tickers of each group are multiplied at a time.
+    """
     series = cut_lineage(_return_series(bars, min_common_days))
-    blocks = max(1, math.ceil(series.count() / block_size))
+    wanted_tiles = _TILES_PER_CORE * bars.sparkSession.sparkContext.defaultParallelism
+    groups = math.ceil(max(math.sqrt(2 * wanted_tiles), series.count() / group_size))
+    low, high = F.least("group", "other"), F.greatest("group", "other")
     candidates = (
-        series.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .repartition(shuffle_partitions(bars.sparkSession), "low", "high")
-        .groupBy("low", "high")
-        .applyInPandas(_tile_ranker(count, min_common_days), _CANDIDATE_SCHEMA)
+        series.withColumn("group", F.pmod(F.xxhash64("ticker"), F.lit(groups)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        .withColumn("tile", (high * (high + 1) / 2 + low).cast("int"))
+        .repartitionById(groups * (groups + 1) // 2, "tile")
+        .groupBy("tile")
+        .applyInArrow(_tile_ranker(count, min_common_days, block_size), _CANDIDATE_SCHEMA)
     )
     place = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("score"), "peer"))
     ranked = candidates.select("ticker", place.alias("place"), "peer", "common_days", "correlation")
@@ -56,35 +64,53 @@ def _return_series(bars: DataFrame, min_days: int) -> DataFrame:
     )
 
 
-def _tile_ranker(count: int, min_common_days: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def best(tickers: np.ndarray, peers: np.ndarray, overlap: np.ndarray, correlation: np.ndarray) -> pd.DataFrame:
-        score = np.nan_to_num(np.round(correlation, _RANKING_PLACES), nan=-np.inf).copy(order="C")
-        picks = []
-        for _ in range(count):
+def _tile_ranker(count: int, min_common_days: int, block_size: int) -> Callable[[pa.Table], pa.Table]:
+    measures = [("peer", "i8"), ("common_days", "i8"), ("correlation", "f8"), ("score", "f8")]
+
+    def improved(held: np.ndarray, peers: np.ndarray, overlap: np.ndarray, correlation: np.ndarray) -> np.ndarray:
+        """Each ticker's best few among those it holds and a further block of peers."""
+        score = np.fmax(np.round(correlation, _RANKING_PLACES), -np.inf, order="C")
+        picks = np.empty_like(held)
+        for pick in picks.T:
             # Peers are in name order and argmax takes the first, so ties go to the smaller peer.
-            at = np.arange(len(tickers)), score.argmax(axis=1)
-            measures = {"common_days": overlap[at], "correlation": correlation[at], "score": score[at]}
-            picks.append(pd.DataFrame({"ticker": tickers, "peer": peers[at[1]], **measures}))
+            at = np.arange(len(held)), score.argmax(axis=1)
+            pick["peer"], pick["common_days"] = peers[at[1]], overlap[at]
+            pick["correlation"], pick["score"] = correlation[at], score[at]
             score[at] = -np.inf
-        chosen = pd.concat(picks)
-        return chosen[np.isfinite(chosen["score"])]
-
-    def rank_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values("ticker")
-        days, columns = np.unique(np.concatenate(tile["days"].to_list()), return_inverse=True)
-        rows = np.repeat(np.arange(len(tile)), tile["days"].map(len))
-        returns = np.full((len(tile), len(days)), np.nan)
-        returns[rows, columns] = np.concatenate(tile["returns"].to_list())
-
-        names = tile["ticker"].to_numpy()
-        low, high = ((tile["block"] == tile[side]).to_numpy() for side in ("low", "high"))
-        if not (low.any() and high.any()):
-            return pd.DataFrame()
-        overlap, correlation = overlap_correlation(returns[low], returns[high], min_common_days)
-        if tile["low"].iat[0] == tile["high"].iat[0]:
-            np.fill_diagonal(correlation, np.nan)
-            return best(names, names, overlap, correlation)
-        forward = best(names[low], names[high], overlap, correlation)
-        return pd.concat([forward, best(names[high], names[low], overlap.T, correlation.T)])
+        both = np.hstack([held, picks])
+        return np.take_along_axis(both, np.lexsort((both["peer"], -both["score"]))[:, :count], axis=1)
+
+    def rank_tile(tile: pa.Table) -> pa.Table:
+        by_name = pc.sort_indices(tile["ticker"]).to_numpy()
+        names = tile["ticker"].take(by_name)
+        days, returns, group, other = (tile[name].to_numpy()[by_name] for name in ("days", "returns", "group", "other"))
+        calendar = np.sort(pc.unique(pc.list_flatten(tile["days"])).to_numpy())
+
+        def blocks(side: np.ndarray) -> list[np.ndarray]:
+            members = np.flatnonzero(side)
+            return [members[start : start + block_size] for start in range(0, len(members), block_size)]
+
+        def matrix(block: np.ndarray) -> np.ndarray:
+            dense = np.full((len(block), len(calendar)), np.nan)
+            rows = np.repeat(np.arange(len(block)), list(map(len, days[block])))
+            dense[rows, calendar.searchsorted(np.concatenate(days[block]))] = np.concatenate(returns[block])
+            return dense
+
+        best = np.zeros((len(tile), count), measures)
+        best["score"] = -np.inf
+        for left in blocks(group <= other):
+            left_returns = matrix(left)
+            # Within one group, the earlier blocks have already met this one.
+            for right in blocks((group > other) | ((group == other) & (np.arange(len(tile)) >= left[0]))):
+                overlap, correlation = overlap_correlation(left_returns, matrix(right), min_common_days)
+                if left[0] == right[0]:
+                    np.fill_diagonal(correlation, np.nan)
+                else:
+                    best[right] = improved(best[right], left, overlap.T, correlation.T)
+                best[left] = improved(best[left], right, overlap, correlation)
+
+        found = np.nonzero(np.isfinite(best["score"]))
+        chosen = {name: best[name][found] for name, _ in measures}
+        return pa.table({"ticker": names.take(found[0]), **chosen, "peer": names.take(chosen["peer"])})
 
     return rank_tile
