@@ -3,18 +3,30 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import WIDE_DIGITS, cents, from_cents, prorate, rounded_mean
 from ledgerlake.functions.sides import is_buy, is_sell
-from ledgerlake.operators.positions import POSITION, end_of_day_positions, running_shares, running_shares_since
+from ledgerlake.operators.positions import (
+    POSITION,
+    end_of_day_positions,
+    position_days,
+    running_shares,
+    running_shares_since,
+)
 from ledgerlake.toolkit.joins import lookup
 from ledgerlake.toolkit.scratch import cut_lineage
+from ledgerlake.toolkit.session import partitions_for
+from ledgerlake.toolkit.skew import HotKeys
 
 _TICKER_DAY = ("ticker", "value_date")
 
+# Few enough to be sorted in memory.
+_ROWS_PER_TASK = 2_000_000
+
 
 def dim_stocks(prices: DataFrame) -> DataFrame:
     """Date span, price extremes and averages per ticker. `trading_days` counts bars, repeats included."""
@@ -62,22 +74,102 @@ def position_values(trades: DataFrame, prices: DataFrame) -> DataFrame:
     return valued.select(*POSITION, "value_date", "cumulative_shares", "close_price", value.alias("position_value"))
 
 
-def daily_portfolio_value(trades: DataFrame, prices: DataFrame, since: dt.date | None = None) -> DataFrame:
+def priced_positions(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """What both facts are made from: every position on each day on which it was traded and its ticker has a bar.
+
+    Such a day has a row per bar, with its `close_price` and the columns of `end_of_day_positions`. Exactly one row of
+    the day has `summed_closes`, beside the `long_shares` of `position_days`.
+
+    Trades and bars are shuffled once, by ticker, and a popular ticker is split by user. Only tickers that this cannot
+    spread, because of a hot position or a flood of bars, take several shuffles.
+    """
+    partitions = partitions_for(trades.select("ticker").union(prices.select("ticker")), _ROWS_PER_TASK)
+    popular = HotKeys.find(trades, ["ticker"], partitions)
+    crowded = _hot_tickers(prices, ["ticker"], partitions)
+    if popular:
+        crowded += _hot_tickers(trades, POSITION, partitions)
+    if not crowded:
+        return _priced_by_ticker(trades, prices, popular, partitions)
+
+    is_crowded = F.col("ticker").isin(*crowded)
+    ordinary = _priced_by_ticker(trades.where(~is_crowded), prices.where(~is_crowded), popular, partitions)
+    trades, prices = trades.where(is_crowded), prices.where(is_crowded)
+    day_ends = end_of_day_positions(trades).withColumnRenamed("transaction_date", "value_date")
+    per_bar = ordinary.unionByName(lookup(day_ends, _closes(prices), _TICKER_DAY), allowMissingColumns=True)
+    return per_bar.unionByName(_day_sums(trades, prices), allowMissingColumns=True)
+
+
+def _hot_tickers(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[str]:
+    """The tickers of the hot keys, of which there are no more than partitions."""
+    hot = HotKeys.find(rows, keys, partitions)
+    return rows.where(hot.match()).agg(F.collect_set("ticker")).first()[0] if hot else []
+
+
+def _priced_by_ticker(trades: DataFrame, prices: DataFrame, popular: HotKeys, partitions: int) -> DataFrame:
+    part = ["ticker", "salt"]
+    trades = trades.withColumn("salt", F.pmod(F.xxhash64("user_id"), popular.salts()).cast("int"))
+    days = position_days(trades.repartition(partitions, *part), [*part, "user_id"])
+    closes = _closes(prices).withColumn("salt", F.explode(F.sequence(F.lit(0), popular.salts() - 1)))
+    return (
+        days.withColumnRenamed("transaction_date", "value_date")
+        .join(_closes_by_day(closes.repartition(partitions, *part), part).hint("merge"), part)
+        .select("*", F.inline(F.try_element_at("by_day", "value_date")))
+        .drop("salt", "by_day")
+    )
+
+
+def _closes_by_day(closes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the map `by_day` from a day to its bars' `close_price`, the first of them with `summed_closes`."""
+    bars, starts = F.col("bars"), F.col("starts")
+
+    def starts_day(at: Column) -> Column:
+        return ~bars[at]["value_date"].eqNullSafe(F.get(bars, at - 1)["value_date"])
+
+    def day_entry(start: Column, end: Column) -> Column:
+        of_day = F.slice(bars, start + 1, F.coalesce(end, F.size(bars)) - start)["close_price"]
+        total = from_cents(F.aggregate(of_day, F.lit(0).cast("long"), lambda so_far, close: so_far + cents(close)), 20)
+
+        def priced(close: Column, place: Column) -> Column:
+            return F.struct(close.alias("close_price"), F.when(place == 0, total).alias("summed_closes"))
+
+        return F.struct(bars[start]["value_date"], F.transform(of_day, priced))
+
+    entries = F.zip_with(starts, F.slice(starts, 2, F.size(starts)), day_entry)
+    return (
+        closes.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("value_date", "close_price"))).alias("bars"))
+        .withColumn("starts", F.filter(F.sequence(F.lit(0), F.size(bars) - 1), starts_day))
+        .select(*keys, F.map_from_entries(entries).alias("by_day"))
+    )
+
+
+def _day_sums(trades: DataFrame, prices: DataFrame, since: dt.date | None = None) -> DataFrame:
+    """The `long_shares` and `summed_closes` of `priced_positions`, for positions and tickers of any size."""
+    summed_shares = F.sum(F.col("cumulative_shares").cast("decimal(19,0)"))
+    shares = _long_positions(trades, since).groupBy(*POSITION, "value_date").agg(summed_shares.alias("long_shares"))
+    closes = _closes(prices).groupBy(*_TICKER_DAY).agg(F.sum("close_price").alias("summed_closes"))
+    return lookup(shares, closes, _TICKER_DAY)
+
+
+def daily_portfolio_value(
+    trades: DataFrame, prices: DataFrame, since: dt.date | None = None, *, priced: DataFrame | None = None
+) -> DataFrame:
     """The sum of `position_values` per user and day, for all days or those from `since` on.
 
     Only tickers traded on the day count, and every trade and every repeated bar adds a term; see
     `holdings.carried_portfolio_value` for the value of everything held. The sum over all pairs of a
     trade and a bar equals summed shares times summed closes, so the pairs are never formed.
+    `priced` may hand over the `priced_positions` of the same trades and bars.
     """
     if since is not None:
-        prices = prices.where(F.col("price_date") >= since)
-    summed_shares = F.sum(F.col("cumulative_shares").cast("decimal(19,0)"))
-    shares = _long_positions(trades, since).groupBy(*POSITION, "value_date").agg(summed_shares.alias("shares"))
-    closes = _closes(prices).groupBy(*_TICKER_DAY).agg(F.sum("close_price").alias("closes"))
+        priced = _day_sums(trades, prices.where(F.col("price_date") >= since), since)
+    elif priced is None:
+        priced = priced_positions(trades, prices)
+    shares, closes = F.col("long_shares"), F.col("summed_closes")
     return (
-        lookup(shares, closes, _TICKER_DAY)
+        priced.where(shares.isNotNull() & closes.isNotNull())
         .groupBy("user_id", "value_date")
-        .agg(F.sum(F.col("shares") * F.col("closes")).alias("total_portfolio_value"), F.count("*").alias("stocks_held"))
+        .agg(F.sum(shares * closes).alias("total_portfolio_value"), F.count("*").alias("stocks_held"))
     )
 
 
@@ -98,19 +190,23 @@ def recent_portfolio_values(trades: DataFrame, prices: DataFrame, days: int = 7)
     return cut_lineage(daily_portfolio_value(trades, prices)) if recent.isEmpty() else recent
 
 
-def user_pnl(trades: DataFrame, prices: DataFrame) -> DataFrame:
+def user_pnl(trades: DataFrame, prices: DataFrame, *, priced: DataFrame | None = None) -> DataFrame:
     """Profit and loss per user, ticker and traded day, once for every bar of that day.
 
     The total is market value plus proceeds minus cost. It is split into a realized and an unrealized
     part in the ratio of proceeds to market value, so the realized part moves with the close; see
     `accounting` for measures that do not. Short positions are left out.
+    `priced` may hand over the `priced_positions` of the same trades and bars.
     """
-    positions = end_of_day_positions(trades).select(
+    if priced is None:
+        priced = priced_positions(trades, prices)
+    positions = priced.where(F.col("close_price").isNotNull()).select(
         *POSITION,
-        F.col("transaction_date").alias("value_date"),
+        "value_date",
         F.col("cumulative_shares").alias("shares_held"),
         F.col("cumulative_cost_basis").alias("total_cost_basis"),
         F.col("cumulative_sell_proceeds").alias("total_sell_proceeds"),
+        "close_price",
     )
     market, cost, proceeds = F.col("market"), cents(F.col("total_cost_basis")), cents(F.col("total_sell_proceeds"))
     cost_of_sales = F.col("cost_of_sales")
@@ -119,12 +215,11 @@ def user_pnl(trades: DataFrame, prices: DataFrame) -> DataFrame:
         return from_cents(F.round(in_cents), WIDE_DIGITS)
 
     return (
-        lookup(positions.where(F.col("shares_held") >= 0), _closes(prices), _TICKER_DAY)
+        positions.where(F.col("shares_held") >= 0)
         .withColumn("market", F.col("shares_held") * cents(F.col("close_price")).cast("decimal(10,0)"))
         .withColumn("cost_of_sales", prorate(cost, proceeds, market + proceeds))
         .select(
             *positions.columns,
-            "close_price",
             amount(market).alias("current_market_value"),
             amount(market + (proceeds - cost)).alias("total_pnl"),
             amount(proceeds - cost_of_sales).alias("realized_pnl"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ POSITION = ("user_id", "ticker")
 
 # Many accounts report only the day, so a day's trades are put in a fixed order, purchases first.
 LEDGER_ORDER = ("transaction_date", "ticker", "transaction_type", "shares_traded", "price_per_share", "trade_value")
+_SHARE_ORDER = ("transaction_date", "transaction_type", "shares_traded")
 
 
 def _position_terms() -> dict[str, Column]:
@@ -44,8 +46,7 @@ def running_positions(trades: DataFrame) -> DataFrame:
 
 def running_shares(trades: DataFrame) -> DataFrame:
     """Shares held after every trade, without reading or shuffling the money columns."""
-    order = ("transaction_date", "transaction_type", "shares_traded")
-    ledger = OrderedGroups.of(trades.select(*POSITION, *order), POSITION, order)
+    ledger = OrderedGroups.of(trades.select(*POSITION, *_SHARE_ORDER), POSITION, _SHARE_ORDER)
     held = ledger.running_sum(cumulative_shares=signed_shares()).to_frame()
     return held.select(*POSITION, "transaction_date", "cumulative_shares")
 
@@ -71,6 +72,25 @@ def end_of_day_positions(trades: DataFrame) -> DataFrame:
     return totals.select(*POSITION, "transaction_date", *_cumulative_columns())
 
 
+def position_days(trades: DataFrame, position: Sequence[str]) -> DataFrame:
+    """`end_of_day_positions` with `long_shares`: the sum of the positive `running_shares` of the day, if it has any.
+
+    Takes one sort, and no shuffle if the trades are partitioned by some of the `position` columns. All trades of a
+    position pass through one task, so none may be hot.
+    """
+    in_order = Window.partitionBy(*position).orderBy(*_SHARE_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    totals = [F.sum(term).over(so_far).alias(name) for name, term in _position_terms().items()]
+    if_long = F.when(F.col("shares") > 0, F.col("shares").cast("decimal(19,0)"))
+    day = F.col("transaction_date")
+    return (
+        trades.select(*position, day, *totals, F.lead(day).over(in_order).alias("next_day"))
+        .withColumn("long_shares", F.sum(if_long).over(Window.partitionBy(*position, day)))
+        .where(~day.eqNullSafe(F.col("next_day")))
+        .select(*position, day, *_cumulative_columns(), "long_shares")
+    )
+
+
 def position_totals(trades: DataFrame) -> DataFrame:
     """Each position after all of its trades. Works on streams too."""
     return trades.groupBy(*POSITION).agg(

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from ledgerlake.schemas import BARS, TRADES, Layout
 from ledgerlake.sources.warehouse import Table, Warehouse, by_month
 from ledgerlake.toolkit import files
 from ledgerlake.toolkit.joins import union_all
-from ledgerlake.toolkit.scratch import cut_lineage
+from ledgerlake.toolkit.scratch import cut_lineage, persisted
 from ledgerlake.toolkit.session import run_concurrently
 
 _PUNCTUAL_DAYS = 7
@@ -67,7 +69,9 @@ DIM_STOCKS = Mart("dim_stocks", marts.dim_stocks, [STAGED_PRICES])
 DIM_USERS = Mart("dim_users", marts.dim_users, [STAGED_TRADES])
 PORTFOLIO_VALUE = Mart("fct_daily_portfolio_value", marts.daily_portfolio_value, [STAGED_TRADES, STAGED_PRICES])
 USER_PNL = Mart("fct_user_pnl", marts.user_pnl, [STAGED_TRADES, STAGED_PRICES])
-MARTS = (DIM_STOCKS, DIM_USERS, PORTFOLIO_VALUE, USER_PNL)
+DIMENSIONS = (DIM_STOCKS, DIM_USERS)
+FACTS = (PORTFOLIO_VALUE, USER_PNL)
+MARTS = (*DIMENSIONS, *FACTS)
 
 MODELS = (STAGED_PRICES, STAGED_TRADES, *MARTS)
 
@@ -87,7 +91,12 @@ CONTROL_COLUMNS = {
 def compute_models(raw: Mapping[Layout, DataFrame]) -> dict[str, DataFrame]:
     """The rows of all six models by name, straight from the raw rows and without storing anything."""
     staged = {model.name: model.clean(raw[layout]) for layout, model in STAGING.items()}
-    return staged | {mart.name: mart.build(*(staged[model.name] for model in mart.inputs)) for mart in MARTS}
+    priced = marts.priced_positions(staged[STAGED_TRADES.name], staged[STAGED_PRICES.name])
+
+    def built(some: Sequence[Mart], **shared: DataFrame) -> dict[str, DataFrame]:
+        return {mart.name: mart.build(*(staged[model.name] for model in mart.inputs), **shared) for mart in some}
+
+    return staged | built(DIMENSIONS) | built(FACTS, priced=priced)
 
 
 def refresh_staging(
@@ -150,19 +159,30 @@ def repair_staging(warehouse: Warehouse, model: StagingModel, raw: DataFrame) ->
     return drifted
 
 
-def rebuild_mart(warehouse: Warehouse, mart: Mart, *staged: DataFrame) -> DataFrame:
+def rebuild_mart(warehouse: Warehouse, mart: Mart, *staged: DataFrame, **shared: DataFrame) -> DataFrame:
     """Replace a mart's table from the rows of its inputs and return it."""
-    warehouse.overwrite(mart.table, mart.build(*staged))
+    warehouse.overwrite(mart.table, mart.build(*staged, **shared))
     return warehouse.read(mart.table)
 
 
 def rebuild_marts(warehouse: Warehouse) -> None:
-    """Replace all four marts from the stored staging tables."""
+    """Replace all four marts from the stored staging tables. The two facts share one pass over trades and bars."""
+    cached, one_at_a_time = ExitStack(), threading.Lock()
 
-    def rebuild(mart: Mart) -> None:
-        rebuild_mart(warehouse, mart, *(warehouse.read(model.table) for model in mart.inputs))
+    @cache
+    def priced() -> DataFrame:
+        rows = marts.priced_positions(warehouse.read(STAGED_TRADES.table), warehouse.read(STAGED_PRICES.table))
+        return cached.enter_context(persisted(rows))
 
-    _build_each(warehouse, {mart.table: partial(rebuild, mart) for mart in MARTS})
+    def rebuild(mart: Mart) -> None:
+        shared = {}
+        if mart in FACTS:
+            with one_at_a_time:
+                shared["priced"] = priced()
+        rebuild_mart(warehouse, mart, *(warehouse.read(model.table) for model in mart.inputs), **shared)
+
+    with cached:
+        _build_each(warehouse, {mart.table: partial(rebuild, mart) for mart in MARTS})
 
 
 def _build_each(warehouse: Warehouse, builds: Mapping[Table, Callable[[], object]]) -> None:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -41,6 +42,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, rows_per_task: int) -> int:
+    """Count the rows and give the session's shuffle partitions, or more if a task would get over `rows_per_task`."""
+    return max(shuffle_partitions(rows.sparkSession), math.ceil(rows.count() / rows_per_task))
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit `job` for a handful of independent items at once, so that their stages share the cluster."""
     with ThreadPoolExecutor() as pool:

@@ -25,15 +25,15 @@ class HotKeys:
     partitions: Sequence[int] = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """The keys that would each fill more than an average shuffle partition.
+    def find(cls, rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> HotKeys:
+        """The keys that would each fill more than an average one of `partitions`, by default the session's.
 
         There cannot be more such keys than partitions, which bounds the result. Keys with fewer rows
         than `spark.ledgerlake.hotKeyMinRows` are not worth splitting. Sizes are estimated from a sample:
         the answer only decides how work is spread, never which rows are processed.
         """
         spark = rows.sparkSession
-        partitions = shuffle_partitions(spark)
+        partitions = partitions or shuffle_partitions(spark)
         min_rows = int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_MIN_ROWS)))
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
         sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)

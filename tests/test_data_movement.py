@@ -2,9 +2,13 @@
 
 import datetime as dt
 
+from ledgerlake.operators import marts
 from ledgerlake.operators.peers import correlated_peers
-from ledgerlake.operators.staging import valid_bars
-from tests.builders import bar, rows_of, table
+from ledgerlake.operators.staging import valid_bars, valid_trades
+from ledgerlake.plans.models import refresh_models
+from ledgerlake.schemas import BARS, TRADES
+from ledgerlake.toolkit.skew import HOT_KEY_SETTING
+from tests.builders import assert_same_rows, bar, rows_of, table, trade
 
 
 def day(number):
@@ -42,3 +46,40 @@ def test_peers_are_the_same_when_memory_calls_for_smaller_groups(spark):
     bars = valid_bars(raw_bars(spark, tickers=24, days=9))
     large, small = (correlated_peers(bars, min_common_days=3, group_size=size) for size in (24, 2))
     assert rows_of(small, "ticker", "place", "peer") == rows_of(large, "ticker", "place", "peer")
+
+
+def raw_trades(spark, users, tickers, days):
+    rows = [trade(day(d), f"u{u}", f"T{t}", 1 + u) for u in range(users) for t in range(tickers) for d in range(days)]
+    return table(spark, "raw_trades", rows)
+
+
+def test_profit_and_loss_shuffles_each_trade_and_bar_once(spark):
+    trades, bars = valid_trades(raw_trades(spark, 5, 3, 4)), valid_bars(raw_bars(spark, 3, 4))
+    assert sorted(shuffled_rows(marts.user_pnl(trades, bars))) == [3 * 4, 5 * 3 * 4]
+
+
+def test_a_rebuild_prices_the_positions_once_and_leaves_nothing_cached(spark, warehouse, monkeypatch):
+    priced, price = [], marts.priced_positions
+
+    def recorded(*staged):
+        priced.append(price(*staged))
+        return priced[-1]
+
+    monkeypatch.setattr(marts, "priced_positions", recorded)
+    stored = refresh_models(warehouse, {BARS: raw_bars(spark, 3, 4), TRADES: raw_trades(spark, 5, 3, 4)})
+    assert [rows.is_cached for rows in priced] == [False]
+    assert (stored["fct_daily_portfolio_value"].count(), stored["fct_user_pnl"].count()) == (5 * 4, 5 * 3 * 4)
+
+
+def test_the_facts_are_the_same_when_popular_and_crowded_tickers_are_spread(spark, configure):
+    popular = [trade(day(u % 3), f"u{u}", "T0", 2 + u) for u in range(60)]
+    hot_position = [trade(day(n % 3), "u0", "T1", 9 if n % 4 else -30) for n in range(60)]
+    flood = [bar(day(n % 2), "T2", 5 + n % 7) for n in range(60)]
+    trades = valid_trades(raw_trades(spark, 2, 20, 3).union(table(spark, "raw_trades", popular + hot_position)))
+    bars = valid_bars(raw_bars(spark, 20, 3).union(table(spark, "raw_prices", flood)))
+    whole = {fact: fact(trades, bars) for fact in (marts.daily_portfolio_value, marts.user_pnl)}
+    configure(HOT_KEY_SETTING, 1)
+    for fact, expected in whole.items():
+        spread = fact(trades, bars)
+        assert spread.dtypes == expected.dtypes
+        assert_same_rows(spread, expected)
