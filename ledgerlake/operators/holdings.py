@@ -9,11 +9,10 @@ from ledgerlake.functions.money import WIDE_DIGITS, from_cents, or_zero
 from ledgerlake.functions.sides import bought, has_side, signed_shares, sold
 from ledgerlake.functions.times import month_number, month_start
 from ledgerlake.operators.bars import daily_closes, latest_closes, trading_calendar
-from ledgerlake.operators.periods import by_block, close_blocks, sum_by_period, with_until
+from ledgerlake.operators.periods import by_block, close_histories, sum_by_period, with_closes_by_user, with_until
 from ledgerlake.operators.positions import POSITION, STARTING_CASH, position_totals
-from ledgerlake.toolkit.joins import broadcast_if_small, lookup
+from ledgerlake.toolkit.joins import lookup
 from ledgerlake.toolkit.scratch import cut_lineage
-from ledgerlake.toolkit.session import shuffle_partitions
 
 
 def valued_holdings(trades: DataFrame, bars: DataFrame) -> DataFrame:
@@ -52,26 +51,28 @@ def pnl_leaderboard(trades: DataFrame, bars: DataFrame, count: int = 5) -> DataF
 def _value_by_period(trades: DataFrame, closes: DataFrame, final_period: int) -> DataFrame:
     """(user_id, period, value, stocks) wherever a user holds anything with a price.
 
-    Positions meet prices a block of periods at a time, so a row per position and period is never shuffled, and a
-    position carries only the closes of the periods in which it is held.
+    A position meets its ticker's closes as one row and takes those from its first to its last held period along to its
+    user. Only there is it spread over the periods, so no row per position and period is ever shuffled.
     """
     so_far = Window.partitionBy(*POSITION).orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     changes = trades.groupBy(*POSITION, "period").agg(F.sum(signed_shares()).alias("change"))
     held = with_until(changes.withColumn("shares", F.sum("change").over(so_far)), POSITION, final_period)
-    spans = cut_lineage(held.where(F.col("shares") > 0).drop("change"))
-    prices = cut_lineage(close_blocks(closes, final_period))
+    positions = cut_lineage(
+        held.where(F.col("shares") > 0)
+        .groupBy(*POSITION)
+        .agg(F.collect_list(F.struct("period", "until", "shares")).alias("spans"))
+    )
+    histories = cut_lineage(close_histories(closes, final_period))
 
     # Both types are exact. A bigint is much faster, where no sum can outgrow it.
-    most_shares = spans.agg(or_zero(F.max("shares"))).first()[0]
-    all_closes = prices.groupBy("first_period").agg(F.sum(F.array_max("closes")).alias("cents"))
-    exact = "bigint" if most_shares * all_closes.agg(or_zero(F.max("cents"))).first()[0] < 2**63 else "decimal(19,0)"
-    # Ranges bring a user's positions together, so that their sums collapse inside the task, and
-    # unlike hashes they still split a user who holds a large share of all positions.
-    blocks = by_block(spans.repartitionByRange(shuffle_partitions(trades.sparkSession), *POSITION))
-    priced = lookup(blocks, broadcast_if_small(prices), ["ticker", "first_period"])
+    most_shares = positions.agg(or_zero(F.max(F.array_max("spans.shares")))).first()[0]
+    all_closes = histories.agg(or_zero(F.sum(F.array_max("closes")))).first()[0]
+    exact = "bigint" if most_shares * all_closes < 2**63 else "decimal(19,0)"
+    priced = with_closes_by_user(positions, histories, F.array_min("spans.period"), F.array_max("spans.until"))
+    blocks = by_block(priced.select("user_id", "priced_since", "closes", F.inline("spans")))
     value = from_cents(F.col("total").cast("decimal(32,0)"), WIDE_DIGITS)
     return (
-        sum_by_period(priced, "user_id", f"CAST(shares AS {exact}) * closes[{{period}} - first_period]")
+        sum_by_period(blocks, "user_id", f"CAST(shares AS {exact}) * get(closes, {{period}} - priced_since)")
         .select("user_id", F.inline("periods"))
         .where(F.col("terms") > 0)
         .select("user_id", "period", value.alias("value"), F.col("terms").alias("stocks"))

@@ -11,10 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import cents
+from ledgerlake.toolkit.joins import lookup
+from ledgerlake.toolkit.session import partitions_for
+from ledgerlake.toolkit.skew import HotKeys
 
 # Wide enough to amortize a hash lookup, narrow enough that a short span wastes few terms.
 _PERIODS_PER_BLOCK = 8
 
+# Few enough for the sums of their users to stay in memory.
+_POSITIONS_PER_TASK = 100_000
+
 
 def with_until(rows: DataFrame, keys: Sequence[str], final_period: int) -> DataFrame:
     """Add `until`, the last period in which a row holds: the one before its key's next row, or the final one."""
@@ -33,13 +39,23 @@ def close_histories(closes: DataFrame, final_period: int) -> DataFrame:
     )
 
 
-def close_blocks(closes: DataFrame, final_period: int) -> DataFrame:
-    """Per ticker and block of periods, `closes`: its last known close in cents for each period, null before any."""
-    histories = close_histories(closes, final_period)
-    spans = histories.withColumns({"period": F.col("priced_since"), "until": F.lit(final_period)})
-    first = F.col("first_period") - F.col("priced_since")
-    in_block = F.array(*(F.get("closes", first + offset) for offset in range(_PERIODS_PER_BLOCK)))
-    return by_block(spans).select("ticker", "first_period", in_block.alias("closes"))
+def with_closes_by_user(positions: DataFrame, histories: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Positions with their ticker's `close_histories` cut to the periods `first` to `last`, partitioned by user.
+
+    A position crosses the network as one row, and sums per user then need no shuffle. Only a user who holds a large
+    share of all positions is split over tasks. Positions without a close up to `last` are left out.
+    """
+    partitions = partitions_for(positions, _POSITIONS_PER_TASK)
+    hot = HotKeys.find(positions, ["user_id"], partitions)
+    salt = [F.pmod(F.xxhash64("ticker"), hot.salts())] if hot else []
+    since = F.greatest(first, "priced_since")
+    needed = F.slice("closes", since - F.col("priced_since") + 1, last - since + 1)
+    return (
+        lookup(positions, histories.hint("merge"), ["ticker"])
+        .where(since <= last)
+        .withColumns({"closes": needed, "priced_since": since})
+        .repartition(partitions, "user_id", *salt)
+    )
 
 
 def by_block(rows: DataFrame) -> DataFrame:

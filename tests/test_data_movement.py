@@ -3,6 +3,7 @@
 import datetime as dt
 
 from ledgerlake.operators import marts
+from ledgerlake.operators.holdings import carried_portfolio_value
 from ledgerlake.operators.peers import correlated_peers
 from ledgerlake.operators.staging import valid_bars, valid_trades
 from ledgerlake.plans.models import refresh_models
@@ -83,3 +84,16 @@ def test_the_facts_are_the_same_when_popular_and_crowded_tickers_are_spread(spar
         spread = fact(trades, bars)
         assert spread.dtypes == expected.dtypes
         assert_same_rows(spread, expected)
+
+
+def test_carried_values_shuffle_no_more_rows_over_a_longer_calendar(spark):
+    trades = valid_trades(raw_trades(spark, 5, 3, 1))
+    short, long = (carried_portfolio_value(trades, valid_bars(raw_bars(spark, 3, days))) for days in (4, 200))
+    assert sum(shuffled_rows(long)) == sum(shuffled_rows(short))
+
+
+def test_carried_values_are_the_same_when_a_large_portfolio_is_split(spark, configure):
+    trades, bars = valid_trades(raw_trades(spark, 2, 20, 2)), valid_bars(raw_bars(spark, 20, 11))
+    whole = carried_portfolio_value(trades, bars)
+    configure(HOT_KEY_SETTING, 1)
+    assert_same_rows(carried_portfolio_value(trades, bars), whole)
