@@ -13,8 +13,8 @@ from ledgerlake.functions.numerics import break_even_growth
 from ledgerlake.functions.sides import has_side, notional, signed
 from ledgerlake.operators.bars import daily_closes, trading_calendar
 from ledgerlake.operators.holdings import valued_holdings
-from ledgerlake.operators.periods import by_block, close_histories, sum_by_period
-from ledgerlake.operators.positions import position_totals
+from ledgerlake.operators.periods import by_block, close_histories, sum_by_period, with_closes_by_user
+from ledgerlake.operators.positions import POSITION, position_totals
 from ledgerlake.toolkit.joins import lookup
 from ledgerlake.toolkit.scratch import cut_lineage
 
@@ -71,23 +71,18 @@ def portfolio_value_at_risk(trades: DataFrame, bars: DataFrame, scenario_days: i
     scenarios = max(1, min(scenario_days, trading_days))
     tail = math.ceil(scenarios / _SCENARIOS_PER_TAIL_LOSS)
 
-    def return_on(day: Column) -> Column:
-        at = day - F.col("priced_since")
-        return or_zero(F.get("closes", at) / F.get("closes", at - 1) - 1)
-
+    first, last = F.lit(trading_days - scenarios), F.lit(trading_days - 1)
     histories = close_histories(daily_closes(bars).join(F.broadcast(calendar), "price_date"), trading_days - 1)
-    moves = histories.select(
-        "ticker",
-        from_cents(F.element_at("closes", -1)).alias("close_price"),
-        F.transform(F.sequence(F.lit(trading_days - scenarios), F.lit(trading_days - 1)), return_on).alias("returns"),
-    )
-    value = F.col("shares_held") * F.col("close_price")
-    exposures = lookup(position_totals(trades).where(F.col("shares_held") > 0), moves, ["ticker"]).withColumns(
-        {"value": value, "exposure": value.cast("double"), "period": F.lit(0), "until": F.lit(scenarios - 1)}
+    held = cut_lineage(position_totals(trades).where(F.col("shares_held") > 0).select(*POSITION, "shares_held"))
+    value = F.col("shares_held") * from_cents(F.element_at("closes", -1))
+    # Closes compress far better than returns, so these are worked out after the shuffle.
+    exposures = with_closes_by_user(held, histories, first - 1, last).withColumns(
+        {"value": value, "exposure": value.cast("double"), "period": first, "until": last}
     )
+    move = "get(closes, {period} - priced_since) / get(closes, {period} - priced_since - 1) - 1"
     losses = F.array_compact(F.flatten(F.collect_list("periods.total")))
     return (
-        sum_by_period(by_block(exposures), "user_id", "-exposure * returns[{period}]", F.sum("value").alias("value"))
+        sum_by_period(by_block(exposures), "user_id", f"-exposure * coalesce({move}, 0)", F.sum("value").alias("value"))
         .groupBy("user_id")
         .agg(F.max("value").alias("portfolio_value"), F.slice(F.sort_array(losses, asc=False), 1, tail).alias("worst"))
         .select(

@@ -5,6 +5,7 @@ import datetime as dt
 from ledgerlake.operators import marts
 from ledgerlake.operators.holdings import carried_portfolio_value
 from ledgerlake.operators.peers import correlated_peers
+from ledgerlake.operators.performance import portfolio_value_at_risk
 from ledgerlake.operators.staging import valid_bars, valid_trades
 from ledgerlake.plans.models import refresh_models
 from ledgerlake.schemas import BARS, TRADES
@@ -97,3 +98,9 @@ def test_carried_values_are_the_same_when_a_large_portfolio_is_split(spark, conf
     whole = carried_portfolio_value(trades, bars)
     configure(HOT_KEY_SETTING, 1)
     assert_same_rows(carried_portfolio_value(trades, bars), whole)
+
+
+def test_value_at_risk_shuffles_no_more_rows_for_more_scenarios(spark):
+    trades, bars = valid_trades(raw_trades(spark, 5, 3, 1)), valid_bars(raw_bars(spark, 3, 200))
+    few, many = (portfolio_value_at_risk(trades, bars, scenario_days=days) for days in (4, 200))
+    assert sum(shuffled_rows(many)) == sum(shuffled_rows(few))
