@@ -17,6 +17,9 @@ from ledgerlake.toolkit.scratch import shared_folder
 
 _SLOTS = ("a", "b")
 
+# Wide decimals are mostly padding, which this codec packs much tighter than the default one.
+_COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -200,7 +203,7 @@ class Warehouse:
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
         placed, columns = table.place(rows)
-        return placed.write.partitionBy(*columns)
+        return placed.write.option("compression", _COMPRESSION).partitionBy(*columns)
 
     def _versions(self, table: Table) -> list[_Version]:
         """The folder in use, then the spare one."""

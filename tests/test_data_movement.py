@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
+
 from ledgerlake.operators import marts
 from ledgerlake.operators.holdings import carried_portfolio_value
 from ledgerlake.operators.peers import correlated_peers
@@ -10,7 +12,7 @@ from ledgerlake.operators.staging import valid_bars, valid_trades
 from ledgerlake.plans.models import refresh_models
 from ledgerlake.schemas import BARS, TRADES
 from ledgerlake.toolkit.skew import HOT_KEY_SETTING
-from tests.builders import assert_same_rows, bar, rows_of, table, trade
+from tests.builders import assert_same_rows, bar, local, rows_of, table, trade
 
 
 def day(number):
@@ -104,3 +106,11 @@ def test_value_at_risk_shuffles_no_more_rows_for_more_scenarios(spark):
     trades, bars = valid_trades(raw_trades(spark, 5, 3, 1)), valid_bars(raw_bars(spark, 3, 200))
     few, many = (portfolio_value_at_risk(trades, bars, scenario_days=days) for days in (4, 200))
     assert sum(shuffled_rows(many)) == sum(shuffled_rows(few))
+
+
+def test_first_and_later_runs_store_tightly_compressed_files(spark, warehouse):
+    for days in (2, 4):
+        stored = refresh_models(warehouse, {BARS: raw_bars(spark, 3, days), TRADES: raw_trades(spark, 5, 3, days)})
+    footers = [pq.read_metadata(local(path)) for rows in stored.values() for path in rows.inputFiles()]
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+    assert stored["fct_user_pnl"].count() == 5 * 3 * 4
