@@ -16,9 +16,13 @@ from ledgerlake.operators.bars import TICKER_DAY, along_series, daily_closes
 from ledgerlake.operators.positions import POSITION, end_of_day_positions
 from ledgerlake.toolkit.joins import broadcast_if_small, lookup
 from ledgerlake.toolkit.scratch import cut_lineage
+from ledgerlake.toolkit.session import partitions_for
 
 _AMOUNTS = {"dividend": "dividends", "split_ratio": "stock_splits"}
 
+# A task holds its days several times over, in stacked sorts and aggregates.
+_BARS_PER_TASK = 500_000
+
 
 def announced_events(reports: DataFrame) -> DataFrame:
     """(ticker, ex_date, dividend, split_ratio) for the days with either; the other may be null.
@@ -119,6 +123,11 @@ def total_returns(bars: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def _closes_and_events(bars: DataFrame, reports: DataFrame) -> DataFrame:
-    """At most two rows per ticker and calendar day: its close, and its events."""
+    """At most two rows per ticker and calendar day: its close, and its events.
+
+    They are partitioned by ticker, over tasks sized by rows. Series compress so well that an adaptive shuffle would
+    merge far more of them into one task than it can sort in memory.
+    """
     events = announced_events(reports).withColumnRenamed("ex_date", "price_date")
-    return daily_closes(bars).drop("consumed_at").unionByName(events, allowMissingColumns=True)
+    days = daily_closes(bars).drop("consumed_at").unionByName(events, allowMissingColumns=True)
+    return days.repartition(partitions_for(bars, _BARS_PER_TASK), "ticker")

@@ -3,8 +3,9 @@
 import datetime as dt
 
 import pyarrow.parquet as pq
+import pytest
 
-from ledgerlake.operators import marts
+from ledgerlake.operators import corporate_actions, marts
 from ledgerlake.operators.holdings import carried_portfolio_value
 from ledgerlake.operators.peers import correlated_peers
 from ledgerlake.operators.performance import portfolio_value_at_risk
@@ -114,3 +115,11 @@ def test_first_and_later_runs_store_tightly_compressed_files(spark, warehouse):
     footers = [pq.read_metadata(local(path)) for rows in stored.values() for path in rows.inputFiles()]
     assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
     assert stored["fct_user_pnl"].count() == 5 * 3 * 4
+
+
+@pytest.mark.parametrize("job", [corporate_actions.total_returns, corporate_actions.split_adjusted_closes])
+def test_more_bars_are_adjusted_in_more_tasks(spark, monkeypatch, job):
+    monkeypatch.setattr(corporate_actions, "_BARS_PER_TASK", 10, raising=False)
+    reports = table(spark, "corporate_actions", [(1, "T0", f"{day(2)} 00:00:00-05:00", 0.5, 2.0)])
+    results = (job(valid_bars(raw_bars(spark, tickers, 5)), reports) for tickers in (20, 40))
+    assert [result.rdd.getNumPartitions() for result in results] == [10, 20]
